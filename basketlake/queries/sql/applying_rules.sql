@@ -1,0 +1,3 @@
+-- uses: holdings, rule_counts
+SELECT h.customer_id, r.* FROM holdings h JOIN rule_counts r ON r.supporting_product_id = h.product_id
+WHERE NOT EXISTS (SELECT 1 FROM holdings o WHERE o.customer_id = h.customer_id AND o.product_id = r.recommended_product_id)

@@ -1,0 +1,2 @@
+-- uses: sale_lines
+SELECT channel AS market, invoice_id, product_id FROM sale_lines WHERE channel IS NOT NULL

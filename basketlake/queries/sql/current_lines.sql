@@ -1,0 +1,3 @@
+-- uses: classified_source
+SELECT * FROM classified_source
+QUALIFY row_number() OVER (PARTITION BY nu_factura, nu_item_factura ORDER BY ts_movimiento DESC NULLS FIRST) = 1

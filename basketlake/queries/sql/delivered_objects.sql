@@ -1,0 +1,2 @@
+SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS object
+FROM ventas_json

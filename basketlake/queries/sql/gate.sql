@@ -1,0 +1,2 @@
+-- uses: source_quality_report
+SELECT bool_and(passed) AS passed FROM source_quality_report

@@ -1,0 +1,2 @@
+-- uses: sale_lines
+SELECT DISTINCT customer_id, product_id FROM sale_lines WHERE customer_id IS NOT NULL AND product_id IS NOT NULL

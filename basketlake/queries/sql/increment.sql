@@ -1,0 +1,2 @@
+-- uses: classified_source, main_cursor
+SELECT s.* FROM classified_source s, main_cursor WHERE cursor_at IS NULL OR ts_movimiento > cursor_at

@@ -1,0 +1,3 @@
+-- uses: classified_history
+SELECT * FROM classified_history
+QUALIFY row_number() OVER (PARTITION BY nu_factura, nu_item_factura ORDER BY ts_movimiento DESC NULLS FIRST, _ingested_at DESC) = 1

@@ -1,0 +1,2 @@
+-- uses: current_lines=landed_lines, product_pairs
+SELECT * FROM product_pairs

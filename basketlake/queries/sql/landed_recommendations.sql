@@ -1,0 +1,2 @@
+-- uses: current_lines=landed_lines, customer_recommendations
+SELECT * FROM customer_recommendations

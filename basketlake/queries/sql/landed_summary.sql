@@ -1,0 +1,2 @@
+-- uses: current_lines=landed_lines, sales_summary
+SELECT * FROM sales_summary

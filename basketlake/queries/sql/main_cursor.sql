@@ -1,0 +1 @@
+SELECT max(last_processed_at) AS cursor_at FROM cursores WHERE pipeline_name = 'lake_main'

@@ -1,0 +1,2 @@
+-- uses: sale_lines
+SELECT 0 AS market, invoice_id, product_id FROM sale_lines

@@ -1,0 +1,2 @@
+-- uses: sale_lines
+SELECT 0 AS market, * FROM sale_lines WHERE date >= (SELECT max(date) FROM sale_lines) - 179

@@ -1,0 +1,2 @@
+-- uses: current_lines=lines_before_july, customer_recommendations
+SELECT * FROM customer_recommendations

@@ -1,0 +1,2 @@
+-- uses: market_lines=channel_lines, rule_counts
+SELECT * FROM rule_counts

@@ -1,0 +1,2 @@
+-- uses: holiday_ingest, current_lines
+SELECT * FROM holiday_ingest WHERE country_code = 'PE' AND year(date) IN (SELECT year(fc_movimiento) FROM current_lines)

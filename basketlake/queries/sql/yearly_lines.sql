@@ -1,0 +1,2 @@
+-- uses: sale_lines
+SELECT year(date) AS market, invoice_id, product_id FROM sale_lines WHERE year(date) IN (2024, 2025)
