@@ -44,15 +44,23 @@ def parse_utc_time(text: Column) -> Column:
 PARSERS = {"integer": parse_integer, "number": parse_number, "date": parse_date, "timestamp": parse_utc_time}
 
 
+def once(value: Column) -> Column:
+    """A costly value as a column of its own that is computed only once per row.
+
+    The optimizer would copy a plain expression into every filter that uses it. It does not look through a
+    generator, and this one gives exactly one row.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def parse_json(text: Column) -> Column:
     """The text's one JSON value as a variant, or null. Use it as a column of its own.
 
     Spark stops reading after the first value, so the text is parsed as the content of an array, where
-    anything that follows is an error or a second element. The result is a generator of exactly one row,
-    which keeps the optimizer from repeating the parse in every expression that uses it.
+    anything that follows is an error or a second element.
     """
     values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.explode(F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0))))
+    return once(F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0])
 
 
 def json_field(value: Column, name: str, spark_type: str, json_type: str) -> Column:

@@ -10,6 +10,9 @@ LINE_KEY = ("nu_factura", "nu_item_factura")
 # Quantity, net amount and revenue without freight; all three carry a sign.
 MEASURES = ("ct_facturada_signo", "vr_neto_factura_posicion_signo", "vr_venta_soles_sin_flete")
 
+# The master tables: customers, delivery points, products and the product hierarchy.
+MASTERS = ("clientes", "destinatarios", "productos", "jerarquia")
+
 # Master -> the sales column that points to it, and its own key.
 MASTER_KEYS = {
     "clientes": ("cd_solicitante", "cd_numero_cliente"),

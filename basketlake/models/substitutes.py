@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.exact import product
-from basketlake.operators.affinity import LIFT, PAIR, Baskets, is_eligible
+from basketlake.operators.affinity import LIFT, PAIR, is_eligible
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.summaries import with_hierarchy_codes
 from basketlake.operators.tiles import tiled_join
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -30,7 +31,7 @@ def product_substitutes(
     """
     frequent = baskets.frequent_products(thresholds.min_pair_invoices, thresholds.min_support)
     attracted = product("invoices_together", "total_invoices") + " > " + product("invoices_a", "invoices_b")
-    complements = materialize(baskets.pair_counts(among=frequent).where(attracted))
+    complements = materialize(baskets.pair_counts(needed=frequent).where(attracted))
     weights = complements.where(is_eligible(thresholds)).selectExpr(
         "stack(2, product_a, product_b, product_b, product_a) AS (product_id, context)", f"ln({LIFT}) AS weight"
     )

@@ -7,13 +7,11 @@ Thresholds are judged on those counts; ratios are computed only for output.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.exact import product, ratio_at_least
-from basketlake.operators.tiles import co_occurrences
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
 from basketlake.storage.scratch import materialize
 
@@ -22,61 +20,6 @@ SUPPORT = "invoices_together / total_invoices"
 LIFT = f"({SUPPORT}) / ((invoices_a / total_invoices) * (invoices_b / total_invoices))"
 
 
-class Baskets:
-    """The distinct products of each invoice, stored once for all the counts that are taken from them.
-
-    With ``by``, each combination of those non-null columns is a market of its own, with its own totals.
-    An invoice whose lines name no product is an empty basket and still counts in the total.
-    """
-
-    def __init__(self, lines: DataFrame, by: Sequence[str] = ()):
-        self.by = list(by)
-        self.contents = materialize(
-            lines.where("invoice_id IS NOT NULL").select(*by, "invoice_id", "product_id").distinct()
-        )
-
-    @cached_property
-    def product_counts(self) -> DataFrame:
-        """Per product its ``invoice_count``, beside the market's ``total_invoices``."""
-        counts = self.items().groupBy(*self.by, "product_id").agg(F.expr("count(*) AS invoice_count"))
-        totals = self.contents.groupBy(*self.by).agg(F.expr("count(DISTINCT invoice_id) AS total_invoices"))
-        if self.by:
-            return materialize(counts.join(totals, self.by))
-        return materialize(counts.withColumn("total_invoices", totals.scalar()))
-
-    def items(self, among: DataFrame | None = None) -> DataFrame:
-        """The products on each invoice, or only those that ``among`` lists."""
-        items = self.contents.where("product_id IS NOT NULL")
-        return items if among is None else items.join(among, among.columns, "left_semi")
-
-    def frequent_products(self, min_invoices: int, min_support: float = 0) -> DataFrame:
-        """The only products that can be in a set of that frequency, as no set is more frequent than its parts."""
-        frequent = self.product_counts.where(f"invoice_count >= {min_invoices}")
-        supported = frequent.where(ratio_at_least("invoice_count", "total_invoices", min_support))
-        return supported.select(*self.by, "product_id")
-
-    def together(self, among: DataFrame | None = None) -> DataFrame:
-        """``invoices_together`` for every two products that share an invoice."""
-        return (
-            co_occurrences(self.items(among), [*self.by, "invoice_id"], "product_id")
-            .groupBy(*self.by, F.col("a").alias("product_a"), F.col("b").alias("product_b"))
-            .agg(F.expr("count(*) AS invoices_together"))
-        )
-
-    def pair_counts(self, among: DataFrame | None = None) -> DataFrame:
-        """Every pair with all four counts."""
-        return with_product_counts(self.together(among), self.product_counts, self.by)
-
-    def frequent_pairs(self, min_invoices: int, min_support: float = 0) -> DataFrame:
-        """The pairs that reach both bounds. Rare products are left out before any pair is formed."""
-        pairs = self.pair_counts(self.frequent_products(min_invoices, min_support))
-        return pairs.where(is_frequent(min_invoices, min_support))
-
-    def rules(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-        pairs = self.frequent_pairs(thresholds.min_pair_invoices, thresholds.min_support)
-        return association_rules(pairs, thresholds, self.by)
-
-
 def with_product_counts(together: DataFrame, product_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Complete pairs that have only ``invoices_together`` with the counts of each product and the total."""
     first = product_counts.selectExpr(*by, "product_id product_a", "invoice_count invoices_a", "total_invoices")
@@ -98,9 +41,9 @@ def pair_metrics(pair_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def is_frequent(min_invoices: int, min_support: float) -> Column:
-    enough = F.expr(f"invoices_together >= {min_invoices}")
-    return enough & ratio_at_least("invoices_together", "total_invoices", min_support)
+def is_frequent(min_invoices: int, min_support: float, invoices: str = "invoices_together") -> Column:
+    """Whether a count of invoices reaches both an absolute bound and a share of ``total_invoices``."""
+    return F.expr(f"{invoices} >= {min_invoices}") & ratio_at_least(invoices, "total_invoices", min_support)
 
 
 def is_eligible(thresholds: Thresholds) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.exact import fraction_at_least, fraction_order, product, ratio_at_least
-from basketlake.operators.affinity import LIFT, PAIR, Baskets, is_eligible, pair_metrics
+from basketlake.operators.affinity import LIFT, PAIR, is_eligible, pair_metrics
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import number_rows
 from basketlake.operators.tiles import tiled_join
 from basketlake.session import concurrently
@@ -67,32 +68,25 @@ def category_affinity(lines: DataFrame, hierarchy: DataFrame, depths: tuple[int,
     """Pair metrics between the product groups of each hierarchy depth."""
     codes = [f"cd_jerarquia_nivel_{depth}" for depth in depths]
     levels = ", ".join(f"{depth}, {code}" for depth, code in zip(depths, codes, strict=True))
-    grouped = (
-        lines.join(hierarchy.selectExpr("cd_numero_material AS product_id", *codes), "product_id", "left")
-        .selectExpr("invoice_id", f"stack({len(depths)}, {levels}) AS (depth, product_id)")
-    )
+    coded = lines.join(hierarchy.selectExpr("cd_numero_material AS product_id", *codes), "product_id", "left")
+    grouped = coded.selectExpr("invoice_id", "line_number", f"stack({len(depths)}, {levels}) AS (depth, product_id)")
     pairs = pair_metrics(Baskets(grouped, by=["depth"]).pair_counts(), by=["depth"])
     return pairs.withColumnsRenamed({"product_a": "code_a", "product_b": "code_b"})
 
 
 def channel_rules(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Rules mined within each distribution channel, beside the pair's lift over all channels."""
-    stored = materialize(lines.select("channel", "invoice_id", "product_id"))
+    stored = materialize(lines.select("channel", "invoice_id", "line_number", "product_id"))
     by_channel, overall = concurrently(
         lines.sparkSession, lambda: Baskets(stored.where("channel IS NOT NULL"), ["channel"]), lambda: Baskets(stored)
     )
-    concurrently(lines.sparkSession, lambda: by_channel.product_counts, lambda: overall.product_counts)
-    candidates = by_channel.frequent_products(thresholds.min_pair_invoices, thresholds.min_support)
-    overall_lifts = (
-        overall.pair_counts(among=candidates.select("product_id"))
-        .where(f"invoices_together >= {thresholds.min_pair_invoices}")
-        .selectExpr(*PAIR, f"{LIFT} AS overall_lift")
-    )
+    concurrently(lines.sparkSession, by_channel.product_counts, overall.product_counts)
+    overall_pairs = overall.frequent_pairs(thresholds.min_pair_invoices)
     ends = ("supporting_product_id", "recommended_product_id")
     return (
         by_channel.rules(thresholds)
         .withColumns({"product_a": F.least(*ends), "product_b": F.greatest(*ends)})
-        .join(overall_lifts, list(PAIR), "left")
+        .join(overall_pairs.selectExpr(*PAIR, f"{LIFT} AS overall_lift"), list(PAIR), "left")
         .select("channel", *ends, "invoices_together", "support", "confidence", "lift", "overall_lift")
     )
 
@@ -106,7 +100,7 @@ def affinity_drift(
     frequent_once = baskets.frequent_products(thresholds.min_pair_invoices, thresholds.min_support).drop("year")
     per_year = {"eligible": "eligible", "together": "invoices_together", "lift": LIFT}
     side_by_side = (
-        baskets.pair_counts(among=frequent_once)
+        baskets.pair_counts(needed=frequent_once)
         .withColumn("eligible", is_eligible(thresholds))
         .groupBy(*PAIR)
         .agg(

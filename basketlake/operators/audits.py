@@ -11,7 +11,7 @@ from basketlake.contracts import contract
 from basketlake.functions.sales import LINE_KEY, MASTER_KEYS
 from basketlake.operators.frames import union_all
 from basketlake.operators.lines import current_lines, posted_after, version_order
-from basketlake.operators.quality import count_violations, foreign_key, unique_key
+from basketlake.operators.quality import allowed_values, evaluate, foreign_key, unique_key
 from basketlake.operators.recommend import holdings
 
 
@@ -194,14 +194,13 @@ def gold_audit(gold: Mapping[str, DataFrame], lines: DataFrame, list_length: int
 
 def declared_rule_checks(layer: str, datasets: Mapping[str, DataFrame]) -> DataFrame:
     """A check for every key, foreign key and list of allowed values that the datasets' contracts declare."""
-    checks = []
+    rules = []
     for name, rows in datasets.items():
         declared = contract(layer, name)
-        checks.append(unique_key(f"unique_{name}", rows, declared.key))
+        rules.append(unique_key(f"unique_{name}", rows, declared.key))
         for column, parent in declared.foreign_keys.items():
             (key,) = contract(layer, parent).key
-            checks.append(foreign_key(f"fk_{name}_{parent}", rows, column, datasets[parent], key))
+            rules.append(foreign_key(f"fk_{name}_{parent}", rows, column, datasets[parent], key))
         for column, values in declared.allowed_values.items():
-            allowed = rows.select(F.col(column).isin(values).alias("allowed"))
-            checks.append(count_violations(f"values_{name}_{column}", allowed, "allowed IS NOT TRUE"))
-    return union_all(checks).selectExpr("*", "violations = 0 AS passed")
+            rules.append(allowed_values(f"values_{name}_{column}", rows, column, values))
+    return evaluate(rules)

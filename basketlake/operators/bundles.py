@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.exact import product, ratio_at_least
-from basketlake.operators.affinity import Baskets
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import union_all
 from basketlake.storage.scratch import materialize, materialize_counted
 
@@ -21,14 +21,15 @@ def frequent_sets(baskets: Baskets, min_invoices: int, min_support: float, max_s
     holds only its products from frequent pairs; however large the data, there are at most
     (mean basket size / ``min_support``) of those. Equal baskets are merged into one weighted row.
     """
-    total = baskets.product_counts.agg(F.expr("coalesce(max(total_invoices), 0)")).first()[0]
+    total = baskets.invoice_count
     floor = max(min_invoices, math.ceil(Fraction(str(min_support)) * total))
-    pairs = baskets.together(among=baskets.frequent_products(floor)).where(f"invoices_together >= {floor}")
+    pairs = baskets.together(needed=baskets.frequent_products(floor)).where(f"invoices_together >= {floor}")
     level, found = materialize_counted(
         pairs.selectExpr("array(product_a, product_b) AS products", "invoices_together AS invoice_count")
     )
     reduced = (
-        baskets.items(among=level.selectExpr("explode(products) AS product_id"))
+        baskets.items()
+        .join(level.selectExpr("explode(products) AS product_id"), "product_id", "left_semi")
         .groupBy("invoice_id")
         .agg(F.expr("sort_array(collect_list(product_id)) AS basket"))
         .where("size(basket) > 2")
@@ -91,7 +92,7 @@ def bundle_rules(
         .selectExpr("given[0] AS a", "given[1] AS b", "third AS c", "invoices_together", "total_invoices")
     )
     # Every part of a frequent set is frequent, so each of these lookups finds its count.
-    singles = baskets.product_counts.selectExpr("array(product_id) AS products", "invoice_count")
+    singles = baskets.product_counts().selectExpr("array(product_id) AS products", "invoice_count")
     counts = sets.drop("total_invoices").where("size(products) = 2").unionByName(singles)
     for part in ("a", "b", "c", "ab", "ac", "bc"):
         wanted = F.expr(f"sort_array(array({', '.join(part)})) = products")

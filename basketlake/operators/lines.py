@@ -14,6 +14,7 @@ from basketlake.operators.frames import top_per_group
 # The names that the analyses use for the source's sales columns.
 ANALYSIS_NAMES = {
     "nu_factura": "invoice_id",
+    "nu_item_factura": "line_number",
     "fc_movimiento": "date",
     "ts_movimiento": "posted_at",
     "cd_solicitante": "customer_id",

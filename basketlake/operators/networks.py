@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.exact import ratio_at_least
 from basketlake.functions.sales import total
-from basketlake.operators.affinity import Baskets, is_eligible
+from basketlake.operators.affinity import is_eligible
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.graph import connected_components, page_rank
 from basketlake.settings import Thresholds
 from basketlake.storage.scratch import materialize

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.sales import score_order
 from basketlake.functions.times import instant
-from basketlake.operators.affinity import Baskets
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import top_per_group
 from basketlake.session import shuffle_partitions
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
-from basketlake.storage.scratch import materialize, materialize_sized
+from basketlake.storage.scratch import Lookup, materialize
 
 CUSTOMER = ("customer_id",)
-MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 def holdings(lines: DataFrame, owner: Sequence[str] = CUSTOMER) -> DataFrame:
@@ -41,8 +40,8 @@ class RuleBook:
 
     def __init__(self, rules: DataFrame):
         rivals = Window.partitionBy("recommended_product_id").orderBy(score_order().desc(), "supporting_product_id")
-        self.rules, size = materialize_sized(rules.withColumn("rule_rank", F.row_number().over(rivals)))
-        self._broadcast = size <= MAX_BROADCAST_BYTES
+        self._stored = Lookup(rules.withColumn("rule_rank", F.row_number().over(rivals)))
+        self.rules = self._stored.rows
 
     @classmethod
     def mine(cls, lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> RuleBook:
@@ -59,9 +58,9 @@ class RuleBook:
         vetoes = self.rules.where("rule_rank = 1").selectExpr(
             "recommended_product_id AS product_id", "recommended_product_id", "0 AS rule_rank"
         )
-        if self._broadcast:
+        if self._stored.is_small:
             held = held.repartition(shuffle_partitions(held.sparkSession), *owner)
-        matched = held.join(self._for_join(offers.unionByName(vetoes, allowMissingColumns=True)), "product_id")
+        matched = held.join(self._stored.for_join(offers.unionByName(vetoes, allowMissingColumns=True)), "product_id")
         return matched.where("rule_rank = 0 OR supports") if "supports" in held.columns else matched
 
     def opportunities(self, held: DataFrame, owner: Sequence[str] = CUSTOMER) -> DataFrame:
@@ -70,7 +69,7 @@ class RuleBook:
             self.matches(held, owner)
             .groupBy(*owner, "recommended_product_id")
             .agg(F.expr("min(rule_rank) AS rule_rank"), F.expr("count(*) AS rule_count"))
-            .join(self._for_join(self.rules), ["recommended_product_id", "rule_rank"])
+            .join(self._stored.for_join(self.rules), ["recommended_product_id", "rule_rank"])
             .drop("rule_rank")
         )
 
@@ -78,9 +77,6 @@ class RuleBook:
         """Each owner's best opportunities, numbered in ``recommendation_rank``."""
         return best_first(self.opportunities(held, owner), length, owner)
 
-    def _for_join(self, rules: DataFrame) -> DataFrame:
-        return F.broadcast(rules) if self._broadcast else rules
-
 
 def best_first(opportunities: DataFrame, length: int, owner: Sequence[str] = CUSTOMER) -> DataFrame:
     order = [score_order().desc(), "recommended_product_id"]
@@ -89,7 +85,7 @@ def best_first(opportunities: DataFrame, length: int, owner: Sequence[str] = CUS
 
 def stored_purchases(lines: DataFrame, *extra: str) -> DataFrame:
     """The columns that mining and matching both read, so that the versions are consolidated only once."""
-    return materialize(lines.select("invoice_id", "customer_id", "product_id", *extra))
+    return materialize(lines.select("invoice_id", "line_number", "customer_id", "product_id", *extra))
 
 
 def recommend_for_customers(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -10,7 +10,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.affinity import Baskets, is_rule
+from basketlake.operators.affinity import is_rule
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import union_all
 from basketlake.operators.recommend import CUSTOMER, RuleBook, holdings, recommend_for_customers, stored_purchases
 from basketlake.session import small_table

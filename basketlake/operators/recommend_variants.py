@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.sales import score_order, total
-from basketlake.operators.affinity import Baskets
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import number_rows, top_per_group
 from basketlake.operators.recommend import CUSTOMER, RuleBook, best_first, holdings, stored_purchases
 from basketlake.session import concurrently
@@ -83,7 +83,7 @@ def with_best_seller_fallback(
     length = thresholds.list_length
     stored = stored_purchases(lines)
     baskets, owned = Baskets(stored), holdings(stored)
-    by_popularity = baskets.product_counts.select("product_id", "invoice_count")
+    by_popularity = baskets.product_counts().select("product_id", "invoice_count")
     ruled, best_sellers = concurrently(
         lines.sparkSession,
         lambda: materialize(

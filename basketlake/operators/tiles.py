@@ -1,11 +1,10 @@
-"""Co-occurrence within groups of any size.
+"""A many-to-many join that stays parallel when one key has many rows on both sides.
 
-Affinity needs every two products of an invoice, and a group of k members has k² / 2 such pairs. A join on
-the group key would leave all of them to one task. Here a group is hashed into slices of about ``SLICE``
-members, and each combination of two slices, a tile, is a shuffle key of its own. No task holds a whole large
-group, nothing is capped, and an ordinary small group is a single tile that is shuffled once.
+A plain join would leave all combinations of such a key to one task. Here each side of the key is hashed into
+slices of about ``SLICE`` rows, and each combination of two slices, a tile, is a shuffle key of its own. No task
+holds a whole large group, nothing is capped, and an ordinary key is a single tile that is shuffled once.
 
-A shuffled row yields at most about ``SLICE`` pairs, so partitions of equal size are also of similar work.
+A shuffled row yields at most about ``SLICE`` matches, so partitions of equal size are also of similar work.
 """
 
 from __future__ import annotations
@@ -15,61 +14,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE = 64
+from basketlake.storage.scratch import materialize
 
+SLICE = 128
 
-def _slice_counts(members: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """The number of slices of those groups that need more than one. Usually there are very few."""
-    counted = members.groupBy(*group).agg(F.expr(f"CAST(ceil(count(*) / {SLICE}) AS int) AS {name}"))
-    return counted.where(f"{name} > 1")
 
-
-def co_occurrences(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """One row of the group columns, ``a`` and ``b`` for every two members of a group, with a < b.
-
-    ``members`` must be free of nulls and repeats. It is read twice, so it should be a stored table.
-    """
-    tiles = (
-        members.join(_slice_counts(members, group, "slices"), list(group), "left")
-        .selectExpr(
-            *group,
-            f"{member} AS member",
-            f"CAST(pmod(xxhash64({member}), coalesce(slices, 1)) AS int) AS own",
-            "explode(sequence(0, coalesce(slices, 1) - 1)) AS other",
-        )
-        .selectExpr(*group, "member", "own", "least(own, other) AS low", "greatest(own, other) AS high")
-        .groupBy(*group, "low", "high")
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The inner join of two tables of distinct rows. Both are read twice, so they should be stored."""
+    on = list(on)
+    sides = left.selectExpr(*on, "true AS is_left").unionByName(right.selectExpr(*on, "false AS is_left"))
+    # Usually very few keys need more than one slice. Storing them lets Spark see that and broadcast them.
+    large_keys = materialize(
+        sides.groupBy(*on)
         .agg(
-            F.expr("collect_list(if(own = low, member, NULL)) AS low_members"),
-            F.expr("collect_list(if(own > low, member, NULL)) AS high_members"),
-        )
-    )
-    return (
-        tiles.selectExpr(
-            *group,
-            "low = high AS diagonal",
-            "if(low = high, low_members, high_members) AS partners",
-            "explode(low_members) AS one",
+            F.expr(f"int(greatest(ceil(count_if(is_left) / {SLICE}), 1)) AS left_slices"),
+            F.expr(f"int(greatest(ceil(count_if(NOT is_left) / {SLICE}), 1)) AS right_slices"),
         )
-        .selectExpr(*group, "diagonal", "one", "explode(partners) AS partner")
-        .where("NOT diagonal OR one < partner")
-        .selectExpr(*group, "least(one, partner) AS a", "greatest(one, partner) AS b")
+        .where("left_slices > 1 OR right_slices > 1")
     )
 
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner many-to-many join in which a key that is frequent on both sides is spread over tiles.
-
-    The rows of each side must be distinct. Both sides are read twice, so they should be stored tables.
-    """
-    on = list(on)
-    slices = _slice_counts(left, on, "left_slices").join(_slice_counts(right, on, "right_slices"), on, "full")
-
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        columns = ", ".join(rows.columns)
-        return rows.join(slices, on, "left").selectExpr(
+        return rows.join(large_keys, on, "left").selectExpr(
             *rows.columns,
-            f"CAST(pmod(xxhash64({columns}), coalesce({own}_slices, 1)) AS int) AS {own}_slice",
+            f"int(pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_slices, 1))) AS {own}_slice",
             f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
         )
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
 from basketlake.errors import NothingLandedError
-from basketlake.functions.times import utc_now
+from basketlake.functions.sales import MASTERS
+from basketlake.functions.times import instant, utc_now
 from basketlake.operators import quality, silver
 from basketlake.operators.lines import current_lines, only_sales
 from basketlake.operators.snapshots import newest_snapshot
@@ -29,7 +30,7 @@ from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
 from basketlake.sources.holidays import country_holidays
 from basketlake.sources.tables import Source
 from basketlake.storage.bronze import Landing
-from basketlake.storage.scratch import materialize, materialize_counted, scratch_scope
+from basketlake.storage.scratch import materialize, scratch_scope
 
 LOG = logging.getLogger(__name__)
 
@@ -65,8 +66,11 @@ class RunRecord:
 
 def next_landing(lake: Lake) -> Landing:
     """A landing that is later than every earlier one, even if a clock was set back, as versions rank by it."""
-    latest = lake.sales_history().agg(F.max("_ingested_at")).first()[0]
-    return Landing.new(utc_now() if latest is None else max(utc_now(), latest + timedelta(microseconds=1)))
+    now = utc_now()
+    # The filter is answered from the files' statistics, so no rows are read unless a run lies in the future.
+    ahead = lake.sales_history().select("_ingested_at").where(F.col("_ingested_at") >= instant(now))
+    latest = ahead.orderBy(F.desc("_ingested_at")).first()
+    return Landing.new(latest[0] + timedelta(microseconds=1) if latest else now)
 
 
 def land_sales(
@@ -145,19 +149,18 @@ class Load:
     def stage_silver(self, increment: DataFrame | None = None) -> dict[str, DataFrame]:
         """Land the increment if there is one, pass the quality gate and stage Silver from all history."""
         spark = self.lake.spark
-        holidays, masters, keys = concurrently(
+        holidays, masters, sales = concurrently(
             spark,
             self._holidays,
             partial(self._masters, land=increment is not None),
-            partial(self._land_and_consolidate, increment),
+            partial(self._land_and_count, increment),
         )
-
-        def calendar_inputs() -> tuple[DataFrame, DataFrame]:
-            years = materialize(silver.sales_years(keys))
-            needed = silver.holidays_in(holidays, years)
-            return years, needed if increment is None else self._land("feriados", needed, "holiday_service")
-
-        (years, holidays), _ = concurrently(spark, calendar_inputs, partial(self._check, masters, keys))
+        years = silver.sales_years(sales.values)
+        holidays = silver.holidays_in(holidays, years)
+        steps = [partial(self._check, masters, sales)]
+        if increment is not None:
+            steps.append(partial(self._land, "feriados", holidays, "holiday_service"))
+        concurrently(spark, *steps)
         return self.publication.stage_silver(masters, current_lines(self.lake.sales_history()), years, holidays)
 
     def stage_gold(self, silver_datasets: dict[str, DataFrame]) -> None:
@@ -176,12 +179,12 @@ class Load:
     def _masters(self, land: bool) -> dict[str, DataFrame]:
         """The masters, read from the source once, so that what is checked is what is published."""
         if self.source is None:
-            steps = [partial(self._newest, name, contract("source", name).columns) for name in quality.MASTERS]
+            steps = [partial(self._newest, name, contract("source", name).columns) for name in MASTERS]
         elif land:
-            steps = [partial(self._land, name, self.source.masters[name]) for name in quality.MASTERS]
+            steps = [partial(self._land, name, self.source.masters[name]) for name in MASTERS]
         else:
-            steps = [partial(materialize, self.source.masters[name]) for name in quality.MASTERS]
-        return dict(zip(quality.MASTERS, concurrently(self.lake.spark, *steps), strict=True))
+            steps = [partial(materialize, self.source.masters[name]) for name in MASTERS]
+        return dict(zip(MASTERS, concurrently(self.lake.spark, *steps), strict=True))
 
     def _newest(self, dataset: str, columns) -> DataFrame:
         return materialize(newest_snapshot(self.lake.bronze.history(dataset), list(columns)))
@@ -192,22 +195,21 @@ class Load:
         self.record.datasets[f"bronze/{dataset}"] = self.lake.bronze.land(dataset, stamped, self.landing)
         return self.lake.bronze.read_run(dataset, self.landing).select(*rows.columns)
 
-    def _land_and_consolidate(self, increment: DataFrame | None) -> DataFrame:
-        """The few columns of the current lines that the checks and the calendar need."""
+    def _land_and_count(self, increment: DataFrame | None) -> quality.SalesCensus:
+        """Land the new sales, and take the census of the current lines of the whole history."""
         record = self.record
         if increment is not None:
             extract_type = "incremental" if self._extracts_after else "full"
             record.rows_extracted = land_sales(self.lake, increment, self.landing, extract_type, record.cursor_before)
             record.datasets["bronze/ventas"] = record.rows_extracted
-        lines = current_lines(self.lake.sales_history())
-        keys, count = materialize_counted(lines.select(*quality.CHECKED_SALES_COLUMNS, "fc_movimiento"))
-        if count == 0:
+        sales = quality.SalesCensus(current_lines(self.lake.sales_history()))
+        if sales.is_empty:
             raise NothingLandedError(f"{self.lake.root} holds no sales to build from")
-        return keys
+        return sales
 
-    def _check(self, masters: dict[str, DataFrame], lines: DataFrame) -> None:
+    def _check(self, masters: dict[str, DataFrame], sales: quality.SalesCensus) -> None:
         try:
-            self.record.checks = quality.require_passed(quality.source_checks(masters, lines))
+            self.record.checks = quality.require_passed(quality.source_checks(masters, sales))
         except quality.FailedChecks as failure:
             self.record.checks = failure.checks
             raise

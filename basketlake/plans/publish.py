@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from basketlake.contracts import contract, enforce_layer
 from basketlake.operators import silver
-from basketlake.operators.affinity import PAIR, Baskets, association_rules, pair_metrics, with_product_counts
+from basketlake.operators.affinity import PAIR, association_rules, pair_metrics
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import union_all
-from basketlake.operators.quality import require_passed, unique_key
+from basketlake.operators.quality import evaluate, require_passed, unique_key
 from basketlake.operators.recommend import RuleBook, as_published, holdings
 from basketlake.operators.summaries import customer_360, sales_summary
 from basketlake.session import concurrently
@@ -68,14 +69,13 @@ class Publication:
         def affinity_chain() -> None:
             baskets = Baskets(lines)
             pairs = self.stage("gold", "product_pairs", pair_metrics(baskets.pair_counts()))
-            counts = with_product_counts(pairs.select(*PAIR, "invoices_together"), baskets.product_counts)
+            counts = baskets.with_counts(pairs.select(*PAIR, "invoices_together"))
             lists = RuleBook(association_rules(counts, thresholds)).recommend(holdings(lines), thresholds.list_length)
             recommendations = self.stage("gold", "recommendations", as_published(lists, generated_at))
             self.stage("gold", "customer_360", customer_360(lines, recommendations))
 
-        concurrently(
-            self.store.spark, affinity_chain, lambda: self.stage("gold", "sales_summary", sales_summary(lines, products))
-        )
+        summary = partial(self.stage, "gold", "sales_summary", sales_summary(lines, products))
+        concurrently(self.store.spark, affinity_chain, summary)
         return read_gold(self.store)
 
 
@@ -87,7 +87,8 @@ def read_gold(store: Store) -> dict[str, DataFrame]:
 def checked_product_dimension(products: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """The product dimension outside a load, where no gate has yet shown that the join is one to one."""
     sides = {"productos": products, "jerarquia": hierarchy}
-    require_passed(union_all(unique_key(f"unique_{name}", rows, ["cd_numero_material"]) for name, rows in sides.items()))
+    rules = [unique_key(f"unique_{name}", rows, ["cd_numero_material"]) for name, rows in sides.items()]
+    require_passed(evaluate(rules))
     return silver.product_dimension(products, hierarchy)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.sales import LINE_KEY
-from basketlake.operators.affinity import PAIR, Baskets, with_product_counts
+from basketlake.operators.affinity import PAIR, with_product_counts
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.lines import classify, current_lines, only_sales, previous_lines, supersedes, version_columns
 from basketlake.operators.tiles import tiled_join
 from basketlake.session import concurrently
@@ -59,13 +60,12 @@ class RunningPairs:
         is_first = not self.lines.exists
         changed = self.lines.apply(versions)
         pairs, products, invoices = self._first_counts(changed) if is_first else self._count_changes(changed)
-        changed_pairs, _, added = concurrently(
+        changed_pairs, _ = concurrently(
             self.store.spark,
             lambda: self.pairs.add(pairs, count="invoices_together"),
             lambda: self.products.add(products, count="invoice_count"),
-            lambda: invoices.first()[0],
         )
-        self.store.notes["total_invoices"] = self.store.notes.get("total_invoices", 0) + added
+        self.store.notes["total_invoices"] = self.store.notes.get("total_invoices", 0) + invoices
         return changed_pairs
 
     def with_counts(self, pairs: DataFrame) -> DataFrame:
@@ -77,12 +77,12 @@ class RunningPairs:
         return self.with_counts(self.pairs.read())
 
     @staticmethod
-    def _first_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _first_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         baskets = Baskets(only_sales(lines))
         products = baskets.items().groupBy("product_id").agg(F.expr("count(*) AS invoice_count"))
-        return baskets.together(), products, baskets.contents.agg(F.count_distinct("invoice_id"))
+        return baskets.together(), products, baskets.invoice_count
 
-    def _count_changes(self, changed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _count_changes(self, changed: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """Only products that enter or leave an invoice are paired, so a line added to a long one is cheap."""
         present = only_sales(self.lines.read(wanted=changed.select("nu_factura")))
         lines = present.selectExpr("invoice_id", "product_id", "1 AS now", "1 AS before").unionByName(
@@ -105,7 +105,7 @@ class RunningPairs:
         )
         products = movers.groupBy("product_id").agg(F.expr("sum(now - before) AS invoice_count"))
         invoices = members.groupBy("invoice_id").agg(F.expr("max(now) - max(before) AS change"))
-        return pairs, products.where("invoice_count <> 0"), invoices.agg(F.expr("coalesce(sum(change), 0)"))
+        return pairs, products.where("invoice_count <> 0"), invoices.agg(F.sum("change")).first()[0] or 0
 
 
 class RunningProfiles:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.operators import affinity, affinity_studies, bundles, networks
-from basketlake.operators.affinity import PAIR, Baskets
+from basketlake.operators.affinity import PAIR
+from basketlake.operators.baskets import Baskets
 from basketlake.sources.tables import Tables
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
-from basketlake.functions.sales import MASTER_KEYS
+from basketlake.functions.sales import MASTER_KEYS, MASTERS
 from basketlake.functions.times import instant
 from basketlake.operators import audits, quality
 from basketlake.operators.frames import union_all
@@ -14,21 +14,20 @@ from basketlake.operators.lines import current_lines
 from basketlake.queries.defaults import CURSOR
 from basketlake.sources.deliveries import contract_breaches
 from basketlake.sources.tables import Tables
-from basketlake.storage.scratch import materialize
 
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten checks that a load must pass: unique keys, known codes and matching hierarchy codes."""
-    stored = Tables(spark, folder).as_stored("ventas", *quality.MASTERS)
+    stored = Tables(spark, folder).as_stored("ventas", *MASTERS)
     quality.require_source_columns(stored)
-    lines = materialize(current_lines(stored.pop("ventas")).select(*quality.CHECKED_SALES_COLUMNS))
-    return quality.source_checks(stored, lines)
+    sales = quality.SalesCensus(current_lines(stored.pop("ventas")))
+    return quality.source_checks(stored, sales)
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed run of sales, customers and products: repeated keys, and those whose rows conflict."""
-    tables = Tables(spark, folder)
-    return union_all(audits.duplicate_keys(name, tables[f"{name}_bronze"]) for name in ("ventas", "clientes", "productos"))
+    tables, datasets = Tables(spark, folder), ("ventas", "clientes", "productos")
+    return union_all(audits.duplicate_keys(name, tables[f"{name}_bronze"]) for name in datasets)
 
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:

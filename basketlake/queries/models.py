@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.models import latent, lookalikes, segments, substitutes, uptake
-from basketlake.operators.affinity import Baskets
+from basketlake.operators.baskets import Baskets
 from basketlake.operators.recommend import RuleBook, as_published, holdings, stored_purchases
 from basketlake.queries.defaults import GENERATED_AT, new_store
 from basketlake.settings import DEFAULT_THRESHOLDS

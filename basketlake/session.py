@@ -20,14 +20,27 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles several hundred plan fragments, and a stream runs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and an isolated class loader slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For one machine and tables of a few megabytes, which the defaults would leave to a single core.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them; speed does."""
-    builder = SparkSession.builder.appName("basketlake").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("basketlake").config(map=RECOMMENDED_SETTINGS | local | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -9,12 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.contracts import Contract, contract
-from basketlake.functions.parsing import PARSERS, parse_date, parse_json, parse_utc_time
+from basketlake.functions.parsing import PARSERS, once, parse_json
 from basketlake.functions.sales import LINE_KEY, MEASURES
 
 # A record is refused if one of these fields holds something that cannot be converted.
 JUDGED_FIELDS = ("nu_item_factura", "fc_movimiento", "ts_movimiento", *MEASURES)
 
+# Logical type -> how Spark's names for the JSON types that fit it begin.
+_JSON_TYPES = {
+    "string": "STRING",
+    "integer": "BIGINT",
+    "number": "BIGINT|DECIMAL|DOUBLE",
+    "boolean": "BOOLEAN",
+    "array": "ARRAY",
+}
+
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Each record with ``error`` and the sales columns in their types; those are null where it has an error.
@@ -23,28 +32,22 @@ def typed_records(records: DataFrame) -> DataFrame:
     null. Codes are copied untrimmed, so that a padded code shows up as an orphan and is not silently fixed.
     """
     columns = contract("source", "ventas").columns
-    converted = {name: PARSERS[logical] for name, logical in columns.items() if logical in PARSERS}
+    parsers = {name: PARSERS[logical] for name, logical in columns.items() if logical in PARSERS}
     as_text = f"struct<{', '.join(f'{name}: string' for name in columns)}>"
-    texts = (
-        records.withColumn("document", parse_json(F.col("payload")))
-        .withColumn("fields", F.try_variant_get("document", "$", as_text))
-        .selectExpr(
-            *records.columns,
-            "fields IS NOT NULL AS readable",
-            *(f"fields.{name}" for name in columns if name not in converted),
-            *(f"nullif(trim(fields.{name}), '') AS {name}_text" for name in converted),
-        )
-    )
-    bad_value = " OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in JUDGED_FIELDS)
-    missing_key = " OR ".join(f"{name} IS NULL" for name in LINE_KEY)
-    error = (
-        f"CASE WHEN NOT readable THEN 'unreadable' WHEN {bad_value} THEN 'bad_value'"
+    converted = F.struct(*(parse(F.expr(f"trim(texts.{name})")).alias(name) for name, parse in parsers.items()))
+    value = {name: f"converted.{name}" if name in parsers else f"texts.{name}" for name in columns}
+    bad_value = " OR ".join(f"{value[name]} IS NULL AND trim(texts.{name}) <> ''" for name in JUDGED_FIELDS)
+    missing_key = " OR ".join(f"{value[name]} IS NULL" for name in LINE_KEY)
+    error = F.expr(
+        f"CASE WHEN texts IS NULL THEN 'unreadable' WHEN {bad_value} THEN 'bad_value'"
         f" WHEN {missing_key} THEN 'missing_key' END"
     )
     return (
-        texts.withColumns({name: parse(F.col(f"{name}_text")) for name, parse in converted.items()})
-        .withColumn("error", F.expr(error))
-        .selectExpr(*records.columns, "error", *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in columns))
+        records.withColumn("document", parse_json(F.col("payload")))
+        .withColumn("texts", once(F.try_variant_get("document", "$", as_text)))
+        .withColumn("converted", once(converted))
+        .withColumn("error", once(error))
+        .selectExpr(*records.columns, "error", *(f"if(error IS NULL, {value[name]}, NULL) {name}" for name in columns))
     )
 
 
@@ -57,49 +60,34 @@ def rejected(typed: DataFrame) -> DataFrame:
     return typed.where("error IS NOT NULL").select(*contract("source", "ventas_json").columns, "error")
 
 
-def _fits(logical_type: Column, value: Column) -> Column:
-    """Whether a JSON value is of a logical type as it stands, without any conversion. Null fits all."""
-    found, text = F.schema_of_variant(value), value.try_cast("string")
-    accepted_by_type = {
-        "string": found == "STRING",
-        "integer": found == "BIGINT",
-        "number": found.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"),
-        "boolean": found == "BOOLEAN",
-        "date": (found == "STRING") & parse_date(text).isNotNull(),
-        "timestamp": (found == "STRING") & parse_utc_time(text).isNotNull(),
-        "array": found.startswith("ARRAY"),
-    }
-    fits = F.when(value.isNull() | F.is_variant_null(value), True)
-    for name, condition in accepted_by_type.items():
-        fits = fits.when(logical_type == name, condition)
-    return fits
+def _fits(logical_type: str, json_type: Column, value: Column) -> Column:
+    """Whether a JSON value is of a logical type as it stands, without any conversion."""
+    if logical_type in ("date", "timestamp"):
+        return (json_type == "STRING") & PARSERS[logical_type](value.try_cast("string")).isNotNull()
+    return json_type.rlike(rf"\A({_JSON_TYPES[logical_type]})")
 
 
 def contract_breaches(records: DataFrame, declared: Contract) -> DataFrame:
     """Per file and column, the records in which it is ``missing``, ``unexpected`` or of the ``wrong_type``.
 
-    A record that is no JSON object is ``unreadable`` under the column name ``*``.
+    JSON null fits every type. A record that is no JSON object is ``unreadable`` under the column name ``*``.
     """
-    types = F.expr("map(" + ", ".join(f"'{name}', '{logical}'" for name, logical in declared.columns.items()) + ")")
-    names = F.col("column_name")
-    problem = (
-        F.when(~F.col("readable"), "unreadable")
-        .when(~F.col("present"), "missing")
-        .when(~F.map_contains_key(types, names), "unexpected")
-        .when(~_fits(F.try_element_at(types, names), F.col("value")), "wrong_type")
-    )
+    name, value, json_type = F.col("column_name"), F.col("value"), F.col("json_type")
+    problem = F.when(name.isNull(), "unreadable").when(~name.isin(*declared.columns), "unexpected")
+    problem = problem.when(value.isNull(), "missing").when(json_type == "VOID", None)
+    for logical in dict.fromkeys(declared.columns.values()):
+        of_this_type = name.isin([column for column, kind in declared.columns.items() if kind == logical])
+        problem = problem.when(of_this_type & ~_fits(logical, json_type, value), "wrong_type")
+    # The declared names that a record lacks follow its own, so zipping leaves them without a value.
+    names = F.array_union(F.map_keys("fields"), F.lit(list(declared.columns)))
+    entries = F.arrays_zip(names.alias("column_name"), F.map_values("fields").alias("value"))
     return (
         records.select("file_name", parse_json(F.col("payload")).alias("document"))
-        .select("file_name", F.try_variant_get("document", "$", "map<string, variant>").alias("fields"))
-        .select("*", F.explode_outer(F.array_union(F.map_keys("fields"), F.map_keys(types))).alias("name"))
-        .selectExpr(
-            "file_name",
-            "coalesce(name, '*') AS column_name",
-            "fields IS NOT NULL AS readable",
-            "map_contains_key(fields, name) AS present",
-            "try_element_at(fields, name) AS value",
-        )
-        .groupBy("file_name", "column_name", problem.alias("problem"))
-        .agg(F.expr("count(*) AS record_count"))
+        .select("file_name", once(F.try_variant_get("document", "$", "map<string, variant>")).alias("fields"))
+        .select("file_name", F.inline_outer(entries).alias("column_name", "value"))
+        .withColumn("json_type", F.schema_of_variant("value"))
+        .select("file_name", F.coalesce(name, F.lit("*")).alias("column_name"), once(problem).alias("problem"))
         .where("problem IS NOT NULL")
+        .groupBy("file_name", "column_name", "problem")
+        .agg(F.expr("count(*) AS record_count"))
     )

@@ -11,8 +11,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlake.contracts import contract
+from basketlake.functions.sales import MASTERS
 from basketlake.operators.lines import posted_after, sale_lines
-from basketlake.operators.quality import MASTERS
 from basketlake.session import concurrently
 from basketlake.storage.cursors import cursor_position
 

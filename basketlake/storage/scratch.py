@@ -11,12 +11,15 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.storage.files import Folder, TemporaryFolder
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -55,23 +58,32 @@ def scratch_scope() -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now and return it as a stored table."""
     path = f"{scratch_folder(frame.sparkSession, 'step')}/rows"
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measured(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, with named SQL aggregates that are taken while the rows are written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items())))
+    return stored, observation.get
+
+
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, with the number of rows at no further cost."""
-    return _materialize_measuring(frame, "count(*)")
+    stored, measured = materialize_measured(frame, rows="count(*)")
+    return stored, measured["rows"]
 
 
-def materialize_sized(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the bytes that a table of plain columns takes in memory."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
-    fixed = f"{16 * (len(frame.columns) + 1)}L"
-    return _materialize_measuring(frame, f"coalesce(sum({' + '.join([fixed, *texts])}), 0)")
+class Lookup:
+    """A stored table of plain columns that is broadcast only if its measured size in memory allows."""
 
+    def __init__(self, frame: DataFrame):
+        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in frame.dtypes if kind == "string"]
+        row_bytes = " + ".join([f"{16 * (len(frame.columns) + 1)}L", *texts])
+        self.rows, measured = materialize_measured(frame, bytes=f"coalesce(sum({row_bytes}), 0)")
+        self.is_small = measured["bytes"] <= MAX_BROADCAST_BYTES
 
-def _materialize_measuring(frame: DataFrame, measure: str) -> tuple[DataFrame, int]:
-    observation = Observation()
-    stored = materialize(frame.observe(observation, F.expr(f"{measure} AS measured")))
-    return stored, observation.get["measured"]
+    def for_join(self, selection: DataFrame) -> DataFrame:
+        """Some of ``rows``, marked for a broadcast if all of them fit; else they are joined by shuffle."""
+        return F.broadcast(selection) if self.is_small else selection
