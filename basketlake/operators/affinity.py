@@ -41,21 +41,27 @@ def pair_metrics(pair_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def has_support(bound: float, invoices: str = "invoices_together") -> Column:
+    return ratio_at_least(invoices, "total_invoices", bound)
+
+
+def has_confidence(bound: float) -> Column:
+    """Whether the confidence from a pair's side a to its side b reaches the bound."""
+    return ratio_at_least("invoices_together", "invoices_a", bound)
+
+
+def has_lift(bound: float) -> Column:
+    return ratio_at_least(product("invoices_together", "total_invoices"), product("invoices_a", "invoices_b"), bound)
+
+
 def is_frequent(min_invoices: int, min_support: float, invoices: str = "invoices_together") -> Column:
     """Whether a count of invoices reaches both an absolute bound and a share of ``total_invoices``."""
-    return F.expr(f"{invoices} >= {min_invoices}") & ratio_at_least(invoices, "total_invoices", min_support)
+    return F.expr(f"{invoices} >= {min_invoices}") & has_support(min_support, invoices)
 
 
 def is_eligible(thresholds: Thresholds) -> Column:
     """Whether a pair is frequent and attracted enough to give rules."""
-    observed, expected = product("invoices_together", "total_invoices"), product("invoices_a", "invoices_b")
-    attracted = ratio_at_least(observed, expected, thresholds.min_lift)
-    return is_frequent(thresholds.min_pair_invoices, thresholds.min_support) & attracted
-
-
-def is_rule(thresholds: Thresholds) -> Column:
-    """Whether a pair gives a rule from its side a to its side b."""
-    return is_eligible(thresholds) & ratio_at_least("invoices_together", "invoices_a", thresholds.min_confidence)
+    return is_frequent(thresholds.min_pair_invoices, thresholds.min_support) & has_lift(thresholds.min_lift)
 
 
 def association_rules(
@@ -73,7 +79,7 @@ def association_rules(
         "total_invoices",
     )
     return (
-        directed.where(ratio_at_least("invoices_together", "invoices_a", thresholds.min_confidence))
+        directed.where(has_confidence(thresholds.min_confidence))
         .selectExpr("*", f"{SUPPORT} AS support", "invoices_together / invoices_a AS confidence", f"{LIFT} AS lift")
         .selectExpr("*", "confidence * lift * log1p(invoices_together) AS score")
     )

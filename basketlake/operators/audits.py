@@ -13,6 +13,7 @@ from basketlake.operators.frames import union_all
 from basketlake.operators.lines import current_lines, posted_after, version_order
 from basketlake.operators.quality import allowed_values, evaluate, foreign_key, unique_key
 from basketlake.operators.recommend import holdings
+from basketlake.storage.scratch import Lookup
 
 
 def duplicate_keys(dataset: str, landed: DataFrame) -> DataFrame:
@@ -49,10 +50,14 @@ def only_orphans(uses: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame
 
 
 def orphan_keys(landed_sales: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
-    """Per run, the codes that sales use and no master holds."""
-    uses = master_uses(landed_sales, "_pipeline_run_id AS run_id", "nu_factura")
+    """Per run, the codes that sales use and no master holds.
+
+    The distinct codes are looked up first, so only the rows that carry an orphan are ever shuffled.
+    """
+    orphans = Lookup(only_orphans(master_uses(landed_sales).distinct(), masters))
     return (
-        only_orphans(uses, masters)
+        master_uses(landed_sales, "_pipeline_run_id AS run_id", "nu_factura")
+        .join(orphans.for_join(orphans.rows), ["master", "orphan_key"], "left_semi")
         .groupBy("run_id", "master", "orphan_key")
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT nu_factura) AS invoice_count"))
     )
@@ -156,7 +161,8 @@ def cursor_backlog(control: DataFrame, versions: DataFrame) -> DataFrame:
         )
     earliest = None if None in positions else min(positions)
     measured = posted_after(versions, earliest).agg(F.expr(f"array({', '.join(backlogs)}) AS backlogs"))
-    return control.join(measured.selectExpr("inline(backlogs)"), F.expr("last_processed_at <=> position")).drop("position")
+    per_position = measured.selectExpr("inline(backlogs)")
+    return control.join(per_position, F.expr("last_processed_at <=> position")).drop("position")
 
 
 def dataset_audit(layer: str, dataset: str, rows: DataFrame, broken: str) -> DataFrame:

@@ -15,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread a table that is stored in fewer pieces than there are cores, ahead of costly work on each row."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if frame.isStreaming or frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+
+
 def top_per_group(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int = 1, rank: str | None = None
 ) -> DataFrame:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.affinity import is_rule
+from basketlake.operators.affinity import has_confidence, has_lift, has_support
 from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import union_all
 from basketlake.operators.recommend import CUSTOMER, RuleBook, holdings, recommend_for_customers, stored_purchases
 from basketlake.session import small_table
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
+from basketlake.storage.scratch import materialize
 
 _ENTRY = ["customer_id", "recommended_product_id"]
 
@@ -111,30 +114,37 @@ def threshold_sweep(
     grid = list(itertools.product(supports, confidences, lifts))
     if not 0 < len(grid) <= 63:
         raise ValueError("a sweep takes 1 to 63 settings")
-    met = F.lit(0).cast("bigint")
-    for bit, (support, confidence, lift) in enumerate(grid):
-        setting = Thresholds(min_support=support, min_confidence=confidence, min_lift=lift)
-        met = met.bitwiseOR(F.when(is_rule(setting), 1 << bit).otherwise(0))
+
+    def settings_met(axis: int, reaches: Callable[[float], Column]) -> Column:
+        """The bits of the settings whose bound on one axis of the grid a rule reaches."""
+        masks: dict[float, int] = defaultdict(int)
+        for bit, setting in enumerate(grid):
+            masks[setting[axis]] |= 1 << bit
+        return sum(reaches(bound).cast("bigint") * mask for bound, mask in masks.items())
+
+    met = reduce(Column.bitwiseAND, itertools.starmap(settings_met, enumerate([has_support, has_confidence, has_lift])))
     loosest = Thresholds(min_support=min(supports), min_confidence=min(confidences), min_lift=min(lifts))
     stored = stored_purchases(lines)
     book = RuleBook(Baskets(stored).rules(loosest).withColumn("met", met))
-    any_rule = F.expr("bit_or(met) AS met")
-    opportunities = (
+    any_rule, once = F.expr("bit_or(met) AS met"), F.expr("1L AS count")
+    opportunities = materialize(
         book.matches(holdings(stored), CUSTOMER, carrying=["met"])
         .groupBy(*_ENTRY)
         .agg(any_rule, F.expr("min(rule_rank) AS rule_rank"))
         .where("rule_rank > 0")
+        .groupBy("customer_id", "met")
+        .count()
     )
     reached = {
-        "rule_count": book.rules,
-        "product_count": book.rules.groupBy("recommended_product_id").agg(any_rule),
+        "rule_count": book.rules.select("met", once),
+        "product_count": book.rules.groupBy("recommended_product_id").agg(any_rule, once),
         "opportunity_count": opportunities,
-        "customer_count": opportunities.groupBy("customer_id").agg(any_rule),
+        "customer_count": opportunities.groupBy("customer_id").agg(any_rule, once),
     }
     counts = (
-        union_all(rows.selectExpr(f"'{name}' AS measure", "met") for name, rows in reached.items())
+        union_all(rows.selectExpr(f"'{name}' AS measure", "met", "count") for name, rows in reached.items())
         .groupBy("measure", "met")
-        .count()
+        .agg(F.expr("sum(count) AS count"))
         .selectExpr("*", f"explode(sequence(0, {len(grid) - 1})) AS bit")
         .where("getbit(met, bit) = 1")
         .groupBy("bit")

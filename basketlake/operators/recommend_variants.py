@@ -38,14 +38,17 @@ def recency_weighted(
     )
     weighted = RuleBook.mine(aged, thresholds).matches(held, CUSTOMER, carrying=["score"])
     # A veto has no score, and null sorts first.
-    best = F.min(F.struct(-score_order("score * weight"), "product_id", F.expr("score * weight AS score"), "age_days"))
+    offer = F.struct(
+        (-score_order("score * weight")).alias("order"),
+        F.col("product_id").alias("supporting_product_id"),
+        F.expr("score * weight AS score"),
+        "age_days",
+    )
     opportunities = (
         weighted.groupBy("customer_id", "recommended_product_id")
-        .agg(best.alias("best"))
+        .agg(F.min(offer).alias("best"))
         .where("best.score IS NOT NULL")
-        .selectExpr(
-            "customer_id", "recommended_product_id", "best.score", "best.product_id supporting_product_id", "best.age_days"
-        )
+        .select("customer_id", "recommended_product_id", "best.*")
     )
     return best_first(opportunities, thresholds.list_length).select("customer_id", *_LIST_COLUMNS, "age_days")
 
@@ -62,10 +65,11 @@ def per_recipient(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     """A list per delivery point, flagging products that one of its customers already buys for another."""
     stored, owner = stored_purchases(lines, "recipient_id"), ["recipient_id"]
     lists = RuleBook.mine(stored, thresholds).recommend(holdings(stored, owner), thresholds.list_length, owner)
-    served = stored.select("recipient_id", "customer_id").dropna().distinct()
+    # Null customers stay, so the join can be inner, which lets Spark split a point that serves very many.
+    served = stored.select("recipient_id", "customer_id").distinct()
     owned = holdings(stored).selectExpr("customer_id", "product_id AS recommended_product_id", "true AS owned")
     return (
-        lists.join(served, "recipient_id", "left")
+        lists.join(served, "recipient_id")
         .join(owned, ["customer_id", "recommended_product_id"], "left")
         .groupBy("recipient_id", *_LIST_COLUMNS)
         .agg(F.expr("count(owned) > 0 AS bought_elsewhere"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.sales import total
+from basketlake.storage.scratch import Lookup
 
 
 def newest_snapshot(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,11 +72,25 @@ def change_feed(landed: DataFrame, key: str, compared: Sequence[str]) -> DataFra
     )
 
 
+def _totals_between_snapshots(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Lines summed per customer and stretch of a day in which no snapshot was taken; ``as_of`` is its start."""
+    taken = Lookup(landed.selectExpr("_ingested_at AS taken_at").distinct())
+    per_day = taken.rows.groupBy(F.expr("date(taken_at) AS day")).agg(F.expr("collect_list(taken_at) AS times"))
+    as_of = "coalesce(array_max(filter(times, time -> time <= posted_at)), CAST(day AS timestamp_ntz)) AS as_of"
+    return (
+        lines.selectExpr("customer_id", "revenue", "posted_at", "date(posted_at) AS day")
+        .join(taken.for_join(per_day), "day", "left")
+        .selectExpr("customer_id", "revenue", as_of)
+        .groupBy("customer_id", "as_of")
+        .agg(F.expr("count(*) AS line_count"), F.expr("sum(revenue) AS revenue"))
+    )
+
+
 def revenue_by_region_as_of(lines: DataFrame, landed_clients: DataFrame, clients: DataFrame) -> DataFrame:
     """Sales by the region the customer was last seen in when they were posted, and by today's region.
 
-    The as-of lookup is a join on the customer with one interval per move, not per snapshot, so a line meets
-    only a few candidates. Lines are summed per customer before they meet today's master.
+    Lines are summed before the as-of join, so even the largest customer enters it with about one row per day.
+    The other side has one interval per move of a customer, not per snapshot.
     """
     in_order = "OVER (PARTITION BY known_customer ORDER BY since)"
     moves = (
@@ -85,11 +100,12 @@ def revenue_by_region_as_of(lines: DataFrame, landed_clients: DataFrame, clients
         .where("moved")
         .selectExpr("known_customer", "since", "region_then", f"lead(since) {in_order} AS until")
     )
-    in_force = F.expr("customer_id = known_customer AND posted_at >= since AND (until IS NULL OR posted_at < until)")
+    in_force = F.expr("customer_id = known_customer AND as_of >= since AND (until IS NULL OR as_of < until)")
     return (
-        lines.join(moves, in_force, "left")
+        _totals_between_snapshots(lines, landed_clients)
+        .join(moves, in_force, "left")
         .groupBy("customer_id", "region_then")
-        .agg(F.expr("count(*) AS line_count"), F.expr("sum(revenue) AS revenue"))
+        .agg(F.expr("sum(line_count) AS line_count"), F.expr("sum(revenue) AS revenue"))
         .join(clients.selectExpr("cd_numero_cliente customer_id", "cd_region region_now"), "customer_id", "left")
         .groupBy("region_then", "region_now")
         .agg(

@@ -25,7 +25,8 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's top hierarchy level, or its goods group if the dimension has no such column."""
     category = "ds_jerarquia_nivel_1" if "ds_jerarquia_nivel_1" in products.columns else "cd_grupo_mercancias"
-    return rows.join(products.selectExpr("cd_numero_material product_id", f"{category} category"), "product_id", "left")
+    categories = products.selectExpr("cd_numero_material AS product_id", f"{category} AS category")
+    return rows.join(categories, "product_id", "left")
 
 
 def with_hierarchy_codes(rows: DataFrame, hierarchy: DataFrame, **depths: int) -> DataFrame:
@@ -64,10 +65,10 @@ def customer_profiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_360(lines: DataFrame, recommendations: DataFrame) -> DataFrame:
+def customer_360(profiles: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Customer profiles with the number of open recommendations."""
     counts = list_lengths(recommendations).withColumnRenamed("list_length", "recommended_products_count")
-    return customer_profiles(lines).join(counts, "customer_id", "left").fillna(0, ["recommended_products_count"])
+    return profiles.join(counts, "customer_id", "left").fillna(0, ["recommended_products_count"])
 
 
 def movement_totals(movements: DataFrame) -> DataFrame:

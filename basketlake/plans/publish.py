@@ -20,9 +20,10 @@ from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import union_all
 from basketlake.operators.quality import evaluate, require_passed, unique_key
 from basketlake.operators.recommend import RuleBook, as_published, holdings
-from basketlake.operators.summaries import customer_360, sales_summary
+from basketlake.operators.summaries import customer_360, customer_profiles, sales_summary
 from basketlake.session import concurrently
 from basketlake.settings import Thresholds
+from basketlake.storage.scratch import materialize
 from basketlake.storage.store import Store
 
 LOG = logging.getLogger(__name__)
@@ -65,19 +66,24 @@ class Publication:
         self, lines: DataFrame, products: DataFrame, thresholds: Thresholds, generated_at: datetime
     ) -> dict[str, DataFrame]:
         """The four Gold datasets from stored sale lines and the product dimension."""
-
-        def affinity_chain() -> None:
-            baskets = Baskets(lines)
-            pairs = self.stage("gold", "product_pairs", pair_metrics(baskets.pair_counts()))
-            counts = baskets.with_counts(pairs.select(*PAIR, "invoices_together"))
-            lists = RuleBook(association_rules(counts, thresholds)).recommend(holdings(lines), thresholds.list_length)
-            recommendations = self.stage("gold", "recommendations", as_published(lists, generated_at))
-            self.stage("gold", "customer_360", customer_360(lines, recommendations))
-
-        summary = partial(self.stage, "gold", "sales_summary", sales_summary(lines, products))
-        concurrently(self.store.spark, affinity_chain, summary)
+        recommendations, profiles, _ = concurrently(
+            self.store.spark,
+            lambda: self._stage_pairs_and_recommendations(lines, thresholds, generated_at),
+            lambda: materialize(customer_profiles(lines)),
+            lambda: self.stage("gold", "sales_summary", sales_summary(lines, products)),
+        )
+        self.stage("gold", "customer_360", customer_360(profiles, recommendations))
         return read_gold(self.store)
 
+    def _stage_pairs_and_recommendations(
+        self, lines: DataFrame, thresholds: Thresholds, generated_at: datetime
+    ) -> DataFrame:
+        baskets = Baskets(lines)
+        pairs = self.stage("gold", "product_pairs", pair_metrics(baskets.pair_counts()))
+        book = RuleBook(association_rules(baskets.with_counts(pairs.select(*PAIR, "invoices_together")), thresholds))
+        lists = book.recommend(holdings(lines), thresholds.list_length)
+        return self.stage("gold", "recommendations", as_published(lists, generated_at))
+
 
 def read_gold(store: Store) -> dict[str, DataFrame]:
     """The Gold datasets of one commit; an error if one is missing."""

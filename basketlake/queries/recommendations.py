@@ -36,7 +36,8 @@ def open_opportunities(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     """One profile per buying customer, with the number of open recommendations."""
-    return summaries.customer_360(*_lines_and_lists(Tables(spark, folder), "date", "quantity", "revenue"))
+    lines, lists = _lines_and_lists(Tables(spark, folder), "date", "quantity", "revenue")
+    return summaries.customer_360(summaries.customer_profiles(lines), lists)
 
 
 def recommendation_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +57,10 @@ def recommendation_serving_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one ready-to-serve record per customer, with names and descriptions."""
     tables, publication = Tables(spark, folder), Publication(new_store(spark))
     _, lists = _lines_and_lists(tables)
-    records = publication.stage("gold", "serving_table", reports.serving_records(lists, tables["clientes"], tables["productos"]))
+    records = reports.serving_records(lists, tables["clientes"], tables["productos"])
+    published = publication.stage("gold", "serving_table", records)
     publication.store.commit()
-    return records
+    return published
 
 
 def recommendation_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +81,8 @@ def owned_product_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Rules and their reach under 27 settings of support, confidence and lift."""
-    sweep = reports.threshold_sweep(Tables(spark, folder).sale_lines(), (0.0001, 0.001, 0.01), (0.01, 0.1, 0.3), (1, 2, 5))
+    lines = Tables(spark, folder).sale_lines()
+    sweep = reports.threshold_sweep(lines, supports=(0.0001, 0.001, 0.01), confidences=(0.01, 0.1, 0.3), lifts=(1, 2, 5))
     types = {"min_support": "decimal(5,4)", "min_confidence": "decimal(3,2)", "min_lift": "int"}
     return sweep.withColumns({name: sweep[name].cast(kind) for name, kind in types.items()})
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlake.contracts import Contract, contract
 from basketlake.functions.parsing import PARSERS, once, parse_json
 from basketlake.functions.sales import LINE_KEY, MEASURES
+from basketlake.operators.frames import on_all_cores
 
 # A record is refused if one of these fields holds something that cannot be converted.
 JUDGED_FIELDS = ("nu_item_factura", "fc_movimiento", "ts_movimiento", *MEASURES)
@@ -43,7 +44,8 @@ def typed_records(records: DataFrame) -> DataFrame:
         f" WHEN {missing_key} THEN 'missing_key' END"
     )
     return (
-        records.withColumn("document", parse_json(F.col("payload")))
+        on_all_cores(records)
+        .withColumn("document", parse_json(F.col("payload")))
         .withColumn("texts", once(F.try_variant_get("document", "$", as_text)))
         .withColumn("converted", once(converted))
         .withColumn("error", once(error))
@@ -82,7 +84,8 @@ def contract_breaches(records: DataFrame, declared: Contract) -> DataFrame:
     names = F.array_union(F.map_keys("fields"), F.lit(list(declared.columns)))
     entries = F.arrays_zip(names.alias("column_name"), F.map_values("fields").alias("value"))
     return (
-        records.select("file_name", parse_json(F.col("payload")).alias("document"))
+        on_all_cores(records)
+        .select("file_name", parse_json(F.col("payload")).alias("document"))
         .select("file_name", once(F.try_variant_get("document", "$", "map<string, variant>")).alias("fields"))
         .select("file_name", F.inline_outer(entries).alias("column_name", "value"))
         .withColumn("json_type", F.schema_of_variant("value"))

@@ -63,9 +63,13 @@ class CursorTable:
         control = self._rows(store)
         if not create and (unknown := candidates.join(control, "pipeline_name", "left_anti").first()):
             raise UnknownCursorError(f"there is no cursor {unknown.pipeline_name}")
-        furthest = candidates.groupBy("pipeline_name").agg(F.max("candidate").alias("candidate"))
+        furthest = (
+            control.unionByName(candidates, allowMissingColumns=True)
+            .groupBy("pipeline_name")
+            .agg(*(F.max(column).alias(column) for column in ("last_processed_at", "updated_at", "candidate")))
+        )
         moves = F.expr("coalesce(candidate > last_processed_at, candidate IS NOT NULL)")
-        moved = control.join(furthest, "pipeline_name", "full").select(
+        moved = furthest.select(
             "pipeline_name",
             F.greatest("last_processed_at", "candidate").alias("last_processed_at"),
             F.when(moves, instant(utc_now())).otherwise(F.col("updated_at")).alias("updated_at"),
