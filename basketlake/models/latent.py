@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import number_rows, top_per_group
@@ -20,11 +20,12 @@ from basketlake.storage.scratch import materialize, materialize_counted
 RATINGS_PER_BLOCK = 2_000_000
 CUSTOMERS_PER_TILE = 10_000
 PRODUCTS_PER_TILE = 20_000
+CUSTOMERS_PER_MATRIX = 256
 
 
 @dataclass(frozen=True)
 class Challenge:
-    """The model's lists with a ``hit`` flag, and one row per approach with its hits."""
+    """The model's lists with a ``hit`` flag, and one row per approach with its offers and hits."""
 
     recommendations: DataFrame
     report: DataFrame
@@ -35,7 +36,6 @@ def challenge(lines: DataFrame, split: date, length: int = 10, rank: int = 16, i
 
     The baseline offers every customer the unowned products with the most customers.
     """
-    spark = lines.sparkSession
     before = F.col("date") < split
     bought = materialize(
         lines.dropna(subset=["customer_id", "product_id", "date"])
@@ -43,79 +43,86 @@ def challenge(lines: DataFrame, split: date, length: int = 10, rank: int = 16, i
         .agg(F.count_distinct(F.when(before, F.col("invoice_id"))).alias("invoices"), F.max(~before).alias("hit"))
     )
     training = bought.where("invoices > 0")
-    (customers, customer_count), (products, product_count) = concurrently(
-        spark, lambda: _numbered(training, "customer_id", "user"), lambda: _numbered(training, "product_id", "item")
+    (customers, user_count), (products, item_count) = concurrently(
+        lines.sparkSession,
+        lambda: _numbered(training, "customer_id", "user"),
+        lambda: _numbered(training, "product_id", "item"),
     )
     ratings, rating_count = materialize_counted(
-        training.join(customers.drop("holdings"), "customer_id")
-        .join(products.drop("holdings"), "product_id")
+        training.join(customers, "customer_id")
+        .join(products, "product_id")
         .selectExpr("user", "item", "float(log2(1 + invoices)) AS rating")
     )
-    if rating_count:
-        blocks = max(4, math.ceil(rating_count / RATINGS_PER_BLOCK))
-        als = ALS(rank=rank, maxIter=iterations, regParam=0.1, implicitPrefs=True, alpha=5.0, seed=7)
-        model = als.setNumBlocks(blocks).fit(ratings)
-        tastes, traits = model.userFactors.toDF("user", "factors"), model.itemFactors.toDF("item", "factors")
-    else:
-        tastes, traits = (small_table(spark, [], f"{name} int, factors array<float>") for name in ("user", "item"))
+    tastes, traits = _factors(ratings, rating_count, rank, iterations)
+    # A user's items are distinct, so this row is no longer than the catalogue.
     owned = ratings.groupBy("user").agg(F.expr("collect_list(item) AS owned"))
-    scored = _best_unowned(
-        tastes.join(owned, "user"), traits.join(products.drop("product_id"), "item"), customer_count, product_count, length
-    )
-    lists = materialize(
-        top_per_group(scored, ["approach", "user"], [F.desc("score"), "item"], length, "recommendation_rank")
-        .join(customers, "user")
-        .join(products, "item")
-        .join(bought.where("hit"), ["customer_id", "product_id"], "left")
-        .selectExpr("approach", "customer_id", "product_id", "recommendation_rank", "score", "hit IS NOT NULL AS hit")
+
+    def judged(offers: DataFrame) -> DataFrame:
+        named = offers.join(customers, "user").join(products, "item")
+        outcomes = named.join(bought.where("hit"), ["customer_id", "product_id"], "left")
+        return outcomes.withColumn("hit", F.col("hit").isNotNull())
+
+    scored = _best_unowned(tastes.join(owned, "user"), traits, user_count, item_count, length)
+    ranked = top_per_group(scored, ["user"], [F.desc("score"), "item"], length, "recommendation_rank")
+    lists = materialize(judged(ranked).select("customer_id", "product_id", "recommendation_rank", "score", "hit"))
+    # Items are numbered by popularity, so the baseline is the lowest numbers that a user does not own.
+    unowned = f"array_except(sequence(1, least(size(owned) + {length}, {item_count})), owned)"
+    baseline = judged(owned.selectExpr("user", f"explode(slice({unowned}, 1, {length})) AS item"))
+    model_hits, baseline_hits = (
+        offers.selectExpr(f"'{approach}' AS approach", "count(*) AS offers", "count_if(hit) AS hits")
+        for approach, offers in (("model", lists), ("baseline", baseline))
     )
-    report = lists.groupBy("approach").agg(F.expr("count(*) AS offers"), F.expr("count_if(hit) AS hits"))
-    return Challenge(lists.where("approach = 'model'").drop("approach"), report)
+    return Challenge(lists, model_hits.unionByName(baseline_hits))
 
 
 def _numbered(holdings: DataFrame, column: str, number: str) -> tuple[DataFrame, int]:
-    """The integer ids that ALS needs, in the order of the text ids, with the holdings of each."""
-    distinct = holdings.groupBy(column).agg(F.expr("count(*) AS holdings"))
-    numbered = number_rows(distinct, [], [column], number)
-    return materialize_counted(numbered.withColumn(number, F.col(number).cast("int")))
+    """The integer ids that ALS needs, counting from the value with the most holdings, and how many there are."""
+    numbered = number_rows(holdings.groupBy(column).count(), [], [F.desc("count"), column], number)
+    return materialize_counted(numbered.select(column, F.col(number).cast("int")))
+
+
+def _factors(ratings: DataFrame, rating_count: int, rank: int, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """The learned ``factors`` of each user and of each item."""
+    spark = ratings.sparkSession
+    if rating_count == 0:
+        users = items = small_table(spark, [], "id int, features array<float>")
+    else:
+        als = ALS(rank=rank, maxIter=iterations, regParam=0.1, implicitPrefs=True, alpha=5.0, seed=7)
+        model = als.setNumBlocks(max(4, math.ceil(rating_count / RATINGS_PER_BLOCK))).fit(ratings)
+        users, items = model.userFactors, model.itemFactors
+    return users.toDF("user", "factors"), items.toDF("item", "factors")
 
 
 def _best_unowned(users: DataFrame, items: DataFrame, user_count: int, item_count: int, length: int) -> DataFrame:
-    """The best unowned items per user, by the model and by popularity, within tiles of bounded size.
+    """Each user's best unowned items within every tile of a bounded number of users and items.
 
     A tile is a matrix product in one task. Scores are never rows, and neither factor table is broadcast.
     """
-    parallelism = users.sparkSession.sparkContext.defaultParallelism
-    user_tiles = max(math.ceil(user_count / CUSTOMERS_PER_TILE), min(parallelism, math.ceil(user_count / 500)), 1)
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    user_tiles = max(math.ceil(user_count / CUSTOMERS_PER_TILE), min(cores, user_count // CUSTOMERS_PER_MATRIX), 1)
     item_tiles = max(math.ceil(item_count / PRODUCTS_PER_TILE), 1)
-    schema = pa.schema({"approach": pa.string(), "user": pa.int32(), "item": pa.int32(), "score": pa.float64()})
-
-    def best(users: pa.Table, items: pa.Table) -> pa.Table:
-        def factors(table: pa.Table) -> np.ndarray:
-            return table["factors"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(table), -1)
-
-        if not len(users) or not len(items):
-            return schema.empty_table()
-        items = items.sort_by("item")
-        traits, ids, tops = factors(items).T, items["item"].to_numpy(), []
-        for start in range(0, len(users), 256):
-            some = users.slice(start, 256)
-            owned = some["owned"].combine_chunks()
-            column = pc.index_in(owned.flatten(), items["item"])
-            here = column.is_valid()
-            excluded = pc.list_parent_indices(owned).filter(here).to_numpy(), column.filter(here).to_numpy()
-            popularity = np.tile(items["holdings"].to_numpy().astype(float), (len(some), 1))
-            for approach, scores in (("model", factors(some) @ traits), ("baseline", popularity)):
-                scores[excluded] = -np.inf
-                for _ in range(length):
-                    top = scores.argmax(axis=1)
-                    row = np.flatnonzero(np.isfinite(scores[np.arange(len(some)), top]))
-                    found = [pa.repeat(approach, len(row)), some["user"].take(row), ids[top[row]], scores[row, top[row]]]
-                    tops.append(pa.table(found, schema=schema))
-                    scores[row, top[row]] = -np.inf
-        return pa.concat_tables(tops).combine_chunks()
-
-    def tiled(rows: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int):
+
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["factors"]).to_numpy().astype(float).reshape(len(rows), -1)
+
+    def best_for(some_users: pa.Table, ids: pa.ChunkedArray, traits: np.ndarray) -> pa.Table:
+        scores = matrix(some_users) @ traits.T
+        owned = some_users["owned"].combine_chunks()
+        place = pc.index_in(owned.flatten(), ids)
+        owner = pc.list_parent_indices(owned).filter(place.is_valid())
+        scores[owner.to_numpy(), place.drop_null().to_numpy()] = -np.inf
+        top = np.argpartition(-scores, min(length, len(ids)) - 1, axis=1)[:, :length]
+        row, slot = np.nonzero(np.isfinite(np.take_along_axis(scores, top, axis=1)))
+        column = top[row, slot]
+        return pa.table({"user": some_users["user"].take(row), "item": ids.take(column), "score": scores[row, column]})
+
+    def best_in_tile(tile_users: pa.Table, tile_items: pa.Table) -> pa.Table:
+        tile_users, tile_items = tile_users.sort_by("user"), tile_items.sort_by("item")
+        ids, traits = tile_items["item"], matrix(tile_items)
+        starts = range(0, len(tile_users), CUSTOMERS_PER_MATRIX)
+        return pa.concat_tables(best_for(tile_users.slice(at, CUSTOMERS_PER_MATRIX), ids, traits) for at in starts)
+
+    def tiled(rows: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> GroupedData:
         tiles = rows.selectExpr(
             "*", f"{own} % {own_tiles} AS {own}_tile", f"explode(sequence(0, {other_tiles - 1})) AS {other}_tile"
         )
@@ -124,5 +131,5 @@ def _best_unowned(users: DataFrame, items: DataFrame, user_count: int, item_coun
     return (
         tiled(users, "user", user_tiles, "item", item_tiles)
         .cogroup(tiled(items, "item", item_tiles, "user", user_tiles))
-        .applyInArrow(best, "approach string, user int, item int, score double")
+        .applyInArrow(best_in_tile, "user int, item int, score double")
     )

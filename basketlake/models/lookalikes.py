@@ -8,6 +8,7 @@ buckets, blocks have a fixed size, so a product that nearly everyone owns cannot
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.frames import number_rows, top_per_group
 from basketlake.session import shuffle_partitions
-from basketlake.storage.scratch import materialize_counted
+from basketlake.storage.scratch import materialize, materialize_counted
 
 SIGNATURE_LENGTH = 4
+PRODUCTS_PER_MATRIX = 2048
 
 
 def similar_customers(
@@ -37,28 +39,55 @@ def similar_customers(
         .where(f"size(products) >= {min_products}")
     )
     sorts = 1 if customers <= block_size else 4 + math.ceil(3 * math.log10(customers / block_size))
+    found = (
+        _blocks(sets, sorts, block_size)
+        .join(sets, "customer_id")
+        .repartition(shuffle_partitions(holdings.sparkSession), "sort", "block")
+        .groupBy("sort", "block")
+        .applyInArrow(
+            _nearest_in_block(neighbours, min_similarity),
+            "customer_id string, neighbour_id string, shared_products bigint, similarity double",
+        )
+    )
+    # A customer has at most sorts × neighbours rows here, so one shuffle serves both remaining steps.
+    distinct, order = found.repartition("customer_id").distinct(), [F.desc("similarity"), "neighbour_id"]
+    ranked = top_per_group(distinct, ["customer_id"], order, neighbours, "neighbour_rank")
+    return ranked.select("customer_id", "neighbour_id", "neighbour_rank", "shared_products", "similarity")
+
+
+def _blocks(sets: DataFrame, sorts: int, block_size: int) -> DataFrame:
+    """The ``block`` that each customer falls into in each ``sort``."""
     signature = [f"min_hash_{position}" for position in range(SIGNATURE_LENGTH)]
     signed = sets.selectExpr("*", f"explode(sequence(1, {sorts})) AS sort").selectExpr(
         "sort",
         "customer_id",
         *(f"array_min(transform(products, p -> xxhash64(sort, '{name}', p))) AS {name}" for name in signature),
     )
-    blocks = number_rows(signed, ["sort"], [*signature, "customer_id"], "position").selectExpr(
-        "sort", f"(position - 1) div {block_size} AS block", "customer_id"
-    )
+    numbered = number_rows(materialize(signed), ["sort"], [*signature, "customer_id"], "position")
+    return numbered.selectExpr("sort", f"(position - 1) div {block_size} AS block", "customer_id")
 
-    def nearest(block: pa.Table) -> pa.Table:
-        block = block.sort_by("customer_id")
-        products = block["products"].combine_chunks()
-        owner = pc.list_parent_indices(products).to_numpy()
-        product = products.flatten().dictionary_encode().indices.to_numpy()
-        sizes, shared = np.bincount(owner), np.zeros((len(block), len(block)))
+
+def _nearest_in_block(neighbours: int, min_similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """The task that finds each customer's best neighbours within one block."""
+
+    def overlaps(sets: pa.ListArray) -> np.ndarray:
+        """The products that every two different sets share, from 0/1 matrices of bounded width."""
+        owner = pc.list_parent_indices(sets).to_numpy()
+        product = sets.flatten().dictionary_encode().indices.to_numpy()
         common = np.bincount(product)[product] > 1
-        owner, (band, column) = owner[common], np.divmod(np.unique(product[common], return_inverse=True)[1], 2048)
+        band, column = np.divmod(np.unique(product[common], return_inverse=True)[1], PRODUCTS_PER_MATRIX)
+        owner, shared = owner[common], np.zeros((len(sets), len(sets)))
         for number in np.unique(band):
-            owns = np.zeros((len(block), 2048), np.float32)
-            owns[owner[band == number], column[band == number]] = 1
+            here = band == number
+            owns = np.zeros((len(sets), column[here].max() + 1), np.float32)
+            owns[owner[here], column[here]] = 1
             shared += owns @ owns.T
+        return shared
+
+    def nearest(block: pa.Table) -> pa.Table:
+        block = block.sort_by("customer_id")
+        sets = block["products"].combine_chunks()
+        shared, sizes = overlaps(sets), sets.value_lengths().to_numpy()
         similarity = shared / (sizes[:, None] + sizes - shared)
         np.fill_diagonal(similarity, -1)
         best = np.argsort(-similarity, axis=1, kind="stable")[:, :neighbours]
@@ -73,13 +102,4 @@ def similar_customers(
             }
         )
 
-    found = (
-        blocks.join(sets, "customer_id")
-        .repartition(shuffle_partitions(holdings.sparkSession), "sort", "block")
-        .groupBy("sort", "block")
-        .applyInArrow(nearest, "customer_id string, neighbour_id string, shared_products bigint, similarity double")
-    )
-    # A customer has at most sorts × neighbours rows here, so one shuffle serves both remaining steps.
-    distinct = found.repartition("customer_id").distinct()
-    ranked = top_per_group(distinct, ["customer_id"], [F.desc("similarity"), "neighbour_id"], neighbours, "neighbour_rank")
-    return ranked.select("customer_id", "neighbour_id", "neighbour_rank", "shared_products", "similarity")
+    return nearest

@@ -17,29 +17,38 @@ CUSTOMERS_PER_PARTITION = 500_000
 
 def customer_segments(lines: DataFrame, hierarchy: DataFrame, segments: int = 8) -> DataFrame:
     """Each customer's k-means ``segment`` and the ``distance`` of their mix from the segment's mean."""
-    counted, customers = materialize_counted(
-        with_hierarchy_codes(lines, hierarchy, category=1)
-        .dropna(subset=["customer_id", "category"])
-        .groupBy("customer_id", "category")
-        .count()
-        .groupBy("customer_id")
-        .agg(F.expr("sum(count) AS line_count"), F.expr("map_from_entries(collect_list(struct(category, count))) AS lines"))
-    )
+    counted, customers = materialize_counted(_lines_per_category(lines, hierarchy))
     if customers == 0:
         return counted.selectExpr("customer_id", "line_count", "0 AS segment", "0D AS distance")
     # The top-level categories are the dimensions of the model.
     categories = sorted(row[0] for row in counted.select(F.explode(F.map_keys("lines"))).distinct().collect())
-    shares = F.transform(F.lit(categories), lambda code: F.coalesce(F.try_element_at("lines", code), F.lit(0)) / F.col("line_count"))
-    mixes = counted.select("customer_id", "line_count", shares.alias("mix")).withColumn("features", array_to_vector("mix"))
+    mix = F.transform(F.lit(categories), lambda code: F.zeroifnull(F.col("lines")[code]) / F.col("line_count"))
+    mixes = counted.select("customer_id", "line_count", mix.alias("mix")).withColumn("features", array_to_vector("mix"))
     # The seeded start samples per partition, so the partitions are made to depend on the data alone.
     partitions = max(4, math.ceil(customers / CUSTOMERS_PER_PARTITION))
     ordered = mixes.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=segments, seed=7, maxIter=60, initSteps=3, predictionCol="segment").fit(ordered)
     assigned = materialize(model.transform(mixes).drop("features"))
-    means = assigned.groupBy("segment").agg(F.array(*(F.avg(F.col("mix")[i]) for i in range(len(categories)))).alias("mean"))
-    return assigned.join(means, "segment").selectExpr(
+    mean = F.array(*(F.avg(F.col("mix")[dimension]) for dimension in range(len(categories))))
+    squares = "zip_with(mix, mean, (share, usual) -> pow(share - usual, 2))"
+    return assigned.join(assigned.groupBy("segment").agg(mean.alias("mean")), "segment").selectExpr(
         "customer_id",
         "line_count",
         "segment",
-        "sqrt(aggregate(zip_with(mix, mean, (x, m) -> pow(x - m, 2)), 0D, (total, square) -> total + square)) AS distance",
+        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+    )
+
+
+def _lines_per_category(lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Per customer the ``line_count`` and the map ``lines`` from each top-level category to its lines."""
+    return (
+        with_hierarchy_codes(lines, hierarchy, category=1)
+        .dropna(subset=["customer_id", "category"])
+        .groupBy("customer_id", "category")
+        .count()
+        .groupBy("customer_id")
+        .agg(
+            F.expr("sum(count) AS line_count"),
+            F.expr("map_from_entries(collect_list(struct(category, count))) AS lines"),
+        )
     )

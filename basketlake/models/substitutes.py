@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlake.functions.exact import product
@@ -53,12 +53,14 @@ def product_substitutes(
         .where(f"similarity >= {min_similarity} AND shared_contexts >= {min_shared_contexts}")
         .join(complements, list(PAIR), "left_anti")
     )
-    return alike.selectExpr(
+    both_ways = alike.selectExpr(
         "stack(2, product_a, product_b, product_b, product_a) AS (product_id, substitute_id)",
         "group_code",
         "similarity",
         "shared_contexts",
-    ).selectExpr("*", "row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, substitute_id) AS substitute_rank")
+    )
+    most_alike_first = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "substitute_id")
+    return both_ways.withColumn("substitute_rank", F.row_number().over(most_alike_first))
 
 
 def with_substitutes_as_owned(holdings: DataFrame, substitutes: DataFrame) -> DataFrame:

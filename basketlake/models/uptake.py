@@ -100,7 +100,9 @@ def _fit(examples: DataFrame) -> Column:
 def forecast_quality(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve, from a histogram of 10,000 steps, and predicted against actual uptake."""
     histogram = predictions.groupBy(F.expr("floor(probability * 10000) AS step")).agg(
-        F.expr("count_if(bought) AS hits"), F.expr("count_if(NOT bought) AS misses"), F.expr("sum(probability) AS expected")
+        F.expr("count_if(bought) AS hits"),
+        F.expr("count_if(NOT bought) AS misses"),
+        F.expr("sum(probability) AS expected"),
     )
     return histogram.selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS misses_below").selectExpr(
         "coalesce(sum(hits + misses), 0) AS recommendations",

@@ -69,7 +69,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     if remaining == 0:
         return labels
     merged = connected_components(between, edges_per_task, level + 1).toDF("component", "merged")
-    return materialize(labels.join(merged, "component", "left").selectExpr("node", "coalesce(merged, component) component"))
+    relabelled = labels.join(merged, "component", "left")
+    return materialize(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 
 
 def page_rank(

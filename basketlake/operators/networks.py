@@ -41,7 +41,8 @@ def product_centrality(rules: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.expr("count_if(inward) AS rules_in"), F.expr("count_if(NOT inward) AS rules_out"))
     )
-    return page_rank(edges).join(degrees, "node").selectExpr("node product_id", "rank centrality", "rules_in", "rules_out")
+    ranked = page_rank(edges).join(degrees, "node")
+    return ranked.selectExpr("node AS product_id", "rank AS centrality", "rules_in", "rules_out")
 
 
 def account_groups(lines: DataFrame, clients: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def account_groups(lines: DataFrame, clients: DataFrame) -> DataFrame:
     """
     customers = clients.selectExpr("cd_numero_cliente AS customer_id", "cd_cnpj")
     sales = materialize(lines.select("customer_id", "recipient_id", "product_id", "revenue"))
-    deliveries = sales.select("customer_id", "recipient_id").dropna().distinct().join(customers, "customer_id", "left_semi")
+    served = sales.select("customer_id", "recipient_id").dropna().distinct()
+    deliveries = served.join(customers, "customer_id", "left_semi")
     edges = deliveries.selectExpr("'c' || customer_id AS src", "'r' || recipient_id AS dst").unionByName(
         customers.where("cd_cnpj <> ''").selectExpr("'c' || customer_id AS src", "'t' || cd_cnpj AS dst")
     )

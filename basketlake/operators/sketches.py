@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.summaries import with_hierarchy_codes
@@ -15,13 +15,17 @@ def monthly_reach_sketches(lines: DataFrame, hierarchy: DataFrame, precision_bit
     sketch would ignore an empty string.
     """
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         return F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {precision_bits})")
 
     return (
         with_hierarchy_codes(lines.where("date IS NOT NULL"), hierarchy, category_code=1)
         .groupBy("category_code", F.expr("date_format(date, 'yyyy-MM') AS period"))
-        .agg(F.expr("count(*) line_count"), sketch("customer_id").alias("customers"), sketch("invoice_id").alias("invoices"))
+        .agg(
+            F.expr("count(*) AS line_count"),
+            sketch("customer_id").alias("customers"),
+            sketch("invoice_id").alias("invoices"),
+        )
     )
 
 
@@ -48,6 +52,6 @@ def invoice_value_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame
         lines.groupBy("channel", F.expr("year(date) AS sales_year"), "invoice_id")
         .agg(F.expr("double(coalesce(sum(revenue), 0)) AS value"))
         .groupBy("channel", "sales_year")
-        .agg(F.expr("count(*) AS invoice_count"), F.expr(f"percentile_approx(value, array(0.5, 0.9, 0.99), {accuracy}) q"))
+        .agg(F.expr("count(*) AS invoice_count"), F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy).alias("q"))
         .selectExpr("channel", "sales_year", "invoice_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

@@ -115,11 +115,17 @@ class RunningProfiles:
     customer are tallied. A batch then costs the same for the largest customer as for any other.
     """
 
-    _TOTALS = ("line_count", "invoice_count", "products_purchased", "total_quantity", "total_revenue")
+    _COLUMNS = (
+        "fc_movimiento",
+        "cd_solicitante",
+        "cd_numero_material",
+        "ct_facturada_signo",
+        "vr_venta_soles_sin_flete",
+    )
+    _TOTALS = ("invoice_count", "products_purchased", "total_quantity", "total_revenue")
 
     def __init__(self, store: Store):
-        columns = ["fc_movimiento", "cd_solicitante", "cd_numero_material", "ct_facturada_signo", "vr_venta_soles_sin_flete"]
-        self.lines = CurrentLines(store, columns)
+        self.lines = CurrentLines(store, self._COLUMNS)
         self.tallies = KeyedTable(store, "tallies", ["customer_id", "facet", "value"])
         self.profiles = KeyedTable(store, "profiles", ["customer_id"])
 

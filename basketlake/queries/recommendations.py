@@ -81,8 +81,8 @@ def owned_product_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Rules and their reach under 27 settings of support, confidence and lift."""
-    lines = Tables(spark, folder).sale_lines()
-    sweep = reports.threshold_sweep(lines, supports=(0.0001, 0.001, 0.01), confidences=(0.01, 0.1, 0.3), lifts=(1, 2, 5))
+    grid = {"supports": (0.0001, 0.001, 0.01), "confidences": (0.01, 0.1, 0.3), "lifts": (1, 2, 5)}
+    sweep = reports.threshold_sweep(Tables(spark, folder).sale_lines(), **grid)
     types = {"min_support": "decimal(5,4)", "min_confidence": "decimal(3,2)", "min_lift": "int"}
     return sweep.withColumns({name: sweep[name].cast(kind) for name, kind in types.items()})
 

@@ -75,8 +75,14 @@ class InvoiceOffers:
             ["customer_id", "recommended_product_id"],
             "left_anti",
         )
-        offer = "struct(recommended_product_id product_id, recommendation_rank offer_rank, score, supporting_product_id)"
-        lists = best_first(unowned, length, self._BASKET).groupBy(*self._BASKET).agg(F.expr(f"collect_list({offer}) offers"))
+        offer = F.struct(
+            F.col("recommended_product_id").alias("product_id"),
+            F.col("recommendation_rank").alias("offer_rank"),
+            "score",
+            "supporting_product_id",
+        )
+        best = best_first(unowned, length, self._BASKET)
+        lists = best.groupBy(*self._BASKET).agg(F.collect_list(offer).alias("offers"))
         self.offers.upsert(grown.distinct().join(lists, self._BASKET, "left"), delete_if="offers IS NULL")
 
     def read(self) -> DataFrame:
