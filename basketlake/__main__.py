@@ -26,6 +26,7 @@ JDBC_URL_VARIABLE = "BASKETLAKE_JDBC_URL"
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="basketlake")
+    parser.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the ready-made queries")
 
@@ -71,13 +72,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
     if options.command == "load":
+        if not (options.tables or options.database_schema or options.mode == Mode.REBUILD):
+            parser.error("only a rebuild can do without --tables or --database-schema")
         if options.database_schema and not (options.holidays and JDBC_URL_VARIABLE in os.environ):
             parser.error(f"--database-schema needs --holidays and ${JDBC_URL_VARIABLE}")
         if not options.database_schema and (options.holidays or options.control_table):
             parser.error("--holidays and --control-table go with --database-schema")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("basketlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     if options.command == "load":
         _load(spark, options)
     elif options.output:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from basketlake.errors import DataContractError
+from basketlake.functions.times import with_utc_times
 
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
@@ -81,7 +82,8 @@ class Contract:
         if problems := self.problems(frame.schema):
             details = "; ".join(f"{kind}: {', '.join(columns)}" for kind, columns in problems.items())
             raise DataContractError(f"{self.name} breaks contract {self.version}; {details}")
-        return frame.selectExpr(*(f"CAST(`{name}` AS {self.stored_type(name)}) `{name}`" for name in self.columns))
+        stored = (f"CAST(`{name}` AS {self.stored_type(name)}) `{name}`" for name in self.columns)
+        return with_utc_times(frame).selectExpr(*stored)
 
 
 @cache

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,12 @@ def utc_time(zoned: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + ({zoned} - TIMESTAMP '1970-01-01 00:00:00Z')")
 
 
+def with_utc_times(frame: DataFrame) -> DataFrame:
+    """The frame with every zoned time replaced by its UTC reading."""
+    zoned = {name: utc_time(f"`{name}`") for name, kind in frame.dtypes if kind == "timestamp"}
+    return frame.withColumns(zoned) if zoned else frame
+
+
 def month_of(column: str) -> Column:
     """The first day of the month of a date or time."""
     return F.expr(f"trunc(CAST({column} AS date), 'month')")

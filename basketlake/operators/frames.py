@@ -49,9 +49,9 @@ def number_rows(frame: DataFrame, by: Sequence[str], order: Sequence[Column | st
         .select(*by, "_slice", F.sum("count").over(earlier_slices).alias("_offset"))
         .where("_offset > 0")
     )
+    within_slices = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order)))
     return (
-        sliced.withColumn(name, F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order)))
-        .join(offsets, [*by, "_slice"], "left")
+        join_null_safe(within_slices, offsets, [*by, "_slice"], "left")
         .withColumn(name, F.expr(f"{name} + coalesce(_offset, 0)"))
         .drop("_slice", "_offset")
     )

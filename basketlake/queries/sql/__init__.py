@@ -1,7 +1,8 @@
 """What each exact query returns, stated in DuckDB SQL over the source tables. Tests compare the two.
 
-A file may start with ``-- uses: a, b`` to read other files of this folder as views. ``a=c`` defines the view
-``a`` by the file ``c``, for this file and all that it uses, which is how one result is stated over other lines.
+This folder has a file per query, and ``views`` the definitions that several share. A file may start with
+``-- uses: a, b`` to read other files as views. ``a=c`` defines the view ``a`` by the file ``c``, for this file
+and all that it uses, which is how one result is stated over other lines.
 """
 
 from __future__ import annotations
@@ -11,8 +12,13 @@ from importlib import resources
 _HEADER = "-- uses:"
 
 
+def has_statement(query: str) -> bool:
+    return (resources.files(__name__) / f"{query}.sql").is_file()
+
+
 def _read(name: str) -> tuple[list[str], str]:
-    text = (resources.files(__name__) / f"{name}.sql").read_text(encoding="utf-8").strip()
+    folder = resources.files(__name__) if has_statement(name) else resources.files(__name__) / "views"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8").strip()
     if not text.startswith(_HEADER):
         return [], text
     header, body = text.split("\n", 1)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from basketlake.functions.sales import LINE_KEY, MASTER_KEYS, total
+from basketlake.functions.sales import LINE_KEY, MASTER_KEYS
 from basketlake.operators.affinity import PAIR, pair_metrics
 from basketlake.operators.recommend import RuleBook, holdings, stored_purchases
-from basketlake.plans.intake import delivery_outcomes
+from basketlake.plans.intake import delivery_report
 from basketlake.plans.running import CurrentLines, RunningPairs, RunningProfiles
 from basketlake.queries.defaults import new_lake
 from basketlake.sources.tables import Tables
@@ -17,7 +19,7 @@ from basketlake.storage.store import Store
 from basketlake.streaming import deliveries, sales
 
 
-def _run_to_end(spark: SparkSession, start) -> Store:
+def _run_to_end(spark: SparkSession, start: Callable[[str], StreamingQuery]) -> Store:
     """The store that ``start(root)`` leaves behind."""
     root = scratch_folder(spark, "stream")
     start(root).awaitTermination()
@@ -28,16 +30,7 @@ def stream_bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land delivered records exactly once, and count per file what was landed and what was rejected."""
     lake = new_lake(spark)
     deliveries.land_continuously(Tables(spark, folder).stream("ventas_json"), lake).awaitTermination()
-    return (
-        delivery_outcomes(lake.bronze)
-        .groupBy("file_name")
-        .agg(
-            F.expr("count_if(error IS NULL) AS landed_rows"),
-            F.expr("count(error) AS rejected_rows"),
-            F.expr("max(ts_movimiento) AS last_ts"),
-            total("vr_venta_soles_sin_flete").alias("revenue"),
-        )
-    )
+    return delivery_report(lake.bronze)
 
 
 def stream_current_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
 from basketlake.functions.times import as_utc, instant, utc_now
+from basketlake.session import small_table
 from basketlake.storage.files import Folder, write_parquet
 
 
@@ -92,16 +93,13 @@ class Bronze:
 
         Older runs may sit directly under the dataset, without a date folder. Spark refuses to discover two
         layouts at once, so each is read on its own. The declared schema matches columns by name, fills
-        those that a file lacks with null and keeps an all-digit run id as text.
+        those that a file lacks with null and keeps an all-digit run id as text. Unfinished files are ignored.
         """
         schema = f"{contract('bronze', dataset).ddl}, ingestion_date date, run_id string"
+        reader = self.spark.read.schema(schema).options(basePath=self._folder / dataset, pathGlobFilter="*.parquet")
         layouts = [f"{dataset}/run_id=*", f"{dataset}/ingestion_date=*/run_id=*"]
-        runs = [
-            self.spark.read.schema(schema).option("basePath", self._folder / dataset).parquet(self._folder / layout)
-            for layout in layouts
-            if self._folder.last_name(layout)
-        ]
-        return reduce(DataFrame.unionByName, runs) if runs else self.spark.read.schema(schema).parquet()
+        runs = [reader.parquet(self._folder / layout) for layout in layouts if self._folder.last_name(layout)]
+        return reduce(DataFrame.unionByName, runs) if runs else small_table(self.spark, [], schema)
 
     def import_history(self, dataset: str, landed: DataFrame) -> None:
         """Start a dataset from rows that were landed elsewhere, keeping their runs and folder layout.

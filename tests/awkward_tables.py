@@ -1,180 +1,250 @@
 """A small set of tables that is made up for the tests and as awkward as the source's guarantees allow.
 
 It has nulls in every optional column, ties, exact repeats, corrections that move and cancel lines, ids that
-differ only in case, space or Unicode form, times inside a daylight-saving gap and deliberately corrupted JSON.
+differ only in case, space or Unicode form, an invoice that spans several pages of line numbers, times inside a
+daylight-saving gap and deliberately corrupted JSON.
 """
 
 from __future__ import annotations
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from collections.abc import Callable
+from datetime import date, datetime, time, timedelta
 from decimal import Decimal
-from pathlib import Path
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 
 from basketlake.contracts import contract
 
-PRODUCTS = ["9", "10", "010", "a", "A", "a ", "", "é", "é", "￮", "\U0001f4e6", "it's", *map(str, range(100, 190))]
+ODD_CODES = ["9", "10", "010", "a", "A", "a ", "", "é", "é", "￮", "\U0001f4e6", "it's"]
+PRODUCTS = [*ODD_CODES, *map(str, range(100, 190))]
 CUSTOMERS = ["", "007", "7", "c", "C", "ñ", *(f"C{number}" for number in range(24))]
+BUYERS = CUSTOMERS[:-3]
 RECIPIENTS = ["", "007", *(f"D{number}" for number in range(150))]
 CURSOR = datetime(2025, 9, 15, 23)
-RUNS = [("007", datetime(2024, 6, 1, 3)), ("1e3", datetime(2024, 12, 16, 3)), ("a b=c", datetime(2025, 3, 9, 2, 30)),
-        ("run-4", datetime(2025, 7, 1)), ("run-5", datetime(2025, 9, 16, 3))]
-
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "decimal(13,3)": pa.decimal128(13, 3),
-    "decimal(15,2)": pa.decimal128(15, 2),
+CURSORS = {
+    "lake_main": CURSOR,
+    "new": None,
+    "twin": CURSOR,
+    "ahead": datetime(2040, 1, 1),
+    "gap": datetime(2025, 3, 9, 2, 29, 59, 500),
 }
+RUNS = [
+    ("007", datetime(2024, 6, 1, 3)),
+    ("1e3", datetime(2024, 12, 16, 3)),
+    ("a b=c", datetime(2025, 3, 9, 2, 30)),
+    ("run-4", datetime(2025, 7, 1)),
+    ("run-5", datetime(2025, 9, 16, 3)),
+]
+BOUNDARY_DAYS = [date(2025, 3, 9), date(2025, 9, 15), date(2025, 7, 1), date(2025, 6, 30), date(2024, 12, 25)]
 
-
-def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    landed = name.endswith("_bronze")
-    declared = contract("bronze" if landed else "source", name.removesuffix("_bronze"))
-    types = {column: _ARROW_TYPES[declared.stored_type(column)] for column in declared.columns}
-    return pa.Table.from_pylist(rows, pa.schema(types | ({"ingestion_date": pa.date32()} if landed else {})))
+# Field -> values that a delivered record holds in place of a sound one.
+ODD_FIELDS = {
+    "nu_item_factura": [" 12 ", "+3", "diez", 1.5, None, "", True],
+    "fc_movimiento": ["2026-02-30", "2026-1-5", " 2026-01-05 ", "", 20260105, "2026-01-05T10:00:00"],
+    "ts_movimiento": [
+        "2026-01-05T23:30:00-05:00",
+        "2026-01-05T00:10:00.25+05:30",
+        "2026-03-08T02:30:00Z",
+        "2026-01-05",
+        " ",
+        "2026-01-05T25:00:00",
+    ],
+    "vr_venta_soles_sin_flete": ["1,5", "1e3", " -.5 ", "NaN", "Infinity", "1e999", "1d", False, [1], 10**19],
+    "nu_factura": [None],
+    "cd_solicitante": ["C1 "],
+    "cd_numero_material": ["unknown"],
+    "cd_destinatario_mercancia": [600],
+    "nu_item_doc_ventas": ["10"],
+    "NU_FACTURA": ["other case"],
+    "extra": ["x" * 5000],
+}
 
 
-def write_awkward_tables(folder: Path, seed: int = 5) -> str:
-    for name, rows in awkward_tables(seed).items():
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
-    return str(folder)
+def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
+    """The rows of every table, by its name."""
+    make = _Maker(seed)
+    versions = make.versions()
+    clients = [make.client(key) for key in CUSTOMERS]
+    products = [make.product(key) for key in PRODUCTS]
+    retired = {"cd_numero_material": "retired", "cd_jerarquia_productos": "H"}
+    return {
+        "ventas": make.with_repeats(versions),
+        "ventas_bronze": make.with_repeats(make.history(versions)),
+        "clientes": clients,
+        "destinatarios": [make.party("cd_destinatario_mercancia", key) for key in RECIPIENTS],
+        "productos": products,
+        "jerarquia": [make.hierarchy(key) for key in [*PRODUCTS, "unsold"]],
+        "clientes_bronze": make.snapshots("clientes", clients, make.client),
+        "productos_bronze": make.snapshots("productos", [*products, retired], make.recoded_product),
+        "cursores": [
+            {"pipeline_name": name, "last_processed_at": position, "updated_at": datetime(2025, 1, 1)}
+            for name, position in CURSORS.items()
+        ],
+        "feriados_json": holiday_files(),
+        "ventas_json": make.deliveries(),
+    }
 
 
-def awkward_tables(seed: int = 5) -> dict[str, list[dict]]:
-    chance = random.Random(seed)
+class _Maker(random.Random):
+    def sometimes(self, value, missing: float = 0.06):
+        return None if self.random() < missing else value
 
-    def sometimes(value, missing: float = 0.06):
-        return None if chance.random() < missing else value
+    def with_repeats(self, rows: list[dict]) -> list[dict]:
+        repeated = rows + self.sample(rows, len(rows) // 15)
+        return self.sample(repeated, len(repeated))
 
-    def party(key_column: str, key: str) -> dict:
+    def party(self, key_column: str, key: str) -> dict:
         return {
             key_column: key,
-            "nm_nombre_1": sometimes(f"Name {key}"),
-            "ds_ciudad": sometimes(chance.choice(["Lima", "lima"])),
-            "cd_region": sometimes(chance.choice(["N", "S", ""]), 0.2),
-            "ds_direccion": sometimes("Line one\nline two"),
-            "cd_latitud": chance.choice([0.0, -12.5, float("nan"), None]),
-            "cd_cnpj": chance.choice([None, "", "shared", f"T{chance.randrange(60)}", f"U{key}", f"V{key}"]),
+            "nm_nombre_1": self.sometimes(f"Name {key}"),
+            "ds_ciudad": self.sometimes(self.choice(["Lima", "lima"])),
+            "cd_region": self.sometimes(self.choice(["N", "S", ""]), 0.2),
+            "ds_direccion": self.sometimes("Line one\nline two"),
+            "cd_latitud": self.choice([0.0, -12.5, float("nan"), None]),
+            "cd_cnpj": self.choice([None, "", "shared", f"T{self.randrange(60)}", f"U{key}", f"V{key}"]),
         }
 
-    def product(key: str) -> dict:
+    def client(self, key: str) -> dict:
+        return self.party("cd_numero_cliente", key)
+
+    def product(self, key: str) -> dict:
         return {
             "cd_numero_material": key,
-            "ds_texto_breve_material": sometimes(f"Text {key}", 0.2),
-            "cd_grupo_mercancias": sometimes("G1"),
-            "ct_peso_bruto": chance.choice([1.5, float("nan"), None]),
-            "cd_jerarquia_productos": sometimes(f"H{key}"),
+            "ds_texto_breve_material": self.sometimes(f"Text {key}", 0.2),
+            "cd_grupo_mercancias": self.sometimes("G1"),
+            "ct_peso_bruto": self.choice([1.5, float("nan"), None]),
+            "cd_jerarquia_productos": self.sometimes(f"H{key}"),
         }
 
-    def hierarchy(key: str) -> dict:
-        path = f"{chance.randrange(3)}{chance.randrange(2)}{chance.randrange(2)}"
-        codes = {f"cd_jerarquia_nivel_{depth}": sometimes(path[:depth], 0.1) for depth in (1, 2, 3)}
-        name = sometimes(f"Category {path[0]}")
-        return {"cd_numero_material": key, "cd_jerarquia_completa": sometimes(f"H{key}"), "ds_jerarquia_nivel_1": name, **codes}
+    def recoded_product(self, key: str) -> dict:
+        return self.product(key) | {"cd_jerarquia_productos": self.sometimes("X", 0.5)}
+
+    def hierarchy(self, key: str) -> dict:
+        path = f"{self.randrange(3)}{self.randrange(2)}{self.randrange(2)}"
+        return {
+            "cd_numero_material": key,
+            "cd_jerarquia_completa": self.sometimes(f"H{key}"),
+            "ds_jerarquia_nivel_1": self.sometimes(f"Category {path[0]}"),
+            **{f"cd_jerarquia_nivel_{depth}": self.sometimes(path[:depth], 0.1) for depth in (1, 2, 3)},
+        }
 
-    def amount() -> Decimal | None:
-        return sometimes(Decimal(chance.choices([chance.randrange(1, 99999), 500, 0, -250], [70, 26, 2, 2])[0]) / 100)
+    def amount(self) -> Decimal | None:
+        (cents,) = self.choices([self.randrange(1, 99999), 500, 0, -250], [70, 26, 2, 2])
+        return self.sometimes(Decimal(cents) / 100)
 
-    def line(invoice: str, item: int, day: date, customer: str, code: str) -> dict:
-        posted = datetime.combine(day, datetime.min.time()) + timedelta(hours=chance.choice([23, 23, 2.5, 47, -1, 900]))
+    def line(self, invoice: str, item: int, day: date, customer: str, product: str) -> dict:
+        posted = datetime.combine(day, time()) + timedelta(hours=self.choice([23, 23, 2.5, 47, -1, 900]))
+        (branch,) = self.choices([0, 1, 5], [70, 29, 1])
         return {
             "nu_factura": invoice,
             "nu_item_factura": item,
-            "fc_movimiento": sometimes(day, 0.04),
-            "ts_movimiento": sometimes(posted, 0.02),
-            "cd_solicitante": sometimes(customer if chance.random() < 0.95 else chance.choice(CUSTOMERS[:-3])),
-            "cd_destinatario_mercancia": sometimes(RECIPIENTS[CUSTOMERS.index(customer) * 5 + chance.choices([0, 1, 5], [70, 29, 1])[0]]),
-            "cd_numero_material": sometimes(code),
-            "cd_oficina_ventas": sometimes(chance.choice(["O1", ""]), 0.2),
-            "cd_zona_ventas": sometimes("Z1"),
-            "cd_canal_distribucion": sometimes(chance.choice(["10", "10", "20", ""])),
-            "ct_facturada_signo": amount(),
-            "vr_neto_factura_posicion_signo": amount(),
-            "vr_venta_soles_sin_flete": amount(),
+            "fc_movimiento": self.sometimes(day, 0.04),
+            "ts_movimiento": self.sometimes(posted, 0.02),
+            "cd_solicitante": self.sometimes(customer if self.random() < 0.95 else self.choice(BUYERS)),
+            "cd_destinatario_mercancia": self.sometimes(RECIPIENTS[CUSTOMERS.index(customer) * 5 + branch]),
+            "cd_numero_material": self.sometimes(product),
+            "cd_oficina_ventas": self.sometimes(self.choice(["O1", ""]), 0.2),
+            "cd_zona_ventas": self.sometimes("Z1"),
+            "cd_canal_distribucion": self.sometimes(self.choice(["10", "10", "20", ""])),
+            "ct_facturada_signo": self.amount(),
+            "vr_neto_factura_posicion_signo": self.amount(),
+            "vr_venta_soles_sin_flete": self.amount(),
         }
 
-    versions = {}
-    notable_days = [date(2025, 3, 9), date(2025, 9, 15), date(2025, 7, 1), date(2025, 6, 30), date(2024, 12, 25)]
-    for number in range(320):
-        invoice, customer = ["", "f1", "F1 "][number] if number < 3 else f"F{number}", chance.choice(CUSTOMERS[:-3])
-        day = chance.choice([*notable_days, *(date(2023, 12, 1) + timedelta(chance.randrange(770)) for _ in range(12))])
+    def invoice(self, number: int) -> list[dict]:
+        """The lines of one invoice with their corrections. Invoice 7 holds every product."""
+        invoice, customer = ["", "f1", "F1 "][number] if number < 3 else f"F{number}", self.choice(BUYERS)
+        day = self.choice(BOUNDARY_DAYS) if self.random() < 0.3 else date(2023, 12, 1) + timedelta(self.randrange(770))
         taste = PRODUCTS[number % 7 * 5 :][:8]
-        codes = PRODUCTS if number == 7 else [chance.choice(chance.choice([taste, taste, taste, PRODUCTS])) for _ in range(chance.randrange(1, 7))]
-        for item, code in enumerate(codes):
-            posted = [line(invoice, item, day, customer, code)]
-            while chance.random() < 0.15:
-                later = day + timedelta(chance.randrange(1, 400))
-                correction = line(invoice, item, later, customer, chance.choice([code, chance.choice(taste)]))
-                posted.append(correction | chance.choice([{}, {"fc_movimiento": day}, {"ct_facturada_signo": Decimal(0)}]))
-            for row in posted:
-                versions.setdefault((invoice, item, row["ts_movimiento"]), row)
-
-    def with_repeats(rows: list[dict]) -> list[dict]:
-        repeated = rows + chance.sample(rows, len(rows) // 15)
-        return chance.sample(repeated, len(repeated))
-
-    def landed(row: dict, table: str, run: int) -> dict:
-        run_id, at = RUNS[run]
-        lineage = {"_ingested_at": at, "_pipeline_run_id": run_id, "_source_system": "erp", "_source_table": table}
-        return row | lineage | {"_extract_type": "incremental" if run else "full", "ingestion_date": at.date() if run % 3 else None}
-
-    history = [
-        landed(row if chance.random() < 0.93 else row | {"vr_venta_soles_sin_flete": amount()}, "ventas", run)
-        for row in versions.values()
-        if (row["ts_movimiento"] or CURSOR) <= CURSOR or chance.random() < 0.1
-        for run in chance.sample(range(len(RUNS)), chance.choices([0, 1, 2], [5, 80, 15])[0])
-    ]
-    purged = line("purged", 1, date(2024, 2, 29), "C1", "9") | {"ts_movimiento": datetime(2024, 3, 1)}
-    superseded = purged | {"ts_movimiento": datetime(2024, 2, 29), "cd_solicitante": "C1 ", "cd_numero_material": "gone"}
-    history += [landed(purged, "ventas", 1), landed(superseded, "ventas", 4)]
+        products = [self.choice(taste if self.random() < 0.75 else PRODUCTS) for _ in range(self.randrange(1, 7))]
+        rows = []
+        for place, product in enumerate(PRODUCTS + taste if number == 7 else products):
+            rows.append(self.line(invoice, place * 500, day, customer, product))
+            while self.random() < 0.15:
+                later, recoded = day + timedelta(self.randrange(1, 400)), self.choice([product, self.choice(taste)])
+                change = self.choice([{}, {"fc_movimiento": day}, {"ct_facturada_signo": Decimal(0)}])
+                rows.append(self.line(invoice, place * 500, later, customer, recoded) | change)
+        return rows
+
+    def versions(self) -> list[dict]:
+        rows = [row for number in range(320) for row in self.invoice(number)]
+        return list({(row["nu_factura"], row["nu_item_factura"], row["ts_movimiento"]): row for row in rows}.values())
+
+    def history(self, versions: list[dict]) -> list[dict]:
+        """Most versions up to the cursor and a few beyond, some landed twice and some edited since."""
+        history = [
+            _landed(row if self.random() < 0.93 else row | {"vr_venta_soles_sin_flete": self.amount()}, "ventas", run)
+            for row in versions
+            if (row["ts_movimiento"] or CURSOR) <= CURSOR or self.random() < 0.1
+            for run in self.sample(range(len(RUNS)), self.choices([0, 1, 2], [5, 80, 15])[0])
+        ]
+        purged = self.line("purged", 1, date(2024, 2, 29), "C1", "9") | {"ts_movimiento": datetime(2024, 3, 1)}
+        faulty = {"ts_movimiento": datetime(2024, 2, 29), "cd_solicitante": "C1 ", "cd_numero_material": "gone"}
+        return [*history, _landed(purged, "ventas", 1), _landed(purged | faulty, "ventas", 4)]
 
-    def snapshots(table: str, current: list[dict], changed) -> list[dict]:
+    def snapshots(self, table: str, current: list[dict], changed: Callable[[str], dict]) -> list[dict]:
+        (key,) = contract("source", table).key
         rows = [
-            landed(row if chance.random() < 0.75 else changed(next(iter(row.values()))), table, run)
+            _landed(row if self.random() < 0.75 else changed(row[key]), table, run)
             for run in range(4)
             for row in current
-            if chance.random() < 0.85
+            if self.random() < 0.85
         ]
-        return with_repeats(rows)
+        return self.with_repeats(rows)
 
-    clients = [party("cd_numero_cliente", key) for key in CUSTOMERS]
-    products = [product(key) for key in PRODUCTS]
-    retired = {"cd_numero_material": "retired", "cd_jerarquia_productos": "H"}
-    return {
-        "ventas": with_repeats(list(versions.values())),
-        "ventas_bronze": with_repeats(history),
-        "clientes": clients,
-        "destinatarios": [party("cd_destinatario_mercancia", key) for key in RECIPIENTS],
-        "productos": products,
-        "jerarquia": [hierarchy(key) for key in [*PRODUCTS, "unsold"]],
-        "clientes_bronze": snapshots("clientes", clients, lambda key: party("cd_numero_cliente", key)),
-        "productos_bronze": snapshots("productos", [*products, retired], lambda key: product(key) | {"cd_jerarquia_productos": sometimes("X", 0.5)}),
-        "cursores": [
-            {"pipeline_name": name, "last_processed_at": at, "updated_at": datetime(2025, 1, 1)}
-            for name, at in {"lake_main": CURSOR, "new": None, "twin": CURSOR, "ahead": datetime(2040, 1, 1), "gap": datetime(2025, 3, 9, 2, 29, 59, 500)}.items()
-        ],
-        "feriados_json": _holiday_files(),
-        "ventas_json": _deliveries(chance, [line(f"N{number // 4}", number, date(2026, 1, 5), CUSTOMERS[number // 4 % 27], chance.choice(PRODUCTS[:30])) for number in range(240)]),
+    def deliveries(self) -> list[dict]:
+        day, absent = date(2026, 1, 5), dict.fromkeys(contract("source", "ventas").columns)
+        records = [
+            absent | self.line(f"N{number // 4}", number, day, BUYERS[number // 4 % 27], self.choice(PRODUCTS[:30]))
+            for number in range(240)
+        ]
+        records += [self.choice(records) | {name: value} for name, values in ODD_FIELDS.items() for value in values]
+        records.append({name: value for name, value in records[0].items() if name != "cd_zona_ventas"})
+        texts = [json.dumps(record, default=_as_json) for record in records]
+        sound = texts[0]
+        texts += [None, "", "{}", "null", "[]", "7", f"[{sound}]", sound[:-1], sound + " x", sound * 2, *texts[:5]]
+        return [
+            {
+                "record_id": number,
+                "file_name": f"file_{number % 4}",
+                "received_at": datetime(2026, 1, 6, number % 24),
+                "payload": text,
+            }
+            for number, text in enumerate(self.sample(texts, len(texts)))
+        ]
+
+
+def _as_json(value: Decimal | date) -> float | str:
+    return float(value) if isinstance(value, Decimal) else value.isoformat()
+
+
+def _landed(row: dict, table: str, run: int) -> dict:
+    run_id, ingested_at = RUNS[run]
+    return row | {
+        "_ingested_at": ingested_at,
+        "_pipeline_run_id": run_id,
+        "_source_system": "erp",
+        "_source_table": table,
+        "_extract_type": "incremental" if run else "full",
+        "ingestion_date": ingested_at.date() if run % 3 else None,
     }
 
 
-def _holiday_files() -> list[dict]:
-    christmas = {"date": "2024-12-25", "localName": "Navidad", "name": "Christmas", "countryCode": "PE", "global": True, "counties": None}
+def holiday_files() -> list[dict]:
+    christmas = {"date": "2024-12-25", "localName": "Navidad", "name": "Christmas", "countryCode": "PE", "global": True}
     payloads = {
-        ("PE", 2024): [christmas, christmas | {"localName": "Repeat"}, christmas | {"name": "Other", "localName": "Añadido", "counties": ["b", "a"]}],
-        ("PE", 2025): [christmas | {"localName": "Later file"}, {"date": "2025-07-01", "name": "No local name", "counties": []},
-                       {"date": "2025-06-30", "name": "Mistyped", "localName": 5, "global": "yes", "counties": "x", "extra": {"a": 1}},
-                       {"date": "2025-03-09", "name": "", "localName": ""}],
         ("PE", 2019): [{"date": "2019-01-01", "name": "Before any sale", "localName": "Antes"}],
+        ("PE", 2024): [
+            christmas,
+            christmas | {"localName": "Repeat"},
+            christmas | {"name": "Other", "localName": "Añadido", "counties": ["b", "a"]},
+        ],
+        ("PE", 2025): [
+            christmas | {"localName": "Later file"},
+            {"date": "2025-07-01", "name": "No local name", "counties": []},
+            {"date": "2025-06-30", "name": "Mistyped", "localName": 5, "global": "yes", "counties": "x", "extra": {}},
+            {"date": "2025-03-09", "name": "", "localName": "", "counties": None},
+        ],
         ("XA", 2024): [christmas],
         ("XB", 2020): [],
         ("XB", 2021): christmas,
@@ -184,36 +254,9 @@ def _holiday_files() -> list[dict]:
         ("XB", 2025): [christmas, 7],
     }
     texts = {key: json.dumps(payload, ensure_ascii=key[1] % 2 == 0) for key, payload in payloads.items()}
-    texts |= {("XC", 2020): None, ("XC", 2021): "", ("XC", 2022): texts["XA", 2024][:-9], ("XC", 2023): texts["XA", 2024] + "x"}
+    sound = texts["XA", 2024]
+    texts |= {("XC", 2020): None, ("XC", 2021): "", ("XC", 2022): sound[:-9], ("XC", 2023): sound + "x"}
     return [
         {"file_name": f"holidays_{country}_{year}.json", "country_code": country, "holiday_year": year, "payload": text}
         for (country, year), text in texts.items()
     ]
-
-
-def _deliveries(chance: random.Random, lines: list[dict]) -> list[dict]:
-    oddities = [
-        {"nu_item_factura": value} for value in (" 12 ", "+3", "diez", 1.5, None, "", True)
-    ] + [
-        {"fc_movimiento": value} for value in ("2026-02-30", "2026-1-5", " 2026-01-05 ", "", 20260105, "2026-01-05T10:00:00")
-    ] + [
-        {"ts_movimiento": value}
-        for value in ("2026-01-05T23:30:00-05:00", "2026-01-05T00:10:00.25+05:30", "2026-03-08T02:30:00Z", "2026-01-05", " ", "2026-01-05T25:00:00")
-    ] + [
-        {"vr_venta_soles_sin_flete": value} for value in ("1,5", "1e3", " -.5 ", "NaN", "Infinity", "1e999", "1d", False, [1], 12345678901234567890)
-    ] + [
-        {"nu_factura": None}, {"cd_solicitante": "C1 "}, {"cd_numero_material": "unknown"}, {"cd_destinatario_mercancia": 600},
-        {"extra": "x" * 5000}, {"NU_FACTURA": "other case"}, {"nu_item_doc_ventas": "10"},
-    ]
-    records = []
-    for row in lines:
-        plain = {column: row.get(column) for column in contract("source", "ventas").columns}
-        records.append(json.loads(json.dumps(plain, default=lambda v: float(v) if isinstance(v, Decimal) else v.isoformat())))
-    payloads = [json.dumps(record) for record in records]
-    payloads += [json.dumps(chance.choice(records) | oddity) for oddity in oddities]
-    payloads += [json.dumps({key: value for key, value in records[0].items() if key != "cd_zona_ventas"})]
-    payloads += [None, "", "{}", "null", "[]", "7", f"[{payloads[0]}]", payloads[0][:-1], payloads[0] + " x", payloads[0] * 2, *payloads[:5]]
-    return [
-        {"record_id": number, "file_name": f"file_{number % 4}", "received_at": datetime(2026, 1, 6, number % 24), "payload": payload}
-        for number, payload in enumerate(chance.sample(payloads, len(payloads)))
-    ]

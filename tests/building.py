@@ -6,13 +6,19 @@ import json
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketlake.session import small_table
 from basketlake.sources.tables import FrameSource, Tables
 
+HOLIDAY = {"date": "2026-05-01", "localName": "Día del Trabajo", "name": "Labour Day", "countryCode": "PE"}
+
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """A source table in its full schema; the columns that a row does not name are null."""
@@ -20,7 +26,22 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return small_table(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
 
 
-def version(invoice, item, product, customer="C1", posted=1, amount=10, day=date(2026, 7, 28), **others) -> dict:
+def write_table(file: Path, name: str, rows: list[dict]) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(Tables.schema(name)))), file)
+
+
+def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def hour(number: int | None) -> datetime | None:
+    return None if number is None else datetime(2026, 8, 1, number)
+
+
+def version(invoice, item, product, customer="C1", posted=1, amount=10, day=date(2026, 5, 1), **others) -> dict:
     """One version of an invoice line, ``posted`` at that hour of 1 August 2026."""
     value = None if amount is None else Decimal(amount)
     return {
@@ -38,33 +59,43 @@ def version(invoice, item, product, customer="C1", posted=1, amount=10, day=date
     }
 
 
-def hour(number: int | None) -> datetime | None:
-    return None if number is None else datetime(2026, 8, 1, number)
+def purchases(
+    spark: SparkSession, baskets: Iterable[tuple[str | None, Iterable[str | None]]], line_step: int = 10
+) -> DataFrame:
+    """Sale lines with one invoice per (customer, products), numbered in steps of ``line_step``."""
+    rows = [
+        (f"I{number}", place * line_step, customer, product)
+        for number, (customer, products) in enumerate(baskets)
+        for place, product in enumerate(products)
+    ]
+    return small_table(spark, rows, "invoice_id string, line_number bigint, customer_id string, product_id string")
 
 
-def purchases(spark: SparkSession, baskets: Iterable[tuple[str | None, Iterable[str | None]]]) -> DataFrame:
-    """Sale lines with one invoice per (customer, products)."""
-    rows = [(f"I{number}", customer, product) for number, (customer, products) in enumerate(baskets) for product in products]
-    return small_table(spark, rows, "invoice_id string, customer_id string, product_id string")
+def master_rows(**replaced: list[dict]) -> dict[str, list[dict]]:
+    """Customers C1 to C4, one delivery point and the products A, B and C."""
+    return {
+        "clientes": [{"cd_numero_cliente": f"C{number}", "ds_ciudad": "Tacna"} for number in range(1, 5)],
+        "destinatarios": [{"cd_destinatario_mercancia": "D1", "ds_ciudad": "Piura"}],
+        "productos": [{"cd_numero_material": code, "cd_jerarquia_productos": f"H{code}"} for code in "ABC"],
+        "jerarquia": [
+            {"cd_numero_material": code, "cd_jerarquia_completa": f"H{code}", "ds_jerarquia_nivel_1": "Tools"}
+            for code in "ABC"
+        ],
+    } | replaced
 
 
-HOLIDAY = {"date": "2026-07-28", "localName": "Fiestas Patrias", "name": "Independence Day", "countryCode": "PE"}
+def holiday_rows() -> list[dict]:
+    return [{"file_name": "pe", "country_code": "PE", "holiday_year": 2026, "payload": json.dumps([HOLIDAY])}]
 
 
 def source(spark: SparkSession, versions: Iterable[Mapping], **masters: list[dict]) -> FrameSource:
-    """A source with customers C1 to C4, one delivery point and the products A, B and C."""
-    rows = {
-        "clientes": [{"cd_numero_cliente": f"C{number}", "ds_ciudad": "Lima"} for number in range(1, 5)],
-        "destinatarios": [{"cd_destinatario_mercancia": "D1", "ds_ciudad": "Cusco"}],
-        "productos": [{"cd_numero_material": code, "cd_jerarquia_productos": f"H{code}"} for code in "ABC"],
-        "jerarquia": [
-            {"cd_numero_material": code, "cd_jerarquia_completa": f"H{code}", "ds_jerarquia_nivel_1": "Category"}
-            for code in "ABC"
-        ],
-    } | masters
-    holidays = [{"file_name": "pe", "country_code": "PE", "holiday_year": 2026, "payload": json.dumps([HOLIDAY])}]
     return FrameSource(
         table(spark, "ventas", versions),
-        {name: table(spark, name, content) for name, content in rows.items()},
-        table(spark, "feriados_json", holidays),
+        {name: table(spark, name, rows) for name, rows in master_rows(**masters).items()},
+        table(spark, "feriados_json", holiday_rows()),
     )
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every data file with the time it was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}

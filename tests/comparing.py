@@ -19,6 +19,11 @@ def duckdb_over(folder: str | Path):
     return connection
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     table = frame.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))

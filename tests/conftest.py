@@ -4,17 +4,21 @@ from pathlib import Path
 import pytest
 
 from basketlake.session import build_session
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import awkward_tables
+from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any dependence on the session's zone shows.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A handful of rows need not become a file per core.
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Thousands of tiny plans never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -27,8 +31,18 @@ def sample_folder() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(tmp_path_factory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def large_sample_folder() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward_tables()})
 
 
 @pytest.fixture
