@@ -114,6 +114,35 @@ def run_lineage(landed_sales: DataFrame) -> DataFrame:
     )
 
 
+def completeness_by_run(landed: DataFrame, columns: Sequence[str], min_z_score: float = 5.0) -> DataFrame:
+    """Per run and column the share of nulls, beside that of all other runs.
+
+    A column that an export silently stopped filling passes every schema and key check. It is ``suspicious``
+    here if its excess of nulls reaches ``min_z_score`` in a test of two proportions.
+    """
+    per_run = landed.groupBy(F.col("_pipeline_run_id").alias("run_id")).agg(
+        F.expr("count(*) AS row_count"), *(F.count_if(F.isnull(column)).alias(column) for column in columns)
+    )
+    # These windows span one row per run.
+    shares = per_run.unpivot(["run_id", "row_count"], list(columns), "column_name", "null_rows").selectExpr(
+        "*",
+        "sum(row_count) OVER (PARTITION BY column_name) - row_count AS other_rows",
+        "sum(null_rows) OVER (PARTITION BY column_name) - null_rows AS other_nulls",
+    )
+    own, others = F.expr("null_rows / row_count"), F.try_divide("other_nulls", "other_rows")
+    pooled = F.expr("(null_rows + other_nulls) / (row_count + other_rows)")
+    variance = pooled * (1 - pooled) * F.expr("1 / row_count + try_divide(1, other_rows)")
+    return shares.select(
+        "run_id",
+        "column_name",
+        "row_count",
+        "null_rows",
+        own.alias("null_share"),
+        others.alias("usual_null_share"),
+        (F.try_divide(own - others, F.sqrt(variance)) >= min_z_score).eqNullSafe(True).alias("suspicious"),
+    )
+
+
 def differing_lines(
     old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None, how: str = "full"
 ) -> DataFrame:

@@ -36,6 +36,8 @@ class Baskets:
         pages, found = materialize_measured(
             lines.where("invoice_id IS NOT NULL")
             .selectExpr(*key, f"coalesce(line_number div {LINES_PER_PAGE}, 0) AS page", "product_id")
+            # Consolidation has scattered an invoice's lines, so there is nothing to combine before the shuffle.
+            .repartition(*key, "page")
             .groupBy(*key, "page")
             .agg(F.expr("sort_array(collect_set(product_id)) AS products")),
             pages="count(*)",
@@ -44,10 +46,13 @@ class Baskets:
         self._short, self._long = pages, None
         self._invoices, self.invoice_count = pages.select(*key), found["pages"]
         if found["long"]:
-            long_invoices = materialize(pages.where(is_long).select(*key).distinct())
-            self._short = pages.join(long_invoices, key, "left_anti")
-            self._long = materialize(self._unpacked(pages.join(long_invoices, key, "left_semi")).distinct())
-            self._invoices = self._short.select(*key).unionByName(long_invoices)
+            long = Lookup(pages.where(is_long).select(*key).distinct())
+            # Only first pages need looking up, and an invoice has one at most, so these joins have no hot key.
+            first_pages, long_ids = pages.where("page = 0"), long.for_join(long.rows)
+            long_pages = first_pages.join(long_ids, key, "left_semi").unionByName(pages.where("page <> 0"))
+            self._short = first_pages.join(long_ids, key, "left_anti")
+            self._long = materialize(self._unpacked(long_pages).distinct())
+            self._invoices = self._short.select(*key).unionByName(long.rows)
             self.invoice_count = self._invoices.count()
 
     def _unpacked(self, pages: DataFrame) -> DataFrame:

@@ -1,23 +1,17 @@
-"""Connected components and PageRank over tables of edges.
-
-A Spark job per hop would spend most of its time on scheduling and shuffling. Here each task works through
-a bounded share of the edges with NumPy, and Spark passes only what crosses the shares. The functions that
-run in tasks are nested so that they travel with the job, whether or not executors have this package.
-"""
+"""Connected components and PageRank over tables of edges. Stored tables keep their lineage short."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.storage.scratch import materialize, materialize_counted
+from basketlake.storage.scratch import Lookup, materialize, materialize_counted, materialize_measured
 
 EDGES_PER_TASK = 1_000_000
+STEPS_PER_TABLE = 8
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
@@ -28,6 +22,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     graph, a long chain too, is expected to shrink by a constant factor each time.
     """
 
+    # Nested, so that it travels with the job whether or not executors have this package.
     def stars(batches):
         def of_share(share: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(share)
@@ -73,50 +68,27 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     return materialize(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """Each ``node`` with its ``rank``, for edges of ``src``, ``dst`` and a positive ``weight``.
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """Each ``node`` with its ``rank``, within a relative error of ``tolerance``.
 
-    Jumps go to a uniformly chosen node, also from nodes without a way out, so the ranks are proportional to
-    the solution of mass = 1 + what flows in. Nodes are hashed into as many blocks as the edges need. A task
-    solves its block for a fixed inflow from the others, and Spark recomputes the inflows until none moves by
-    more than ``tolerance``, which then also bounds the relative error of every mass.
+    ``edges`` has ``src``, ``dst`` and a positive ``weight``. Jumps go to a uniformly chosen node, also from
+    nodes without a way out, so the ranks are proportional to the solution of mass = 1 + what flows in. The most
+    that any mass moves in a step of that equation bounds the relative error of all of them.
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    links, count = materialize_counted(
-        edges.join(outgoing, "src").selectExpr("src", "dst", f"double({damping}) * weight / outgoing AS share")
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    # A link that passes nothing on carries each node, and its last mass, into the next step.
+    links = Lookup(
+        edges.join(outgoing, "src")
+        .selectExpr("src AS node", "dst", f"double({damping}) * weight / outgoing AS share")
+        .unionByName(nodes.selectExpr("node", "node AS dst", "double(NULL) AS share"))
     )
-    blocks = max(1, math.ceil(count / edges_per_task))
-
-    def block(column: str):
-        return F.expr(f"pmod(xxhash64({column}), {blocks})")
-
-    def solve(nodes: pa.Table, inside: pa.Table) -> pa.Table:
-        src, dst = (pc.index_in(inside[end], nodes["node"]).to_numpy() for end in ("src", "dst"))
-        share, base = inside["share"].to_numpy(), 1 + nodes["inflow"].to_numpy()
-        mass, step = base, base
-        while step.max() > tolerance / 10:
-            step = np.bincount(dst, share * step[src], len(base))
-            mass = mass + step
-        return nodes.select(["node", "inflow"]).append_column("mass", pa.array(mass))
-
-    inside = links.where(block("src") == block("dst")).withColumn("block", block("dst")).groupBy("block")
-    crossing = links.where(block("src") != block("dst"))
-    nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("inflow", F.lit(0.0))
+    masses = links.rows.where("share IS NULL").select("node", F.lit(1 / (1 - damping)).alias("mass"))
+    joinable, arrival = links.for_join(links.rows), F.col("dst").alias("node")
+    step = F.expr("1 + zeroifnull(sum(share * mass)) AS mass"), F.expr("max(if(share IS NULL, mass, 0)) AS before")
     while True:
-        by_block = nodes.select("node", "inflow", block("node").alias("block")).groupBy("block")
-        solved = materialize(by_block.cogroup(inside).applyInArrow(solve, "node string, inflow double, mass double"))
-        if blocks == 1:
-            break
-        arriving = (
-            crossing.join(solved.selectExpr("node AS src", "mass"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.expr("sum(share * mass) AS arriving"))
-        )
-        nodes = materialize(
-            solved.join(arriving, "node", "left").selectExpr("node", "coalesce(arriving, 0) inflow", "inflow AS before")
-        )
-        if nodes.where(F.abs(F.col("inflow") - F.col("before")) > tolerance).isEmpty():
-            break
-    return solved.select("node", (F.col("mass") / solved.agg(F.sum("mass")).scalar()).alias("rank"))
+        for _ in range(STEPS_PER_TABLE):
+            masses = masses.join(joinable, "node").groupBy(arrival).agg(*step)
+        masses, found = materialize_measured(masses, move="zeroifnull(max(abs(mass - before)))", total="sum(mass)")
+        if found["move"] <= tolerance / 2:
+            return masses.select("node", (F.col("mass") / found["total"]).alias("rank"))

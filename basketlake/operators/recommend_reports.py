@@ -9,9 +9,10 @@ from datetime import date
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlake.functions.sales import total
 from basketlake.operators.affinity import has_confidence, has_lift, has_support
 from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import union_all
@@ -77,6 +78,41 @@ def serving_records(recommendations: DataFrame, clients: DataFrame, products: Da
     )
 
 
+def evidence(recommendations: DataFrame, book: RuleBook, held: DataFrame) -> DataFrame:
+    """Every owned product with a rule to a recommended one, the strongest first, and its share of their scores.
+
+    An entry has at most one row per product of the catalogue.
+    """
+    rules = book.matches(held, CUSTOMER, carrying=["confidence", "lift", "score"])
+    of_entry = Window.partitionBy(*_ENTRY)
+    return rules.join(recommendations.select(*_ENTRY, "recommendation_rank"), _ENTRY).select(
+        *_ENTRY,
+        "recommendation_rank",
+        F.col("product_id").alias("supporting_product_id"),
+        F.row_number().over(of_entry.orderBy("rule_rank")).alias("evidence_rank"),
+        "confidence",
+        "lift",
+        (F.col("score") / F.sum("score").over(of_entry)).alias("score_share"),
+    )
+
+
+def opportunity_value(recommendations: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each customer's list is worth, as a way to order sales calls and not as a forecast.
+
+    An entry is worth its rule's confidence times what the product brings on an average invoice.
+    """
+    per_invoice = lines.groupBy(F.col("product_id").alias("recommended_product_id")).agg(
+        (total("revenue") / F.count_distinct("invoice_id")).alias("revenue_per_invoice")
+    )
+    return (
+        recommendations.join(per_invoice, "recommended_product_id", "left")
+        .groupBy("customer_id")
+        .agg(F.expr("count(*) AS recommendation_count"), F.expr("sum(confidence * revenue_per_invoice) AS list_value"))
+        .join(lines.groupBy("customer_id").agg(total("revenue").alias("total_revenue")), "customer_id", "left")
+        .withColumn("value_to_revenue", F.try_divide("list_value", "total_revenue"))
+    )
+
+
 def list_changes(old: DataFrame, new: DataFrame, lines: DataFrame) -> DataFrame:
     """Entries that were ``added``, ``moved``, ``bought`` according to ``lines``, or otherwise ``dropped``."""
     owned = holdings(lines).selectExpr("customer_id", "product_id AS recommended_product_id", "true AS owned")

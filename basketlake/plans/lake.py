@@ -18,7 +18,8 @@ from basketlake.storage.store import Store
 _RUN_LOG_SCHEMA = (
     "run_id string, mode string, cursor_name string, outcome string, error string, started_at timestamp_ntz,"
     " seconds double, cursor_before timestamp_ntz, cursor_after timestamp_ntz, rows_extracted bigint,"
-    " datasets map<string, bigint>, checks array<struct<check_name: string, checked: bigint, violations: bigint>>"
+    " datasets map<string, bigint>, checks array<struct<check_name: string, checked: bigint, violations: bigint>>,"
+    " rejected_holiday_files map<string, string>"
 )
 
 

@@ -27,7 +27,7 @@ from basketlake.plans.lake import Lake
 from basketlake.plans.publish import Publication
 from basketlake.session import concurrently
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
-from basketlake.sources.holidays import country_holidays
+from basketlake.sources.holidays import country_holidays, rejected_files
 from basketlake.sources.tables import Source
 from basketlake.storage.bronze import Landing
 from basketlake.storage.scratch import materialize, scratch_scope
@@ -62,6 +62,7 @@ class RunRecord:
     rows_extracted: int = 0
     datasets: dict[str, int] = field(default_factory=dict)
     checks: list[quality.Check] = field(default_factory=list)
+    rejected_holiday_files: dict[str, str] = field(default_factory=dict)
 
 
 def next_landing(lake: Lake) -> Landing:
@@ -174,7 +175,12 @@ class Load:
     def _holidays(self) -> DataFrame:
         if self.source is None:
             return self._newest("feriados", [c for c in contract("bronze", "feriados").columns if c[0] != "_"])
-        return materialize(country_holidays(self.source.holiday_files, self.holiday_country))
+        files = self.source.holiday_files.where(F.col("country_code") == self.holiday_country)
+        # A country has one file per year.
+        for file in rejected_files(files).collect():
+            LOG.warning("holiday file %s is left out: %s", file.file_name, file.reason)
+            self.record.rejected_holiday_files[file.file_name] = file.reason
+        return materialize(country_holidays(files, self.holiday_country))
 
     def _masters(self, land: bool) -> dict[str, DataFrame]:
         """The masters, read from the source once, so that what is checked is what is published."""

@@ -34,13 +34,19 @@ class _MonthlyTable:
     def months_of(self, rows: DataFrame) -> list[str]:
         return [row.month for row in rows.select(_month(self.date_column)).distinct().collect()]
 
-    def _write(self, rows: DataFrame, replacing: list[str]) -> None:
-        self.store.replace_partitions(self.name, rows.select("*", _month(self.date_column)), "month", replacing)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows with their month. The rebalance splits a large month over many files and gives a small one just one."""
+        return rows.select("*", _month(self.date_column)).hint("rebalance", "month")
+
+    def _write_all(self, rows: DataFrame) -> None:
+        self.store.replace_partitions(self.name, self._gathered(rows), "month", self.store.parts(self.name))
 
     def _rewrite(self, months: list[str], removed: DataFrame, added: DataFrame) -> None:
+        """The rows that stay are read month by month already, so only the added ones are gathered."""
         if months:
             kept = join_null_safe(self.read(months), removed.select(*self.key), self.key, "left_anti")
-            self._write(kept.unionByName(added.select(*kept.columns)), months)
+            rows = kept.select("*", _month(self.date_column)).unionByName(self._gathered(added.select(*kept.columns)))
+            self.store.replace_partitions(self.name, rows, "month", months)
 
 
 class MonthlyFact(_MonthlyTable):
@@ -54,7 +60,7 @@ class MonthlyFact(_MonthlyTable):
         return classify(current_lines(versions).select(*contract("source", "ventas").columns))
 
     def build(self, versions: DataFrame) -> None:
-        self._write(self._lines(versions), list(self.store.parts(self.name)))
+        self._write_all(self._lines(versions))
 
     def merge(self, versions: DataFrame) -> DataFrame:
         """Merge an increment. Returns the lines that were taken over, with the struct ``previous``.
@@ -83,8 +89,7 @@ class MonthlySummary(_MonthlyTable):
 
     def build(self, versions: DataFrame) -> None:
         self.fact.build(versions)
-        summary = with_category(daily_sales(only_sales(self.fact.read())), self.products)
-        self._write(summary, list(self.store.parts(self.name)))
+        self._write_all(with_category(daily_sales(only_sales(self.fact.read())), self.products))
 
     def refresh(self, versions: DataFrame) -> DataFrame:
         """Merge an increment and return the summary rows that it inserts, updates or deletes.

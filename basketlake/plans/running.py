@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.functions.sales import LINE_KEY
-from basketlake.operators.affinity import PAIR, with_product_counts
+from basketlake.operators.affinity import PAIR, association_rules, with_product_counts
 from basketlake.operators.baskets import Baskets
 from basketlake.operators.lines import classify, current_lines, only_sales, previous_lines, supersedes, version_columns
+from basketlake.operators.recommend import RuleBook
 from basketlake.operators.tiles import tiled_join
 from basketlake.session import concurrently
+from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
 from basketlake.storage.keyed import KeyedTable
 from basketlake.storage.scratch import materialize
 from basketlake.storage.store import Store
@@ -49,17 +51,19 @@ def signed_sales(changed: DataFrame) -> DataFrame:
 class RunningPairs:
     """Pair counts, product counts and the invoice total."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, lines: CurrentLines | None = None):
         self.store = store
-        self.lines = CurrentLines(store, ["cd_numero_material"])
+        self.lines = lines or CurrentLines(store, ["cd_numero_material"])
         self.pairs = KeyedTable(store, "pair_counts", PAIR)
         self.products = KeyedTable(store, "product_counts", ["product_id"])
 
     def apply(self, versions: DataFrame) -> DataFrame:
         """Returns the pairs whose ``invoices_together`` changed, with the old count in ``previous``."""
-        is_first = not self.lines.exists
-        changed = self.lines.apply(versions)
-        pairs, products, invoices = self._first_counts(changed) if is_first else self._count_changes(changed)
+        return self.follow(self.lines.apply(versions))
+
+    def follow(self, changed: DataFrame) -> DataFrame:
+        """Like ``apply``, for changes that have been made to ``lines`` already."""
+        pairs, products, invoices = self._count_changes(changed) if self.pairs.exists else self._first_counts(changed)
         changed_pairs, _ = concurrently(
             self.store.spark,
             lambda: self.pairs.add(pairs, count="invoices_together"),
@@ -130,7 +134,11 @@ class RunningProfiles:
         self.profiles = KeyedTable(store, "profiles", ["customer_id"])
 
     def apply(self, versions: DataFrame) -> None:
-        signed = signed_sales(self.lines.apply(versions)).where("customer_id IS NOT NULL")
+        self.follow(self.lines.apply(versions))
+
+    def follow(self, changed: DataFrame) -> None:
+        """Like ``apply``, for changes that have been made to ``lines`` already."""
+        signed = signed_sales(changed).where("customer_id IS NOT NULL")
         facets = "stack(3, 'invoice', invoice_id, 'product', product_id, 'day', string(unix_date(date)))"
         tallied = self.tallies.add(
             signed.selectExpr("customer_id", f"{facets} AS (facet, value)", "sign")
@@ -168,3 +176,28 @@ class RunningProfiles:
             "double(total_revenue) total_revenue",
             "double(total_revenue) / invoice_count AS average_invoice_value",
         )
+
+    def holdings(self) -> DataFrame:
+        """The products that each customer owns."""
+        return self.tallies.read(within=F.col("facet") == "product").selectExpr("customer_id", "value AS product_id")
+
+
+class RunningRecommendations:
+    """Pair counts and holdings that follow the same lines, so that lists can be made without the history.
+
+    A new invoice changes the total and with it every rule, so lists are always made anew. That costs what
+    the pairs and holdings cost, which stop growing long before the sales do.
+    """
+
+    def __init__(self, store: Store):
+        self.store = store
+        self.profiles = RunningProfiles(store)
+        self.pairs = RunningPairs(store, self.profiles.lines)
+
+    def apply(self, versions: DataFrame) -> None:
+        changed = self.profiles.lines.apply(versions)
+        concurrently(self.store.spark, lambda: self.pairs.follow(changed), lambda: self.profiles.follow(changed))
+
+    def recommend(self, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+        book = RuleBook(association_rules(self.pairs.read(), thresholds))
+        return book.recommend(self.profiles.holdings(), thresholds.list_length)

@@ -52,6 +52,12 @@ def bronze_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.run_lineage(Tables(spark, folder)["ventas_bronze"])
 
 
+def landing_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of nulls in each sales column of each landed run, flagged where it is far above the usual."""
+    columns = list(contract("source", "ventas").columns)
+    return audits.completeness_by_run(Tables(spark, folder)["ventas_bronze"], columns)
+
+
 def source_lake_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines up to the cursor on which the source and the lake disagree, which no increment would repair."""
     tables = Tables(spark, folder)

@@ -7,9 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlake.contracts import declared_datasets
 from basketlake.errors import NothingLandedError
 from basketlake.functions.sales import LINE_KEY, MEASURES
-from basketlake.operators.audits import cursor_backlog, gold_audit
+from basketlake.operators.audits import cursor_backlog, declared_rule_checks, gold_audit
 from basketlake.operators.lines import after_last_landed_line
 from basketlake.operators.quality import FailedChecks
 from basketlake.operators.recommend import stored_purchases
@@ -52,15 +53,25 @@ def rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(tables, Mode.REBUILD, tables["ventas_bronze"]).read_or_empty("gold", "product_pairs")
 
 
-def silver_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the landed history and publish Silver from it; returns the sales fact, empty if a check fails."""
-    tables = Tables(spark, folder)
-    lake = new_lake(spark, tables["ventas_bronze"])
+def _published_silver(tables: Tables) -> Lake:
+    lake = new_lake(tables.spark, tables["ventas_bronze"])
     load = Load(lake, tables.source(), mode=Mode.REBUILD)
     with suppress(FailedChecks, NothingLandedError), scratch_scope():
         load.stage_silver()
         load.publish()
-    return lake.read_or_empty("silver", "fact_sales")
+    return lake
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the landed history and publish Silver from it; returns the sales fact, empty if a check fails."""
+    return _published_silver(Tables(spark, folder)).read_or_empty("silver", "fact_sales")
+
+
+def silver_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish Silver and check the stored files against every key, foreign key and value list it declares."""
+    lake = _published_silver(Tables(spark, folder))
+    published = {dataset: lake.read_or_empty("silver", dataset) for dataset in declared_datasets("silver")}
+    return declared_rule_checks("silver", published)
 
 
 def _published_gold(tables: Tables) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -13,6 +13,7 @@ from basketlake.operators.recommend import RuleBook, as_published, holdings, rec
 from basketlake.plans.publish import Publication
 from basketlake.queries.defaults import GENERATED_AT, new_store
 from basketlake.session import concurrently
+from basketlake.settings import DEFAULT_THRESHOLDS
 from basketlake.sources.tables import Tables
 
 
@@ -63,6 +64,19 @@ def recommendation_serving_table(spark: SparkSession, folder: str) -> DataFrame:
     return published
 
 
+def recommendation_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """All the purchases that speak for each recommendation, not only the strongest, as talking points."""
+    lines = stored_purchases(Tables(spark, folder).sale_lines())
+    book, held = RuleBook.mine(lines), holdings(lines)
+    return reports.evidence(book.recommend(held, DEFAULT_THRESHOLDS.list_length), book, held)
+
+
+def opportunity_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue that each customer's list stands for, beside what the customer has spent so far."""
+    lines, lists = _lines_and_lists(Tables(spark, folder), "revenue")
+    return reports.opportunity_value(lists, lines)
+
+
 def recommendation_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How the lists from the landed history would change if they were built from the source as it is now."""
     tables = Tables(spark, folder)

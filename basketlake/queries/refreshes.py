@@ -11,13 +11,18 @@ from basketlake.contracts import contract
 from basketlake.functions.sales import LINE_KEY
 from basketlake.operators.affinity import LIFT, PAIR, SUPPORT
 from basketlake.operators.lines import current_lines, posted_after
+from basketlake.operators.recommend import as_published
 from basketlake.operators.silver import product_dimension
 from basketlake.plans.monthly import MonthlyFact, MonthlySummary
-from basketlake.plans.running import RunningPairs
-from basketlake.queries.defaults import CURSOR, new_store
+from basketlake.plans.running import RunningPairs, RunningRecommendations
+from basketlake.queries.defaults import CURSOR, GENERATED_AT, new_store
 from basketlake.sources.tables import Tables
 
 
+def _landed_lines(tables: Tables) -> DataFrame:
+    return current_lines(tables["ventas_bronze"]).select(*contract("source", "ventas").columns)
+
+
 def _increment(tables: Tables) -> DataFrame:
     return posted_after(tables["ventas"], tables.cursor(CURSOR))
 
@@ -71,7 +76,7 @@ def product_pairs_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs whose stored count the increment changes, with their new support and lift."""
     tables, store = Tables(spark, folder), new_store(spark)
     pairs = RunningPairs(store)
-    pairs.apply(current_lines(tables["ventas_bronze"]).select(*contract("source", "ventas").columns))
+    pairs.apply(_landed_lines(tables))
     store.commit()
     changed = pairs.apply(_increment(tables))
     store.commit()
@@ -82,3 +87,13 @@ def product_pairs_refresh(spark: SparkSession, folder: str) -> DataFrame:
         f"if(invoices_together > 0, {SUPPORT}, NULL) AS support",
         f"if(invoices_together > 0, {LIFT}, NULL) AS lift",
     )
+
+
+def recommendations_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's list after the increment, made from updated counts and holdings and not from all sales."""
+    tables, store = Tables(spark, folder), new_store(spark)
+    running = RunningRecommendations(store)
+    for versions in (_landed_lines(tables), _increment(tables)):
+        running.apply(versions)
+        store.commit()
+    return as_published(running.recommend(), GENERATED_AT)

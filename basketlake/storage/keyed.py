@@ -35,6 +35,8 @@ class KeyedTable:
         ``wanted`` should be a stored table: if that is small, the large table is scanned but not shuffled.
         ``within`` is a condition on key columns that lets the scan skip files.
         """
+        if wanted is not None and len(wanted.columns) < len(self.key):
+            wanted = wanted.distinct()
 
         def scan(parts: list[str]) -> DataFrame:
             rows = self.store.read(self.name, parts)

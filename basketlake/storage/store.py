@@ -65,12 +65,9 @@ class Store:
         return rows
 
     def replace_partitions(self, name: str, frame: DataFrame, by: str, replacing: Iterable[str] = ()) -> None:
-        """Stage one part per value of the text column ``by``; parts that are not named keep their files.
-
-        The rebalance splits a large partition over many tasks and gathers a small one into one file.
-        """
+        """Stage one part per value of the text column ``by``; parts that are not named keep their files."""
         folder = self._new_folder(name)
-        write_parquet(frame.hint("rebalance", by), self._folder / folder, partition_by=(by,))
+        write_parquet(frame, self._folder / folder, partition_by=(by,))
         written = {child.split("=", 1)[1]: f"{folder}/{child}" for child in self._folder.names(f"{folder}/{by}=*")}
         self._stage(name, frame.drop(by).schema, written, replacing)
 

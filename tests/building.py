@@ -85,7 +85,11 @@ def master_rows(**replaced: list[dict]) -> dict[str, list[dict]]:
 
 
 def holiday_rows() -> list[dict]:
-    return [{"file_name": "pe", "country_code": "PE", "holiday_year": 2026, "payload": json.dumps([HOLIDAY])}]
+    """One sound response and one that is cut off."""
+    return [
+        {"file_name": f"pe_{year}", "country_code": "PE", "holiday_year": year, "payload": text}
+        for year, text in ((2026, json.dumps([HOLIDAY])), (2027, "[{"))
+    ]
 
 
 def source(spark: SparkSession, versions: Iterable[Mapping], **masters: list[dict]) -> FrameSource:

@@ -6,6 +6,7 @@ import pytest
 from basketlake.operators.graph import connected_components, page_rank
 from basketlake.queries.affinity import association_rules, product_centrality
 from basketlake.session import small_table
+from basketlake.storage import scratch
 
 EDGES = "src string, dst string, weight bigint"
 
@@ -44,11 +45,13 @@ def test_components_of_a_chain_a_hub_and_odd_edges(spark, configured, edges_per_
     assert len(found) == sum(map(len, groups))
 
 
-@pytest.mark.parametrize(("edges_per_task", "damping"), [(1_000_000, 0.85), (25, 0.4)])
-def test_page_rank_with_dead_ends_and_loops(spark, edges_per_task, damping):
+@pytest.mark.parametrize(("broadcast_bytes", "damping"), [(2**20, 0.85), (0, 0.4)])
+def test_page_rank_with_dead_ends_and_loops(spark, monkeypatch, configured, broadcast_bytes, damping):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(2)
     edges = [(str(chance.randrange(15)), str(chance.randrange(3, 20)), chance.randint(1, 9)) for _ in range(70)]
-    ranks = page_rank(small_table(spark, edges, EDGES), damping, tolerance=2e-5, edges_per_task=edges_per_task)
+    ranks = page_rank(small_table(spark, edges, EDGES), damping)
     assert dict(ranks.collect()) == pytest.approx(ranks_by_linear_algebra(edges, damping), rel=1e-4)
 
 

@@ -48,7 +48,8 @@ def test_the_first_load_publishes_fifteen_datasets(lake, first_load):
     assert_state(lake, PAIRS_AT_FIRST, cursor=2)
     assert (record.outcome, record.rows_extracted, len(record.datasets)) == ("succeeded", 6, 15)
     assert {f"{layer}/{name}": rows for layer, name, rows in lake.inventory().collect()} == record.datasets
-    assert lake.runs().first().datasets == record.datasets
+    logged = lake.runs().first()
+    assert (logged.datasets, logged.rejected_holiday_files) == (record.datasets, {"pe_2027": "not_json"})
     assert_rows(lake.read("gold", "recommendations").select("customer_id", "recommended_product_id"), [("C2", "B")])
     fact = lake.read("silver", "fact_sales").select("holiday_name", "client_ds_ciudad", "_extract_type")
     assert_rows(fact.distinct(), [("Día del Trabajo", "Tacna", "full")])

@@ -2,13 +2,13 @@ from datetime import datetime
 
 import pytest
 
-from basketlake.contracts import contract
+from basketlake.contracts import contract, declared_datasets
 from basketlake.errors import DataQualityError
 from basketlake.operators import quality
-from basketlake.operators.audits import gold_audit
+from basketlake.operators.audits import completeness_by_run, declared_rule_checks, gold_audit
 from basketlake.plans.publish import checked_product_dimension
 from basketlake.session import small_table
-from tests.building import master_rows, purchases, source, version
+from tests.building import master_rows, purchases, source, table, version
 from tests.comparing import assert_rows
 
 
@@ -95,3 +95,23 @@ def test_the_gold_audit_finds_each_kind_of_damage(spark):
             ("customer_360", 1, 0, 0, 1, 1),
         ],
     )
+
+
+def test_the_rules_that_silver_declares_are_checked(spark):
+    silver = {name: small_table(spark, [], contract("silver", name).ddl) for name in declared_datasets("silver")}
+    line = {"nu_factura": "F1", "cd_solicitante": "C9", "movement_type": "gift"}
+    fact = contract("silver", "fact_sales")
+    silver["fact_sales"] = small_table(spark, [[line.get(column) for column in fact.columns]] * 2, fact.ddl)
+    failed = {row.check_name for row in declared_rule_checks("silver", silver).collect() if not row.passed}
+    assert failed == {"unique_fact_sales", "fk_fact_sales_dim_client", "values_fact_sales_movement_type"}
+
+
+def test_only_a_run_that_lost_a_column_is_suspicious(spark):
+    rows_and_nulls = {"usual": (400, 4), "also usual": (300, 5), "tiny": (2, 1), "lost": (60, 60)}
+    landed = [
+        {"_pipeline_run_id": run, "cd_centro": None if row < nulls else "P1"}
+        for run, (rows, nulls) in rows_and_nulls.items()
+        for row in range(rows)
+    ]
+    report = completeness_by_run(table(spark, "ventas_bronze", landed), ["cd_centro", "cd_deposito"])
+    assert_rows(report.where("suspicious"), [("lost", "cd_centro", 60, 60, 1.0, 10 / 702, True)])
