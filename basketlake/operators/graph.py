@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -74,21 +76,33 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     ``edges`` has ``src``, ``dst`` and a positive ``weight``. Jumps go to a uniformly chosen node, also from
     nodes without a way out, so the ranks are proportional to the solution of mass = 1 + what flows in. The most
     that any mass moves in a step of that equation bounds the relative error of all of them.
+
+    The slowest part of the error shrinks by exactly damping² in two steps, so it is subtracted outright for as
+    long as that helps (power extrapolation, Haveliwala et al. 2003).
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    # A link that passes nothing on carries each node, and its last mass, into the next step.
+    # A link that passes nothing on carries each node, and its last two masses, into the next step.
     links = Lookup(
         edges.join(outgoing, "src")
         .selectExpr("src AS node", "dst", f"double({damping}) * weight / outgoing AS share")
         .unionByName(nodes.selectExpr("node", "node AS dst", "double(NULL) AS share"))
     )
-    masses = links.rows.where("share IS NULL").select("node", F.lit(1 / (1 - damping)).alias("mass"))
+    start = f"double({1 / (1 - damping)})"
+    masses = links.rows.where("share IS NULL").selectExpr("node", f"{start} AS mass", f"{start} AS before")
     joinable, arrival = links.for_join(links.rows), F.col("dst").alias("node")
-    step = F.expr("1 + zeroifnull(sum(share * mass)) AS mass"), F.expr("max(if(share IS NULL, mass, 0)) AS before")
+    step = (
+        F.expr("1 + zeroifnull(sum(share * mass)) AS mass"),
+        F.expr("sum(if(share IS NULL, mass, 0)) AS before"),
+        F.expr("sum(if(share IS NULL, before, 0)) AS two_before"),
+    )
+    last_move, extrapolating = math.inf, True
     while True:
         for _ in range(STEPS_PER_TABLE):
             masses = masses.join(joinable, "node").groupBy(arrival).agg(*step)
         masses, found = materialize_measured(masses, move="zeroifnull(max(abs(mass - before)))", total="sum(mass)")
         if found["move"] <= tolerance / 2:
             return masses.select("node", (F.col("mass") / found["total"]).alias("rank"))
+        last_move, extrapolating = found["move"], extrapolating and found["move"] < last_move / 2
+        if extrapolating:
+            masses = masses.withColumn("mass", (F.col("mass") - damping**2 * F.col("two_before")) / (1 - damping**2))

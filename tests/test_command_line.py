@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,11 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert list(described) == list(QUERIES) and all(described.values())
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in documented] == []
+
+
 def test_a_query_is_written_to_a_folder(spark, awkward_folder, tmp_path):
     main(["query", "movement_totals", "--tables", awkward_folder, "--output", str(tmp_path / "totals")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "totals")), statement("movement_totals"), awkward_folder)

@@ -46,11 +46,12 @@ def test_components_of_a_chain_a_hub_and_odd_edges(spark, configured, edges_per_
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "damping"), [(2**20, 0.85), (0, 0.4)])
-def test_page_rank_with_dead_ends_and_loops(spark, monkeypatch, configured, broadcast_bytes, damping):
+def test_page_rank_with_dead_ends_and_a_ring(spark, monkeypatch, configured, broadcast_bytes, damping):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(2)
     edges = [(str(chance.randrange(15)), str(chance.randrange(3, 20)), chance.randint(1, 9)) for _ in range(70)]
+    edges += [("0", "ring 0", 50), *((f"ring {place}", f"ring {(place + 1) % 4}", 1) for place in range(4))]
     ranks = page_rank(small_table(spark, edges, EDGES), damping)
     assert dict(ranks.collect()) == pytest.approx(ranks_by_linear_algebra(edges, damping), rel=1e-4)
 
