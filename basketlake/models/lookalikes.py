@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.operators.frames import number_rows, top_per_group
-from basketlake.session import shuffle_partitions
+from basketlake.operators.frames import number_rows, split_finely, top_per_group
 from basketlake.storage.scratch import materialize, materialize_counted
 
 SIGNATURE_LENGTH = 4
@@ -39,15 +38,10 @@ def similar_customers(
         .where(f"size(products) >= {min_products}")
     )
     sorts = 1 if customers <= block_size else 4 + math.ceil(3 * math.log10(customers / block_size))
-    found = (
-        _blocks(sets, sorts, block_size)
-        .join(sets, "customer_id")
-        .repartition(shuffle_partitions(holdings.sparkSession), "sort", "block")
-        .groupBy("sort", "block")
-        .applyInArrow(
-            _nearest_in_block(neighbours, min_similarity),
-            "customer_id string, neighbour_id string, shared_products bigint, similarity double",
-        )
+    blocks = split_finely(_blocks(sets, sorts, block_size).join(sets, "customer_id"), "sort", "block")
+    found = blocks.groupBy("sort", "block").applyInArrow(
+        _nearest_in_block(neighbours, min_similarity),
+        "customer_id string, neighbour_id string, shared_products bigint, similarity double",
     )
     # A customer has at most sorts × neighbours rows here, so one shuffle serves both remaining steps.
     distinct, order = found.repartition("customer_id").distinct(), [F.desc("similarity"), "neighbour_id"]

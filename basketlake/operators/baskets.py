@@ -89,7 +89,7 @@ class Baskets:
             *self.by, "product_a", "explode(slice(products, place + 2, size(products))) AS product_b"
         )
         long = self._long
-        if needed is not None and self._product_counts.is_small:
+        if needed is not None and (self._product_counts.is_small or Lookup(needed).is_small):
             for side in PAIR:
                 listed = F.broadcast(needed.withColumnRenamed("product_id", side))
                 pairs = pairs.join(listed, listed.columns, "left_semi")

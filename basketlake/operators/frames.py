@@ -10,15 +10,32 @@ from pyspark.sql import functions as F
 
 from basketlake.storage.scratch import materialize
 
+TASKS_PER_FILE = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a table that is stored in fewer pieces than there are cores, ahead of costly work on each row."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.isStreaming or frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a stored table is read in fewer pieces than there are cores."""
+    return not table.isStreaming and table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table of few pieces ahead of costly work on each row. A large table is left as it is."""
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(table) else table
+
+
+def split_finely(frame: DataFrame, *by: str) -> DataFrame:
+    """Partition by some columns ahead of a step whose work is far larger than its input.
+
+    Adaptive execution would size the partitions by their few bytes. This takes several for each stored file
+    that the rows come from and at least one per core, up to the session's shuffle width.
+    """
+    spark = frame.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, TASKS_PER_FILE * len(frame.inputFiles()))
+    return frame.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *by)
 
 
 def top_per_group(

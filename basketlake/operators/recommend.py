@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from basketlake.functions.sales import score_order
 from basketlake.functions.times import instant
 from basketlake.operators.baskets import Baskets
-from basketlake.operators.frames import top_per_group
-from basketlake.session import shuffle_partitions
+from basketlake.operators.frames import split_finely, top_per_group
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
 from basketlake.storage.scratch import Lookup, materialize
 
@@ -59,7 +58,7 @@ class RuleBook:
             "recommended_product_id AS product_id", "recommended_product_id", "0 AS rule_rank"
         )
         if self._stored.is_small:
-            held = held.repartition(shuffle_partitions(held.sparkSession), *owner)
+            held = split_finely(held, *owner)
         matched = held.join(self._stored.for_join(offers.unionByName(vetoes, allowMissingColumns=True)), "product_id")
         return matched.where("rule_rank = 0 OR supports") if "supports" in held.columns else matched
 

@@ -45,8 +45,12 @@ class Lake:
         self._run_log = Folder(spark, f"{self.root}/control/runs")
 
     def sales_history(self) -> DataFrame:
-        """Every landed version of every invoice line."""
-        parts = [self.bronze.history("ventas"), *([] if self._earlier_sales is None else [self._earlier_sales])]
+        """Every landed version of every invoice line, whether it was extracted or delivered as a file."""
+        parts = [self.bronze.history("ventas")]
+        if "ventas_delivered" in self.bronze.datasets():
+            parts.append(self.bronze.history("ventas_delivered"))
+        if self._earlier_sales is not None:
+            parts.append(self._earlier_sales)
         return union_all(part.select(*contract("bronze", "ventas").columns) for part in parts)
 
     def snapshots(self, version: int | None = None) -> Store:

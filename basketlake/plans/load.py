@@ -21,6 +21,7 @@ from basketlake.errors import NothingLandedError
 from basketlake.functions.sales import MASTERS
 from basketlake.functions.times import instant, utc_now
 from basketlake.operators import quality, silver
+from basketlake.operators.frames import leaves_cores_idle
 from basketlake.operators.lines import current_lines, only_sales
 from basketlake.operators.snapshots import newest_snapshot
 from basketlake.plans.lake import Lake
@@ -77,6 +78,13 @@ def next_landing(lake: Lake) -> Landing:
 def land_sales(
     lake: Lake, sales: DataFrame, landing: Landing, extract_type: str, cursor: datetime | None = None
 ) -> int:
+    """Land extracted sales and return their number.
+
+    A filter leaves a few rows in each of very many tasks, so a partial extract is gathered into files of a
+    useful size first. A large full extract is written as it is read.
+    """
+    if extract_type != "full" or leaves_cores_idle(sales):
+        sales = sales.hint("rebalance", "nu_factura")
     return lake.bronze.land("ventas", landing.stamp(sales, "ventas", extract_type, cursor), landing)
 
 

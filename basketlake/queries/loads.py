@@ -149,7 +149,7 @@ def cursor_advance(spark: SparkSession, folder: str) -> DataFrame:
         "pending_rows",
         "new_cursor",
         "candidate IS NOT NULL AS advanced",
-        "timestampdiff(SECOND, last_processed_at, candidate) AS lag_seconds",
+        "(candidate - last_processed_at) div INTERVAL 1 SECOND AS lag_seconds",
     )
 
 

@@ -1,7 +1,8 @@
 -- uses: frequent_sets
 WITH triples AS (SELECT [p FOR p IN products IF p <> c] AS given, c, invoice_count AS t, n
                  FROM (SELECT *, unnest(products) AS c FROM frequent_sets WHERE len(products) = 3))
-SELECT given[1] AS product_a, given[2] AS product_b, c AS recommended_product_id, t AS invoices_together, t / triples.n AS support,
+SELECT given[1] AS product_a, given[2] AS product_b, c AS recommended_product_id, t AS invoices_together,
+       t / triples.n AS support,
        t / ab.invoice_count AS confidence, t / ab.invoice_count / (third.invoice_count / triples.n) AS lift,
        greatest(ac.invoice_count / a.invoice_count, bc.invoice_count / b.invoice_count) AS best_single_confidence
 FROM triples

@@ -1,9 +1,12 @@
 WITH files AS (
-  SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'ARRAY' THEN json_extract(payload, '$[*]') END END AS items
+  SELECT *, CASE WHEN json_valid(payload) THEN CASE
+         WHEN json_type(payload) = 'ARRAY' THEN json_extract(payload, '$[*]') END END AS items
   FROM feriados_json),
-entries AS (SELECT file_name, country_code, holiday_year, unnest(items) AS e, generate_subscripts(items, 1) AS place FROM files),
+entries AS (SELECT file_name, country_code, holiday_year, unnest(items) AS e, generate_subscripts(items, 1) AS place
+            FROM files),
 typed AS (
-  SELECT *, CASE WHEN regexp_full_match(e ->> 'date', '\d{4}-\d{2}-\d{2}') THEN try_cast(e ->> 'date' AS DATE) END AS date,
+  SELECT *, CASE WHEN regexp_full_match(e ->> 'date',
+                                        '\d{4}-\d{2}-\d{2}') THEN try_cast(e ->> 'date' AS DATE) END AS date,
          e ->> 'name' AS name
   FROM entries)
 SELECT country_code, date,

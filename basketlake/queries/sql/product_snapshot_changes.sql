@@ -1,10 +1,12 @@
 WITH snapshots AS (SELECT _ingested_at AS earlier, lead(_ingested_at) OVER (ORDER BY _ingested_at) AS snapshot_at
                    FROM (SELECT DISTINCT _ingested_at FROM productos_bronze)),
-o AS (SELECT DISTINCT snapshot_at, p.* FROM productos_bronze p JOIN snapshots ON _ingested_at = earlier WHERE snapshot_at IS NOT NULL),
+o AS (SELECT DISTINCT snapshot_at, p.* FROM productos_bronze p JOIN snapshots ON _ingested_at = earlier
+      WHERE snapshot_at IS NOT NULL),
 n AS (SELECT DISTINCT snapshot_at, p.* FROM productos_bronze p JOIN snapshots ON _ingested_at = snapshot_at),
 compared AS (
   SELECT snapshot_at, cd_numero_material AS product_id,
-         CASE WHEN o._ingested_at IS NULL THEN 'insert' WHEN n._ingested_at IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+         CASE WHEN o._ingested_at IS NULL THEN 'insert' WHEN n._ingested_at IS NULL THEN 'delete'
+           ELSE 'update' END AS change_type,
          concat_ws(',',
            if(o.cd_grupo_mercancias IS DISTINCT FROM n.cd_grupo_mercancias, 'cd_grupo_mercancias', NULL),
            if(o.cd_jerarquia_productos IS DISTINCT FROM n.cd_jerarquia_productos, 'cd_jerarquia_productos', NULL),

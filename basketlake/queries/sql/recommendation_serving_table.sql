@@ -1,5 +1,6 @@
 -- uses: customer_recommendations
-SELECT customer_id, nm_nombre_1 AS customer_name, list(recommended_product_id ORDER BY recommendation_rank) AS product_ids,
+SELECT customer_id, nm_nombre_1 AS customer_name,
+       list(recommended_product_id ORDER BY recommendation_rank) AS product_ids,
        list(coalesce(r.ds_texto_breve_material, '') ORDER BY recommendation_rank) AS product_texts,
        list(supporting_product_id ORDER BY recommendation_rank) AS supporting_ids,
        list(coalesce(s.ds_texto_breve_material, '') ORDER BY recommendation_rank) AS supporting_texts,

@@ -14,6 +14,7 @@ problems AS (
     WHEN column_type = 'VARCHAR' THEN found = 'VARCHAR'
     WHEN column_type = 'BIGINT' THEN found IN ('BIGINT', 'UBIGINT')
     WHEN column_type = 'DATE' THEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND try_cast(text AS DATE) IS NOT NULL
-    WHEN column_type = 'TIMESTAMP' THEN regexp_matches(text, '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d') AND try_cast(text AS TIMESTAMP) IS NOT NULL
+    WHEN column_type = 'TIMESTAMP' THEN regexp_matches(text, '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d')
+      AND try_cast(text AS TIMESTAMP) IS NOT NULL
     ELSE found IN ('BIGINT', 'UBIGINT', 'DOUBLE') END)
 SELECT *, count(*) AS record_count FROM problems GROUP BY 1, 2, 3

@@ -5,7 +5,8 @@ SELECT l.* EXCLUDE (ingestion_date) REPLACE (
          vr_venta_soles_sin_flete::DOUBLE AS vr_venta_soles_sin_flete),
        c.nm_nombre_1 AS client_nm_nombre_1, c.nm_cliente_2 AS client_nm_cliente_2, c.ds_ciudad AS client_ds_ciudad,
        c.cd_region AS client_cd_region, c.cd_pais AS client_cd_pais,
-       r.nm_nombre_1 AS recipient_nm_nombre_1, r.nm_cliente_2 AS recipient_nm_cliente_2, r.ds_ciudad AS recipient_ds_ciudad,
+       r.nm_nombre_1 AS recipient_nm_nombre_1, r.nm_cliente_2 AS recipient_nm_cliente_2,
+       r.ds_ciudad AS recipient_ds_ciudad,
        r.cd_region AS recipient_cd_region, r.cd_pais AS recipient_cd_pais,
        ds_texto_breve_material AS product_ds_texto_breve_material, cd_tipo_material AS product_cd_tipo_material,
        cd_grupo_mercancias AS product_cd_grupo_mercancias, nm_marca AS product_nm_marca,

@@ -7,8 +7,10 @@ best AS (
   SELECT * FROM (SELECT nu_factura, customer_id, recommended_product_id AS product_id, score, supporting_product_id
                  FROM baskets JOIN rule_counts ON supporting_product_id = baskets.product_id)
   ANTI JOIN baskets USING (nu_factura, customer_id, product_id) ANTI JOIN holdings USING (customer_id, product_id)
-  QUALIFY row_number() OVER (PARTITION BY nu_factura, customer_id, product_id ORDER BY round(score, 9) DESC, supporting_product_id) = 1)
+  QUALIFY row_number() OVER (PARTITION BY nu_factura, customer_id, product_id
+                             ORDER BY round(score, 9) DESC, supporting_product_id) = 1)
 SELECT nu_factura, customer_id, product_id,
-       row_number() OVER (PARTITION BY nu_factura, customer_id ORDER BY round(score, 9) DESC, product_id)::INT AS offer_rank,
+       row_number() OVER (PARTITION BY nu_factura, customer_id
+                          ORDER BY round(score, 9) DESC, product_id)::INT AS offer_rank,
        score, supporting_product_id
 FROM best QUALIFY offer_rank <= 3

@@ -1,4 +1,5 @@
 -- uses: sale_lines
+-- Every set of products, single ones too, on three or more invoices and a thousandth of all.
 WITH RECURSIVE total AS (SELECT count(DISTINCT invoice_id) AS n FROM sale_lines),
 items AS (SELECT * FROM (SELECT DISTINCT invoice_id, product_id FROM sale_lines WHERE product_id IS NOT NULL), total
           QUALIFY count(*) OVER (PARTITION BY product_id) >= greatest(3, n / 1000)),

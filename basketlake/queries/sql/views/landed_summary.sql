@@ -1,2 +1,3 @@
 -- uses: current_lines=landed_lines, sales_summary
+-- The daily summary of the landed history.
 SELECT * FROM sales_summary

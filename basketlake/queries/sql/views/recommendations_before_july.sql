@@ -1,2 +1,3 @@
 -- uses: current_lines=lines_before_july, customer_recommendations
+-- The lists that a backtest judges.
 SELECT * FROM customer_recommendations

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from basketlake.functions.parsing import json_field, parse_date, parse_json
 from basketlake.operators.frames import top_per_group
 
+# Field of a holiday -> the type it is read as, and a pattern of the JSON types that are accepted for it.
+HOLIDAY_SCHEMA = {
+    "date": ("string", "STRING"),
+    "localName": ("string", "STRING"),
+    "name": ("string", ".*"),
+    "countryCode": ("string", "STRING"),
+    "global": ("boolean", "BOOLEAN"),
+    "counties": ("array<string>", "ARRAY<(STRING|VOID)>"),
+}
+
 
 def read_holiday_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files named ``holidays_<country>_<year>.json`` as rows of the ``feriados_json`` table."""
@@ -22,14 +32,9 @@ def read_holiday_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _holiday(entry: Column) -> Column:
     """One array element in the declared schema. An optional field of another JSON type becomes null."""
-    return F.struct(
-        parse_date(json_field(entry, "date", "string", "STRING")).alias("date"),
-        json_field(entry, "localName", "string", "STRING").alias("localName"),
-        F.try_variant_get(entry, "$.name", "string").alias("name"),
-        json_field(entry, "countryCode", "string", "STRING").alias("countryCode"),
-        json_field(entry, "global", "boolean", "BOOLEAN").alias("global"),
-        json_field(entry, "counties", "array<string>", "ARRAY<(STRING|VOID)>").alias("counties"),
-    )
+    fields = {name: json_field(entry, name, *types) for name, types in HOLIDAY_SCHEMA.items()}
+    fields["date"] = parse_date(fields["date"])
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _judged(files: DataFrame) -> DataFrame:

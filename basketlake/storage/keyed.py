@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import join_null_safe, top_per_group
-from basketlake.storage.scratch import materialize
+from basketlake.storage.scratch import materialize_measured
 from basketlake.storage.store import Store
 
 MAX_PARTS = 8
@@ -56,12 +56,11 @@ class KeyedTable:
         previous = F.struct(*(column for column in incoming.columns if column not in self.key)).alias("previous")
         if not self.exists:
             return incoming.withColumn("previous", F.lit(None).cast(incoming.select(previous).dtypes[0][1]))
-        incoming = materialize(incoming)
+        # The range of the leading key lets the scan skip files. It travels as text, which no time zone can shift.
         lead = self.key[0]
-        # One-row subqueries cannot skip files, so the range of the leading key is fetched as text.
-        low, high = incoming.selectExpr(f"string(min({lead}))", f"string(max({lead}))").first()
-        kind = incoming.schema[lead].dataType
-        within = F.col(lead).isNull() | F.col(lead).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        incoming, span = materialize_measured(incoming, low=f"string(min({lead}))", high=f"string(max({lead}))")
+        low, high = (F.lit(span[end]).cast(incoming.schema[lead].dataType) for end in ("low", "high"))
+        within = F.col(lead).isNull() | F.col(lead).between(low, high)
         stored = self.read(incoming.select(*self.key), within).select(*self.key, previous)
         return join_null_safe(incoming, stored, self.key, "left")
 

@@ -16,6 +16,9 @@ def spark():
         "spark.sql.leafNodeDefaultParallelism": "2",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
+        # Generated code that does not compile must fail and not quietly run slower.
+        "spark.sql.codegen.fallback": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         # Thousands of tiny plans never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

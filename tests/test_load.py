@@ -1,5 +1,6 @@
 """Whole runs against a lake on disk."""
 
+import json
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
@@ -9,7 +10,7 @@ import pytest
 from basketlake.errors import NothingLandedError, NotPublishedError
 from basketlake.functions.times import utc_now
 from basketlake.operators.quality import FailedChecks
-from basketlake.plans import maintenance
+from basketlake.plans import intake, maintenance
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import Load, Mode, next_landing, run_load
 from basketlake.settings import Thresholds
@@ -120,6 +121,13 @@ def test_new_thresholds_are_applied_without_landing_anything(spark, lake, mode):
     assert files_under(Path(lake.root, "bronze")) == landed
 
 
+def test_delivered_records_reach_gold_with_the_next_publication(spark, lake):
+    records = [{"record_id": number, "payload": json.dumps(row, default=str)} for number, row in enumerate(LATER)]
+    intake.land_deliveries(lake.bronze, table(spark, "ventas_json", records), next_landing(lake))
+    run_load(lake, source(spark, FIRST), mode=Mode.FORCED)
+    assert_state(lake, PAIRS_LATER, cursor=2)
+
+
 def test_an_empty_lake_can_neither_be_rebuilt_nor_read(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     with pytest.raises(NothingLandedError):
