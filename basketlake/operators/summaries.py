@@ -50,18 +50,32 @@ def sales_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def customer_profiles(lines: DataFrame) -> DataFrame:
     """What each customer has bought, in one row."""
-    return (
-        lines.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("CAST(min(date) AS timestamp_ntz) AS first_purchase_date"),
-            F.expr("CAST(max(date) AS timestamp_ntz) AS last_purchase_date"),
-            F.expr("count(DISTINCT invoice_id) AS invoice_count"),
-            F.expr("count(DISTINCT product_id) AS products_purchased"),
-            total("quantity").alias("total_quantity"),
-            total("revenue").alias("total_revenue"),
-        )
-        .selectExpr("*", "try_divide(total_revenue, invoice_count) AS average_invoice_value")
+    customers = lines.where("customer_id IS NOT NULL").groupBy("customer_id")
+    # Counted apart, or every invoice and product of a customer would drag the decimal sums through the shuffle.
+    counts = customers.agg(
+        F.expr("count(DISTINCT invoice_id) AS invoice_count"),
+        F.expr("count(DISTINCT product_id) AS products_purchased"),
+    )
+    totals = customers.agg(
+        F.expr("min(date) AS first_purchase_date"),
+        F.expr("max(date) AS last_purchase_date"),
+        total("quantity").alias("total_quantity"),
+        total("revenue").alias("total_revenue"),
+    )
+    return as_profiles(totals.join(counts, "customer_id"))
+
+
+def as_profiles(customer_totals: DataFrame) -> DataFrame:
+    """Dates, counts and sums per customer in their published types, with the average invoice."""
+    return customer_totals.selectExpr(
+        "customer_id",
+        "CAST(first_purchase_date AS timestamp_ntz) AS first_purchase_date",
+        "CAST(last_purchase_date AS timestamp_ntz) AS last_purchase_date",
+        "invoice_count",
+        "products_purchased",
+        "double(total_quantity) AS total_quantity",
+        "double(total_revenue) AS total_revenue",
+        "try_divide(double(total_revenue), invoice_count) AS average_invoice_value",
     )
 
 

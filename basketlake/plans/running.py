@@ -17,6 +17,7 @@ from basketlake.operators.affinity import PAIR, association_rules, with_product_
 from basketlake.operators.baskets import Baskets
 from basketlake.operators.lines import classify, current_lines, only_sales, previous_lines, supersedes, version_columns
 from basketlake.operators.recommend import RuleBook
+from basketlake.operators.summaries import as_profiles
 from basketlake.operators.tiles import tiled_join
 from basketlake.session import concurrently
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -149,10 +150,9 @@ class RunningProfiles:
             count="lines",
         )
         appeared = tallied.selectExpr("customer_id", "facet", "int(lines > 0) - int(previous IS NOT NULL) AS change")
-        day = "CAST(date_from_unix_date(int(value)) AS timestamp_ntz) AS day"
         days = self.tallies.read(signed.select("customer_id"), within=F.col("facet") == "day")
         contributions = signed.select("customer_id", "sign", "quantity", "revenue")
-        for rows in (appeared, days.selectExpr("customer_id", day)):
+        for rows in (appeared, days.selectExpr("customer_id", "date_from_unix_date(int(value)) AS day")):
             contributions = contributions.unionByName(rows, allowMissingColumns=True)
         changes = contributions.groupBy("customer_id").agg(
             F.expr("min(day) AS first_purchase_date"),
@@ -166,16 +166,7 @@ class RunningProfiles:
         self.profiles.add(changes, count="line_count", summed=self._TOTALS)
 
     def read(self) -> DataFrame:
-        return self.profiles.read().selectExpr(
-            "customer_id",
-            "first_purchase_date",
-            "last_purchase_date",
-            "invoice_count",
-            "products_purchased",
-            "double(total_quantity) total_quantity",
-            "double(total_revenue) total_revenue",
-            "double(total_revenue) / invoice_count AS average_invoice_value",
-        )
+        return as_profiles(self.profiles.read())
 
     def holdings(self) -> DataFrame:
         """The products that each customer owns."""
