@@ -78,6 +78,7 @@ class RuleBook:
 
 
 def best_first(opportunities: DataFrame, length: int, owner: Sequence[str] = CUSTOMER) -> DataFrame:
+    """Each owner's ``length`` highest scores, ties going to the smaller product code."""
     order = [score_order().desc(), "recommended_product_id"]
     return top_per_group(opportunities, owner, order, length, rank="recommendation_rank")
 

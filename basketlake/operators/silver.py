@@ -39,6 +39,7 @@ def sales_years(lines: DataFrame) -> DataFrame:
 
 
 def holidays_in(holidays: DataFrame, years: DataFrame) -> DataFrame:
+    """The holidays of the years that have sales."""
     return holidays.join(years, F.year("date") == F.col("year"), "left_semi")
 
 

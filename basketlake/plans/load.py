@@ -173,10 +173,12 @@ class Load:
         return self.publication.stage_silver(masters, current_lines(self.lake.sales_history()), years, holidays)
 
     def stage_gold(self, silver_datasets: dict[str, DataFrame]) -> None:
+        """Stage Gold from the Silver that this run has staged."""
         lines = only_sales(silver_datasets["fact_sales"])
         self.publication.stage_gold(lines, silver_datasets["dim_product"], self.thresholds, self.record.started_at)
 
     def publish(self) -> None:
+        """Make all that is staged current in one commit."""
         self.publication.store.commit(run_id=self.record.run_id)
         self.record.datasets |= self.publication.rows
 

@@ -48,4 +48,5 @@ def with_views(uses: list[str], body: str) -> str:
 
 
 def statement(name: str) -> str:
+    """The SQL of a query, with the views that it reads defined in front of it."""
     return with_views(*_read(name))

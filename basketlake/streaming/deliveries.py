@@ -31,6 +31,7 @@ def land_continuously(records: DataFrame, lake: Lake, name: str = "files", every
 
 
 def orphan_alerts(store: Store) -> KeyedTable:
+    """The table that ``watch_for_orphans`` keeps."""
     return KeyedTable(store, "orphan_alerts", ["master", "orphan_key"])
 
 
@@ -68,6 +69,7 @@ class InvoiceOffers:
         self.offers = KeyedTable(store, "offers", self._BASKET)
 
     def apply(self, records: DataFrame, book: RuleBook, owned: DataFrame, length: int) -> None:
+        """Add the records to their baskets, and replace the offers of just those baskets."""
         items = only_sales(accepted(typed_records(records))).select(*self.baskets.key).dropna().distinct()
         grown = self.baskets.upsert(items).select(*self._BASKET)
         unowned = book.opportunities(self.baskets.read(wanted=grown), self._BASKET).join(

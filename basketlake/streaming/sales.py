@@ -15,18 +15,22 @@ from basketlake.streaming.sink import maintain
 
 
 def keep_current_lines(versions: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Upsert the latest version of each invoice line; ``CurrentLines`` reads them."""
     return maintain(versions, root, lambda store, batch: CurrentLines(store).apply(batch), every)
 
 
 def keep_product_pairs(versions: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep pair and product counts, withdrawing what corrections cancel; ``RunningPairs`` reads them."""
     return maintain(versions, root, lambda store, batch: RunningPairs(store).apply(batch), every)
 
 
 def keep_customer_profiles(versions: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep a profile of every customer who has a sale line; ``RunningProfiles`` reads them."""
     return maintain(versions, root, lambda store, batch: RunningProfiles(store).apply(batch), every)
 
 
 def keep_daily_movements(versions: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    """Keep daily totals of what was posted; ``DailyMovements`` reads them."""
     return maintain(versions, root, lambda store, batch: DailyMovements(store).apply(batch), every)
 
 

@@ -1,51 +1,58 @@
-import os
-from pathlib import Path
+import multiprocessing
+from collections import defaultdict
+from concurrent.futures import ProcessPoolExecutor
 
 import pytest
 
-from basketlake.session import build_session
-from tests.awkward_tables import awkward_tables
-from tests.building import write_tables
+from tests.sessions import sample_tables, start_session
+from tests.sql_comparisons import TABLES, compare_with_sql
+
+
+def _is_sql_comparison(item: pytest.Item) -> bool:
+    return item.name.startswith("test_query_matches_sql[")
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_is_sql_comparison)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request, tmp_path_factory):
+    """The selected comparisons with SQL. They run in a second process beside the other tests, and report last."""
+    selected = defaultdict(list)
+    for item in filter(_is_sql_comparison, request.session.items):
+        selected[item.callspec.params["tables"]].append(item.callspec.params["name"])
+    worker = ProcessPoolExecutor(max_workers=1, mp_context=multiprocessing.get_context("spawn"))
+    yield {
+        tables: worker.submit(compare_with_sql, names, tables, tmp_path_factory.mktemp(tables))
+        for tables, names in selected.items()
+    }
+    worker.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        # A handful of rows need not become a file per core.
-        "spark.sql.leafNodeDefaultParallelism": "2",
-        # A zone with daylight saving, so that any dependence on the session's zone shows.
-        "spark.sql.session.timeZone": "America/New_York",
-        # Generated code that does not compile must fail and not quietly run slower.
-        "spark.sql.codegen.fallback": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.driver.memory": "6g",
-        # Thousands of tiny plans never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def awkward_folder(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    return TABLES["awkward"](tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")
 def empty_folder(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward_tables()})
+    return TABLES["empty"](tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
