@@ -5,6 +5,8 @@ Spark's own casts are too forgiving for this: they take ``2026-1``, ``1d`` and `
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,14 +55,29 @@ def once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def parse_json(text: Column) -> Column:
-    """The text's one JSON value as a variant, or null. Use it as a column of its own.
+def _followed_by_null(text: Column) -> Column:
+    """The text as the first of two elements of a JSON array.
 
-    Spark stops reading after the first value, so the text is parsed as the content of an array, where
-    anything that follows is an error or a second element.
+    Spark stops reading after the first value. In this form, whatever follows it in the text is an error or
+    changes the number of elements.
     """
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return once(F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0])
+    return F.concat(F.lit("["), text, F.lit(",null]"))
+
+
+def _first_of_two(values: Column) -> Column:
+    return once(F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, F.get(found, 0)))[0])
+
+
+def parse_json(text: Column) -> Column:
+    """The text's one JSON value as a variant, or null. Use it as a column of its own."""
+    return _first_of_two(F.try_variant_get(F.try_parse_json(_followed_by_null(text)), "$", "array<variant>"))
+
+
+def parse_json_object(text: Column, fields: Iterable[str]) -> Column:
+    """A struct of some fields of the text's one JSON object, each as text, or null. Use it as a column of its own."""
+    schema = f"array<struct<{', '.join(f'`{name}`: string' for name in fields)}>>"
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return _first_of_two(F.from_json(_followed_by_null(text), schema, strict))
 
 
 def json_field(value: Column, name: str, spark_type: str, json_type: str) -> Column:

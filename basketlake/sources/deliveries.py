@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.contracts import Contract, contract
-from basketlake.functions.parsing import PARSERS, once, parse_json
+from basketlake.functions.parsing import PARSERS, once, parse_json, parse_json_object
 from basketlake.functions.sales import LINE_KEY, MEASURES
 from basketlake.operators.frames import on_all_cores
 
@@ -34,7 +34,6 @@ def typed_records(records: DataFrame) -> DataFrame:
     """
     columns = contract("source", "ventas").columns
     parsers = {name: PARSERS[logical] for name, logical in columns.items() if logical in PARSERS}
-    as_text = f"struct<{', '.join(f'{name}: string' for name in columns)}>"
     converted = F.struct(*(parse(F.expr(f"trim(texts.{name})")).alias(name) for name, parse in parsers.items()))
     value = {name: f"converted.{name}" if name in parsers else f"texts.{name}" for name in columns}
     bad_value = " OR ".join(f"{value[name]} IS NULL AND trim(texts.{name}) <> ''" for name in JUDGED_FIELDS)
@@ -45,8 +44,7 @@ def typed_records(records: DataFrame) -> DataFrame:
     )
     return (
         on_all_cores(records)
-        .withColumn("document", parse_json(F.col("payload")))
-        .withColumn("texts", once(F.try_variant_get("document", "$", as_text)))
+        .withColumn("texts", parse_json_object(F.col("payload"), columns))
         .withColumn("converted", once(converted))
         .withColumn("error", once(error))
         .selectExpr(*records.columns, "error", *(f"if(error IS NULL, {value[name]}, NULL) {name}" for name in columns))

@@ -42,6 +42,7 @@ def test_values_are_converted_strictly(spark):
 def test_bad_records_are_kept_with_their_text_and_reason(spark, tmp_path):
     refused = {
         **dict.fromkeys([None, "", "[]", "7", payload()[:-1], payload() + " x", payload() * 2], "unreadable"),
+        **dict.fromkeys([payload() + "]", payload() + ",null", payload().replace('"', "'")], "unreadable"),
         **{payload(ct_facturada_signo=text): "bad_value" for text in ("1,5", "NaN", "1e999", "1d", True, [1])},
         payload(fc_movimiento="2026-1-5"): "bad_value",
         payload(ts_movimiento="2026-01-05"): "bad_value",

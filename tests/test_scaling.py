@@ -47,7 +47,7 @@ def test_matches_of_rules_and_holdings_are_never_shuffled(spark, awkward_folder)
 def test_a_filter_on_delivered_records_does_not_parse_them_again(tables):
     typed = typed_records(tables["ventas_json"])
     filtered = accepted(typed).where("ts_movimiento IS NOT NULL AND ct_facturada_signo > 0")
-    for costly in ("parseJson", "regexp_extract"):
+    for costly in ("from_json", "regexp_extract"):
         assert 0 < plan_of(filtered).count(costly) == plan_of(typed).count(costly)
 
 
