@@ -8,6 +8,7 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import asdict, fields
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--control-table", help="keep the cursor in this database table and not in the lake")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.INCREMENTAL.value)
     load.add_argument("--cursor", default="lake_main")
+    load.add_argument("--overlap-minutes", type=int, default=0, help="start this far before the cursor")
     load.add_argument("--holiday-country", default="PE")
     for limit in fields(Thresholds):
         load.add_argument(f"--{limit.name.replace('_', '-')}", type=type(limit.default), default=limit.default)
@@ -60,7 +62,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         cursors = DatabaseCursors(database, options.control_table) if options.control_table else None
     thresholds = Thresholds(**{limit.name: getattr(options, limit.name) for limit in fields(Thresholds)})
     lake = Lake(spark, options.lake, cursors=cursors)
-    record = run_load(lake, source, options.cursor, options.mode, thresholds, options.holiday_country)
+    overlap = timedelta(minutes=options.overlap_minutes)
+    record = run_load(lake, source, options.cursor, options.mode, thresholds, options.holiday_country, overlap)
     print(json.dumps(asdict(record), default=str))
 
 

@@ -80,6 +80,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     The slowest part of the error shrinks by exactly damping² in two steps, so it is subtracted outright for as
     long as that helps (power extrapolation, Haveliwala et al. 2003).
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
     # A link that passes nothing on carries each node, and its last two masses, into the next step.

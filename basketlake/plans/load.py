@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from enum import Enum
@@ -28,7 +29,7 @@ from basketlake.plans.lake import Lake
 from basketlake.plans.publish import Publication
 from basketlake.session import concurrently
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
-from basketlake.sources.holidays import country_holidays, rejected_files
+from basketlake.sources.holidays import HOLIDAY_SCHEMA, country_holidays, rejected_files
 from basketlake.sources.tables import Source
 from basketlake.storage.bronze import Landing
 from basketlake.storage.scratch import materialize, scratch_scope
@@ -97,7 +98,11 @@ def advance_to_landed(lake: Lake, cursor_name: str, landing: Landing) -> datetim
 
 
 class Load:
-    """One run. A rebuild may go without a ``source``, and then takes the newest masters that Bronze holds."""
+    """One run. A rebuild may go without a ``source``, and then takes the newest masters that Bronze holds.
+
+    ``overlap`` starts the extract that much before the cursor, to catch rows that the source committed late or
+    at the cursor's very instant. The rest of that span is landed again and counts once.
+    """
 
     def __init__(
         self,
@@ -107,9 +112,12 @@ class Load:
         mode: Mode = Mode.INCREMENTAL,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
         holiday_country: str = "PE",
+        overlap: timedelta = timedelta(),
     ):
         self.lake, self.source, self.mode = lake, source, Mode(mode)
-        self.thresholds, self.holiday_country = thresholds, holiday_country
+        self.thresholds, self.holiday_country, self.overlap = thresholds, holiday_country, overlap
+        if overlap < timedelta():
+            raise ValueError("a negative overlap would skip sales")
         if source is None and self.mode is not Mode.REBUILD:
             raise ValueError(f"a run in mode {self.mode.value} needs a source")
         self.landing = next_landing(lake)
@@ -138,8 +146,7 @@ class Load:
         increment = self._extract()
         if increment is None and self.mode in (Mode.INCREMENTAL, Mode.FULL_REFRESH):
             return "no_changes"
-        dimensions = self.stage_silver(increment)
-        self.stage_gold(dimensions)
+        self.stage_gold(self.stage_silver(increment))
         self.publish()
         if increment is not None and (reached := advance_to_landed(self.lake, record.cursor_name, self.landing)):
             record.cursor_after = max(reached, record.cursor_before or reached)
@@ -153,12 +160,13 @@ class Load:
 
     @property
     def _extracts_after(self) -> datetime | None:
-        return None if self.mode is Mode.FULL_REFRESH else self.record.cursor_before
+        cursor = self.record.cursor_before
+        return None if cursor is None or self.mode is Mode.FULL_REFRESH else cursor - self.overlap
 
     def stage_silver(self, increment: DataFrame | None = None) -> dict[str, DataFrame]:
         """Land the increment if there is one, pass the quality gate and stage Silver from all history."""
         spark = self.lake.spark
-        holidays, masters, sales = concurrently(
+        holidays, masters, (lines, sales) = concurrently(
             spark,
             self._holidays,
             partial(self._masters, land=increment is not None),
@@ -170,7 +178,7 @@ class Load:
         if increment is not None:
             steps.append(partial(self._land, "feriados", holidays, "holiday_service"))
         concurrently(spark, *steps)
-        return self.publication.stage_silver(masters, current_lines(self.lake.sales_history()), years, holidays)
+        return self.publication.stage_silver(masters, lines, years, holidays)
 
     def stage_gold(self, silver_datasets: dict[str, DataFrame]) -> None:
         """Stage Gold from the Silver that this run has staged."""
@@ -184,7 +192,7 @@ class Load:
 
     def _holidays(self) -> DataFrame:
         if self.source is None:
-            return self._newest("feriados", [c for c in contract("bronze", "feriados").columns if c[0] != "_"])
+            return self._newest("feriados", HOLIDAY_SCHEMA)
         files = self.source.holiday_files.where(F.col("country_code") == self.holiday_country)
         # A country has one file per year.
         for file in rejected_files(files).collect():
@@ -202,7 +210,7 @@ class Load:
             steps = [partial(materialize, self.source.masters[name]) for name in MASTERS]
         return dict(zip(MASTERS, concurrently(self.lake.spark, *steps), strict=True))
 
-    def _newest(self, dataset: str, columns) -> DataFrame:
+    def _newest(self, dataset: str, columns: Iterable[str]) -> DataFrame:
         return materialize(newest_snapshot(self.lake.bronze.history(dataset), list(columns)))
 
     def _land(self, dataset: str, rows: DataFrame, source_system: str = "erp") -> DataFrame:
@@ -211,17 +219,21 @@ class Load:
         self.record.datasets[f"bronze/{dataset}"] = self.lake.bronze.land(dataset, stamped, self.landing)
         return self.lake.bronze.read_run(dataset, self.landing).select(*rows.columns)
 
-    def _land_and_count(self, increment: DataFrame | None) -> quality.SalesCensus:
-        """Land the new sales, and take the census of the current lines of the whole history."""
+    def _land_and_count(self, increment: DataFrame | None) -> tuple[DataFrame, quality.SalesCensus]:
+        """Land the new sales, and return the current lines of the whole history with their census.
+
+        Bronze is listed only here, so what a stream lands from now on cannot be published unchecked.
+        """
         record = self.record
         if increment is not None:
             extract_type = "incremental" if self._extracts_after else "full"
             record.rows_extracted = land_sales(self.lake, increment, self.landing, extract_type, record.cursor_before)
             record.datasets["bronze/ventas"] = record.rows_extracted
-        sales = quality.SalesCensus(current_lines(self.lake.sales_history()))
+        lines = current_lines(self.lake.sales_history())
+        sales = quality.SalesCensus(lines)
         if sales.is_empty:
             raise NothingLandedError(f"{self.lake.root} holds no sales to build from")
-        return sales
+        return lines, sales
 
     def _check(self, masters: dict[str, DataFrame], sales: quality.SalesCensus) -> None:
         try:
@@ -238,6 +250,7 @@ def run_load(
     mode: Mode = Mode.INCREMENTAL,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     holiday_country: str = "PE",
+    overlap: timedelta = timedelta(),
 ) -> RunRecord:
     """Bring a lake up to date. Raises ``FailedChecks``, with Bronze kept and nothing published, on bad data."""
-    return Load(lake, source, cursor_name, mode, thresholds, holiday_country).run()
+    return Load(lake, source, cursor_name, mode, thresholds, holiday_country, overlap).run()

@@ -9,7 +9,7 @@ import pytest
 
 from basketlake.errors import NothingLandedError, NotPublishedError
 from basketlake.functions.times import utc_now
-from basketlake.operators.quality import FailedChecks
+from basketlake.operators import quality
 from basketlake.plans import intake, maintenance
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import Load, Mode, next_landing, run_load
@@ -73,9 +73,16 @@ def test_without_new_sales_nothing_is_written(spark, lake):
     assert files_under(Path(lake.root)) == before
 
 
+def test_an_overlap_catches_rows_that_were_committed_at_the_cursor(spark, lake):
+    grown = source(spark, [*FIRST, version("F3", 1, "C", customer="C2", posted=2)])
+    assert run_load(lake, grown).outcome == "no_changes"
+    assert run_load(lake, grown, overlap=timedelta(minutes=5)).rows_extracted == 2
+    assert_state(lake, [("A", "B", 2), ("A", "C", 1)], cursor=2)
+
+
 def test_a_faulty_batch_stays_in_bronze_until_the_repaired_source_supersedes_it(spark, lake):
     published = files_under(Path(lake.root, "silver"))
-    with pytest.raises(FailedChecks):
+    with pytest.raises(quality.FailedChecks):
         run_load(lake, source(spark, [*FIRST, LATER[0], LATER[1] | {"cd_solicitante": "unknown"}]))
     assert_state(lake, PAIRS_AT_FIRST, cursor=2)
     assert files_under(Path(lake.root, "silver")) == published
@@ -128,6 +135,21 @@ def test_delivered_records_reach_gold_with_the_next_publication(spark, lake):
     assert_state(lake, PAIRS_LATER, cursor=2)
 
 
+def test_what_lands_after_the_gate_waits_for_the_next_run(spark, lake, monkeypatch):
+    unchecked = [{"record_id": 1, "payload": json.dumps(version("F1", 2, "unknown"), default=str)}]
+    gate = quality.require_passed
+
+    def gate_then_delivery(report):
+        checks = gate(report)
+        intake.land_deliveries(lake.bronze, table(spark, "ventas_json", unchecked), next_landing(lake))
+        return checks
+
+    monkeypatch.setattr(quality, "require_passed", gate_then_delivery)
+    run_load(lake, source(spark, FIRST), mode=Mode.FORCED)
+    assert lake.sales_history().count() == len(FIRST) + 1
+    assert_state(lake, PAIRS_AT_FIRST, cursor=2)
+
+
 def test_an_empty_lake_can_neither_be_rebuilt_nor_read(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     with pytest.raises(NothingLandedError):
