@@ -17,7 +17,7 @@ STEPS_PER_TABLE = 8
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
-    """Each ``node`` of the text columns ``src`` and ``dst``, with a ``component`` label that is otherwise arbitrary.
+    """Each ``node`` of the columns ``src`` and ``dst``, with a ``component`` label that is any one of its nodes.
 
     Tasks merge their edges into stars, every node joins its star with the lowest-hashed centre, and the
     edges left between stars form a smaller graph for the next level. The hash changes with the level, so any
@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     hashed = edges.hint("rebalance", "src").selectExpr(
         "src", "dst", f"xxhash64({level}, src) AS src_hash", f"xxhash64({level}, dst) AS dst_hash"
     )
-    members = materialize(hashed.mapInArrow(stars, "node string, centre string"))
+    node_type = edges.schema["src"].dataType.simpleString()
+    members = materialize(hashed.mapInArrow(stars, f"node {node_type}, centre {node_type}"))
     labels = materialize(
         members.groupBy("node").agg(F.expr(f"min(struct(xxhash64({level}, centre), centre)).centre AS component"))
     )
