@@ -103,3 +103,21 @@ def gathered(items: Iterable[T], size_of: Callable[[T], int], enough: int) -> It
             held, size = [], 0
     if held:
         yield held
+
+
+def bucket_blocks(hashes: np.ndarray, buckets: int, /, **columns: np.ndarray) -> pa.RecordBatch:
+    """Deal tiny records to buckets by their hash, as one row of lists per ``bucket``. Their order is kept.
+
+    Spark then shuffles a few long rows and not billions of rows that are mostly overhead.
+    """
+    bucket = (scramble(hashes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts, _ = runs(bucket[order])
+    lists = {name: list_array(values[order], np.append(starts, len(order))) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **lists})
+
+
+def with_schema(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """A batch of the given columns, in which the other columns of the schema are null."""
+    rows = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(field.name, pa.nulls(rows)) for field in schema], schema.names).cast(schema)

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.llm.embedding_dedup import near_duplicate_vectors
 from basketlake.llm.exact_dedup import find_copies
+from basketlake.llm.jaccard import near_copy_classes
 from basketlake.llm.language import fit_languages, identify_languages
 from basketlake.llm.mixing import schedule_sources
 from basketlake.llm.packing import pack_sequences, sequence_pieces
 from basketlake.llm.quality import fit_quality, score_quality
+from basketlake.llm.repeats import remove_repeats
 from basketlake.llm.staging import store_for_join
+from basketlake.llm.templates import extract_main_text
+from basketlake.llm.warc import page_chunks, read_warc, record_index, write_warc
+from basketlake.storage.scratch import scratch_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
@@ -68,3 +75,41 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in a mixture of four fifths of the corpus, with sources weighted by √size."""
     return schedule_sources(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats 100 or more earlier bytes, and a digest of what is left."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept_bytes) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies: five-word shingles with a Jaccard similarity of 0.8 or more."""
+    return near_copy_classes(read_table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to WARC archives, with repeated payloads as revisits, and indexed from those files."""
+    pages, archives = read_table(spark, sf_dir, "pages"), scratch_folder(spark, "archives")
+    write_warc(page_chunks(pages, captured_at=datetime.now(timezone.utc)), archives)
+    id_type = pages.schema["page_id"].dataType
+    return record_index(read_warc(spark, archives)).select(
+        F.col("page_id").cast(id_type), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(id_type)
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, and how many characters went as site template and as other furniture."""
+    return extract_main_text(read_table(spark, sf_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(char_length(text)) AS n_chars", "template_chars", "furniture_chars"
+    )
+
+
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's class of near duplicates: the same label and a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.98, within="label")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+
+from basketlake.llm.arrays import flat
 
 KMEANS_STEPS = 10
 
@@ -13,6 +16,12 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(norms > 0, norms, 1)[:, None]
 
 
+def unit_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Equally long non-zero vectors as unit rows. They are scaled first, so that no square overflows or vanishes."""
+    vectors = flat(lists).reshape(len(lists), -1)
+    return unit_rows(vectors / np.abs(vectors).max(axis=1, keepdims=True))
+
+
 def spherical_kmeans(vectors: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` unit centroids of unit vectors. The first rows are the seeds, so the order should be random."""
     centroids = vectors[:count]
