@@ -1,12 +1,17 @@
 """Each customer's nearest neighbours by the products they own, without comparing all customers.
 
 Customers are sorted by a MinHash signature, which puts similar sets near each other, and compared exactly
-within blocks of consecutive customers. Several independent sorts catch what one separates. Unlike hash
-buckets, blocks have a fixed size, so a product that nearly everyone owns cannot make a large group.
+within blocks of consecutive customers. Several independent sorts catch what one separates, and the neighbours
+of neighbours are compared too. Unlike hash buckets, blocks have a fixed size, so a product that nearly everyone
+owns cannot make a large group.
+
+What a number of sorts finds depends on the data and its size, so it is measured. A bounded number of customers
+is compared with everyone, and sorts are added until their lists are nearly as good as their true ones.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -17,50 +22,129 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import number_rows, split_finely, top_per_group
-from basketlake.storage.scratch import materialize, materialize_counted
+from basketlake.storage.scratch import materialize, materialize_measured
+
+LOG = logging.getLogger(__name__)
 
 SIGNATURE_LENGTH = 4
 PRODUCTS_PER_MATRIX = 2048
+AUDITED_CUSTOMERS = 512
+# The chance that two customers at the least similarity share their first hash in none of the first sorts.
+MISS_CHANCE = 0.05
+# Fewer audited customers with a neighbour prove little; sorts are then added until they gain next to nothing.
+CONVINCING_AUDIT, NEGLIGIBLE_GAIN = 100, 0.01
+
+_PAIR = ["customer_id", "neighbour_id"]
+_FOUND = "customer_id string, neighbour_id string, shared_products bigint, similarity double"
 
 
 def similar_customers(
-    holdings: DataFrame, neighbours: int = 5, min_similarity: float = 0.15, min_products: int = 5, block_size: int = 256
+    holdings: DataFrame,
+    neighbours: int = 5,
+    min_similarity: float = 0.15,
+    min_products: int = 5,
+    block_size: int = 256,
+    audited_share: float = 0.95,
 ) -> DataFrame:
     """Up to ``neighbours`` look-alikes per customer, each with its exact Jaccard similarity.
 
-    A true neighbour may be missed in favour of a slightly less similar one. The number of sorts grows with
-    the logarithm of the number of customers to keep that loss at a few percent of similarity.
+    A true neighbour may be missed. The search ends only when the similarities listed for the audited customers
+    sum to ``audited_share`` of those of their true best neighbours.
     """
+    if not (0 < min_similarity < 1 and 0 < audited_share < 1 and block_size > 1):
+        raise ValueError("min_similarity and audited_share must lie between 0 and 1, and a block needs two customers")
     # A set is one row, and no longer than the catalogue.
-    sets, customers = materialize_counted(
+    sets = materialize(
         holdings.groupBy("customer_id")
         .agg(F.expr("collect_list(product_id) AS products"))
         .where(f"size(products) >= {min_products}")
     )
-    sorts = 1 if customers <= block_size else 4 + math.ceil(3 * math.log10(customers / block_size))
-    blocks = split_finely(_blocks(sets, sorts, block_size).join(sets, "customer_id"), "sort", "block")
-    found = blocks.groupBy("sort", "block").applyInArrow(
-        _nearest_in_block(neighbours, min_similarity),
-        "customer_id string, neighbour_id string, shared_products bigint, similarity double",
-    )
-    # A customer has at most sorts × neighbours rows here, so one shuffle serves both remaining steps.
-    distinct, order = found.repartition("customer_id").distinct(), [F.desc("similarity"), "neighbour_id"]
-    ranked = top_per_group(distinct, ["customer_id"], order, neighbours, "neighbour_rank")
-    return ranked.select("customer_id", "neighbour_id", "neighbour_rank", "shared_products", "similarity")
+    nearest = _nearest_in_block(neighbours, min_similarity)
+    truth = materialize(_summed(_best(_compared_with_everyone(sets, nearest), neighbours), "truth"))
+    sorts = range(math.ceil(math.log(MISS_CHANCE) / math.log(1 - min_similarity)))
+    lists, total = None, 0.0
+    while True:
+        blocks = split_finely(_blocks(sets, sorts, block_size).join(sets, "customer_id"), "sort", "block")
+        found = blocks.groupBy("sort", "block").applyInArrow(nearest, _FOUND)
+        lists = materialize(_best(found if lists is None else found.unionByName(lists, True), neighbours))
+        closer = _neighbours_of_neighbours(lists, sets).where(F.col("similarity") >= min_similarity)
+        lists, measured = materialize_measured(
+            _best(closer.unionByName(lists, True), neighbours), total="coalesce(sum(similarity), 0)"
+        )
+        share, witnesses = _audit(lists, truth)
+        LOG.info("%d sorts reach %.3f of the true similarity of %d audited customers", sorts.stop, share, witnesses)
+        settled = witnesses >= CONVINCING_AUDIT or measured["total"] <= total * (1 + NEGLIGIBLE_GAIN)
+        if share >= audited_share and settled:
+            return lists.select(*_PAIR, "neighbour_rank", "shared_products", "similarity")
+        sorts, total = range(sorts.stop, 2 * sorts.stop), measured["total"]
+
+
+def _best(found: DataFrame, neighbours: int) -> DataFrame:
+    distinct = found.drop("neighbour_rank").distinct()
+    return top_per_group(distinct, ["customer_id"], [F.desc("similarity"), "neighbour_id"], neighbours, "neighbour_rank")
+
+
+def _summed(lists: DataFrame, name: str) -> DataFrame:
+    return lists.groupBy("customer_id").agg(F.sum("similarity").alias(name))
+
 
+def _audit(lists: DataFrame, truth: DataFrame) -> tuple[float, int]:
+    """The share of the true similarity that is listed, and the number of customers that this rests on."""
+    listed = _summed(lists.join(truth, "customer_id", "left_semi"), "listed")
+    found, true, witnesses = truth.join(listed, "customer_id", "left").selectExpr("sum(listed)", "sum(truth)", "count(*)").first()
+    return ((found or 0) / true if witnesses else 1.0), witnesses
 
-def _blocks(sets: DataFrame, sorts: int, block_size: int) -> DataFrame:
+
+def _compared_with_everyone(sets: DataFrame, nearest: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """The nearest neighbours of the audited customers in every stretch of all customers."""
+    audited = sets.orderBy(F.xxhash64("customer_id"), "customer_id").limit(AUDITED_CUSTOMERS).toArrow()
+
+    def compare(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, AUDITED_CUSTOMERS):
+                some = pa.table(batch.slice(start, AUDITED_CUSTOMERS)).cast(audited.schema)
+                others = some.filter(pc.invert(pc.is_in(some["customer_id"], audited["customer_id"])))
+                found = nearest(pa.concat_tables([audited, others]))
+                yield from found.filter(pc.is_in(found["customer_id"], audited["customer_id"])).to_batches()
+
+    return sets.mapInArrow(compare, _FOUND)
+
+
+def _blocks(sets: DataFrame, sorts: range, block_size: int) -> DataFrame:
     """The ``block`` that each customer falls into in each ``sort``."""
     signature = [f"min_hash_{position}" for position in range(SIGNATURE_LENGTH)]
-    signed = sets.selectExpr("*", f"explode(sequence(1, {sorts})) AS sort").selectExpr(
+    signed = sets.selectExpr("*", f"explode(sequence({sorts.start + 1}, {sorts.stop})) AS sort").selectExpr(
         "sort",
         "customer_id",
         *(f"array_min(transform(products, p -> xxhash64(sort, '{name}', p))) AS {name}" for name in signature),
+        "xxhash64(sort, customer_id) AS draw",
     )
-    numbered = number_rows(materialize(signed), ["sort"], [*signature, "customer_id"], "position")
+    numbered = number_rows(materialize(signed), ["sort"], [*signature, "draw", "customer_id"], "position")
     return numbered.selectExpr("sort", f"(position - 1) div {block_size} AS block", "customer_id")
 
 
+def _neighbours_of_neighbours(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare each customer with those who list them, and with those whom their neighbours list."""
+    onward = lists.selectExpr("customer_id AS neighbour_id", "neighbour_id AS further")
+    pairs = (
+        lists.join(onward, "neighbour_id")
+        .select("customer_id", "further")
+        .union(lists.select("neighbour_id", "customer_id"))
+        .toDF(*_PAIR)
+        .where("customer_id <> neighbour_id")
+        .subtract(lists.select(*_PAIR))
+    )
+    return (
+        pairs.join(sets, "customer_id")
+        .join(sets.toDF("neighbour_id", "others"), "neighbour_id")
+        .selectExpr(
+            *_PAIR,
+            "bigint(size(array_intersect(products, others))) AS shared_products",
+            "shared_products / (size(products) + size(others) - shared_products) AS similarity",
+        )
+    )
+
+
 def _nearest_in_block(neighbours: int, min_similarity: float) -> Callable[[pa.Table], pa.Table]:
     """The task that finds each customer's best neighbours within one block."""
 

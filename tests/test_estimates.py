@@ -176,3 +176,16 @@ def test_substitutes_keep_the_same_company_but_not_each_others(spark):
     assert_rows(found.select("product_id", "substitute_id"), [("matt", "gloss"), ("gloss", "matt")])
     lists = RuleBook(baskets.rules()).recommend(substitutes.with_substitutes_as_owned(holdings(lines), found), 10)
     assert_rows(lists.select("customer_id", "recommended_product_id"), [("painter", "tape"), ("painter", "glue")])
+
+
+def test_faint_look_alikes_are_found_among_many_customers(spark):
+    """Groups of six share 6 of their 22 products, out of 6,000: a similarity of 6 / 38, just above the bound."""
+    customers = 24_000
+    drawn_by = "if(id % 22 < 6, id DIV 22 DIV 6, id DIV 22)"
+    held = spark.range(22 * customers).selectExpr(
+        "string(id DIV 22) AS customer_id", f"string(pmod(xxhash64({drawn_by}, id % 22), 6000)) AS product_id"
+    )
+    sets = held.toPandas().groupby("customer_id").product_id.agg(set).to_dict()
+    mates = ((sets[str(one)], sets[str(one // 6 * 6 + (one + step) % 6)]) for one in range(customers) for step in range(1, 6))
+    planted = sum(value for a, b in mates if (value := len(a & b) / len(a | b)) >= 0.15)
+    assert lookalikes.similar_customers(held.distinct()).agg(F.sum("similarity")).first()[0] >= 0.95 * planted
