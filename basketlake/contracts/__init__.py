@@ -2,7 +2,7 @@
 
 Each layer is declared in a JSON file beside this module. A dataset's ``columns`` is a list whose entries
 either map column names to logical types or name another dataset or column group (``"source.ventas"``)
-to include. Checking a DataFrame looks at its schema only and starts no Spark job.
+to include. Checking a DataFrame starts no Spark job and never changes a value.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from importlib import resources
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from basketlake.errors import DataContractError
+from basketlake.errors import LOSSY_CAST, DataContractError
 from basketlake.functions.times import with_utc_times
 
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
@@ -78,12 +78,24 @@ class Contract:
         return {kind: columns for kind, columns in found.items() if columns}
 
     def enforce(self, frame: DataFrame) -> DataFrame:
-        """Fail with every problem at once, or return the frame in declared order and stored types."""
+        """Fail with every problem at once, or return the frame in declared order and stored types.
+
+        A value that its stored type cannot hold exactly fails the job that reads it, so it is never written.
+        """
         if problems := self.problems(frame.schema):
             details = "; ".join(f"{kind}: {', '.join(columns)}" for kind, columns in problems.items())
             raise DataContractError(f"{self.name} breaks contract {self.version}; {details}")
-        stored = (f"CAST(`{name}` AS {self.stored_type(name)}) `{name}`" for name in self.columns)
-        return with_utc_times(frame).selectExpr(*stored)
+        frame = with_utc_times(frame)
+        kinds = dict(frame.dtypes)
+        return frame.selectExpr(*(f"{self._as_stored(name, kinds[name])} AS `{name}`" for name in self.columns))
+
+    def _as_stored(self, column: str, kind: str) -> str:
+        value, stored = f"`{column}`", self.stored_type(column)
+        if kind in (stored, "void", "array<void>"):
+            return f"CAST({value} AS {stored})"
+        converted = f"try_cast({value} AS {stored})"
+        refusal = f"'{LOSSY_CAST}{self.name}.{column} is {stored} and cannot hold ' || string({value}) || ';'"
+        return f"if(try_cast({converted} AS {kind}) <=> {value}, {converted}, raise_error({refusal}))"
 
 
 @cache

@@ -1,5 +1,11 @@
 """The failures that stop a job on purpose."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+LOSSY_CAST = "A value would change if stored: "
+
 
 class DataQualityError(ValueError):
     """The data breaks a rule that publishing depends on."""
@@ -9,6 +15,25 @@ class DataContractError(DataQualityError):
     """A dataset does not have the declared columns and types, or the declaration itself is unsound."""
 
 
+@contextmanager
+def reporting_lossy_casts() -> Iterator[None]:
+    """Values are judged while Spark reads them. This turns the failure of such a job into a contract error."""
+    try:
+        yield
+    except Exception as error:
+        if found := re.search(f"{LOSSY_CAST}(.*?);", str(error)):
+            raise DataContractError(found[1]) from error
+        raise
+
+
+class MissingHolidaysError(DataQualityError):
+    """A year with sales has no holidays, and the load was told not to accept that."""
+
+
+class CheckpointLostError(RuntimeError):
+    """A stream has written before but its checkpoint is gone, so it would lose records or count them twice."""
+
+
 class NothingLandedError(LookupError):
     """A rebuild was asked for, but Bronze holds no sales."""
 

@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.errors import reporting_lossy_casts
+
 
 class Folder:
     """A folder on a Hadoop file system. Methods take names relative to it."""
@@ -77,12 +79,13 @@ class TemporaryFolder:
         self._fs.delete(self._location, True)
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
+def write_parquet(frame: DataFrame, path: str, partition_by: tuple[str, ...] = (), **options: str) -> int:
     """Write Snappy Parquet to a path that must not exist, and count the rows on the way out.
 
     The count is taken in the writing stage, where Spark counts each partition once however often it is tried.
     """
     written = Observation()
     counted = frame.observe(written, F.expr("count(*) AS rows"))
-    counted.write.partitionBy(*partition_by).parquet(path, mode="errorifexists", compression="snappy")
+    with reporting_lossy_casts():
+        counted.write.options(**options).parquet(path, "errorifexists", list(partition_by), "snappy")
     return written.get["rows"]

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from basketlake.errors import reporting_lossy_casts
 from basketlake.storage.files import Folder, TemporaryFolder
 
 MAX_BROADCAST_BYTES = 128 * 2**20
@@ -58,7 +59,8 @@ def scratch_scope() -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now and return it as a stored table."""
     path = f"{scratch_folder(frame.sparkSession, 'step')}/rows"
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    with reporting_lossy_casts():
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -74,5 +74,5 @@ def test_logical_types(spark, logical, fitting, other):
 
 def test_a_time_with_a_zone_is_stored_in_utc_whatever_the_session_zone(spark):
     declared = Contract("test.table", "1", {"at": "timestamp", "day": "date"}, ("at",))
-    zoned = spark.sql("SELECT TIMESTAMP '2026-01-01 21:00:00-05:00' AS at, at AS day")
+    zoned = spark.sql("SELECT TIMESTAMP '2026-01-01 21:00:00-05:00' AS at, at - INTERVAL 2 HOURS AS day")
     assert [str(value) for value in declared.enforce(zoned).first()] == ["2026-01-02 02:00:00", "2026-01-02"]
