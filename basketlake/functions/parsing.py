@@ -5,7 +5,8 @@ Spark's own casts are too forgiving for this: they take ``2026-1``, ``1d`` and `
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,19 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
 _ZONE = r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?"
 _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = uuid4().hex
+_STRING_TAG = "'"
+# JSON type -> how a tagged value of it begins. A number too large for a double comes back in quotes.
+_JSON_TYPES = {
+    "string": _STRING_TAG,
+    "integer": r"-?\d+\z",
+    "number": r'[-\d"]',
+    "boolean": "[tf]",
+    "array": r"\[",
+    "object": r"\{",
+}
+
 
 def _cast_if_matches(text: Column, pattern: str, spark_type: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(spark_type))
@@ -55,32 +69,60 @@ def once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def _followed_by_null(text: Column) -> Column:
-    """The text as the first of two elements of a JSON array.
+def _only_value(text: Column, element: str, end: str, mark_of: Callable[[Column], Column]) -> Column:
+    """Parse the text as the first element of a JSON array, whose second is a mark that no text can know.
 
     Spark stops reading after the first value. In this form, whatever follows it in the text is an error or
-    changes the number of elements.
+    takes the place of the mark.
     """
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), f"array<{element}>", _STRICT_JSON)
+    return once(F.transform(F.array(values), lambda v: F.when(mark_of(F.get(v, 1)) == _END_MARK, F.get(v, 0)))[0])
 
 
-def _first_of_two(values: Column) -> Column:
-    return once(F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, F.get(found, 0)))[0])
+def _texts(fields: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in fields)}>"
 
 
-def parse_json(text: Column) -> Column:
-    """The text's one JSON value as a variant, or null. Use it as a column of its own."""
-    return _first_of_two(F.try_variant_get(F.try_parse_json(_followed_by_null(text)), "$", "array<variant>"))
+def parse_json_object(text: Column, fields: Iterable[str]) -> Column:
+    """A struct of some fields of the text's one JSON object, each as text, or null. Use it as a column of its own.
 
+    Of a repeated field the last value counts, here and in all that follows.
+    """
+    return _only_value(text, _texts([*fields, "_end"]), f'{{"_end": "{_END_MARK}"}}', lambda value: value["_end"])
 
-def parse_json_object(text: Column, fields: Iterable[str]) -> Column:
-    """A struct of some fields of the text's one JSON object, each as text, or null. Use it as a column of its own."""
-    schema = f"array<struct<{', '.join(f'`{name}`: string' for name in fields)}>>"
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return _first_of_two(F.from_json(_followed_by_null(text), schema, strict))
+
+def _tagged(text: Column) -> Column:
+    """JSON with a tag at the start of every string. Parsed as text, ``"1"`` and ``1`` can then be told apart."""
+    return F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', f'"{_STRING_TAG}$1')
+
+
+def parse_tagged(text: Column) -> Column:
+    """The text's one JSON value as a tagged value, or null. Use it as a column of its own."""
+    return _only_value(_tagged(text), "string", f'"{_END_MARK}"', lambda value: value)
+
+
+def is_json(value: Column, json_type: str) -> Column:
+    """Whether a tagged value is a string, integer, number, boolean, array or object."""
+    return value.rlike(rf"\A{_JSON_TYPES[json_type]}")
+
+
+def json_string(value: Column) -> Column:
+    """A tagged value's string, or null if it is of another type."""
+    return F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(2)))
+
+
+def json_elements(value: Column) -> Column:
+    """The tagged elements of a tagged array; null for any other value."""
+    return F.when(is_json(value, "array"), F.from_json(value, "array<string>"))
+
+
+def json_names(value: Column) -> Column:
+    """The names of the fields of a tagged object; null for any other value."""
+    return F.when(is_json(value, "object"), F.transform(F.json_object_keys(value), json_string))
 
 
-def json_field(value: Column, name: str, spark_type: str, json_type: str) -> Column:
-    """A field of a JSON object, or null unless Spark describes its JSON type as ``json_type`` (a pattern)."""
-    field = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(field).rlike(rf"\A{json_type}\z"), field.try_cast(spark_type))
+def json_fields(value: Column, fields: Iterable[str]) -> Column:
+    """A struct of some tagged fields of a tagged object; null for any other value."""
+    fields = list(fields)
+    parsed = F.from_json(value, _texts(_STRING_TAG + name for name in fields))
+    return F.when(is_json(value, "object"), parsed.cast(_texts(fields)))

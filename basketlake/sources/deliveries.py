@@ -9,22 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.contracts import Contract, contract
-from basketlake.functions.parsing import PARSERS, once, parse_json, parse_json_object
+from basketlake.functions.parsing import (
+    PARSERS,
+    is_json,
+    json_fields,
+    json_names,
+    json_string,
+    once,
+    parse_json_object,
+    parse_tagged,
+)
 from basketlake.functions.sales import LINE_KEY, MEASURES
 from basketlake.operators.frames import on_all_cores
 
 # A record is refused if one of these fields holds something that cannot be converted.
 JUDGED_FIELDS = ("nu_item_factura", "fc_movimiento", "ts_movimiento", *MEASURES)
 
-# Logical type -> how Spark's names for the JSON types that fit it begin.
-_JSON_TYPES = {
-    "string": "STRING",
-    "integer": "BIGINT",
-    "number": "BIGINT|DECIMAL|DOUBLE",
-    "boolean": "BOOLEAN",
-    "array": "ARRAY",
-}
-
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Each record with ``error`` and the sales columns in their types; those are null where it has an error.
@@ -60,11 +60,11 @@ def rejected(typed: DataFrame) -> DataFrame:
     return typed.where("error IS NOT NULL").select(*contract("source", "ventas_json").columns, "error")
 
 
-def _fits(logical_type: str, json_type: Column, value: Column) -> Column:
-    """Whether a JSON value is of a logical type as it stands, without any conversion."""
+def _fits(logical_type: str, value: Column) -> Column:
+    """Whether a tagged JSON value is of a logical type as it stands, without any conversion."""
     if logical_type in ("date", "timestamp"):
-        return (json_type == "STRING") & PARSERS[logical_type](value.try_cast("string")).isNotNull()
-    return json_type.rlike(rf"\A({_JSON_TYPES[logical_type]})")
+        return PARSERS[logical_type](json_string(value)).isNotNull()
+    return is_json(value, logical_type)
 
 
 def contract_breaches(records: DataFrame, declared: Contract) -> DataFrame:
@@ -72,23 +72,26 @@ def contract_breaches(records: DataFrame, declared: Contract) -> DataFrame:
 
     JSON null fits every type. A record that is no JSON object is ``unreadable`` under the column name ``*``.
     """
-    name, value, json_type = F.col("column_name"), F.col("value"), F.col("json_type")
-    problem = F.when(name.isNull(), "unreadable").when(~name.isin(*declared.columns), "unexpected")
-    problem = problem.when(value.isNull(), "missing").when(json_type == "VOID", None)
-    for logical in dict.fromkeys(declared.columns.values()):
-        of_this_type = name.isin([column for column, kind in declared.columns.items() if kind == logical])
-        problem = problem.when(of_this_type & ~_fits(logical, json_type, value), "wrong_type")
-    # The declared names that a record lacks follow its own, so zipping leaves them without a value.
-    names = F.array_union(F.map_keys("fields"), F.lit(list(declared.columns)))
-    entries = F.arrays_zip(names.alias("column_name"), F.map_values("fields").alias("value"))
+    names, fields, expected = F.col("names"), F.col("fields"), F.lit(list(declared.columns))
+    mistyped = (
+        F.when(fields[name].isNotNull() & ~_fits(logical, fields[name]), name)
+        for name, logical in declared.columns.items()
+    )
+    problems = {
+        "unreadable": F.when(names.isNull(), F.lit(["*"])),
+        "missing": F.array_except(expected, names),
+        "unexpected": F.array_except(names, expected),
+        "wrong_type": F.array(*mistyped),
+    }
+    by_problem = F.map_from_arrays(F.lit(list(problems)), F.array(*problems.values()))
     return (
         on_all_cores(records)
-        .select("file_name", parse_json(F.col("payload")).alias("document"))
-        .select("file_name", once(F.try_variant_get("document", "$", "map<string, variant>")).alias("fields"))
-        .select("file_name", F.inline_outer(entries).alias("column_name", "value"))
-        .withColumn("json_type", F.schema_of_variant("value"))
-        .select("file_name", F.coalesce(name, F.lit("*")).alias("column_name"), once(problem).alias("problem"))
-        .where("problem IS NOT NULL")
+        .select("file_name", parse_tagged(F.col("payload")).alias("document"))
+        .withColumn("names", once(json_names(F.col("document"))))
+        .withColumn("fields", once(json_fields(F.col("document"), declared.columns)))
+        .select("file_name", F.explode_outer(by_problem).alias("problem", "columns"))
+        .select("file_name", F.explode("columns").alias("column_name"), "problem")
+        .where("column_name IS NOT NULL")
         .groupBy("file_name", "column_name", "problem")
         .agg(F.expr("count(*) AS record_count"))
     )

@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlake.functions.parsing import json_field, parse_date, parse_json
+from basketlake.functions.parsing import is_json, json_elements, json_fields, json_string, parse_date, parse_tagged
 from basketlake.operators.frames import top_per_group
 
-# Field of a holiday -> the type it is read as, and a pattern of the JSON types that are accepted for it.
+
+def _strings(value: Column) -> Column:
+    elements = json_elements(value)
+    only_strings = F.forall(elements, lambda element: element.isNull() | is_json(element, "string"))
+    return F.when(only_strings, F.transform(elements, json_string))
+
+
+# Field of a holiday -> how it is read from its tagged JSON value. A value of another JSON type becomes null.
 HOLIDAY_SCHEMA = {
-    "date": ("string", "STRING"),
-    "localName": ("string", "STRING"),
-    "name": ("string", ".*"),
-    "countryCode": ("string", "STRING"),
-    "global": ("boolean", "BOOLEAN"),
-    "counties": ("array<string>", "ARRAY<(STRING|VOID)>"),
+    "date": lambda value: parse_date(json_string(value)),
+    "localName": json_string,
+    "name": lambda value: F.coalesce(json_string(value), value),
+    "countryCode": json_string,
+    "global": lambda value: F.when(is_json(value, "boolean"), value == "true"),
+    "counties": _strings,
 }
 
 
@@ -30,19 +37,16 @@ def read_holiday_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _holiday(entry: Column) -> Column:
-    """One array element in the declared schema. An optional field of another JSON type becomes null."""
-    fields = {name: json_field(entry, name, *types) for name, types in HOLIDAY_SCHEMA.items()}
-    fields["date"] = parse_date(fields["date"])
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _holiday(fields: Column) -> Column:
+    return F.struct(*(read(fields[name]).alias(name) for name, read in HOLIDAY_SCHEMA.items()))
 
 
 def _judged(files: DataFrame) -> DataFrame:
     """Each file with its parsed ``entries`` and the ``reason`` to reject it, if there is one."""
-    entries = F.transform(F.try_variant_get("document", "$", "array<variant>"), _holiday)
+    objects = F.transform(json_elements(F.col("document")), lambda entry: json_fields(entry, HOLIDAY_SCHEMA))
     return (
-        files.withColumn("document", parse_json(F.col("payload")))
-        .withColumn("entries", entries)
+        files.withColumn("document", parse_tagged(F.col("payload")))
+        .withColumn("entries", F.transform(objects, _holiday))
         .selectExpr(
             "file_name",
             "country_code",

@@ -3,7 +3,7 @@
 import json
 from datetime import date, datetime
 
-from basketlake.contracts import Contract
+from basketlake.contracts import Contract, contract
 from basketlake.plans import intake
 from basketlake.plans.lake import Lake
 from basketlake.sources import deliveries, holidays
@@ -95,3 +95,20 @@ def test_holidays_are_read_from_a_folder_of_saved_responses(spark, tmp_path):
     (tmp_path / "holidays_PE_draft.json").write_text("not a response")
     found = holidays.country_holidays(holidays.read_holiday_files(spark, str(tmp_path)), "PE")
     assert_rows(found, [(date(2026, 5, 1), "Día del Trabajo", "Labour Day", "PE", None, None)])
+
+
+def test_both_parsers_accept_repeated_keys_and_refuse_text_after_the_record(spark):
+    sound = payload()[:-1] + ', "x": {"a": 1, "a": 2}, "nu_item_doc_ventas": "1", "nu_item_doc_ventas": 100000000000000000000}'
+    delivered = records(spark, [sound, payload() + ",null] junk", payload() + ', {"_end": ""}] junk'])
+    assert_rows(deliveries.typed_records(delivered).select("error"), [(None,), ("unreadable",), ("unreadable",)])
+    breaches = deliveries.contract_breaches(delivered, contract("source", "ventas")).where("problem <> 'missing'")
+    assert_rows(breaches.drop("file_name"), [("x", "unexpected", 1), ("*", "unreadable", 2)])
+
+
+def test_holiday_files_may_repeat_a_key_but_not_go_on_after_their_array(spark):
+    escaped = '"\\' * 20_000
+    sound = json.dumps([HOLIDAY | {"localName": escaped}])[:-2] + ', "types": 1, "types": 2}]'
+    texts = [sound, sound + ",null] junk", json.dumps(sound)]
+    files = table(spark, "feriados_json", [{"holiday_year": year, "payload": text} for year, text in enumerate(texts)])
+    assert_rows(holidays.rejected_files(files).select("holiday_year", "reason"), [(1, "not_json"), (2, "not_an_array")])
+    assert_rows(holidays.holidays(files).select("localName"), [(escaped,)])
