@@ -114,11 +114,14 @@ def run_lineage(landed_sales: DataFrame) -> DataFrame:
     )
 
 
-def completeness_by_run(landed: DataFrame, columns: Sequence[str], min_z_score: float = 5.0) -> DataFrame:
+def completeness_by_run(
+    landed: DataFrame, columns: Sequence[str], min_z_score: float = 5.0, min_rise: float = 0.2
+) -> DataFrame:
     """Per run and column the share of nulls, beside that of all other runs.
 
     A column that an export silently stopped filling passes every schema and key check. It is ``suspicious``
-    here if its excess of nulls reaches ``min_z_score`` in a test of two proportions.
+    here if its share of nulls is ``min_rise`` above the usual one, and that excess reaches ``min_z_score`` in a
+    test of two proportions. The first keeps large runs from being flagged for trifles, the second small ones.
     """
     per_run = landed.groupBy(F.col("_pipeline_run_id").alias("run_id")).agg(
         F.expr("count(*) AS row_count"), *(F.count_if(F.isnull(column)).alias(column) for column in columns)
@@ -132,6 +135,7 @@ def completeness_by_run(landed: DataFrame, columns: Sequence[str], min_z_score:
     own, others = F.expr("null_rows / row_count"), F.try_divide("other_nulls", "other_rows")
     pooled = F.expr("(null_rows + other_nulls) / (row_count + other_rows)")
     variance = pooled * (1 - pooled) * F.expr("1 / row_count + try_divide(1, other_rows)")
+    significant = F.try_divide(own - others, F.sqrt(variance)) >= min_z_score
     return shares.select(
         "run_id",
         "column_name",
@@ -139,7 +143,7 @@ def completeness_by_run(landed: DataFrame, columns: Sequence[str], min_z_score:
         "null_rows",
         own.alias("null_share"),
         others.alias("usual_null_share"),
-        (F.try_divide(own - others, F.sqrt(variance)) >= min_z_score).eqNullSafe(True).alias("suspicious"),
+        (significant & (own - others >= min_rise)).eqNullSafe(True).alias("suspicious"),
     )
 
 

@@ -8,7 +8,7 @@ cells AS (
   FROM per_run UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE (run_id, row_count)))))
 SELECT run_id, column_name, row_count, null_rows, null_rows / row_count AS null_share,
        (all_nulls - null_rows) / nullif(all_rows - row_count, 0) AS usual_null_share,
-       coalesce(null_share > usual_null_share AND pow(null_share - usual_null_share, 2)
+       coalesce(null_share - usual_null_share >= 0.2 AND pow(null_share - usual_null_share, 2)
                 >= 25 * all_nulls / all_rows * (all_rows - all_nulls) / row_count / (all_rows - row_count),
                 false) AS suspicious
 FROM cells
