@@ -21,8 +21,8 @@ class Baskets:
     """The baskets of some sale lines, stored once for all the counts that are taken from them.
 
     Lines are gathered per invoice and page of ``LINES_PER_PAGE`` line numbers, which bounds every group
-    however long an invoice is. Nearly all invoices are *short*: one page with few products, paired within its
-    own row and with no further shuffle. The *long* ones are kept as a row per product and paired in tiles
+    however long an invoice is. Nearly all invoices are *short*: they have few products, however their lines are
+    numbered, and are paired within one row. The *long* ones are kept as a row per product and paired in tiles
     across the cluster. Both ways are exact, and no basket is cut or left out.
 
     With ``by``, each combination of those non-null columns is a market of its own, with its own totals.
@@ -32,7 +32,6 @@ class Baskets:
     def __init__(self, lines: DataFrame, by: Sequence[str] = ()):
         self.by = list(by)
         self._key = key = [*by, "invoice_id"]
-        is_long = f"page <> 0 OR size(products) > {MAX_SHORT_BASKET}"
         pages, found = materialize_measured(
             lines.where("invoice_id IS NOT NULL")
             .selectExpr(*key, f"coalesce(line_number div {LINES_PER_PAGE}, 0) AS page", "product_id")
@@ -41,19 +40,24 @@ class Baskets:
             .groupBy(*key, "page")
             .agg(F.expr("sort_array(collect_set(product_id)) AS products")),
             pages="count(*)",
-            long=f"count_if({is_long})",
+            paged="count_if(page <> 0)",
+            long=f"count_if(size(products) > {MAX_SHORT_BASKET})",
         )
         self._short, self._long = pages, None
         self._invoices, self.invoice_count = pages.select(*key), found["pages"]
-        if found["long"]:
-            long = Lookup(pages.where(is_long).select(*key).distinct())
-            # Only first pages need looking up, and an invoice has one at most, so these joins have no hot key.
-            first_pages, long_ids = pages.where("page = 0"), long.for_join(long.rows)
-            long_pages = first_pages.join(long_ids, key, "left_semi").unionByName(pages.where("page <> 0"))
-            self._short = first_pages.join(long_ids, key, "left_anti")
-            self._long = materialize(self._unpacked(long_pages).distinct())
+        if found["paged"] or found["long"]:
+            sizes = pages.select(*key, F.size("products").alias("size"))
+            if found["paged"]:
+                sizes = sizes.groupBy(*key).agg(F.sum("size").alias("size"))
+            long = Lookup(sizes.where(f"size > {MAX_SHORT_BASKET}").drop("size"))
+            self._short = pages.join(long.for_join(long.rows), key, "left_anti")
+            if found["paged"]:
+                products = F.expr("sort_array(array_distinct(flatten(collect_list(products)))) AS products")
+                self._short = materialize(self._short.groupBy(*key).agg(products))
+            self._long = materialize(self._unpacked(pages.join(long.for_join(long.rows), key, "left_semi")).distinct())
             self._invoices = self._short.select(*key).unionByName(long.rows)
-            self.invoice_count = self._invoices.count()
+            if found["paged"]:
+                self.invoice_count = self._invoices.count()
 
     def _unpacked(self, pages: DataFrame) -> DataFrame:
         return pages.selectExpr(*self._key, "explode(products) AS product_id")

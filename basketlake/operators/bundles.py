@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from basketlake.functions.exact import product, ratio_at_least
 from basketlake.operators.baskets import Baskets
 from basketlake.operators.frames import union_all
+from basketlake.operators.tiles import tiled_join
 from basketlake.storage.scratch import materialize, materialize_counted
 
 
 def frequent_sets(baskets: Baskets, min_invoices: int, min_support: float, max_size: int | None = None) -> DataFrame:
     """Every frequent set of two or more ``products``, with ``invoice_count`` and ``total_invoices``.
 
-    Sets grow one size at a time, and only frequent ones are extended. Beyond pairs, a basket is one row that
-    holds only its products from frequent pairs; however large the data, there are at most
-    (mean basket size / ``min_support``) of those. Equal baskets are merged into one weighted row.
+    Sets grow one size at a time. The occurrences of each size's frequent sets are stored, one row per invoice
+    and set, and the next size is made from those in tiles, so an invoice of any length is spread over many tasks.
     """
     total = baskets.invoice_count
     floor = max(min_invoices, math.ceil(Fraction(str(min_support)) * total))
@@ -27,22 +27,13 @@ def frequent_sets(baskets: Baskets, min_invoices: int, min_support: float, max_s
     level, found = materialize_counted(
         pairs.selectExpr("array(product_a, product_b) AS products", "invoices_together AS invoice_count")
     )
-    reduced = (
-        baskets.items()
-        .join(level.selectExpr("explode(products) AS product_id"), "product_id", "left_semi")
-        .groupBy("invoice_id")
-        .agg(F.expr("sort_array(collect_list(product_id)) AS basket"))
-        .where("size(basket) > 2")
-        .groupBy("basket")
-        .agg(F.expr("count(*) AS weight"))
-    )
-    singles = materialize(reduced).selectExpr("basket", "weight", "posexplode(basket) AS (last, product_id)")
-    occurrences = _extended(singles.selectExpr("basket", "weight", "last", "array(product_id) AS products"))
+    paired = baskets.items().join(level.selectExpr("explode(products) AS product_id"), "product_id", "left_semi")
+    candidates = _extended(paired.selectExpr("invoice_id", "array(product_id) AS products"))
     levels, size = [level], 2
     # A frequent set of the next size needs more frequent subsets than this size has products.
     while found > size and size != max_size:
-        occurrences = _extended(occurrences.join(level, "products", "left_semi"))
-        counted = occurrences.groupBy("products").agg(F.expr("sum(weight) AS invoice_count"))
+        candidates = _extended(candidates.join(level, "products", "left_semi"))
+        counted = candidates.groupBy("products").agg(F.expr("count(*) AS invoice_count"))
         level, found = materialize_counted(counted.where(f"invoice_count >= {floor}"))
         levels.append(level)
         size += 1
@@ -50,12 +41,11 @@ def frequent_sets(baskets: Baskets, min_invoices: int, min_support: float, max_s
 
 
 def _extended(occurrences: DataFrame) -> DataFrame:
-    """Each occurrence of a set with one more of the products that follow it in its sorted basket."""
-    return (
-        occurrences.where("last + 1 < size(basket)")
-        .selectExpr("basket", "weight", "products", "explode(sequence(last + 1, size(basket) - 1)) AS last")
-        .selectExpr("basket", "weight", "last", "concat(products, array(basket[last])) AS products")
-    )
+    """Per invoice, the union of every two of its sets that differ only in their last product."""
+    stem = "slice(products, 1, size(products) - 1) AS stem"
+    split = materialize(occurrences.selectExpr("invoice_id", stem, "element_at(products, -1) AS last"))
+    siblings = tiled_join(split, split.withColumnRenamed("last", "next"), ["invoice_id", "stem"])
+    return siblings.where("last < next").selectExpr("invoice_id", "concat(stem, array(last, next)) AS products")
 
 
 def frequent_bundles(baskets: Baskets, min_invoices: int = 3, min_support: float = 0.001) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlake.operators import baskets as baskets_module
-from basketlake.operators import tiles
+from basketlake.operators import bundles, tiles
 from basketlake.operators.affinity import pair_metrics
 from basketlake.operators.baskets import Baskets
 from basketlake.operators.bundles import frequent_bundles
@@ -70,3 +70,15 @@ def test_bundles_of_every_size_match_brute_force(spark):
         for products, count in frequent.items()
     ]
     assert_rows(frequent_bundles(Baskets(purchases(spark, bought, line_step=3000))), expected)
+
+
+def test_large_line_numbers_do_not_make_an_invoice_long(spark):
+    baskets = Baskets(purchases(spark, BOUGHT, line_step=10**7))
+    assert baskets._long.isEmpty() and baskets.invoice_count == len(BOUGHT)
+
+
+def test_the_sets_of_one_long_invoice_are_formed_by_many_tasks(spark, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    singles = spark.range(2000).selectExpr("'F1' AS invoice_id", "array(string(id)) AS products")
+    per_task = [row[1] for row in bundles._extended(singles).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < sum(per_task) / 4
