@@ -17,11 +17,12 @@ STEPS_PER_TABLE = 8
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
-    """Each ``node`` of the columns ``src`` and ``dst``, with a ``component`` label that is any one of its nodes.
+    """Each ``node`` of the columns ``src`` and ``dst``, with the smallest node of its ``component``.
 
     Tasks merge their edges into stars, every node joins its star with the lowest-hashed centre, and the
     edges left between stars form a smaller graph for the next level. The hash changes with the level, so any
-    graph, a long chain too, is expected to shrink by a constant factor each time.
+    graph, a long chain too, is expected to shrink by a constant factor each time. Once no more than
+    ``edges_per_task`` are left, their stars are the components.
     """
 
     # Nested, so that it travels with the job whether or not executors have this package.
@@ -29,8 +30,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
         def of_share(share: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(share)
             ends = pa.concat_arrays([*table["src"].chunks, *table["dst"].chunks])
-            hashes = np.concatenate([table["src_hash"].to_numpy(), table["dst_hash"].to_numpy()])
-            nodes = pc.unique(ends.take(np.argsort(hashes)))
+            ranks = pa.concat_arrays([*table["src_rank"].chunks, *table["dst_rank"].chunks])
+            nodes = pc.unique(ends.take(pc.sort_indices(ranks)))
             src, dst = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
             centre = np.arange(len(nodes))
             while (apart := centre[src] != centre[dst]).any():
@@ -49,26 +50,26 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
         if size:
             yield of_share(share)
 
-    hashed = edges.hint("rebalance", "src").selectExpr(
-        "src", "dst", f"xxhash64({level}, src) AS src_hash", f"xxhash64({level}, dst) AS dst_hash"
-    )
-    node_type = edges.schema["src"].dataType.simpleString()
-    members = materialize(hashed.mapInArrow(stars, f"node {node_type}, centre {node_type}"))
-    labels = materialize(
-        members.groupBy("node").agg(F.expr(f"min(struct(xxhash64({level}, centre), centre)).centre AS component"))
-    )
-    between, remaining = materialize_counted(
-        members.join(labels.withColumnRenamed("component", "src"), "node")
-        .join(labels.selectExpr("node AS centre", "component AS dst"), "centre")
+    def stars_of(dealt: DataFrame, rank: str) -> DataFrame:
+        ranked = dealt.selectExpr("*", *(f"{rank.format(end)} AS {end}_rank" for end in ("src", "dst")))
+        return materialize(ranked.mapInArrow(stars, "node {0}, centre {0}".format(dict(edges.dtypes)["src"])))
+
+    edges, count = materialize_counted(edges.select("src", "dst"))
+    if count <= edges_per_task:
+        return stars_of(edges.repartition(1), "{}").withColumnRenamed("centre", "component")
+    members = stars_of(edges.hint("rebalance", "src"), f"xxhash64({level}, {{}})")
+    labels = materialize(members.groupBy("node").agg(F.expr(f"min(struct(xxhash64({level}, centre), centre)).centre star")))
+    between = (
+        members.join(labels.withColumnRenamed("star", "src"), "node")
+        .join(labels.selectExpr("node AS centre", "star AS dst"), "centre")
         .where("src <> dst")
         .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         .distinct()
     )
-    if remaining == 0:
-        return labels
-    merged = connected_components(between, edges_per_task, level + 1).toDF("component", "merged")
-    relabelled = labels.join(merged, "component", "left")
-    return materialize(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
+    merged = connected_components(between, edges_per_task, level + 1).toDF("star", "merged")
+    relabelled = labels.join(merged, "star", "left").selectExpr("node", "coalesce(merged, star) AS label")
+    smallest = relabelled.groupBy("label").agg(F.min("node").alias("component"))
+    return materialize(relabelled.join(smallest, "label").drop("label"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:

@@ -21,12 +21,12 @@ def product_families(baskets: Baskets, thresholds: Thresholds = FAMILY_THRESHOLD
     mutual = ratio_at_least("invoices_together", "greatest(invoices_a, invoices_b)", thresholds.min_confidence)
     pairs = baskets.frequent_pairs(thresholds.min_pair_invoices, thresholds.min_support)
     links = materialize(pairs.where(is_eligible(thresholds) & mutual).selectExpr("product_a src", "product_b dst"))
-    members = connected_components(links)
-    families = members.groupBy("component").agg(F.expr("min(node) AS family_id"), F.expr("count(*) AS family_size"))
+    members = connected_components(links).withColumnRenamed("component", "family_id")
+    families = members.groupBy("family_id").agg(F.expr("count(*) AS family_size"))
     degrees = links.selectExpr("explode(array(src, dst)) node").groupBy("node").agg(F.expr("count(*) link_count"))
     return (
         members.join(degrees, "node")
-        .join(families, "component")
+        .join(families, "family_id")
         .selectExpr("node AS product_id", "family_id", "family_size", "link_count")
     )
 

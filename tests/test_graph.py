@@ -43,6 +43,7 @@ def test_components_of_a_chain_a_hub_and_odd_edges(spark, configured, edges_per_
     groups = {frozenset(row.node for row in found if row.component == label) for _, label in found}
     assert groups == groups_by_flooding(edges)
     assert len(found) == sum(map(len, groups))
+    assert {row.component for row in found} == set(map(min, groups))
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "damping"), [(2**20, 0.85), (0, 0.4)])
