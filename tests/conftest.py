@@ -1,13 +1,21 @@
 import multiprocessing
+import os
 from collections import defaultdict
 from concurrent.futures import ProcessPoolExecutor
+from functools import partial
 
 import pytest
 
 from tests.sessions import sample_tables, start_session
+from tests.small_shop import run_query
 from tests.sql_comparisons import TABLES, compare_with_sql
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1")
+
+
 def _is_sql_comparison(item: pytest.Item) -> bool:
     return item.name.startswith("test_query_matches_sql[")
 
@@ -55,6 +63,12 @@ def empty_folder(spark, tmp_path_factory) -> str:
     return TABLES["empty"](tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def query(spark, tmp_path):
+    """Run a ready-made query on tables that are given as lists of rows."""
+    return partial(run_query, spark, tmp_path)
+
+
 @pytest.fixture
 def configured(spark):
     """Change session settings for one test."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 import traceback
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from basketlake.queries.catalogue import QUERIES
 from basketlake.queries.sql import statement
@@ -22,21 +25,30 @@ TABLES = {
 }
 
 
+def _refuse_cross_joins(frame: DataFrame) -> None:
+    plan = plan_of(frame)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
+
+
 def compare_with_sql(names: list[str], tables: str, spare_folder: Path) -> dict[str, str | None]:
-    """Per query what went wrong, or None if it matches its SQL and plans no cross join."""
+    """Per query what went wrong, or None if it matches its SQL and none of its steps plans a cross join."""
     spark = start_session()
     folder = TABLES[tables](spare_folder)
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        _refuse_cross_joins(writer._df)
+        write(writer, *arguments, **options)
 
     def failure(name: str) -> str | None:
         try:
             with scratch_scope():
                 result = QUERIES[name](spark, folder)
-                plan = plan_of(result)
-                assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, plan
+                _refuse_cross_joins(result)
                 assert_matches_sql(result, statement(name), folder)
         except Exception:
             return traceback.format_exc()
         return None
 
-    with ThreadPoolExecutor(max_workers=4) as threads:
+    with patch.object(DataFrameWriter, "parquet", checked_write), ThreadPoolExecutor(max_workers=4) as threads:
         return dict(zip(names, threads.map(failure, names), strict=True))
