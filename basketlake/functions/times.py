@@ -33,6 +33,11 @@ def with_utc_times(frame: DataFrame) -> DataFrame:
     return frame.withColumns(zoned) if zoned else frame
 
 
+def month_name(column: str) -> Column:
+    """The name of the folder that holds a row's month, such as ``2026-05`` or ``undated``."""
+    return F.expr(f"coalesce(date_format(CAST({column} AS date), 'yyyy-MM'), 'undated') AS month")
+
+
 def month_of(column: str) -> Column:
     """The first day of the month of a date or time."""
     return F.expr(f"trunc(CAST({column} AS date), 'month')")

@@ -80,7 +80,11 @@ def sale_lines(versions: DataFrame) -> DataFrame:
 
 
 def posted_after(versions: DataFrame, cursor: datetime | None) -> DataFrame:
-    """What a load with this cursor has yet to extract. The filter reaches the file scan or the database."""
+    """What a load with this cursor has yet to extract.
+
+    A database applies the filter itself. A Parquet export is scanned in full, because Spark skips no data by a
+    time without a zone.
+    """
     return versions if cursor is None else versions.where(F.col("ts_movimiento") > instant(cursor))
 
 

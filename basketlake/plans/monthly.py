@@ -6,22 +6,20 @@ before the commit has changed nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
 from basketlake.functions.sales import LINE_KEY
+from basketlake.functions.times import month_name
 from basketlake.operators.frames import join_null_safe
 from basketlake.operators.lines import classify, current_lines, movements, only_sales, previous_lines, supersedes
 from basketlake.operators.summaries import SUMMARY_GRAIN, daily_sales, with_category
+from basketlake.storage.ranges import near_keys
 from basketlake.storage.scratch import materialize
 from basketlake.storage.store import Store
 
 
-def _month(date_column: str) -> Column:
-    return F.expr(f"coalesce(date_format({date_column}, 'yyyy-MM'), 'undated') AS month")
-
-
 class _MonthlyTable:
     """A table of a store with one folder per month of ``date_column``."""
 
@@ -32,11 +30,11 @@ class _MonthlyTable:
         return self.store.read(self.name, months)
 
     def months_of(self, rows: DataFrame) -> list[str]:
-        return [row.month for row in rows.select(_month(self.date_column)).distinct().collect()]
+        return [row.month for row in rows.select(month_name(self.date_column)).distinct().collect()]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows with their month. The rebalance splits a large month over many files and gives a small one just one."""
-        return rows.select("*", _month(self.date_column)).hint("rebalance", "month")
+        return rows.select("*", month_name(self.date_column)).hint("rebalance", "month")
 
     def _write_all(self, rows: DataFrame) -> None:
         self.store.replace_partitions(self.name, self._gathered(rows), "month", self.store.parts(self.name))
@@ -45,7 +43,7 @@ class _MonthlyTable:
         """The rows that stay are read month by month already, so only the added ones are gathered."""
         if months:
             kept = join_null_safe(self.read(months), removed.select(*self.key), self.key, "left_anti")
-            rows = kept.select("*", _month(self.date_column)).unionByName(self._gathered(added.select(*kept.columns)))
+            rows = kept.select("*", month_name(self.date_column)).unionByName(self._gathered(added.select(*kept.columns)))
             self.store.replace_partitions(self.name, rows, "month", months)
 
 
@@ -65,11 +63,17 @@ class MonthlyFact(_MonthlyTable):
     def merge(self, versions: DataFrame) -> DataFrame:
         """Merge an increment. Returns the lines that were taken over, with the struct ``previous``.
 
-        A stored line is looked up in all months, as a correction may move it to another.
+        A correction may move a line to another month, so its stored month is first found from the key and date
+        columns. Only the months found are read whole.
         """
         incoming = materialize(self._lines(versions))
         values = F.struct(*(column for column in incoming.columns if column not in LINE_KEY))
-        stored = self.read().join(incoming, list(LINE_KEY), "left_semi").select(*LINE_KEY, values.alias("previous"))
+        nearby = near_keys(incoming, "nu_factura")
+
+        def replaced(months: list[str] | None) -> DataFrame:
+            return self.read(months).where(nearby).join(incoming, list(LINE_KEY), "left_semi")
+
+        stored = replaced(self.months_of(replaced(None))).select(*LINE_KEY, values.alias("previous"))
         merged = materialize(incoming.join(stored, list(LINE_KEY), "left").where(supersedes(incoming)))
         changed = merged.where(~values.eqNullSafe(F.col("previous")))
         self._rewrite(self.months_of(_both_versions(changed)), removed=changed, added=changed)

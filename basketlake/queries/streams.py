@@ -72,7 +72,8 @@ def stream_invoice_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Up to three further products for each delivered invoice, from the rules of the past sales."""
     tables = Tables(spark, folder)
     lines = stored_purchases(tables.sale_lines())
-    book, owned, records = RuleBook.mine(lines), materialize(holdings(lines)), tables.stream("ventas_json")
+    book, records = RuleBook.mine(lines), tables.stream("ventas_json")
+    owned = materialize(holdings(lines).orderBy("customer_id"))
     store = _run_to_end(spark, lambda root: deliveries.offer_on_invoices(records, book, owned, root))
     return deliveries.InvoiceOffers(store).read()
 

@@ -1,4 +1,4 @@
-"""Upserts and deletes by key, at a writing cost that follows the change and not the table."""
+"""Upserts and deletes by key, at a cost that follows the change and not the table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import join_null_safe, top_per_group
-from basketlake.storage.scratch import materialize_measured
+from basketlake.storage.ranges import SHORT_PAGES, near_keys
+from basketlake.storage.scratch import materialize
 from basketlake.storage.store import Store
 
 MAX_PARTS = 8
@@ -19,7 +20,8 @@ class KeyedTable:
 
     The newest row of a key counts. Once there are more than ``MAX_PARTS`` writes, the youngest are folded
     together, reaching back only while the next older part is no larger, so a row is rewritten a
-    logarithmic number of times. Folded parts are sorted by key. Null is a key value like any other.
+    logarithmic number of times. Every part is sorted by key, so a look-up reads only the Parquet pages
+    around its keys. Null is a key value like any other.
     """
 
     def __init__(self, store: Store, name: str, key: Sequence[str]):
@@ -32,15 +34,16 @@ class KeyedTable:
     def read(self, wanted: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """The live rows, or only those that match ``wanted`` on its columns, which must be key columns.
 
-        ``wanted`` should be a stored table: if that is small, the large table is scanned but not shuffled.
-        ``within`` is a condition on key columns that lets the scan skip files.
+        ``wanted`` should be a stored table and must have the first key column. ``within`` is a further
+        condition on key columns.
         """
-        if wanted is not None and len(wanted.columns) < len(self.key):
-            wanted = wanted.distinct()
+        within = F.lit(True) if within is None else within
+        if wanted is not None:
+            within &= near_keys(wanted, self.key[0])
+            wanted = wanted.distinct() if len(wanted.columns) < len(self.key) else wanted
 
         def scan(parts: list[str]) -> DataFrame:
-            rows = self.store.read(self.name, parts)
-            rows = rows if within is None else rows.where(within)
+            rows = self.store.read(self.name, parts).where(within)
             return rows if wanted is None else join_null_safe(rows, wanted, wanted.columns, "left_semi")
 
         parts = list(self.store.parts(self.name))
@@ -56,12 +59,8 @@ class KeyedTable:
         previous = F.struct(*(column for column in incoming.columns if column not in self.key)).alias("previous")
         if not self.exists:
             return incoming.withColumn("previous", F.lit(None).cast(incoming.select(previous).dtypes[0][1]))
-        # The range of the leading key lets the scan skip files. It travels as text, which no time zone can shift.
-        lead = self.key[0]
-        incoming, span = materialize_measured(incoming, low=f"string(min({lead}))", high=f"string(max({lead}))")
-        low, high = (F.lit(span[end]).cast(incoming.schema[lead].dataType) for end in ("low", "high"))
-        within = F.col(lead).isNull() | F.col(lead).between(low, high)
-        stored = self.read(incoming.select(*self.key), within).select(*self.key, previous)
+        incoming = materialize(incoming)
+        stored = self.read(incoming.select(*self.key)).select(*self.key, previous)
         return join_null_safe(incoming, stored, self.key, "left")
 
     def upsert(self, rows: DataFrame, delete_if: str = "false") -> DataFrame:
@@ -71,7 +70,7 @@ class KeyedTable:
             sizes = self._fold(sizes)
         number = max(map(int, sizes), default=0) + 1
         marked = rows.selectExpr("*", f"{number}L AS _write", f"{delete_if} AS _deleted")
-        sizes[str(number)] = self.store.add_part(self.name, str(number), marked)
+        sizes[str(number)] = self._add_part(str(number), marked)
         self.store.notes[self.name] = sizes
         return self.store.read(self.name, [str(number)]).drop("_write", "_deleted")
 
@@ -86,6 +85,9 @@ class KeyedTable:
         }
         return self.upsert(self.with_previous(deltas).withColumns(sums), delete_if=f"{count} = 0")
 
+    def _add_part(self, part: str, rows: DataFrame, replacing: Sequence[str] = ()) -> int:
+        return self.store.add_part(self.name, part, rows.orderBy(*self.key), replacing, **SHORT_PAGES)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc("_write")])
 
@@ -97,6 +99,5 @@ class KeyedTable:
         folded = self._newest(self.store.read(self.name, parts[start:]))
         if start == 0:
             folded = folded.where("NOT _deleted")
-        clustered = folded.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-        rows = self.store.add_part(self.name, parts[-1], clustered, replacing=parts[start:])
+        rows = self._add_part(parts[-1], folded, replacing=parts[start:])
         return {part: sizes[part] for part in parts[:start]} | {parts[-1]: rows}

@@ -57,19 +57,20 @@ class Store:
         """Stage new content for a whole table and return its number of rows."""
         return self.add_part(name, "all", frame, replacing=self.parts(name))
 
-    def add_part(self, name: str, part: str, frame: DataFrame, replacing: Iterable[str] = ()) -> int:
+    def add_part(self, name: str, part: str, frame: DataFrame, replacing: Iterable[str] = (), **options: str) -> int:
         """Stage one more part of a table, possibly in place of others, and return its number of rows."""
         folder = self._new_folder(name)
-        rows = write_parquet(frame, self._folder / folder)
+        rows = write_parquet(frame, self._folder / folder, **options)
         self._stage(name, frame.schema, {part: folder}, replacing)
         return rows
 
-    def replace_partitions(self, name: str, frame: DataFrame, by: str, replacing: Iterable[str] = ()) -> None:
-        """Stage one part per value of the text column ``by``; parts that are not named keep their files."""
+    def replace_partitions(self, name: str, frame: DataFrame, by: str, replacing: Iterable[str] = ()) -> int:
+        """Stage a part per value of the text column ``by`` and count the rows; other parts keep their files."""
         folder = self._new_folder(name)
-        write_parquet(frame, self._folder / folder, partition_by=(by,))
+        rows = write_parquet(frame, self._folder / folder, partition_by=(by,))
         written = {child.split("=", 1)[1]: f"{folder}/{child}" for child in self._folder.names(f"{folder}/{by}=*")}
         self._stage(name, frame.drop(by).schema, written, replacing)
+        return rows
 
     def commit(self, **notes) -> None:
         """Make everything staged current, together with a few JSON values such as a batch number."""
@@ -78,6 +79,27 @@ class Store:
             raise ConcurrentCommitError(f"version {self.version + 1} of {self._folder.path} exists already")
         self.version, self.notes = self.version + 1, manifest["notes"]
 
+    def expired(self, keep_commits: int = 1) -> list[str]:
+        """The folders that none of the last ``keep_commits`` commits names, for a retention policy to remove.
+
+        Those of stopped jobs are among them, but not what a running job may be staging for the next commit.
+        """
+        if keep_commits < 1:
+            raise ValueError("the current commit must be kept")
+        versions = range(max(self.version - keep_commits, 0) + 1, self.version + 1)
+        kept = [Store(self.spark, self._folder.path, version) for version in versions]
+        named = {folder for store in kept for name in store.table_names() for folder in store.parts(name).values()}
+        in_part = {folder.rpartition("/")[0] for folder in named}
+        candidates = []
+        for name in self.table_names():
+            for written in self._folder.names(f"{name}/v[0-9]*-*"):
+                folder = f"{name}/{written}"
+                if folder in in_part:
+                    candidates += [f"{folder}/{child}" for child in self._folder.names(f"{folder}/*=*")]
+                elif int(written[1:].partition("-")[0]) <= self.version:
+                    candidates.append(folder)
+        return [self._folder / folder for folder in candidates if folder not in named]
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/v{self.version + 1:06d}-{uuid4().hex[:12]}"
 

@@ -38,23 +38,25 @@ class DailyMovements:
     """Postings and revenue per UTC day, sales office and movement type; each version counts once.
 
     No watermark may expire a version, so the versions seen are a stored table and not streaming state. Its
-    key leads with the posting time, and a batch reads only the files that overlap its own time span.
+    key leads with the day, by which Parquet can skip, so a batch reads only the postings of its own days.
     """
 
     def __init__(self, store: Store):
-        self.seen = KeyedTable(store, "postings", ["ts_movimiento", *LINE_KEY])
-        self.totals = KeyedTable(store, "daily_movements", ["window_start", "office", "movement_type"])
+        self.seen = KeyedTable(store, "postings", ["day", "ts_movimiento", *LINE_KEY])
+        self.totals = KeyedTable(store, "daily_movements", ["day", "office", "movement_type"])
 
     def apply(self, versions: DataFrame) -> None:
-        postings = classify(versions.where("ts_movimiento IS NOT NULL")).selectExpr(
+        dated = versions.withColumn("day", F.col("ts_movimiento").cast("date")).where("day IS NOT NULL")
+        postings = classify(dated).selectExpr(
             *self.seen.key, "cd_oficina_ventas AS office", "movement_type", "vr_venta_soles_sin_flete AS revenue"
         )
         new = self.seen.upsert(self.seen.with_previous(postings.distinct()).where("previous IS NULL").drop("previous"))
-        day = F.expr("CAST(CAST(ts_movimiento AS date) AS timestamp_ntz) AS window_start")
-        added = new.groupBy(day, "office", "movement_type").agg(
+        added = new.groupBy("day", "office", "movement_type").agg(
             F.expr("count(*) AS posting_count"), F.expr("coalesce(sum(revenue), 0) AS revenue")
         )
         self.totals.add(added, count="posting_count", summed=["revenue"])
 
     def read(self) -> DataFrame:
-        return self.totals.read().withColumn("revenue", F.col("revenue").cast("double"))
+        return self.totals.read().selectExpr(
+            "CAST(day AS timestamp_ntz) window_start", "office", "movement_type", "posting_count", "double(revenue) revenue"
+        )

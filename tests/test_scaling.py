@@ -6,13 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlake.operators.frames import number_rows
-from basketlake.operators.lines import posted_after
 from basketlake.operators.tiles import tiled_join
 from basketlake.queries.recommendations import customer_recommendations
 from basketlake.session import small_table
 from basketlake.sources.deliveries import accepted, typed_records
 from basketlake.sources.tables import Tables
-from tests.building import hour
 from tests.comparing import assert_rows, plan_of
 
 
@@ -26,11 +24,6 @@ def many_partitions(configured):
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-def test_the_cursor_reaches_the_scan(tables, configured):
-    configured({"spark.sql.maxMetadataStringLength": "1000"})
-    assert re.search(r"PushedFilters: .*GreaterThan\(ts_movimiento", plan_of(posted_after(tables["ventas"], hour(1))))
-
-
 def test_consolidation_reads_few_columns_and_drops_copies_before_its_only_shuffle(tables):
     plan = plan_of(tables.sale_lines().select("invoice_id", "product_id"))
     assert plan.count("Exchange") == 1

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from basketlake.errors import ConcurrentCommitError, DataContractError, NotPublishedError, UnknownCursorError
 from basketlake.session import concurrently, small_table
@@ -148,3 +149,34 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert scratch.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session({}))
+
+
+@pytest.mark.parametrize(
+    ("column", "kind", "fitting", "too_fine"),
+    [
+        ("vr_venta_soles_sin_flete", "decimal(18,4)", "0.0100", "0.0040"),
+        ("ct_facturada_signo", "double", "1.234", "1.23456"),
+        ("ct_facturada_signo", "bigint", "7", "70000000000000"),
+        ("fc_movimiento", "timestamp_ntz", "2026-05-01", "2026-05-01 08:00:00"),
+    ],
+)
+def test_a_wider_source_type_lands_with_equal_values_or_not_at_all(spark, tmp_path, batch, column, kind, fitting, too_fine):
+    bronze, sound = Bronze(spark, tmp_path), batch.withColumn(column, F.lit(fitting).cast(kind))
+    with pytest.raises(DataContractError, match=f"{column} .* cannot hold {too_fine}"):
+        bronze.land("ventas", scratch.materialize(batch.withColumn(column, F.lit(too_fine).cast(kind))), LANDING)
+    bronze.land("ventas", sound, LANDING)
+    assert_rows(bronze.history("ventas").select(F.col(column).cast(kind)), sound.select(column))
+
+
+def test_expired_folders_are_those_that_no_kept_commit_or_running_job_needs(spark, tmp_path):
+    store, months = Store(spark, tmp_path), spark.range(2).selectExpr("id", "string(id) AS month")
+    store.replace("whole", months)
+    store.replace_partitions("monthly", months, "month")
+    store.commit()
+    superseded = [store.parts("monthly")["1"], store.parts("whole")["all"]]
+    store.replace("whole", months)
+    store.replace_partitions("monthly", months.where("id = 1"), "month")
+    store.commit()
+    store.replace("whole", months)
+    assert Store(spark, tmp_path).expired(keep_commits=1) == [str(tmp_path / folder) for folder in superseded]
+    assert Store(spark, tmp_path).expired(keep_commits=2) == []
