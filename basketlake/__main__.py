@@ -43,12 +43,19 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--database-schema", help=f"extract from this schema of the database in ${JDBC_URL_VARIABLE}")
     load.add_argument("--holidays", help="folder of holidays_<country>_<year>.json; needed with a database")
     load.add_argument("--control-table", help="keep the cursor in this database table and not in the lake")
+    load.add_argument("--connections", type=int, default=Database.connections, help="per table of the database")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.INCREMENTAL.value)
     load.add_argument("--cursor", default="lake_main")
     load.add_argument("--overlap-minutes", type=int, default=0, help="start this far before the cursor")
     load.add_argument("--holiday-country", default="PE")
+    load.add_argument("--require-holidays", action="store_true", help="fail if a year with sales has no holidays")
+    load.add_argument("--with-deliveries", action="store_true", help="also publish the sales delivered as files")
     for limit in fields(Thresholds):
         load.add_argument(f"--{limit.name.replace('_', '-')}", type=type(limit.default), default=limit.default)
+
+    expired = commands.add_parser("expired", help="print the snapshot folders that no kept commit names")
+    expired.add_argument("--lake", required=True)
+    expired.add_argument("--keep-commits", type=int, default=7)
     return parser
 
 
@@ -57,13 +64,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.tables:
         source = Tables(spark, options.tables).source()
     if options.database_schema:
-        database = Database(spark, os.environ[JDBC_URL_VARIABLE])
+        database = Database(spark, os.environ[JDBC_URL_VARIABLE], connections=options.connections)
         source = DatabaseSource(database, read_holiday_files(spark, options.holidays), options.database_schema)
         cursors = DatabaseCursors(database, options.control_table) if options.control_table else None
     thresholds = Thresholds(**{limit.name: getattr(options, limit.name) for limit in fields(Thresholds)})
     lake = Lake(spark, options.lake, cursors=cursors)
     overlap = timedelta(minutes=options.overlap_minutes)
-    record = run_load(lake, source, options.cursor, options.mode, thresholds, options.holiday_country, overlap)
+    choices = {"with_deliveries": options.with_deliveries, "require_holidays": options.require_holidays}
+    record = run_load(lake, source, options.cursor, options.mode, thresholds, options.holiday_country, overlap, **choices)
     print(json.dumps(asdict(record), default=str))
 
 
@@ -86,6 +94,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     if options.command == "load":
         _load(spark, options)
+    elif options.command == "expired":
+        for folder in Lake(spark, options.lake).snapshots().expired(options.keep_commits):
+            print(folder)
     elif options.output:
         QUERIES[options.name](spark, options.tables).write.parquet(options.output)
     else:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
+from basketlake.functions.times import utc_now
 from basketlake.operators.frames import union_all
 from basketlake.session import small_table
 from basketlake.storage.bronze import Bronze
@@ -19,8 +21,9 @@ _RUN_LOG_SCHEMA = (
     "run_id string, mode string, cursor_name string, outcome string, error string, started_at timestamp_ntz,"
     " seconds double, cursor_before timestamp_ntz, cursor_after timestamp_ntz, rows_extracted bigint,"
     " datasets map<string, bigint>, checks array<struct<check_name: string, checked: bigint, violations: bigint>>,"
-    " rejected_holiday_files map<string, string>"
+    " rejected_holiday_files map<string, string>, years_without_holidays array<int>, quarantined map<string, bigint>"
 )
+_CLOCK_FILE = "%Y%m%dT%H%M%S.%f.json"
 
 
 class Lake:
@@ -28,8 +31,9 @@ class Lake:
 
         bronze/<dataset>/ingestion_date=<day>/run_id=<id>/    immutable runs
         silver/<dataset>/<version>/, gold/<dataset>/<version>/
+        quarantine/ventas_delivered/<version>/                delivered sales that were held back
         _commits/<number>.json                                the newest names the current versions
-        control/cursors/, control/runs/
+        control/cursors/, control/runs/, control/clock/
 
     ``earlier_sales`` is sales history that was landed elsewhere, such as a compacted copy; it is read in
     place as the oldest part of Bronze. ``cursors`` replaces the lake's own control table.
@@ -43,15 +47,28 @@ class Lake:
         self.cursors = cursors or CursorTable(spark, f"{self.root}/control/cursors")
         self._earlier_sales = earlier_sales
         self._run_log = Folder(spark, f"{self.root}/control/runs")
+        self._clock = Folder(spark, f"{self.root}/control/clock")
 
     def sales_history(self) -> DataFrame:
-        """Every landed version of every invoice line, whether it was extracted or delivered as a file."""
-        parts = [self.bronze.history("ventas")]
-        if "ventas_delivered" in self.bronze.datasets():
-            parts.append(self.bronze.history("ventas_delivered"))
-        if self._earlier_sales is not None:
-            parts.append(self._earlier_sales)
-        return union_all(part.select(*contract("bronze", "ventas").columns) for part in parts)
+        """Every version of every invoice line that has been extracted from the source."""
+        declared, history = contract("bronze", "ventas"), self.bronze.history("ventas")
+        parts = [history] if self._earlier_sales is None else [history, self._earlier_sales]
+        return union_all(declared.enforce(part.select(*declared.columns)) for part in parts)
+
+    def claim_landing_time(self) -> datetime:
+        """Now, or just after the last landing if a clock was set back, as versions rank by this time.
+
+        Each answer is noted in the control folder. Only a lake without such a note has to ask its history.
+        """
+        if noted := self._clock.last_name("*.json"):
+            last = datetime.strptime(noted, _CLOCK_FILE)
+        elif self._earlier_sales is not None or self.bronze.datasets():
+            last = self.sales_history().agg(F.max("_ingested_at")).first()[0]
+        else:
+            last = None
+        moment = max(utc_now(), (last or datetime.min) + timedelta(microseconds=1))
+        self._clock.create_json(moment.strftime(_CLOCK_FILE), {})
+        return moment
 
     def snapshots(self, version: int | None = None) -> Store:
         """Silver and Gold as of the newest commit, or an older one. Tables are named ``<layer>/<dataset>``."""
@@ -61,6 +78,18 @@ class Lake:
         """The current snapshot of a dataset; an error if it has never been published."""
         return self.snapshots().read(f"{layer}/{dataset}")
 
+    def sales_in(self, months: Iterable[str]) -> DataFrame:
+        """The current sales fact of some months, such as ``2026-05`` or ``undated``. No other file is opened."""
+        return self.snapshots().read("silver/fact_sales", months)
+
+    def register_views(self, version: int | None = None) -> list[str]:
+        """Offer the datasets of one commit to the session's SQL under fixed names, such as ``gold_customer_360``."""
+        snapshots = self.snapshots(version)
+        views = {name.replace("/", "_"): name for name in snapshots.table_names()}
+        for view, name in views.items():
+            snapshots.read(name).createOrReplaceTempView(view)
+        return list(views)
+
     def read_or_empty(self, layer: str, dataset: str) -> DataFrame:
         snapshots, name = self.snapshots(), f"{layer}/{dataset}"
         return snapshots.read(name) if name in snapshots else small_table(self.spark, [], contract(layer, dataset).ddl)

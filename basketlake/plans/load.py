@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from enum import Enum
 from functools import partial
@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
-from basketlake.errors import NothingLandedError
-from basketlake.functions.sales import MASTERS
-from basketlake.functions.times import instant, utc_now
+from basketlake.errors import MissingHolidaysError, NothingLandedError
+from basketlake.functions.sales import MASTERS, MEASURES
+from basketlake.functions.times import utc_now
 from basketlake.operators import quality, silver
-from basketlake.operators.frames import leaves_cores_idle
+from basketlake.operators.frames import leaves_cores_idle, union_all
 from basketlake.operators.lines import current_lines, only_sales
+from basketlake.operators.quarantine import with_hold_reason
 from basketlake.operators.snapshots import newest_snapshot
 from basketlake.plans.lake import Lake
 from basketlake.plans.publish import Publication
@@ -36,6 +37,8 @@ from basketlake.storage.scratch import materialize, scratch_scope
 
 LOG = logging.getLogger(__name__)
 
+QUARANTINE = "quarantine/ventas_delivered"
+
 
 class Mode(str, Enum):
     INCREMENTAL = "incremental"
@@ -65,15 +68,13 @@ class RunRecord:
     datasets: dict[str, int] = field(default_factory=dict)
     checks: list[quality.Check] = field(default_factory=list)
     rejected_holiday_files: dict[str, str] = field(default_factory=dict)
+    years_without_holidays: list[int] = field(default_factory=list)
+    quarantined: dict[str, int] = field(default_factory=dict)
 
 
 def next_landing(lake: Lake) -> Landing:
-    """A landing that is later than every earlier one, even if a clock was set back, as versions rank by it."""
-    now = utc_now()
-    # The filter is answered from the files' statistics, so no rows are read unless a run lies in the future.
-    ahead = lake.sales_history().select("_ingested_at").where(F.col("_ingested_at") >= instant(now))
-    latest = ahead.orderBy(F.desc("_ingested_at")).first()
-    return Landing.new(latest[0] + timedelta(microseconds=1) if latest else now)
+    """A landing that is later than every earlier one of the lake."""
+    return Landing.new(lake.claim_landing_time())
 
 
 def land_sales(
@@ -102,6 +103,11 @@ class Load:
 
     ``overlap`` starts the extract that much before the cursor, to catch rows that the source committed late or
     at the cursor's very instant. The rest of that span is landed again and counts once.
+
+    ``with_deliveries`` also publishes the sales that were delivered as files. No extract would ever repair a bad
+    one, so instead of stopping the run it waits in ``quarantine/ventas_delivered`` and is judged again each time.
+
+    A year with sales but no holidays is named in the record, and with ``require_holidays`` it stops the run.
     """
 
     def __init__(
@@ -113,14 +119,17 @@ class Load:
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
         holiday_country: str = "PE",
         overlap: timedelta = timedelta(),
+        with_deliveries: bool = False,
+        require_holidays: bool = False,
     ):
+        self.with_deliveries, self.require_holidays = with_deliveries, require_holidays
         self.lake, self.source, self.mode = lake, source, Mode(mode)
         self.thresholds, self.holiday_country, self.overlap = thresholds, holiday_country, overlap
         if overlap < timedelta():
             raise ValueError("a negative overlap would skip sales")
         if source is None and self.mode is not Mode.REBUILD:
             raise ValueError(f"a run in mode {self.mode.value} needs a source")
-        self.landing = next_landing(lake)
+        self.landing = Landing.new()
         self.record = RunRecord(self.landing.run_id, self.mode.value, cursor_name, utc_now())
         self.publication = Publication(lake.snapshots())
 
@@ -165,24 +174,25 @@ class Load:
 
     def stage_silver(self, increment: DataFrame | None = None) -> dict[str, DataFrame]:
         """Land the increment if there is one, pass the quality gate and stage Silver from all history."""
-        spark = self.lake.spark
-        holidays, masters, (lines, sales) = concurrently(
-            spark,
-            self._holidays,
-            partial(self._masters, land=increment is not None),
-            partial(self._land_and_count, increment),
-        )
+        spark, lands = self.lake.spark, increment is not None
+        if lands:
+            self.landing = replace(self.landing, ingested_at=self.lake.claim_landing_time())
+        holidays, (masters, (lines, sales)) = concurrently(spark, self._holidays, partial(self._sources, increment))
         years = silver.sales_years(sales.values)
         holidays = silver.holidays_in(holidays, years)
-        steps = [partial(self._check, masters, sales)]
-        if increment is not None:
+        steps = [partial(self._check, masters, sales), partial(self._check_holidays, holidays, years)]
+        if lands:
             steps.append(partial(self._land, "feriados", holidays, "holiday_service"))
         concurrently(spark, *steps)
         return self.publication.stage_silver(masters, lines, years, holidays)
 
     def stage_gold(self, silver_datasets: dict[str, DataFrame]) -> None:
-        """Stage Gold from the Silver that this run has staged."""
-        lines = only_sales(silver_datasets["fact_sales"])
+        """Stage Gold from the Silver that this run has staged.
+
+        Silver's doubles convert back to the source's decimals exactly, and sums of those depend on no order.
+        """
+        exact = {name: F.col(name).cast(contract("source", "ventas").stored_type(name)) for name in MEASURES}
+        lines = only_sales(silver_datasets["fact_sales"].withColumns(exact))
         self.publication.stage_gold(lines, silver_datasets["dim_product"], self.thresholds, self.record.started_at)
 
     def publish(self) -> None:
@@ -200,6 +210,22 @@ class Load:
             self.record.rejected_holiday_files[file.file_name] = file.reason
         return materialize(country_holidays(files, self.holiday_country))
 
+    def _sources(self, increment: DataFrame | None) -> list:
+        """The masters, and the current lines with their census. Only deliveries have to wait for the masters."""
+        masters = partial(self._masters, land=increment is not None)
+        if not self.with_deliveries:
+            return concurrently(self.lake.spark, masters, partial(self._land_and_count, increment))
+        known = masters()
+        return [known, self._land_and_count(increment, self._admit_deliveries(known))]
+
+    def _admit_deliveries(self, masters: dict[str, DataFrame]) -> DataFrame:
+        """Stage the quarantine and return the delivered versions that are fit to publish."""
+        declared, store = contract("bronze", "ventas"), self.publication.store
+        judged = with_hold_reason(self.lake.bronze.history("ventas_delivered"), masters)
+        self.publication.rows[QUARANTINE] = store.replace(QUARANTINE, judged.where("hold_reason IS NOT NULL"))
+        self.record.quarantined = dict(store.read(QUARANTINE).groupBy("hold_reason").count().collect())
+        return declared.enforce(judged.where("hold_reason IS NULL").select(*declared.columns))
+
     def _masters(self, land: bool) -> dict[str, DataFrame]:
         """The masters, read from the source once, so that what is checked is what is published."""
         if self.source is None:
@@ -219,17 +245,17 @@ class Load:
         self.record.datasets[f"bronze/{dataset}"] = self.lake.bronze.land(dataset, stamped, self.landing)
         return self.lake.bronze.read_run(dataset, self.landing).select(*rows.columns)
 
-    def _land_and_count(self, increment: DataFrame | None) -> tuple[DataFrame, quality.SalesCensus]:
+    def _land_and_count(self, increment: DataFrame | None, *delivered: DataFrame) -> tuple[DataFrame, quality.SalesCensus]:
         """Land the new sales, and return the current lines of the whole history with their census.
 
-        Bronze is listed only here, so what a stream lands from now on cannot be published unchecked.
+        Bronze is listed only once, so what another job lands from now on cannot be published unchecked.
         """
         record = self.record
         if increment is not None:
             extract_type = "incremental" if self._extracts_after else "full"
             record.rows_extracted = land_sales(self.lake, increment, self.landing, extract_type, record.cursor_before)
             record.datasets["bronze/ventas"] = record.rows_extracted
-        lines = current_lines(self.lake.sales_history())
+        lines = current_lines(union_all([self.lake.sales_history(), *delivered]))
         sales = quality.SalesCensus(lines)
         if sales.is_empty:
             raise NothingLandedError(f"{self.lake.root} holds no sales to build from")
@@ -242,6 +268,14 @@ class Load:
             self.record.checks = failure.checks
             raise
 
+    def _check_holidays(self, holidays: DataFrame, years: DataFrame) -> None:
+        uncovered = years.join(holidays, F.year("date") == F.col("year"), "left_anti")
+        self.record.years_without_holidays = missing = sorted(row.year for row in uncovered.collect())
+        if missing and self.require_holidays:
+            raise MissingHolidaysError(f"there are no holidays of {self.holiday_country} for {missing}")
+        if missing:
+            LOG.warning("no day of %s will be a holiday: their files are absent or broken", missing)
+
 
 def run_load(
     lake: Lake,
@@ -251,6 +285,10 @@ def run_load(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     holiday_country: str = "PE",
     overlap: timedelta = timedelta(),
+    with_deliveries: bool = False,
+    require_holidays: bool = False,
 ) -> RunRecord:
     """Bring a lake up to date. Raises ``FailedChecks``, with Bronze kept and nothing published, on bad data."""
-    return Load(lake, source, cursor_name, mode, thresholds, holiday_country, overlap).run()
+    return Load(
+        lake, source, cursor_name, mode, thresholds, holiday_country, overlap, with_deliveries, require_holidays
+    ).run()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.contracts import contract, enforce_layer
+from basketlake.functions.times import month_name
 from basketlake.operators import silver
 from basketlake.operators.affinity import PAIR, association_rules, pair_metrics
 from basketlake.operators.baskets import Baskets
@@ -38,10 +39,14 @@ class Publication:
         self.store = store
         self.rows: dict[str, int] = {}
 
-    def stage(self, layer: str, dataset: str, frame: DataFrame) -> DataFrame:
-        """Check a dataset against its contract, write it and return it as written."""
-        name = f"{layer}/{dataset}"
-        self.rows[name] = self.store.replace(name, contract(layer, dataset).enforce(frame))
+    def stage(self, layer: str, dataset: str, frame: DataFrame, by_month_of: str | None = None) -> DataFrame:
+        """Check a dataset against its contract, write it, whole or in a folder per month, and return it as written."""
+        name, checked = f"{layer}/{dataset}", contract(layer, dataset).enforce(frame)
+        if by_month_of:
+            monthly = checked.select("*", month_name(by_month_of)).hint("rebalance", "month")
+            self.rows[name] = self.store.replace_partitions(name, monthly, "month", self.store.parts(name))
+        else:
+            self.rows[name] = self.store.replace(name, checked)
         LOG.info("staged %s rows=%d", name, self.rows[name])
         return self.store.read(name)
 
@@ -60,7 +65,8 @@ class Publication:
         )
         writes = (partial(self.stage, "silver", name, frame) for name, frame in dimensions.items())
         staged = dict(zip(dimensions, concurrently(self.store.spark, *writes), strict=True))
-        return staged | {"fact_sales": self.stage("silver", "fact_sales", silver.sales_fact(lines, staged))}
+        fact = self.stage("silver", "fact_sales", silver.sales_fact(lines, staged), by_month_of="fc_movimiento")
+        return staged | {"fact_sales": fact}
 
     def stage_gold(
         self, lines: DataFrame, products: DataFrame, thresholds: Thresholds, generated_at: datetime

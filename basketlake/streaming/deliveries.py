@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlake.functions.times import utc_now
 from basketlake.operators.audits import master_uses, only_orphans
 from basketlake.operators.lines import only_sales
 from basketlake.operators.recommend import RuleBook, best_first
@@ -17,6 +16,7 @@ from basketlake.plans.lake import Lake
 from basketlake.sources.deliveries import accepted, typed_records
 from basketlake.storage.bronze import Landing
 from basketlake.storage.keyed import KeyedTable
+from basketlake.storage.ranges import near_keys
 from basketlake.storage.store import Store
 from basketlake.streaming.sink import maintain, start_stream
 
@@ -25,9 +25,10 @@ def land_continuously(records: DataFrame, lake: Lake, name: str = "files", every
     """Land each micro-batch as a Bronze run. The batch number is in the run id, so a replay finds it there."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        land_deliveries(lake.bronze, batch, Landing(f"{name}-{batch_id:09d}", utc_now()))
+        land_deliveries(lake.bronze, batch, Landing(f"{name}-{batch_id:09d}", lake.claim_landing_time()))
 
-    return start_stream(records, f"{lake.root}/control/streams/{name}", on_batch, every)
+    has_output = any(lake.bronze.has_run(landed, f"{name}-{0:09d}") for landed in ("ventas_delivered", "ventas_rejected"))
+    return start_stream(records, f"{lake.root}/control/streams/{name}", on_batch, has_output, every)
 
 
 def orphan_alerts(store: Store) -> KeyedTable:
@@ -72,6 +73,7 @@ class InvoiceOffers:
         """Add the records to their baskets, and replace the offers of just those baskets."""
         items = only_sales(accepted(typed_records(records))).select(*self.baskets.key).dropna().distinct()
         grown = self.baskets.upsert(items).select(*self._BASKET)
+        owned = owned.where(near_keys(grown, "customer_id")).join(grown, "customer_id", "left_semi")
         unowned = book.opportunities(self.baskets.read(wanted=grown), self._BASKET).join(
             owned.withColumnRenamed("product_id", "recommended_product_id"),
             ["customer_id", "recommended_product_id"],
@@ -94,5 +96,8 @@ class InvoiceOffers:
 def offer_on_invoices(
     records: DataFrame, book: RuleBook, owned: DataFrame, root: str, length: int = 3, every: str | None = None
 ) -> StreamingQuery:
-    """Keep offers from fixed rules; ``owned`` lists the ``product_id`` that each ``customer_id`` already has."""
+    """Keep offers from fixed rules; ``owned`` lists the ``product_id`` that each ``customer_id`` already has.
+
+    If ``owned`` is stored in the order of its customers, a batch reads only the parts around its own.
+    """
     return maintain(records, root, lambda store, batch: InvoiceOffers(store).apply(batch, book, owned, length), every)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlake.errors import CheckpointLostError
+from basketlake.storage.files import Folder
 from basketlake.storage.scratch import scratch_scope
 from basketlake.storage.store import Store
 
@@ -15,10 +17,17 @@ def start_stream(
     stream: DataFrame,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
+    has_output: bool,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Run until the files that are there now are done, or, given ``every`` such as "5 minutes", for good."""
+    """Run until the files that are there now are done, or, given ``every`` such as "5 minutes", for good.
+
+    A stream that ``has_output`` refuses to start without its checkpoint. It would read old files again under
+    batch numbers that are taken.
+    """
+    if has_output and not Folder(stream.sparkSession, checkpoint).last_name("offsets/[0-9]*"):
+        raise CheckpointLostError(f"restore the checkpoint {checkpoint}, or start again with a new output")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
@@ -28,7 +37,7 @@ def apply_once(store: Store, batch: DataFrame, batch_id: int, apply: Callable[[S
     """Commit a batch's changes together with its number, and recognise that number if the batch is replayed."""
     committed = store.notes.get("batch_id", -1)
     if batch_id < committed:
-        raise RuntimeError(f"batch {batch_id} follows batch {committed}: the checkpoint is not that of this store")
+        raise CheckpointLostError(f"batch {batch_id} follows batch {committed}: the checkpoint is not that of this store")
     if batch_id == committed:
         # Spark's own state for this batch is only saved if the batch is computed.
         batch.write.format("noop").mode("append").save()
@@ -50,4 +59,5 @@ def maintain(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_once(Store(stream.sparkSession, root), batch, batch_id, apply)
 
-    return start_stream(stream, f"{root}/_checkpoint", on_batch, every, output_mode)
+    has_output = "batch_id" in Store(stream.sparkSession, root).notes
+    return start_stream(stream, f"{root}/_checkpoint", on_batch, has_output, every, output_mode)

@@ -7,16 +7,19 @@ from pathlib import Path
 
 import pytest
 
-from basketlake.errors import NothingLandedError, NotPublishedError
+from basketlake.errors import MissingHolidaysError, NothingLandedError, NotPublishedError
+from basketlake.functions.sales import MASTER_KEYS
 from basketlake.functions.times import utc_now
 from basketlake.operators import quality
 from basketlake.plans import intake, maintenance
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import Load, Mode, next_landing, run_load
 from basketlake.settings import Thresholds
+from basketlake.sources.tables import Tables
 from basketlake.storage.cursors import CursorTable
 from tests.building import files_under, hour, source, table, version
 from tests.comparing import assert_rows
+from tests.scanning import rows_scanned
 
 FIRST = [
     *(version(invoice, item, product) for invoice in ("F1", "F2") for item, product in enumerate("AB")),
@@ -131,7 +134,7 @@ def test_new_thresholds_are_applied_without_landing_anything(spark, lake, mode):
 def test_delivered_records_reach_gold_with_the_next_publication(spark, lake):
     records = [{"record_id": number, "payload": json.dumps(row, default=str)} for number, row in enumerate(LATER)]
     intake.land_deliveries(lake.bronze, table(spark, "ventas_json", records), next_landing(lake))
-    run_load(lake, source(spark, FIRST), mode=Mode.FORCED)
+    run_load(lake, source(spark, FIRST), mode=Mode.FORCED, with_deliveries=True)
     assert_state(lake, PAIRS_LATER, cursor=2)
 
 
@@ -145,8 +148,8 @@ def test_what_lands_after_the_gate_waits_for_the_next_run(spark, lake, monkeypat
         return checks
 
     monkeypatch.setattr(quality, "require_passed", gate_then_delivery)
-    run_load(lake, source(spark, FIRST), mode=Mode.FORCED)
-    assert lake.sales_history().count() == len(FIRST) + 1
+    run_load(lake, source(spark, FIRST), mode=Mode.FORCED, with_deliveries=True)
+    assert lake.bronze.history("ventas_delivered").count() == 1
     assert_state(lake, PAIRS_AT_FIRST, cursor=2)
 
 
@@ -187,3 +190,52 @@ def test_compaction_drops_only_old_superseded_rows_and_only_once(spark, tmp_path
     assert_rows(copy, table(spark, "ventas_bronze", [current, *recent]))
     assert_rows(maintenance.compact(copy, str(tmp_path / "twice"), keep_all_from=hour(5)), copy)
     assert len(files_under(tmp_path / "once")) == 1
+
+
+def test_a_run_without_new_sales_reads_no_history(spark, lake):
+    def claim_a_time_and_run():
+        next_landing(lake)
+        assert run_load(lake, source(spark, FIRST)).outcome == "no_changes"
+
+    assert rows_scanned(spark, Path(lake.root, "bronze"), claim_a_time_and_run) == 0
+    assert rows_scanned(spark, Path(lake.root, "bronze"), lambda: lake.sales_history().collect()) == len(FIRST)
+
+
+def test_unfit_deliveries_wait_in_quarantine_until_the_masters_know_them(spark, lake):
+    delivered = [version("F7", 0, "A", customer="C9"), version("F8", 0, "A", amount="0.004")]
+    records = [{"record_id": number, "payload": json.dumps(row, default=str)} for number, row in enumerate(delivered)]
+    intake.land_deliveries(lake.bronze, table(spark, "ventas_json", records), next_landing(lake))
+    record = run_load(lake, None, mode=Mode.REBUILD, with_deliveries=True)
+    assert (record.quarantined, record.datasets["silver/fact_sales"]) == ({"not_in_clientes": 1, "too_precise": 1}, 6)
+    clients = [{"cd_numero_cliente": key} for key in ("C1", "C2", "C9")]
+    record = run_load(lake, source(spark, FIRST, clientes=clients), mode=Mode.FORCED, with_deliveries=True)
+    assert record.datasets["silver/fact_sales"] == 7
+    assert_rows(lake.read("quarantine", "ventas_delivered").select("nu_factura", "hold_reason"), [("F8", "too_precise")])
+
+
+def test_the_sample_deliveries_do_not_block_a_load(spark, sample_folder, tmp_path):
+    lake, tables = Lake(spark, tmp_path), Tables(spark, sample_folder)
+    intake.land_deliveries(lake.bronze, tables["ventas_json"], next_landing(lake))
+    run_load(lake, tables.source(), mode=Mode.FULL_REFRESH, with_deliveries=True)
+    known = {column: {None, *tables[name].toArrow()[key].to_pylist()} for name, (column, key) in MASTER_KEYS.items()}
+    delivered = lake.bronze.history("ventas_delivered").collect()
+    orphans = [(row.record_id,) for row in delivered if any(row[column] not in keys for column, keys in known.items())]
+    assert_rows(lake.read("quarantine", "ventas_delivered").select("record_id"), orphans)
+    assert sum(lake.runs().first().quarantined.values()) == len(orphans) > 0
+
+
+def test_a_year_without_holidays_is_recorded_and_can_stop_the_run(spark, lake):
+    cents = [version("F9", item, "A", "C3", posted=3, amount="0.1", day=date(2025, 1, 2)) for item in range(3)]
+    with pytest.raises(MissingHolidaysError, match="2025"):
+        run_load(lake, source(spark, FIRST + cents), require_holidays=True)
+    assert_state(lake, PAIRS_AT_FIRST, cursor=2)
+    assert run_load(lake, source(spark, FIRST + cents)).years_without_holidays == [2025]
+    # Three doubles of 0.1 would not sum to this.
+    assert lake.read("gold", "customer_360").where("customer_id = 'C3'").first().total_revenue == 0.3
+    january = lake.sales_in(["2025-01"])
+    assert january.count() == 3 and all("month=2025-01" in file for file in january.inputFiles())
+
+
+def test_the_current_datasets_are_views_with_fixed_names(spark, lake):
+    assert len(lake.register_views()) == 9
+    assert_rows(spark.sql("SELECT product_a, product_b, invoices_together FROM gold_product_pairs"), PAIRS_AT_FIRST)

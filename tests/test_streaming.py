@@ -1,8 +1,11 @@
 """Each stream gives the result of its SQL whatever the batches, the order of arrival and the restarts."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketlake.errors import CheckpointLostError
 from basketlake.functions.sales import MASTER_KEYS
 from basketlake.operators.affinity import pair_metrics
 from basketlake.operators.recommend import RuleBook, holdings
@@ -107,3 +110,18 @@ def test_a_store_refuses_the_batches_of_another_checkpoint(spark, root):
     store.commit(batch_id=5)
     with pytest.raises(RuntimeError, match="checkpoint"):
         apply_once(store, spark.range(1), 0, lambda *_: None)
+
+
+@pytest.mark.parametrize(
+    ("name", "start"),
+    [
+        ("ventas", sales.keep_current_lines),
+        ("ventas_json", lambda records, root: deliveries.land_continuously(records, Lake(records.sparkSession, root))),
+    ],
+)
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, root, tmp_path, awkward_folder, name, start):
+    stream = Tables(spark, awkward_folder).stream(name)
+    start(stream, root).awaitTermination()
+    reset = shutil.copytree(root, tmp_path / "reset", ignore=shutil.ignore_patterns("_checkpoint", "streams"))
+    with pytest.raises(CheckpointLostError):
+        start(stream, str(reset))
