@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from basketlake.llm.arrays import binary_array, offsets_of, ranges, text_bytes
 
 REMEMBERED_WORDS = 500_000
 REMEMBERED_TOKENS = 4_000_000
+WORDS_PER_CALL = 256
 
 
 class BatchTokenizer:
@@ -24,10 +27,15 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_apart(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +43,7 @@ class BatchTokenizer:
         data, offsets = text_bytes(texts)
         cuts = _word_cuts(data, offsets) if self._by_word else offsets
         words = binary_array(data, cuts).dictionary_encode()
-        entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False))
+        entries = self._entries(words.dictionary)
         codes = words.indices.to_numpy()
         starts = self._offsets[entries]
         lengths = (self._offsets[entries + 1] - starts)[codes]
@@ -45,21 +53,35 @@ class BatchTokenizer:
         self._entry_of: dict[bytes, int] = {}
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def _entries(self, words: np.ndarray) -> np.ndarray:
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where the ids of each distinct word are kept, after encoding those that are new."""
         if len(self._entry_of) > REMEMBERED_WORDS or len(self._ids) > REMEMBERED_TOKENS:
             self._forget()
+        words = distinct.to_numpy(zero_copy_only=False)
         entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(entries < 0)
+        new = new[pc.sort_indices(pc.starts_with(distinct.take(new), " "))]
         entries[new] = len(self._entry_of) + np.arange(len(new))
         self._entry_of.update(zip(words[new], entries[new].tolist(), strict=True))
-        encode = self._tokenizer.encode
-        encoded = [encode(word.decode(errors="replace"), add_special_tokens=False).ids for word in words[new]]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(lengths))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        ids, offsets = self._encode_words(*text_bytes(distinct.take(new)))
+        self._offsets, self._ids = np.append(self._offsets, len(self._ids) + offsets[1:]), np.append(self._ids, ids)
         return entries
 
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs more than a word. Words that stay apart in a row share one, and are told apart by length."""
+        if self._by_word:
+            joins = np.isin(offsets, _word_cuts(data, offsets[:0])) & (np.arange(len(offsets)) % WORDS_PER_CALL > 0)
+            ids, _ = self._encode_each(data, offsets[~joins])
+            reached = offsets_of(self._token_bytes[ids])
+            if reached[-1] == len(data):
+                return ids, np.searchsorted(reached, offsets)
+        return self._encode_each(data, offsets)
+
+    def _encode_each(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [text.decode(errors="replace") for text in binary_array(data, offsets).to_pylist()]
+        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(np.fromiter(map(len, encoded), int))
+
 
 def _encodes_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
