@@ -194,10 +194,11 @@ def _cluster(sample: DataFrame, idf: np.ndarray, count: int) -> dict[str, np.nda
 def _rejection_floors(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     """Cosines rise with length, so a band with too few texts safely takes the floor of the band below it."""
     judged = examples.select("label", _verdict(model, F.col("text")).alias("verdict"))
+    # As a filter, this condition would have every text judged twice.
+    own_score = F.expr("if(label = verdict.language, round(verdict.score, 3), NULL)")
     bands = (
-        judged.where("label = verdict.language")
-        .groupBy("label", "verdict.length_band")
-        .agg(F.count("*").alias("texts"), F.percentile(F.round("verdict.score", 3), [0.25, 0.5, 0.75]))
+        judged.groupBy("label", "verdict.length_band")
+        .agg(F.count(own_score).alias("texts"), F.percentile(own_score, [0.25, 0.5, 0.75]))
         .where(F.col("texts") >= MIN_TEXTS_PER_BAND)
     )
     floors = np.zeros_like(model.floors)
