@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.arrays import flat
 from basketlake.llm.proximity_graph import build_edges, cosines, graph_of, greedy_search
-from basketlake.llm.staging import KeyedRows, smallest_reachable, spread, store
+from basketlake.llm.staging import KeyedRows, spread, store
 from basketlake.llm.vector_cells import overlapping_cells
 from basketlake.llm.vectors import unit_matrix
+from basketlake.operators.graph import connected_components
 
 ATTEMPTS = 3
 AUDIT_BLOCK = 2048
@@ -81,7 +82,7 @@ def near_duplicate_vectors(
     else:
         raise RecallError(f"recall is {recall:.3f} after {ATTEMPTS} attempts, below {index.min_recall}")
 
-    components = smallest_reachable(found.selectExpr("key AS src", "root AS dst"))
+    components = connected_components(found.selectExpr("key AS src", "root AS dst")).toDF("key", "component")
     of_points = links.join(components, "key").withColumnRenamed("key", "point")
     verdicts = (
         keyed.rows.select("key", keyed[id_column].alias("id"))

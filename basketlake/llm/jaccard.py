@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketlake.llm.arrays import scramble
 from basketlake.llm.shingles import ShingleCensus, shingle_census
-from basketlake.llm.staging import KeyedRows, smallest_reachable, store, store_for_join, store_measured
+from basketlake.llm.staging import KeyedRows, store, store_for_join, store_measured
 from basketlake.operators.graph import connected_components
 from basketlake.operators.tiles import tiled_join
 
@@ -100,17 +100,18 @@ def _linked(census: ShingleCensus, similarity: Similarity) -> DataFrame:
     """The ``key`` and ``component`` of every document that has a link."""
     profiles = store(_profiles(census, similarity))
     firsts = profiles.groupBy("twin").agg(F.min("key").alias("first"))
-    twins = profiles.join(firsts, "twin").where("key <> first").selectExpr("key AS src", "first AS dst")
+    twins = store_for_join(profiles.join(firsts, "twin").where("key <> first").select("key", "first"))
     postings = store(
-        profiles.join(firsts.selectExpr("first AS key"), "key", "left_semi").selectExpr(
+        profiles.join(twins, "key", "left_anti").selectExpr(
             "key", "size", "inline(arrays_zip(prefix, rests)) AS (token, rest)"
         )
     )
-    links = store(_verified(_pairs_with_leaders(postings, similarity), profiles, similarity))
-    undecided, found = store_measured(_undecided(postings, connected_components(links), similarity))
+    classes = connected_components(_verified(_pairs_with_leaders(postings, similarity), profiles, similarity))
+    undecided, found = store_measured(_undecided(postings, classes, similarity))
+    links = classes.toDF("src", "dst")
     if found["rows"]:
         links = links.unionByName(_verified(_pairs_across_classes(undecided, similarity), profiles, similarity))
-    return smallest_reachable(twins.unionByName(links))
+    return connected_components(links.union(twins)).toDF("key", "component")
 
 
 def _profiles(census: ShingleCensus, similarity: Similarity) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from basketlake.llm.arrays import list_array
-from basketlake.operators.graph import connected_components
 from basketlake.storage.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.basketlake.llm.maxBroadcastBytes"
@@ -134,10 +133,3 @@ def uniform_draw(*columns: Column | str) -> Column:
 def bucket_count(records: float, per_bucket: int) -> int:
     """Enough hash buckets for each to fit in a task, and never so few that they deal out unevenly."""
     return max(MIN_BUCKETS, math.ceil(records / per_bucket))
-
-
-def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """Each ``key`` that occurs as ``src`` or ``dst``, with the smallest key of its ``component``."""
-    labels = connected_components(edges)
-    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return labels.join(smallest, "component").selectExpr("node AS key", "smallest AS component")
