@@ -81,13 +81,14 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages of the rows that have a language and a letter; repeated rows count each time.
 
-    At most ``sample_per_language`` texts of a language, drawn by their hash, are clustered. Without any usable
-    row the model knows no language.
+    At most ``sample_per_language`` distinct texts of a language, drawn by their hash, are clustered. Without any
+    usable row the model knows no language.
     """
     examples = docs.select(
         column(language_column).cast("string").alias("label"), _valid_text(text_column).alias("text")
     ).where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(examples.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
+    counted = examples.groupBy("label").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    sizes = {size.label: size for size in counted.limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
     dimensions, languages = 2**hash_bits, sorted(sizes)
@@ -95,8 +96,9 @@ def fit_languages(
     if not languages:
         return LanguageModel([], np.ones(dimensions), np.empty((0, dimensions)), np.empty(0, np.int64), no_floors)
 
-    idf = _inverse_document_frequencies(examples, sum(sizes.values()), dimensions)
-    clusters = _cluster(_sample(examples, sizes, sample_per_language), idf, centroids_per_language)
+    idf = _inverse_document_frequencies(examples, sum(size.rows for size in sizes.values()), dimensions)
+    sample = _sample(examples, {label: size.texts for label, size in sizes.items()}, sample_per_language)
+    clusters = _cluster(sample, idf, centroids_per_language)
     owners = np.repeat(np.arange(len(languages)), [len(clusters[language]) for language in languages])
     model = LanguageModel(languages, idf, np.vstack([clusters[name] for name in languages]), owners, no_floors)
     return replace(model, floors=_rejection_floors(examples, model))
@@ -173,10 +175,10 @@ def _inverse_document_frequencies(examples: DataFrame, total: int, dimensions: i
 
 
 def _sample(examples: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
-    """Up to ``limit`` rows of each language. A first cut by their draw keeps the rest out of the shuffle."""
+    """Up to ``limit`` distinct texts of each language. A first cut by their draw keeps the rest out of the shuffle."""
     shares = F.create_map(*(F.lit(value) for label, size in sizes.items() for value in (label, (limit + 50) / size)))
-    drawn = examples.withColumn("draw", uniform_draw("text", F.monotonically_increasing_id()))
-    return top_per_group(drawn.where(F.col("draw") < shares[F.col("label")]), ["label"], ["draw"], limit)
+    drawn = examples.withColumn("draw", uniform_draw("text")).where(F.col("draw") < shares[F.col("label")])
+    return top_per_group(drawn.distinct(), ["label"], ["draw"], limit)
 
 
 def _cluster(sample: DataFrame, idf: np.ndarray, count: int) -> dict[str, np.ndarray]:

@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlake.llm.arrays import GOLDEN, changes, list_array, owners_of, scramble, slices, text_bytes
 from basketlake.llm.staging import column, store_measured, sum_over_tasks, uniform_draw
 from basketlake.llm.words import Words, ngram_hashes, split_words
+from basketlake.operators.frames import top_per_group
 
 # Word n-grams hash into the lower half of the features and shape n-grams into the upper half.
 FEATURE_BITS = 18
@@ -58,12 +59,13 @@ def fit_quality(
     """Learn from the rows labelled 1 (good) or 0 (bad); any other label is ignored.
 
     ``penalty`` weighs the hinge loss against the size of the weights. The sample has at most ``max_examples``
-    rows, and fewer if their texts would come to more than about ``max_sample_bytes``. Repeated rows count each
-    time. With one class only every text scores as that class, and without examples as 0.5.
+    distinct rows, drawn by their hash, and fewer if their texts would come to more than about ``max_sample_bytes``.
+    Repeated rows count each time in the ratios. With one class only every text scores as that class, and without
+    examples as 0.5.
     """
     rows = labelled.select(column(label_column).cast("int").alias("label"), _text(text_column).alias("text"))
     examples, found = store_measured(
-        rows.where("label IN (0, 1)").withColumn("draw", uniform_draw("text", F.monotonically_increasing_id())),
+        rows.where("label IN (0, 1)").withColumn("draw", uniform_draw("text", "label")),
         good="count_if(label = 1)",
         bytes="coalesce(sum(octet_length(text)), 0)",
     )
@@ -85,8 +87,9 @@ def fit_quality(
         yield pa.record_batch({"weights": [weights.tobytes()], "bias": [bias]})
 
     share = min(max_examples / found["rows"], max_sample_bytes / max(found["bytes"], 1))
-    sample = examples.where(F.col("draw") < share).mapInArrow(_featurise, "draw double, label int, features array<int>")
-    in_one_task = sample.repartition(1).sortWithinPartitions("draw").limit(max_examples)
+    sample = top_per_group(examples.where(F.col("draw") < share), ["draw"], ["label"])
+    featurised = sample.mapInArrow(_featurise, "draw double, label int, features array<int>")
+    in_one_task = featurised.repartition(1).sortWithinPartitions("draw").limit(max_examples)
     (fitted,) = in_one_task.mapInArrow(descend, "weights binary, bias double").collect()
     return QualityModel(log_count_ratios(counts), np.frombuffer(fitted.weights), fitted.bias)
 
@@ -168,7 +171,7 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
-def _text(name: str):
+def _text(name: str) -> Column:
     return column(name).cast("string")
 
 
@@ -215,5 +218,6 @@ def _count_by_class(batches) -> np.ndarray:
     counts = np.zeros(2 * FEATURES, np.int64)
     for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
         features, offsets = ngram_indicators(batch["text"])
-        counts += np.bincount(np.repeat(batch["label"].to_numpy(), np.diff(offsets)) * FEATURES + features, None, len(counts))
+        labels = np.repeat(batch["label"].to_numpy(), np.diff(offsets))
+        counts += np.bincount(labels * FEATURES + features, minlength=len(counts))
     return counts
