@@ -5,8 +5,10 @@
 3. Every point is searched for in the united graph, shard by shard. What it finds is verified in double precision.
 4. Recall is audited against brute force. If it falls short, everything is done again with more effort.
 
-Tasks return link counts and a spanning forest, never the pairs. A dense group too large for a shard is cut into
-parts, and every two parts are a shard. Counting its links takes quadratic work, but in bounded tasks.
+Tasks return link counts and a spanning forest, never the pairs. In a dense group too large for a shard, the
+points near its centre all link by the triangle inequality and are simply counted. The group is cut into parts,
+and each part of the other points makes a shard with every part. That is quadratic only for a group that is both
+huge and about as wide as the threshold, where each link has to be decided on its own.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketlake.llm.arrays import flat
@@ -73,7 +75,8 @@ def near_duplicate_vectors(
     points, members = _distinct_points(keyed, vector_column, within, index.audit_every)
     expected = store(_brute_force_links(points, min_cosine))
     for _ in range(ATTEMPTS):
-        found = store(_search(_in_shards(points.drop("audited"), min_cosine, index), min_cosine, index))
+        cells = _with_cores(overlapping_cells(points, min_cosine, index.overlap, index.shard_size), index.shard_size)
+        found = store(_search(_in_shards(cells, index.shard_size), min_cosine, index).unionByName(_core_links(cells)))
         links = found.groupBy("key").agg(F.sum("links").alias("links"))
         hits, true = expected.join(links, "key", "left").agg(F.sum("links"), F.sum("true_links")).first()
         if (recall := (hits or 0) / true if true else 1.0) >= index.min_recall:
@@ -120,13 +123,31 @@ def _distinct_points(
     return points, copied.select("key", "point", "copies").unionByName(single.select("key", "point", "copies"))
 
 
-def _in_shards(points: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
-    """A cell that fits is one shard. A larger one is hashed into parts, and each pair of parts is a shard."""
-    parts = F.expr(f"if(size <= {index.shard_size}, 1, ceil(2 * size / {index.shard_size}))")
-    return store(
-        overlapping_cells(points, min_cosine, index.overlap, index.shard_size)
-        .withColumn("part", F.pmod(F.xxhash64("key"), parts))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+def _with_cores(cells: DataFrame, shard_size: int) -> DataFrame:
+    """Mark the central points of oversized cells as ``in_core``, and describe each cell's ``core``."""
+    marked = store(cells.withColumn("in_core", F.col("central") & (F.col("size") > shard_size)))
+    # A point that reached several cells on earlier levels could have its pairs counted twice, so it is searched for.
+    once = marked.groupBy("key").agg((F.count("*") == 1).alias("once"))
+    marked = marked.join(once, "key").withColumn("in_core", F.expr("in_core AND once"))
+    core = F.struct(F.count("*").alias("size"), F.sum("copies").alias("copies"), F.min("key").alias("root"))
+    return store(marked.join(marked.where("in_core").groupBy("cell").agg(core.alias("core")), "cell", "left"))
+
+
+def _core_links(cells: DataFrame) -> DataFrame:
+    return cells.where("in_core AND core.size > 1").selectExpr("key", "core.copies - copies AS links", "core.root")
+
+
+def _in_shards(cells: DataFrame, shard_size: int) -> DataFrame:
+    """A cell that fits is one shard. A larger one is hashed into parts, the core's last, and two parts are a shard."""
+    core_parts = F.expr(f"ceil(2 * coalesce(core.size, 0) / {shard_size})")
+    outer_parts = F.expr(f"if(size <= {shard_size}, 1, ceil(2 * (size - coalesce(core.size, 0)) / {shard_size}))")
+    draw, in_core = F.xxhash64("key"), F.col("in_core")
+    part = F.when(in_core, outer_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, outer_parts))
+    partners = outer_parts + F.when(in_core, 0).otherwise(core_parts)
+    return (
+        cells.where(partners > 0)
+        .withColumn("part", part)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")})
         .select(*_SHARD, "part", "key", "copies", "vector")
     )
@@ -137,18 +158,21 @@ def _search(shards: DataFrame, min_cosine: float, index: GraphIndex) -> DataFram
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("key")
-        sources, targets = build_edges(unit_matrix(shard["vector"]).astype(np.float32), index.degree, index.beam, index.alpha)
+        vectors = unit_matrix(shard["vector"]).astype(np.float32)
+        sources, targets = build_edges(vectors, index.degree, index.beam, index.alpha)
         bounds = pa.array(np.searchsorted(sources, np.arange(shard.num_rows + 1)), pa.int32())
         neighbours = pa.ListArray.from_arrays(bounds, shard["key"].to_numpy()[targets])
         return shard.select(["key", "cell"]).append_column("neighbours", neighbours)
 
-    built = spread(shards, *_SHARD).groupBy(*_SHARD).applyInArrow(build, "key long, cell string, neighbours array<long>")
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return spread(rows, *_SHARD).groupBy(*_SHARD)
+
+    built = by_shard(shards).applyInArrow(build, "key long, cell string, neighbours array<long>")
     united = built.groupBy("key").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
         F.collect_set("cell").alias("cells"),
     )
-    by_shard = spread(shards.join(united, "key"), *_SHARD).groupBy(*_SHARD)
-    return by_shard.applyInArrow(
+    return by_shard(shards.join(united, "key")).applyInArrow(
         lambda shard: _link_shard(shard.sort_by("key"), min_cosine, index.beam), "key long, links long, root long"
     )
 

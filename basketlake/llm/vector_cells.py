@@ -18,6 +18,8 @@ from basketlake.operators.frames import top_per_group, union_all
 # Centroids are fitted on at most this many vectors of a cell. Every vector is then assigned.
 SAMPLE_PER_CELL = 8192
 MIN_CENTROIDS, MAX_CENTROIDS = 3, 256
+# Cells are aimed at a quarter of the largest size, as clusters come out uneven.
+CELLS_PER_FULL_SIZE = 4
 ASSIGNED_AT_ONCE = 8192
 
 
@@ -27,16 +29,20 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
     The cells that the points come in are clustered, and each point goes to its nearest centroid and to up to
     ``overlap`` - 1 more whose border is near. Cells above ``max_size`` are clustered again for as long as that
     halves them. One that stays larger is a single dense group, which must not be cut apart.
+
+    A point is ``central`` within half the linking angle of its centroid. It then lies in no sibling cell, and
+    links with every other central point of its cell.
     """
     radius = math.sqrt(2 - 2 * min_cosine)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        return _centroids(sample, radius, CELLS_PER_FULL_SIZE * overlap / max_size)
+
     finished, pending = [], _with_sizes(points)
     for level in count():
-        sample = top_per_group(pending.withColumn("draw", F.xxhash64(F.lit(level), "key")), ["cell"], ["draw"], SAMPLE_PER_CELL)
-        centres = store(
-            sample.groupBy("cell").applyInArrow(
-                lambda rows: _centroids(rows, radius, 4 * overlap / max_size), "cell string, size long, centroids binary"
-            )
-        )
+        drawn = pending.withColumn("draw", F.xxhash64(F.lit(level), "key"))
+        sample = top_per_group(drawn, ["cell"], ["draw"], SAMPLE_PER_CELL)
+        centres = store(sample.groupBy("cell").applyInArrow(fit, "cell string, size long, centroids binary"))
         slices = F.ceil(F.col("size") / ASSIGNED_AT_ONCE)
         sliced = pending.select("cell", F.pmod(F.xxhash64("key"), slices).alias("slice"), "key", "copies", "vector")
         for_each_slice = centres.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -45,7 +51,7 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
             .cogroup(for_each_slice.groupBy("cell", "slice"))
             .applyInArrow(
                 lambda rows, centre: _assign(rows, centre, radius, overlap),
-                "key long, copies long, vector array<double>, cell string, parent_size long",
+                "key long, copies long, vector array<double>, cell string, central boolean, parent_size long",
             )
         )
         sized = _with_sizes(assigned)
@@ -72,7 +78,7 @@ def _centroids(sample: pa.Table, radius: float, centroids_per_point: float) -> p
 
 def _assign(rows: pa.Table, centre: pa.Table, radius: float, overlap: int) -> pa.Table:
     """Of two close points on either side of a border, one is within half the radius of it."""
-    point = child = np.empty(0, np.int64)
+    point, child, central = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
     if rows.num_rows:
         vectors = unit_matrix(rows["vector"])
         centroids = np.frombuffer(centre["centroids"][0].as_py()).reshape(-1, vectors.shape[1])
@@ -80,8 +86,11 @@ def _assign(rows: pa.Table, centre: pa.Table, radius: float, overlap: int) -> pa
         nearest = np.argsort(-nearness, axis=1)[:, :overlap]
         behind = nearness.max(axis=1, keepdims=True) - np.take_along_axis(nearness, nearest, axis=1)
         gaps = np.sqrt((2 - 2 * centroids @ centroids.T).clip(0))[nearest[:, :1], nearest]
+        central = nearness.max(axis=1) >= math.sqrt(1 - radius**2 / 4) + 1e-9
+        behind[central, 1:] = np.inf
         point, rank = np.nonzero(behind <= gaps * radius / 2)
         child = nearest[point, rank]
     cells = pc.binary_join_element_wise(centre["cell"][0], pa.array(child).cast(pa.string()), "/")
     assigned = rows.select(["key", "copies", "vector"]).take(point).append_column("cell", cells)
+    assigned = assigned.append_column("central", pa.array(central[point]))
     return assigned.append_column("parent_size", pa.repeat(centre["size"][0], len(point)))

@@ -49,6 +49,20 @@ def test_recall_with_nested_cells_and_a_group_larger_than_a_shard(spark, without
     assert np.mean([row.component_id == components[row.vec_id] for row in found]) >= 0.98
 
 
+def test_a_huge_tight_group_is_counted_without_pairing_its_parts(spark, monkeypatch):
+    searched, search_shards = [], embedding_dedup._search
+
+    def counted_search(shards, *rest):
+        searched.append(shards.count())
+        return search_shards(shards, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_search", counted_search)
+    vectors = planted([2000] + [1] * 200, noise=0.008)
+    found = search(spark, vectors, GraphIndex(shard_size=100))
+    assert [row.n_links for row in found] == true_links(vectors).sum(axis=1).tolist()
+    assert sum(row.kept for row in found) == 201 and sum(searched) < 2 * len(vectors)
+
+
 def test_a_failed_audit_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "ATTEMPTS", 1)
     with pytest.raises(RecallError):
