@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -88,9 +89,17 @@ class Outline:
         """The same for pages that show the same article in different surroundings."""
         return _hash(" ".join(block for block, inside in zip(self.blocks, self.in_article, strict=True) if inside))
 
+    def covered(self, spans: Iterable[Subtree | _Element]) -> list[bool]:
+        """For each block, whether one of the spans holds it."""
+        steps = [0] * (len(self.blocks) + 1)
+        for span in spans:
+            steps[span.first] += 1
+            steps[span.end] -= 1
+        return [depth > 0 for depth in accumulate(steps[:-1])]
+
     def _read(self, html: str) -> None:
         parts = _MARKUP.split(html)
-        self._add_text(parts[0].removeprefix("﻿"))
+        self._add_text(parts[0].removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
             if tag and (tag := tag.lower()) not in BLOCK_TAGS:
                 self._inline(tag, attributes, bool(closing))
@@ -168,8 +177,8 @@ class Outline:
         return element.tag
 
     def _mark(self) -> None:
-        before = [0, *accumulate(map(len, self.blocks))]
-        marked = self._covered([e for e in self._closed if _is_furniture(e, before[e.end] - before[e.first], before[-1])])
+        upto = [0, *accumulate(map(len, self.blocks))]
+        marked = self.covered([e for e in self._closed if _is_furniture(e, upto[e.end] - upto[e.first], upto[-1])])
         skipped = [furniture or links for furniture, links in zip(marked, self._only_links, strict=True)]
         before = [0, *accumulate(0 if skip else len(block) for block, skip in zip(self.blocks, skipped, strict=True))]
 
@@ -183,24 +192,12 @@ class Outline:
             declared = [element for element in self._closed if _is_main(element) and prose(element)]
         containers = (e for e in self._closed if e.tag in ("", "body", "div", "section", "td"))
         inferred = [element for element in containers if 3 * prose(element) >= 2 * before[-1]][:1]
-        self.in_article = self._covered(declared or inferred)
+        self.in_article = self.covered(declared or inferred)
         self.furniture = [
             furniture or not inside and (bool(declared) or links)
             for furniture, inside, links in zip(marked, self.in_article, self._only_links, strict=True)
         ]
 
-    def _covered(self, spans: list) -> list[bool]:
-        return covered(len(self.blocks), spans)
-
-
-def covered(blocks: int, spans: list) -> list[bool]:
-    """For each block, whether one of the spans from ``first`` up to ``end`` holds it."""
-    steps = [0] * (blocks + 1)
-    for span in spans:
-        steps[span.first] += 1
-        steps[span.end] -= 1
-    return [depth > 0 for depth in accumulate(steps[:-1])]
-
 
 def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1

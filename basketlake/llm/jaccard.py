@@ -79,7 +79,7 @@ def near_copy_classes(
     )
     named = keyed.with_id(keyed.with_id(classes, "key", "id"), "component", "component_id")
     return named.select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", F.expr("key = component AS kept")
+        F.col("id").alias(id_column), F.expr("size AS n_shingles"), "component_id", F.expr("key = component AS kept")
     )
 
 
@@ -169,7 +169,8 @@ def _pairs_with_leaders(postings: DataFrame, similarity: Similarity) -> DataFram
 
 def _undecided(postings: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings of tokens that span several classes, marked if they lie in the token's largest one."""
-    labelled = postings.join(classes.toDF("key", "class"), "key", "left").withColumn("class", F.coalesce("class", "key"))
+    labelled = postings.join(classes.toDF("key", "class"), "key", "left")
+    labelled = labelled.withColumn("class", F.coalesce("class", "key"))
     spanning = (
         labelled.groupBy("token", "class")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -201,7 +202,8 @@ def _pairs_across_classes(undecided: DataFrame, similarity: Similarity) -> DataF
     partners = undecided.where(early | F.col("in_largest")).select(
         "token", (~early).cast("int").alias("lane"), F.struct("key", "size", "rest", "class").alias("other")
     )
-    return _plausible_pairs(tiled_join(outsiders, partners, ["token", "lane"]).where("class <> other.class"), similarity)
+    matches = tiled_join(outsiders, partners, ["token", "lane"])
+    return _plausible_pairs(matches.where("class <> other.class"), similarity)
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:

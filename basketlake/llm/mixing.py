@@ -157,9 +157,8 @@ def _earliest_deadline_cycle(streams: DataFrame) -> DataFrame:
     """The ``slot_in_cycle`` of each ``turn`` of each ``stream``, from a fold over the slots of one cycle."""
     released = "filter(state.streams, s -> s.turn * cycle DIV s.slots <= slot)"
     with_deadline = "s -> struct(((s.turn + 1) * cycle + s.slots - 1) DIV s.slots AS deadline, s.stream, s.turn)"
-    run = """next -> struct(
-        transform(state.streams, s -> struct(s.stream, s.slots, s.turn + int(s.stream = next.stream) AS turn)) AS streams,
-        array_append(state.taken, next) AS taken)"""
+    advanced = "s -> struct(s.stream, s.slots, s.turn + int(s.stream = next.stream) AS turn)"
+    run = f"next -> struct(transform(state.streams, {advanced}) AS streams, array_append(state.taken, next) AS taken)"
     fold = f"""aggregate(
         sequence(0, cycle - 1),
         struct(streams, cast(array() AS array<struct<deadline: bigint, stream: int, turn: bigint>>) AS taken),

@@ -25,7 +25,8 @@ class Graph(NamedTuple):
 
 def graph_of(nodes: int, sources: np.ndarray, targets: np.ndarray) -> Graph:
     """The graph with these edges in both directions, each once and without loops."""
-    edges = np.sort(np.concatenate([sources * nodes + targets, targets * nodes + sources])[np.tile(sources != targets, 2)])
+    sources, targets = sources[sources != targets], targets[sources != targets]
+    edges = np.sort(np.concatenate([sources * nodes + targets, targets * nodes + sources]))
     sources, targets = np.divmod(edges[changes(edges)], nodes)
     return Graph(offsets_of(np.bincount(sources, minlength=nodes)), targets)
 

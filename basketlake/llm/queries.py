@@ -59,8 +59,8 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each stretch of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
-    sequences = pack_sequences(read_table(spark, sf_dir, "documents"), tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return sequence_pieces(sequences).select(
+    docs = read_table(spark, sf_dir, "documents")
+    return sequence_pieces(pack_sequences(docs, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
@@ -97,10 +97,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page written to WARC archives, with repeated payloads as revisits, and indexed from those files."""
     pages, archives = read_table(spark, sf_dir, "pages"), scratch_folder(spark, "archives")
     write_warc(page_chunks(pages, captured_at=datetime.now(timezone.utc)), archives)
-    id_type = pages.schema["page_id"].dataType
-    return record_index(read_warc(spark, archives)).select(
-        F.col("page_id").cast(id_type), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(id_type)
-    )
+    page_id, refers_to = (F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to"))
+    index = record_index(read_warc(spark, archives))
+    return index.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -90,7 +90,7 @@ def maximal_repeats(
     )
 
 
-def _texts(keyed: KeyedRows, text_column: str, *more) -> DataFrame:
+def _texts(keyed: KeyedRows, text_column: str, *more: Column) -> DataFrame:
     return keyed.rows.select("key", F.coalesce(keyed[text_column], F.lit("")).cast("binary").alias("bytes"), *more)
 
 
@@ -124,7 +124,7 @@ def _in_shards(regions: DataFrame, shard_bytes: int) -> DataFrame:
     parts = F.ceil(F.sum(F.octet_length("bytes")) / shard_bytes).alias("parts")
     large = store_for_join(regions.groupBy("home").agg(parts).where("parts > 1"))
     sharded = regions.join(large, "home", "left").selectExpr(
-        "xxhash64(home, pmod(xxhash64(key, start), parts)) AS shard", "parts IS NOT NULL AS split", "key", "start", "bytes"
+        "key", "start", "bytes", "xxhash64(home, pmod(xxhash64(key, start), parts)) shard", "parts IS NOT NULL split"
     )
     return spread(sharded, "shard").sortWithinPartitions("shard")
 
@@ -169,7 +169,8 @@ class _Shard:
         if not listing:
             yield self._finding(_REMOVED, *self._covered(came_earlier))
         if self.split.any():
-            begins, ends = self._covered(~came_earlier & self.split[self.region] & (suffixes.remaining >= self.min_length))
+            came_first = ~came_earlier & (suffixes.remaining >= self.min_length)
+            begins, ends = self._covered(came_first & self.split[self.region])
             texts = [self.data[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)]
             yield self._finding(_UNSETTLED, begins, ends, bytes=pa.array(texts, pa.binary()))
 
@@ -188,9 +189,8 @@ class _Shard:
     def _finding(self, kind: str, begins: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
         region = self.region[begins]
         shift = self.starts[region] - self.offsets[region]
-        return with_schema(
-            _FINDING, kind=pa.repeat(kind, len(begins)), key=self.keys[region], start=begins + shift, end=ends + shift, **more
-        )
+        kinds = pa.repeat(kind, len(begins))
+        return with_schema(_FINDING, kind=kinds, key=self.keys[region], start=begins + shift, end=ends + shift, **more)
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlake.llm.arrays import slices
-from basketlake.llm.html_outline import Outline, covered
+from basketlake.llm.html_outline import Outline
 from basketlake.llm.staging import KeyedRows, store, store_for_join
 
 HTML_BYTES_AT_ONCE = 4 * 2**20
@@ -113,16 +113,15 @@ def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _delete_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", HTML_BYTES_AT_ONCE):
-        marked = zip(_outlines(batch), batch["around_article"].to_pylist(), batch["everywhere"].to_pylist(), strict=True)
-        results = [_main_text(page, set(around or ()), set(everywhere or ())) for page, around, everywhere in marked]
+        marks = ([set(hashes or ()) for hashes in batch[name].to_pylist()] for name in ("around_article", "everywhere"))
+        results = map(_main_text, _outlines(batch), *marks)
         columns = [batch["id"], batch["url"], *map(pa.array, zip(*results, strict=True))]
         yield pa.record_batch(columns, ["id", "url", "text", "template_chars", "furniture_chars"])
 
 
 def _main_text(page: Outline, around_article: set[int], everywhere: set[int]) -> tuple[str, int, int]:
     recurs, always_recurs = (
-        covered(len(page.blocks), [tree for tree in page.subtrees if tree.hash in hashes])
-        for hashes in (around_article, everywhere)
+        page.covered(tree for tree in page.subtrees if tree.hash in hashes) for hashes in (around_article, everywhere)
     )
     kept, template_chars, furniture_chars = [], 0, 0
     for number, block in enumerate(page.blocks):

@@ -44,14 +44,20 @@ def test_hot_groups_are_connected_with_a_linear_number_of_pairs(spark, monkeypat
     base, passage, verified = prose(1, 150), prose(2, 100), []
     texts = [(edited(base, i, 1), prose(3), f"{passage} {prose(i, i % 60)}")[i % 3] for i in range(600)]
     verify = jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+
+    def counted_verify(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counted_verify)
     assert bag(near_copy_classes(stored(spark, enumerate(texts)))) == brute_force(texts)
     assert sum(verified) < 5 * len(texts)
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, other = prose(1, 100), prose(2, 100)
-    rows = [(None, one, 1, "a"), (9, edited(one, 1, 1), 2, "b"), (4, other, 3, None), (4, other, 3, None), (4, None, 4, "")]
+    rows = [(None, one, 1, "a"), (9, edited(one, 1, 1), 2, "b")]
+    rows += [(4, other, 3, None), (4, other, 3, None), (4, None, 4, "")]
     docs = stored(spark, rows, "doc_id long, text string, key int, component_id string")
     found = bag(near_copy_classes(docs), "doc_id", "component_id", "kept")
     assert found == Counter([(None, 9, False), (9, 9, True), (4, 4, True), (4, 4, False), (4, 4, True)])

@@ -27,7 +27,8 @@ def fair_blocks(schedule):
 def test_a_heavy_source_waits_for_its_release_times(spark):
     weights = {"a": 4, "b": 1, "c": 1, "d": 1, "e": 1}
     docs = corpus(spark, {source: 3 * weight for source, weight in weights.items()})
-    assert fair_blocks(schedule_sources(docs, Mixture(weights, share=1, cycle_slots=8)).collect()) == list("abacadae") * 3
+    schedule = schedule_sources(docs, Mixture(weights, share=1, cycle_slots=8)).collect()
+    assert fair_blocks(schedule) == list("abacadae") * 3
 
 
 def test_blocks_follow_target_weights_and_surplus_is_not_selected(spark, without_broadcasts):

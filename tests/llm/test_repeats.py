@@ -95,7 +95,8 @@ def test_sample_equals_brute_force(spark, sample_folder):
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for text, (spans, kept) in zip(texts, brute_force(texts, 100))
     ]
-    assert [tuple(row)[1:] for row in queries.repeated_bytes(spark, sample_folder).orderBy("doc_id").collect()] == expected
+    found = queries.repeated_bytes(spark, sample_folder).orderBy("doc_id").collect()
+    assert [tuple(row)[1:] for row in found] == expected
 
 
 def test_empty_table(spark):

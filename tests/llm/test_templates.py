@@ -12,6 +12,7 @@ from basketlake.llm.templates import extract_main_text
 from tests.llm.corpora import bag, prose, sample_rows, stored
 
 SCHEMA = "page_id long, url string, html string"
+FRAGMENTS = '<p> </p> <div </div> > <li> <a> <svg> <article> <!-- = " x &#0; <td> </ <hr>'.split()
 
 
 def texts(spark, pages):
@@ -22,12 +23,12 @@ def texts(spark, pages):
 def test_unmarked_templates_go_by_recurrence_on_their_own_host(spark, without_broadcasts):
     def page(number):
         quote = "<p>A quote.</p>" * (number < 4)
-        return f"<div>Our shop</div><div><p>{prose(number)}</p>{quote}<p>Thanks for reading.</p></div><div>Imprint</div>"
+        return f"<div>Our shop</div><div><p>{prose(number)}</p>{quote}<p>Thank you.</p></div><div>Imprint</div>"
 
     own = [(f"https://user@Shop.example:{80 + i}/{i}", page(i)) for i in range(10)]
     others = [("http://other.example/", page(10)), (None, page(11)), ("no host", page(12))]
     assert texts(spark, own + others) == [prose(i) + " A quote." * (i < 4) for i in range(10)] + [
-        f"Our shop {prose(i)} Thanks for reading. Imprint" for i in (10, 11, 12)
+        f"Our shop {prose(i)} Thank you. Imprint" for i in (10, 11, 12)
     ]
 
 
@@ -58,7 +59,7 @@ def test_markup_of_a_single_page(markup, expected):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div </div> > <li> <a> <svg> <article> <!-- = \" x &#0; <td> </ <hr>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_tolerated(fragments):
     page = Outline("".join(fragments))
     assert len(page.blocks) == len(page.furniture) == len(page.in_article)
