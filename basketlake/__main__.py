@@ -70,8 +70,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     thresholds = Thresholds(**{limit.name: getattr(options, limit.name) for limit in fields(Thresholds)})
     lake = Lake(spark, options.lake, cursors=cursors)
     overlap = timedelta(minutes=options.overlap_minutes)
-    choices = {"with_deliveries": options.with_deliveries, "require_holidays": options.require_holidays}
-    record = run_load(lake, source, options.cursor, options.mode, thresholds, options.holiday_country, overlap, **choices)
+    choices = {name: getattr(options, name) for name in ("holiday_country", "with_deliveries", "require_holidays")}
+    record = run_load(lake, source, options.cursor, options.mode, thresholds, overlap=overlap, **choices)
     print(json.dumps(asdict(record), default=str))
 
 

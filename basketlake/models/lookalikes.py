@@ -80,8 +80,8 @@ def similar_customers(
 
 
 def _best(found: DataFrame, neighbours: int) -> DataFrame:
-    distinct = found.drop("neighbour_rank").distinct()
-    return top_per_group(distinct, ["customer_id"], [F.desc("similarity"), "neighbour_id"], neighbours, "neighbour_rank")
+    distinct, order = found.drop("neighbour_rank").distinct(), [F.desc("similarity"), "neighbour_id"]
+    return top_per_group(distinct, ["customer_id"], order, neighbours, "neighbour_rank")
 
 
 def _summed(lists: DataFrame, name: str) -> DataFrame:
@@ -91,7 +91,8 @@ def _summed(lists: DataFrame, name: str) -> DataFrame:
 def _audit(lists: DataFrame, truth: DataFrame) -> tuple[float, int]:
     """The share of the true similarity that is listed, and the number of customers that this rests on."""
     listed = _summed(lists.join(truth, "customer_id", "left_semi"), "listed")
-    found, true, witnesses = truth.join(listed, "customer_id", "left").selectExpr("sum(listed)", "sum(truth)", "count(*)").first()
+    compared = truth.join(listed, "customer_id", "left")
+    found, true, witnesses = compared.selectExpr("sum(listed)", "sum(truth)", "count(*)").first()
     return ((found or 0) / true if witnesses else 1.0), witnesses
 
 

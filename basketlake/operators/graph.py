@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     if count <= edges_per_task:
         return stars_of(edges.repartition(1), "{}").withColumnRenamed("centre", "component")
     members = stars_of(edges.hint("rebalance", "src"), f"xxhash64({level}, {{}})")
-    labels = materialize(members.groupBy("node").agg(F.expr(f"min(struct(xxhash64({level}, centre), centre)).centre star")))
+    lowest_hashed = F.expr(f"min(struct(xxhash64({level}, centre), centre)).centre AS star")
+    labels = materialize(members.groupBy("node").agg(lowest_hashed))
     between = (
         members.join(labels.withColumnRenamed("star", "src"), "node")
         .join(labels.selectExpr("node AS centre", "star AS dst"), "centre")

@@ -245,7 +245,9 @@ class Load:
         self.record.datasets[f"bronze/{dataset}"] = self.lake.bronze.land(dataset, stamped, self.landing)
         return self.lake.bronze.read_run(dataset, self.landing).select(*rows.columns)
 
-    def _land_and_count(self, increment: DataFrame | None, *delivered: DataFrame) -> tuple[DataFrame, quality.SalesCensus]:
+    def _land_and_count(
+        self, increment: DataFrame | None, *delivered: DataFrame
+    ) -> tuple[DataFrame, quality.SalesCensus]:
         """Land the new sales, and return the current lines of the whole history with their census.
 
         Bronze is listed only once, so what another job lands from now on cannot be published unchecked.

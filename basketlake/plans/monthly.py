@@ -43,7 +43,8 @@ class _MonthlyTable:
         """The rows that stay are read month by month already, so only the added ones are gathered."""
         if months:
             kept = join_null_safe(self.read(months), removed.select(*self.key), self.key, "left_anti")
-            rows = kept.select("*", month_name(self.date_column)).unionByName(self._gathered(added.select(*kept.columns)))
+            new = self._gathered(added.select(*kept.columns))
+            rows = kept.select("*", month_name(self.date_column)).unionByName(new)
             self.store.replace_partitions(self.name, rows, "month", months)
 
 

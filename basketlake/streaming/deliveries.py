@@ -24,10 +24,13 @@ from basketlake.streaming.sink import maintain, start_stream
 def land_continuously(records: DataFrame, lake: Lake, name: str = "files", every: str | None = None) -> StreamingQuery:
     """Land each micro-batch as a Bronze run. The batch number is in the run id, so a replay finds it there."""
 
+    def run_id(batch_id: int) -> str:
+        return f"{name}-{batch_id:09d}"
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        land_deliveries(lake.bronze, batch, Landing(f"{name}-{batch_id:09d}", lake.claim_landing_time()))
+        land_deliveries(lake.bronze, batch, Landing(run_id(batch_id), lake.claim_landing_time()))
 
-    has_output = any(lake.bronze.has_run(landed, f"{name}-{0:09d}") for landed in ("ventas_delivered", "ventas_rejected"))
+    has_output = any(lake.bronze.has_run(landed, run_id(0)) for landed in ("ventas_delivered", "ventas_rejected"))
     return start_stream(records, f"{lake.root}/control/streams/{name}", on_batch, has_output, every)
 
 

@@ -37,7 +37,7 @@ def apply_once(store: Store, batch: DataFrame, batch_id: int, apply: Callable[[S
     """Commit a batch's changes together with its number, and recognise that number if the batch is replayed."""
     committed = store.notes.get("batch_id", -1)
     if batch_id < committed:
-        raise CheckpointLostError(f"batch {batch_id} follows batch {committed}: the checkpoint is not that of this store")
+        raise CheckpointLostError(f"batch {batch_id} follows batch {committed}: the checkpoint is another store's")
     if batch_id == committed:
         # Spark's own state for this batch is only saved if the batch is computed.
         batch.write.format("noop").mode("append").save()

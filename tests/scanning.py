@@ -15,8 +15,9 @@ def rows_scanned(spark: SparkSession, folder: Path, job: Callable[[], object]) -
 
     def measure(frame: DataFrame) -> None:
         leaves = frame.select("*")._jdf.queryExecution().sparkPlan().collectLeaves()
-        for scan in map(leaves.apply, range(leaves.size())):
-            if scan.nodeName().startswith("Scan parquet") and str(folder) in scan.relation().location().rootPaths().toString():
+        scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+        for scan in scans:
+            if str(folder) in scan.relation().location().rootPaths().toString():
                 (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
                 counts.append(scan.metrics().apply("numOutputRows").value())
 

@@ -15,7 +15,7 @@ from basketlake.queries.catalogue import QUERIES
 from tests.awkward_tables import awkward_tables
 from tests.building import hour, version, write_tables
 
-BASKETS = [("C1", "AX"), ("C1", "AX"), ("C2", "BX"), ("C2", "BX"), ("C3", "A"), ("C3", "B"), ("C4", "X"), (None, [None])]
+BASKETS = [*[("C1", "AX")] * 2, *[("C2", "BX")] * 2, ("C3", "A"), ("C3", "B"), ("C4", "X"), (None, [None])]
 DAY = date(2025, 6, 30)
 LIFT = 2 * 8 / (3 * 5)
 SCORE_TO_X, SCORE_FROM_X = 2 / 3 * LIFT * math.log(3), 2 / 5 * LIFT * math.log(3)

@@ -7,7 +7,8 @@ from tests.small_shop import LIFT, invoice, shop
 
 
 def invoices(*baskets, **values):
-    return [line for number, basket in enumerate(baskets) for line in invoice(f"{values}{number}", "C1", basket, **values)]
+    named = {f"{values.get('day')}-{number}": basket for number, basket in enumerate(baskets)}
+    return [line for name, basket in named.items() for line in invoice(name, "C1", basket, **values)]
 
 
 def test_support_counts_a_product_once_per_invoice_and_empty_baskets_in_the_total(query):
@@ -54,7 +55,8 @@ def test_drift_across_new_year(query):
     sales += invoices("AB", "AB", "CD", "EF", "EF", day=date(2025, 1, 1))
     assert_rows(
         query("affinity_drift", ventas=sales),
-        [("A", "B", "held", 2, 2, 2.0, 2.5), ("C", "D", "faded", 2, 1, 2.0, 5.0), ("E", "F", "appeared", 0, 2, None, 2.5)],
+        [("A", "B", "held", 2, 2, 2.0, 2.5), ("C", "D", "faded", 2, 1, 2.0, 5.0)]
+        + [("E", "F", "appeared", 0, 2, None, 2.5)],
     )
 
 

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -186,6 +187,7 @@ def test_faint_look_alikes_are_found_among_many_customers(spark):
         "string(id DIV 22) AS customer_id", f"string(pmod(xxhash64({drawn_by}, id % 22), 6000)) AS product_id"
     )
     sets = held.toPandas().groupby("customer_id").product_id.agg(set).to_dict()
-    mates = ((sets[str(one)], sets[str(one // 6 * 6 + (one + step) % 6)]) for one in range(customers) for step in range(1, 6))
+    groups = ([sets[str(first + place)] for place in range(6)] for first in range(0, customers, 6))
+    mates = (pair for group in groups for pair in permutations(group, 2))
     planted = sum(value for a, b in mates if (value := len(a & b) / len(a | b)) >= 0.15)
     assert lookalikes.similar_customers(held.distinct()).agg(F.sum("similarity")).first()[0] >= 0.95 * planted

@@ -98,7 +98,8 @@ def test_holidays_are_read_from_a_folder_of_saved_responses(spark, tmp_path):
 
 
 def test_both_parsers_accept_repeated_keys_and_refuse_text_after_the_record(spark):
-    sound = payload()[:-1] + ', "x": {"a": 1, "a": 2}, "nu_item_doc_ventas": "1", "nu_item_doc_ventas": 100000000000000000000}'
+    repeats = ', "x": {"a": 1, "a": 2}, "nu_item_doc_ventas": 100000000000000000000}'
+    sound = payload(nu_item_doc_ventas="overridden")[:-1] + repeats
     delivered = records(spark, [sound, payload() + ",null] junk", payload() + ', {"_end": ""}] junk'])
     assert_rows(deliveries.typed_records(delivered).select("error"), [(None,), ("unreadable",), ("unreadable",)])
     breaches = deliveries.contract_breaches(delivered, contract("source", "ventas")).where("problem <> 'missing'")

@@ -210,7 +210,8 @@ def test_unfit_deliveries_wait_in_quarantine_until_the_masters_know_them(spark,
     clients = [{"cd_numero_cliente": key} for key in ("C1", "C2", "C9")]
     record = run_load(lake, source(spark, FIRST, clientes=clients), mode=Mode.FORCED, with_deliveries=True)
     assert record.datasets["silver/fact_sales"] == 7
-    assert_rows(lake.read("quarantine", "ventas_delivered").select("nu_factura", "hold_reason"), [("F8", "too_precise")])
+    held = lake.read("quarantine", "ventas_delivered")
+    assert_rows(held.select("nu_factura", "hold_reason"), [("F8", "too_precise")])
 
 
 def test_the_sample_deliveries_do_not_block_a_load(spark, sample_folder, tmp_path):

@@ -30,7 +30,8 @@ def test_equal_evidence_ranks_by_product_and_shares_the_score(query):
 def test_an_invoice_without_revenue_lowers_the_value_of_its_product(query):
     assert_rows(
         query("opportunity_value", ventas=shop(F7={"amount": None})),
-        [("C1", 1, 4.0, 40.0, 0.1), ("C2", 1, 4.0, 40.0, 0.1), ("C3", 1, 16 / 3, 20.0, 4 / 15), ("C4", 2, 8.0, 0.0, None)],
+        [("C1", 1, 4.0, 40.0, 0.1), ("C2", 1, 4.0, 40.0, 0.1)]
+        + [("C3", 1, 16 / 3, 20.0, 4 / 15), ("C4", 2, 8.0, 0.0, None)],
     )
 
 
@@ -99,7 +100,8 @@ def test_age_halves_a_score_and_an_undated_product_supports_nothing(query):
     sales = shop(F3=days_ago(360), F4=days_ago(180), F5=days_ago(1), F7={"day": None})
     assert_rows(
         query("recency_weighted_recommendations", ventas=sales),
-        [("C1", "B", 1, SCORE_FROM_X, "X", 0), ("C2", "A", 1, SCORE_FROM_X / 2, "X", 180), ("C3", "X", 1, SCORE_TO_X, "B", 0)],
+        [("C1", "B", 1, SCORE_FROM_X, "X", 0), ("C2", "A", 1, SCORE_FROM_X / 2, "X", 180)]
+        + [("C3", "X", 1, SCORE_TO_X, "B", 0)],
     )
 
 

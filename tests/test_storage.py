@@ -160,7 +160,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         ("fc_movimiento", "timestamp_ntz", "2026-05-01", "2026-05-01 08:00:00"),
     ],
 )
-def test_a_wider_source_type_lands_with_equal_values_or_not_at_all(spark, tmp_path, batch, column, kind, fitting, too_fine):
+def test_a_wider_type_lands_with_equal_values_or_not_at_all(spark, tmp_path, batch, column, kind, fitting, too_fine):
     bronze, sound = Bronze(spark, tmp_path), batch.withColumn(column, F.lit(fitting).cast(kind))
     with pytest.raises(DataContractError, match=f"{column} .* cannot hold {too_fine}"):
         bronze.land("ventas", scratch.materialize(batch.withColumn(column, F.lit(too_fine).cast(kind))), LANDING)
