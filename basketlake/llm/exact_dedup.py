@@ -48,7 +48,7 @@ def find_copies(
     equals the empty one. A null id loses to every other id, and a repeated row is a copy like any other.
     Texts of any length are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
-    carried = F.struct(column(id_column), *map(column, carry))
+    carried = F.struct(*map(column, dict.fromkeys([id_column, *carry])))
     verdicts = _judge(docs, id_column, text_column, normalise, keep, carried)
     return verdicts.select(
         F.col("id").alias(id_column), "keep_id", "group_size", "kept", *(F.col("row")[c].alias(c) for c in carry)

@@ -1,7 +1,7 @@
 """Language identification by the nearest of several centroids per language.
 
-A text becomes a unit vector of TF-IDF weights over its hashed byte n-grams, with case and punctuation taken
-away. Spherical k-means gives each language several centroids, so that its scripts and registers need not
+A text becomes a unit vector of TF-IDF weights over its hashed byte n-grams, without case, digits and ASCII
+punctuation. Spherical k-means gives each language several centroids, so that its scripts and registers need not
 resemble each other. A text gets the language of the centroid with the greatest cosine, and is rejected if it
 lies much farther from it than texts of that language and length usually do.
 

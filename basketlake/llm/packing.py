@@ -13,12 +13,12 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from basketlake.llm.staging import column
 from basketlake.llm.tokenizing import BatchTokenizer
 
 TEXT_BYTES_AT_ONCE = 2 * 2**20
-SEQUENCES_PER_TASK_BITS = 32
+SEQUENCES_PER_PARTITION_BITS = 32
 ID_BYTES = 4
 
 
@@ -91,8 +91,10 @@ def pack_sequences(
             yield _Tokenised(batch["id"], np.insert(tokens, offsets[1:], end_id), np.diff(offsets) + 1)
 
     def pack(batches):
-        next_id = TaskContext.get().partitionId() << SEQUENCES_PER_TASK_BITS
-        for parts in gathered(tokenise(batches), lambda part: len(part.tokens), pool_tokens):
+        if (first := next(batches, None)) is None:
+            return
+        next_id = first["partition"][0].as_py() << SEQUENCES_PER_PARTITION_BITS
+        for parts in gathered(tokenise(chain([first], batches)), lambda part: len(part.tokens), pool_tokens):
             ids, tokens, lengths = zip(*parts, strict=True)
             pool = _Tokenised(pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(lengths))
             sequences = _sequences(pool, place(pool.lengths, capacity, cost, min_cut), cost, next_id, id_column)
@@ -100,6 +102,7 @@ def pack_sequences(
             yield sequences
 
     rows = docs.select(column(id_column).alias("id"), column(text_column).cast("binary").alias("text"))
+    rows = rows.withColumn("partition", F.spark_partition_id())
     piece = f"`{id_column}` {rows.dtypes[0][1]}, start long, length long, doc_tokens long, offset long"
     schema = f"sequence_id long, n_tokens long, cost double, token_ids binary, pieces array<struct<{piece}>>"
     padding = F.expr(f"if(bit_count(n_tokens) = 1, 0, {capacity} - n_tokens) AS padding")

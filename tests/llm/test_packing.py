@@ -86,7 +86,9 @@ def test_odd_rows_round_trip(spark, tokenizer):
         for i, token in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist())
     )
     assert found == Counter((doc, *at) for doc, text, _ in rows for at in enumerate([*ids_of(tokenizer, text), 7]))
-    for tokens, padding in sequences.select("n_tokens", "padding").collect():
+    in_one_task = sequences.coalesce(1).select("sequence_id", "n_tokens", "padding").collect()
+    assert len({row.sequence_id for row in in_one_task}) == len(in_one_task)
+    for _, tokens, padding in in_one_task:
         assert padding == (0 if tokens.bit_count() == 1 else 96 - tokens)
 
 
