@@ -34,7 +34,7 @@ class Mixture:
     exponent: float = 0.5
     share: float = 0.8
     block_rows: int = 1
-    cycle_slots: int = 2048
+    cycle_slots: int = 2400
     seed: int = 0
 
     def __post_init__(self):
@@ -133,20 +133,22 @@ def _with_slots(streams: DataFrame, mixture: Mixture) -> DataFrame:
     """Each stream's ``slots`` in a ``cycle``, and the ``horizon`` in slots before which no stream runs dry.
 
     Streams fill up in the order of blocks per unit of weight. The level at which the budget is spent is the
-    highest of those that result from taking the first so many streams whole.
+    highest of those that result from taking the first so many streams whole. A mixture shorter than the longest
+    cycle is a single cycle of whole blocks.
     """
     filling = "ORDER BY blocks / wanted, stream ROWS BETWEEN"
     taken_whole = f"coalesce(sum(blocks) OVER ({filling} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
     still_wanted = f"sum(wanted) OVER ({filling} CURRENT ROW AND UNBOUNDED FOLLOWING)"
     steps = {
         "blocks": f"(n_rows + {mixture.block_rows - 1}) DIV {mixture.block_rows}",
-        "level": f"(double({mixture.share}) * sum(blocks) OVER () - {taken_whole}) / {still_wanted}",
-        "quota": "least(blocks, greatest(1, ceil(round(max(level) OVER () * wanted, 6))))",
-        "budget": "sum(quota) OVER ()",
-        "resolution": f"least(budget, {mixture.cycle_slots})",
-        "slots": "quota * resolution DIV budget",
+        "length": f"double({mixture.share}) * sum(blocks) OVER ()",
+        "level": f"(length - {taken_whole}) / {still_wanted}",
+        "fair_quota": "least(blocks, max(level) OVER () * wanted)",
+        "quota": f"if(length > {mixture.cycle_slots}, fair_quota, greatest(1, ceil(round(fair_quota, 6))))",
+        "cycles": f"greatest(1, sum(quota) OVER () / {mixture.cycle_slots})",
+        "slots": "floor(round(quota / cycles, 6))",
         "cycle": "sum(slots) OVER ()",
-        "horizon": "budget * cycle DIV resolution",
+        "horizon": "least(ceil(round(cycles * cycle, 6)), min(blocks * cycle DIV nullif(slots, 0)) OVER ())",
     }
     for name, sql in steps.items():
         streams = streams.withColumn(name, F.expr(sql))
