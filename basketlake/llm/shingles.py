@@ -73,7 +73,7 @@ def shingle_census(texts: DataFrame, words_per_shingle: int) -> ShingleCensus:
     census = store(blocks.groupBy("kind", "bucket").applyInArrow(_read_bucket, from_arrow_schema(_CENSUS)))
     tokens = (
         census.where("token IS NOT NULL")
-        .groupBy("token", "frequency", "members", "crowds")
+        .groupBy("token", "frequency", *(F.sort_array(name).alias(name) for name in ("members", "crowds")))
         .agg(F.sum("weight").alias("weight"))
     )
     through_crowds = tokens.select("token", "frequency", "weight", F.explode_outer("crowds").alias("crowd")).join(
