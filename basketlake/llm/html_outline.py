@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -28,9 +28,10 @@ ENDS_SIBLING["tr"] = {"td", "th", "tr"}
 # Tags, and words in a class, id or role, by which a page marks something as not being its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar trending""".split()
 )
 
 _MARKUP = re.compile(
@@ -41,6 +42,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A class such as has-sidebar or tag-cookies describes an element and does not name it.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -70,7 +73,8 @@ class Outline:
     """``blocks`` in page order, their ``subtrees``, and for each block whether it is ``in_article`` or ``furniture``.
 
     Furniture is what the page's own markup sets apart from its article. A page that declares no article has one
-    inferred, the smallest container of most of its prose, and outside it only lists of links count as furniture.
+    inferred: the smallest container of most of its prose. Unless that also holds the title it is only a guess, and
+    then nothing but lists of links is furniture for lying outside it.
     """
 
     def __init__(self, html: str):
@@ -185,20 +189,32 @@ class Outline:
         def prose(element: _Element) -> int:
             return before[element.end] - before[element.first]
 
-        articles = [element for element in self._closed if element.tag == "article" and prose(element)]
-        best = max(articles, key=lambda element: (element.holds_title, prose(element)), default=None)
-        declared = [e for e in articles if (e.path, e.holds_title) == (best.path, best.holds_title)]
-        if not (best and (best.holds_title or 5 * sum(map(prose, declared)) >= before[-1])):
-            declared = [element for element in self._closed if _is_main(element) and prose(element)]
-        containers = (e for e in self._closed if e.tag in ("", "body", "div", "section", "td"))
-        inferred = [element for element in containers if 3 * prose(element) >= 2 * before[-1]][:1]
-        self.in_article = self.covered(declared or inferred)
+        article, certain = _find_article(self._closed, prose, before[-1])
+        self.in_article = self.covered(article)
         self.furniture = [
-            furniture or not inside and (bool(declared) or links)
+            furniture or not inside and (certain or links)
             for furniture, inside, links in zip(marked, self.in_article, self._only_links, strict=True)
         ]
 
 
+def _find_article(
+    elements: list[_Element], prose: Callable[[_Element], int], page_prose: int
+) -> tuple[list[_Element], bool]:
+    """The elements that make up the article, and whether that is certain. Inner elements come before outer ones."""
+    articles = [element for element in elements if element.tag == "article" and prose(element)]
+    if best := max(articles, key=lambda element: (element.holds_title, prose(element)), default=None):
+        alike = [e for e in articles if (e.path, e.holds_title) == (best.path, best.holds_title)]
+        if best.holds_title or 5 * sum(map(prose, alike)) >= page_prose:
+            return alike, True
+    if mains := [element for element in elements if _is_main(element) and prose(element)]:
+        return mains, True
+    for best in elements:
+        if best.tag in ("", "body", "div", "section", "td") and 3 * prose(best) >= 2 * page_prose:
+            alike = [e for e in elements if (e.path, e.words) == (best.path, best.words) and prose(e)]
+            return (alike, True) if best.holds_title else ([best] * bool(page_prose), False)
+    return [], False
+
+
 def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
 
@@ -209,7 +225,8 @@ def _naming_words(attributes: str) -> set[str]:
     for name, *quoted in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), "".join(quoted)
         if name in ("class", "id", "role"):
-            readable = (part for part in re.split(r"[\s_-]+", value) if part.rstrip("0123456789").isalpha())
+            parts = re.split(r"[\s_-]+", _DESCRIPTIVE_CLASS.sub("", value))
+            readable = (part for part in parts if part.rstrip("0123456789").isalpha())
             words.update(word.lower() for part in readable for word in _NAME_PART.findall(part))
         if name == "hidden" or name == "style" and _INVISIBLE.search(value.lower()):
             words.add("=hidden")

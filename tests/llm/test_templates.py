@@ -49,6 +49,9 @@ def test_copies_of_an_article_are_not_a_template(spark):
         ('<form><div class="has-sidebar"><article><h1>T</h1>b</article></div></form>', "T b"),
         ('<div class="cookieNotice">c</div><ul><li><a href=/>Home</a><li><a>Up</a></ul><div><p>body</div>', "body"),
         ('<article><p hidden>h<p style="display: none">i<p>shown<table><tr><td>1<td>2</table></article>', "shown 1 2"),
+        ('<div class="page-with-sidebar tag-cookies"><p>recipe</div>', "recipe"),
+        ('<div class=k><h1>T</h1>first part</div><div class=q>$</div><div class=k>end', "T first part end"),
+        ("<ul><li><a href=/>Only</a><li><a>links</a></ul>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:30],
