@@ -99,7 +99,7 @@ def _census(keyed: KeyedRows, text_column: str, similarity: Similarity) -> Shing
 def _linked(census: ShingleCensus, similarity: Similarity) -> DataFrame:
     """The ``key`` and ``component`` of every document that has a link."""
     profiles = store(_profiles(census, similarity))
-    firsts = profiles.groupBy("twin").agg(F.min("key").alias("first"))
+    firsts = store_for_join(profiles.groupBy("twin").agg(F.min("key").alias("first")), row_bytes="64")
     twins = store_for_join(profiles.join(firsts, "twin").where("key <> first").select("key", "first"))
     postings = store(
         profiles.join(twins, "key", "left_anti").selectExpr(
@@ -164,13 +164,13 @@ def _plausible_pairs(matches: DataFrame, similarity: Similarity) -> DataFrame:
 def _pairs_with_leaders(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """A token's leader has the least before it in its order, which makes it the likeliest original of its group."""
     leaders = postings.groupBy("token").agg(F.expr("min(struct(size / rest, key, size, rest)) AS other"))
-    return _plausible_pairs(postings.join(leaders, "token"), similarity)
+    return _plausible_pairs(postings.join(store_for_join(leaders, row_bytes="80"), "token"), similarity)
 
 
 def _undecided(postings: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings of tokens that span several classes, marked if they lie in the token's largest one."""
     labelled = postings.join(classes.toDF("key", "class"), "key", "left")
-    labelled = labelled.withColumn("class", F.coalesce("class", "key"))
+    labelled = store(labelled.withColumn("class", F.coalesce("class", "key")))
     spanning = (
         labelled.groupBy("token", "class")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -183,7 +183,7 @@ def _undecided(postings: DataFrame, classes: DataFrame, similarity: Similarity)
         .where("classes > 1")
     )
     return (
-        labelled.join(spanning, "token")
+        labelled.join(store_for_join(spanning, row_bytes="64"), "token")
         .where(similarity.reached(F.col("rest"), F.col("size"), F.col("smallest")))
         .selectExpr("token", "key", "size", "rest", "class", "class = largest_class AS in_largest")
     )

@@ -54,7 +54,8 @@ def store(frame: DataFrame) -> DataFrame:
 def store_for_join(frame: DataFrame, row_bytes: str = "32") -> DataFrame:
     """Store the narrow side of a join with the corpus. It is broadcast only if its measured size allows.
 
-    ``row_bytes`` is SQL for the size of a row in memory. Above the limit the join shuffles both sides.
+    ``row_bytes`` is SQL for the size of a row in memory. Above the limit the join shuffles both sides, and Spark
+    splits the partitions of a hot key. It could not do that if this side were aggregated in the join's own stage.
     """
     stored, measured = store_measured(frame, bytes=f"coalesce(sum({row_bytes}), 0)")
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
