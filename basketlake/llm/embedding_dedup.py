@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.arrays import flat
 from basketlake.llm.proximity_graph import build_edges, cosines, graph_of, greedy_search
-from basketlake.llm.staging import KeyedRows, spread, store
-from basketlake.llm.vector_cells import overlapping_cells
+from basketlake.llm.staging import KeyedRows, spread, store, store_measured
+from basketlake.llm.vector_cells import overlapping_cells, with_cell_totals
 from basketlake.llm.vectors import unit_matrix
 from basketlake.operators.graph import connected_components
 
@@ -86,7 +86,7 @@ def near_duplicate_vectors(
         raise RecallError(f"recall is {recall:.3f} after {ATTEMPTS} attempts, below {index.min_recall}")
 
     components = connected_components(found.selectExpr("key AS src", "root AS dst")).toDF("key", "component")
-    of_points = links.join(components, "key").withColumnRenamed("key", "point")
+    of_points = store(links.join(components, "key").withColumnRenamed("key", "point"))
     verdicts = (
         keyed.rows.select("key", keyed[id_column].alias("id"))
         .join(members.join(of_points, "point", "left"), "key", "left")
@@ -125,12 +125,14 @@ def _distinct_points(
 
 def _with_cores(cells: DataFrame, shard_size: int) -> DataFrame:
     """Mark the central points of oversized cells as ``in_core``, and describe each cell's ``core``."""
-    marked = store(cells.withColumn("in_core", F.col("central") & (F.col("size") > shard_size)))
-    # A point that reached several cells on earlier levels could have its pairs counted twice, so it is searched for.
-    once = marked.groupBy("key").agg((F.count("*") == 1).alias("once"))
-    marked = marked.join(once, "key").withColumn("in_core", F.expr("in_core AND once"))
-    core = F.struct(F.count("*").alias("size"), F.sum("copies").alias("copies"), F.min("key").alias("root"))
-    return store(marked.join(marked.where("in_core").groupBy("cell").agg(core.alias("core")), "cell", "left"))
+    in_core = F.col("central") & (F.col("size") > shard_size)
+    marked, found = store_measured(cells.withColumn("in_core", in_core), in_cores="count_if(in_core)")
+    if found["in_cores"]:
+        # The pairs of a point that reached several cells on earlier levels could be counted twice.
+        once = marked.groupBy("key").agg((F.count("*") == 1).alias("once"))
+        marked = store(marked.join(once, "key").withColumn("in_core", F.expr("in_core AND once")))
+    core = "count_if(in_core) AS size, sum(if(in_core, copies, 0)) AS copies, min(if(in_core, key, NULL)) AS root"
+    return with_cell_totals(marked, F.expr(f"struct({core}) AS core"))
 
 
 def _core_links(cells: DataFrame) -> DataFrame:
@@ -139,8 +141,8 @@ def _core_links(cells: DataFrame) -> DataFrame:
 
 def _in_shards(cells: DataFrame, shard_size: int) -> DataFrame:
     """A cell that fits is one shard. A larger one is hashed into parts, the core's last, and two parts are a shard."""
-    core_parts = F.expr(f"ceil(2 * coalesce(core.size, 0) / {shard_size})")
-    outer_parts = F.expr(f"if(size <= {shard_size}, 1, ceil(2 * (size - coalesce(core.size, 0)) / {shard_size}))")
+    core_parts = F.expr(f"ceil(2 * core.size / {shard_size})")
+    outer_parts = F.expr(f"if(size <= {shard_size}, 1, ceil(2 * (size - core.size) / {shard_size}))")
     draw, in_core = F.xxhash64("key"), F.col("in_core")
     part = F.when(in_core, outer_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, outer_parts))
     partners = outer_parts + F.when(in_core, 0).otherwise(core_parts)
@@ -216,11 +218,11 @@ def _roots(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 
 def _brute_force_links(points: DataFrame, min_cosine: float) -> DataFrame:
     """The ``true_links`` of each audited point, from every block of them against every block of their group."""
-    blocks = points.groupBy("cell").agg(
+    sized = with_cell_totals(
+        points,
         F.ceil(F.count_if("audited") / AUDIT_BLOCK).alias("query_blocks"),
         F.ceil(F.count("*") / AUDIT_BLOCK).alias("row_blocks"),
-    )
-    sized = points.join(blocks.where("query_blocks > 0"), "cell")
+    ).where("query_blocks > 0")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.selectExpr(

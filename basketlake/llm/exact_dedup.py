@@ -133,7 +133,7 @@ def _close_runs(rows: DataFrame, keep: str) -> DataFrame:
     leaders = rows.where("kept").select("content", "open_run", "id", "group_size")
     best = "min(struct(id IS NULL, id, open_run))" if keep == "smallest" else "max(struct(id, open_run))"
     groups = leaders.groupBy("content").agg(F.expr(best).alias("best"), F.sum("group_size").alias("total"))
-    verdicts = leaders.join(groups, "content").select("open_run", "best", "total")
+    verdicts = leaders.join(store(groups), "content").select("open_run", "best", "total")
     return (
         rows.join(verdicts, "open_run")
         .withColumns(

@@ -87,7 +87,7 @@ def extract_main_text(
 
 def _site_templates(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
     """Each ``host``'s recurring ``subtree`` hashes, and whether they are deleted ``everywhere`` on a page."""
-    totals = hashed.groupBy("host").agg(F.count_distinct("article").alias("total"))
+    totals = store_for_join(hashed.groupBy("host").agg(F.count_distinct("article").alias("total")))
     counts = (
         hashed.select("host", "article", F.explode("subtrees").alias("subtree"))
         .groupBy("host", "subtree")

@@ -8,10 +8,10 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlake.llm.staging import store, store_measured
+from basketlake.llm.staging import store, store_for_join, store_measured
 from basketlake.llm.vectors import spherical_kmeans, unit_matrix
 from basketlake.operators.frames import top_per_group, union_all
 
@@ -38,7 +38,8 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
     def fit(sample: pa.Table) -> pa.Table:
         return _centroids(sample, radius, CELLS_PER_FULL_SIZE * overlap / max_size)
 
-    finished, pending = [], _with_sizes(points)
+    size = F.count("*").alias("size")
+    finished, pending = [], with_cell_totals(points, size)
     for level in count():
         drawn = pending.withColumn("draw", F.xxhash64(F.lit(level), "key"))
         sample = top_per_group(drawn, ["cell"], ["draw"], SAMPLE_PER_CELL)
@@ -54,7 +55,7 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
                 "key long, copies long, vector array<double>, cell string, central boolean, parent_size long",
             )
         )
-        sized = _with_sizes(assigned)
+        sized = with_cell_totals(assigned, size)
         divisible = (F.col("size") > max_size) & (2 * F.col("size") <= F.col("parent_size"))
         finished.append(sized.where(~divisible).drop("parent_size"))
         pending, found = store_measured(sized.where(divisible).drop("parent_size"))
@@ -62,8 +63,9 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
             return union_all(finished)
 
 
-def _with_sizes(points: DataFrame) -> DataFrame:
-    return points.join(points.groupBy("cell").agg(F.count("*").alias("size")), "cell")
+def with_cell_totals(points: DataFrame, *totals: Column) -> DataFrame:
+    """Add some aggregates of each point's cell."""
+    return points.join(store_for_join(points.groupBy("cell").agg(*totals), "80 + octet_length(cell)"), "cell")
 
 
 def _centroids(sample: pa.Table, radius: float, centroids_per_point: float) -> pa.Table:

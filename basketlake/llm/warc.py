@@ -291,8 +291,9 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
         )
     )
     originals = digests.groupBy("digest").agg(F.max("candidate").alias("original"), F.count("*").alias("copies"))
-    revisits = digests.join(originals.where("copies > 1"), "digest").where("candidate.key <> original.key")
-    return store_for_join(revisits.select("candidate.key", "original"), row_bytes="150 + octet_length(original.uri)")
+    row_bytes = "200 + octet_length(original.uri)"
+    copies = digests.join(store_for_join(originals.where("copies > 1"), row_bytes), "digest")
+    return store_for_join(copies.where("candidate.key <> original.key").select("candidate.key", "original"), row_bytes)
 
 
 def _record_id(name: Column) -> Column:
