@@ -1,12 +1,12 @@
-import multiprocessing
 import os
+import sys
 from collections import defaultdict
-from concurrent.futures import ProcessPoolExecutor
-from functools import partial
+from functools import cache, partial
 
 import pytest
 
 from tests.sessions import sample_tables, start_session
+from tests.side_by_side import run_side_by_side
 from tests.small_shop import run_query
 from tests.sql_comparisons import TABLES, compare_with_sql
 
@@ -20,22 +20,29 @@ def _is_sql_comparison(item: pytest.Item) -> bool:
     return item.name.startswith("test_query_matches_sql[")
 
 
-def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    items.sort(key=_is_sql_comparison)
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    """Use ``TEST_PROCESSES`` processes, by default one for every two cores. The long comparisons with SQL go first."""
+    groups = defaultdict(list)
+    for item in sorted(session.items, key=_is_sql_comparison, reverse=True):
+        groups[item.callspec.params["tables"] if _is_sql_comparison(item) else item.path].append(item)
+    processes = min(int(os.environ.get("TEST_PROCESSES", min(4, (os.cpu_count() or 1) // 2))), len(groups))
+    if processes < 2 or session.testsfailed or session.config.option.collectonly or sys.platform != "linux":
+        return None
+    run_side_by_side(session, list(groups.values()), processes)
+    return True
 
 
-@pytest.fixture(scope="session", autouse=True)
+@pytest.fixture(scope="session")
 def sql_comparisons(request, tmp_path_factory):
-    """The selected comparisons with SQL. They run in a second process beside the other tests, and report last."""
-    selected = defaultdict(list)
-    for item in filter(_is_sql_comparison, request.session.items):
-        selected[item.callspec.params["tables"]].append(item.callspec.params["name"])
-    worker = ProcessPoolExecutor(max_workers=1, mp_context=multiprocessing.get_context("spawn"))
-    yield {
-        tables: worker.submit(compare_with_sql, names, tables, tmp_path_factory.mktemp(tables))
-        for tables, names in selected.items()
-    }
-    worker.shutdown(cancel_futures=True)
+    """For a kind of tables, the outcome of all its selected comparisons with SQL, which run together."""
+
+    @cache
+    def outcomes(tables: str) -> dict[str, str | None]:
+        selected = [item.callspec.params for item in filter(_is_sql_comparison, request.session.items)]
+        names = [params["name"] for params in selected if params["tables"] == tables]
+        return compare_with_sql(names, tables, tmp_path_factory.mktemp(tables))
+
+    return outcomes
 
 
 @pytest.fixture(scope="session")
