@@ -179,23 +179,23 @@ def reconcile(source_versions: DataFrame, landed_versions: DataFrame) -> DataFra
 def cursor_backlog(control: DataFrame, versions: DataFrame) -> DataFrame:
     """Per cursor the ``pending_rows`` after it and the ``candidate`` it would move to, in one pass over sales.
 
-    The control table has a row per load, not per sale, so its positions are read to build the conditions.
+    The control table has a row per load, not per sale, so its positions are read. Each sale is counted under the
+    last position that it lies after, and a cursor's backlog is that of its own position and all later ones.
     """
     positions = [row[0] for row in control.select("last_processed_at").distinct().collect()]
-    if not positions:
-        return control.selectExpr("*", "0L AS pending_rows", "last_processed_at AS candidate")
-    backlogs = []
-    for position in positions:
-        cursor = f"TIMESTAMP_NTZ '{position}'" if position else "CAST(NULL AS timestamp_ntz)"
-        pending = f"ts_movimiento > {cursor}" if position else "true"
-        backlogs.append(
-            f"struct({cursor} AS position, count_if({pending}) AS pending_rows,"
-            f" max(ts_movimiento) FILTER (WHERE {pending}) AS candidate)"
-        )
-    earliest = None if None in positions else min(positions)
-    measured = posted_after(versions, earliest).agg(F.expr(f"array({', '.join(backlogs)}) AS backlogs"))
-    per_position = measured.selectExpr("inline(backlogs)")
-    return control.join(per_position, F.expr("last_processed_at <=> position")).drop("position")
+    earliest = None if None in positions else min(positions, default=None)
+    times = F.lit([str(position) for position in positions if position]).cast("array<timestamp_ntz>")
+    passed = F.array_max(F.filter(times, lambda position: position < F.col("ts_movimiento")))
+    stretches = (
+        posted_after(versions, earliest)
+        .groupBy(passed.alias("last_processed_at"))
+        .agg(F.expr("count(*) AS sales"), F.expr("max(ts_movimiento) AS latest"))
+    )
+    # This window spans two rows per cursor.
+    from_here = "OVER (ORDER BY last_processed_at DESC NULLS LAST)"
+    backlog = f"coalesce(sum(sales) {from_here}, 0) AS pending_rows", f"max(latest) {from_here} AS candidate"
+    both = control.unionByName(stretches, allowMissingColumns=True)
+    return both.selectExpr("*", *backlog).where("sales IS NULL").drop("sales", "latest")
 
 
 def dataset_audit(layer: str, dataset: str, rows: DataFrame, broken: str) -> DataFrame:

@@ -69,7 +69,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     )
     merged = connected_components(between, edges_per_task, level + 1).toDF("star", "merged")
     relabelled = labels.join(merged, "star", "left").selectExpr("node", "coalesce(merged, star) AS label")
-    smallest = relabelled.groupBy("label").agg(F.min("node").alias("component"))
+    smallest = materialize(relabelled.groupBy("label").agg(F.min("node").alias("component")))
     return materialize(relabelled.join(smallest, "label").drop("label"))
 
 
