@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketlake.llm.arrays import flat
 from basketlake.llm.proximity_graph import build_edges, cosines, graph_of, greedy_search
-from basketlake.llm.staging import KeyedRows, spread, store, store_measured
+from basketlake.llm.staging import KeyedRows, spread, store
 from basketlake.llm.vector_cells import overlapping_cells, with_cell_totals
 from basketlake.llm.vectors import unit_matrix
 from basketlake.operators.graph import connected_components
@@ -34,6 +34,7 @@ AUDIT_BLOCK = 2048
 SEARCH_SLACK = 1e-4
 
 _SHARD = ("cell", "low_part", "high_part")
+_SHARD_SCHEMA = "cell string, low_part long, high_part long"
 
 
 class RecallError(RuntimeError):
@@ -105,7 +106,9 @@ def _distinct_points(
     keyed: KeyedRows, vector_column: str, within: str | None, audit_every: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each usable vector of a group once, under its smallest ``key``; and for every usable row its ``point``."""
-    vector = keyed[vector_column].cast("array<double>")
+    vector = keyed[vector_column]
+    if keyed.rows.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     group = F.hex(keyed[within].cast("string")) if within else F.lit("")
     usable = keyed.rows.where(finite & F.exists(vector, lambda x: x != 0) & group.isNotNull()).select(
@@ -125,9 +128,8 @@ def _distinct_points(
 
 def _with_cores(cells: DataFrame, shard_size: int) -> DataFrame:
     """Mark the central points of oversized cells as ``in_core``, and describe each cell's ``core``."""
-    in_core = F.col("central") & (F.col("size") > shard_size)
-    marked, found = store_measured(cells.withColumn("in_core", in_core), in_cores="count_if(in_core)")
-    if found["in_cores"]:
+    marked = cells.withColumn("in_core", F.col("central") & (F.col("size") > shard_size))
+    if marked.where("in_core").count():
         # The pairs of a point that reached several cells on earlier levels could be counted twice.
         once = marked.groupBy("key").agg((F.count("*") == 1).alias("once"))
         marked = store(marked.join(once, "key").withColumn("in_core", F.expr("in_core AND once")))
@@ -164,19 +166,26 @@ def _search(shards: DataFrame, min_cosine: float, index: GraphIndex) -> DataFram
         sources, targets = build_edges(vectors, index.degree, index.beam, index.alpha)
         bounds = pa.array(np.searchsorted(sources, np.arange(shard.num_rows + 1)), pa.int32())
         neighbours = pa.ListArray.from_arrays(bounds, shard["key"].to_numpy()[targets])
-        return shard.select(["key", "cell"]).append_column("neighbours", neighbours)
+        return shard.select(["key", *_SHARD]).append_column("neighbours", neighbours)
+
+    def link(shard: pa.Table, adjacency: pa.Table) -> pa.Table:
+        shard, adjacency = shard.sort_by("key"), adjacency.sort_by("key")
+        for name in ("neighbours", "cells"):
+            shard = shard.append_column(name, adjacency[name])
+        return _link_shard(shard, min_cosine, index.beam)
 
     def by_shard(rows: DataFrame) -> GroupedData:
         return spread(rows, *_SHARD).groupBy(*_SHARD)
 
-    built = by_shard(shards).applyInArrow(build, "key long, cell string, neighbours array<long>")
+    built = by_shard(shards).applyInArrow(build, f"key long, {_SHARD_SCHEMA}, neighbours array<long>")
     united = built.groupBy("key").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
         F.collect_set("cell").alias("cells"),
+        F.collect_list(F.struct(*_SHARD)).alias("shards"),
     )
-    return by_shard(shards.join(united, "key")).applyInArrow(
-        lambda shard: _link_shard(shard.sort_by("key"), min_cosine, index.beam), "key long, links long, root long"
-    )
+    # The united lists go to the shards, where the shuffle of the vectors is used a second time.
+    adjacency = united.select("key", "neighbours", "cells", F.inline("shards"))
+    return by_shard(shards).cogroup(by_shard(adjacency)).applyInArrow(link, "key long, links long, root long")
 
 
 def _link_shard(shard: pa.Table, min_cosine: float, beam: int) -> pa.Table:

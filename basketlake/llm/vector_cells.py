@@ -33,7 +33,7 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
     A point is ``central`` within half the linking angle of its centroid. It then lies in no sibling cell, and
     links with every other central point of its cell.
     """
-    radius = math.sqrt(2 - 2 * min_cosine)
+    radius, vector_type = math.sqrt(2 - 2 * min_cosine), dict(points.dtypes)["vector"]
 
     def fit(sample: pa.Table) -> pa.Table:
         return _centroids(sample, radius, CELLS_PER_FULL_SIZE * overlap / max_size)
@@ -52,7 +52,7 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
             .cogroup(for_each_slice.groupBy("cell", "slice"))
             .applyInArrow(
                 lambda rows, centre: _assign(rows, centre, radius, overlap),
-                "key long, copies long, vector array<double>, cell string, central boolean, parent_size long",
+                f"key long, copies long, vector {vector_type}, cell string, central boolean, parent_size long",
             )
         )
         sized = with_cell_totals(assigned, size)

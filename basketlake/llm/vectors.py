@@ -17,8 +17,8 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def unit_matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    """Equally long non-zero vectors as unit rows. They are scaled first, so that no square overflows or vanishes."""
-    vectors = flat(lists).reshape(len(lists), -1)
+    """Equally long non-zero vectors as unit rows of doubles, scaled first so that no square overflows or vanishes."""
+    vectors = flat(lists).reshape(len(lists), -1).astype(np.float64)
     return unit_rows(vectors / np.abs(vectors).max(axis=1, keepdims=True))
 
 
