@@ -17,7 +17,7 @@ from basketlake.llm.arrays import list_array
 from basketlake.storage.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.basketlake.llm.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SUM_BLOCK = 2**14
 MIN_BUCKETS = 128
