@@ -34,7 +34,7 @@ from basketlake.llm.arrays import (
     text_bytes,
     with_schema,
 )
-from basketlake.llm.staging import bucket_count, store
+from basketlake.llm.staging import bucket_count, in_repeatable_order, store
 
 BYTES_AT_ONCE = 2**20
 WINDOWS_AT_ONCE = 2**15
@@ -61,9 +61,9 @@ def shared_regions(pieces: DataFrame, window: int, anchor: int, block: int) -> D
     """The regions ``home, key, start, bytes`` that hold every repeated window of ``pieces``, each window once.
 
     A piece is ``bytes`` at ``start`` of the document ``key``, and has a unique number ``piece``. Equal windows
-    get the same home. A home covers ``block`` windows, and a region at most twice as many. The rows must read in
-    a repeatable order.
+    get the same home. A home covers ``block`` windows, and a region at most twice as many.
     """
+    pieces = in_repeatable_order(pieces)
     total = pieces.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     buckets = bucket_count(2 * total / (window - anchor + 2), ANCHORS_PER_BUCKET)
 

@@ -4,7 +4,7 @@ Under any global order of the shingles, two sets that are similar enough share o
 prefix). Candidates come from the order that puts rare shingles first. They must also share a prefix token under
 every other order before their intersection is computed (Rong et al. 2013).
 
-The result is classes of linked documents, so a pair that is already connected need not be looked at:
+Where only the classes of linked documents are wanted, a pair that is already connected need not be looked at:
 
 1. Twins, whose shared shingles and sizes are the same, are represented by one of them.
 2. Each document is tried against one leader per prefix token. This connects a group of near copies of any size
@@ -92,12 +92,29 @@ def drop_near_copies(
     return keyed.rows.join(store_for_join(dropped), "key", "left_anti").select("row.*")
 
 
+def near_copy_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """Every link, as a table of ``left_id, right_id, similarity`` and a table of ``twin_id, representative_id``.
+
+    A twin is in no pair. It links with its representative and that one's other twins, and has all of its links.
+    A group of different near copies has a quadratic number of pairs. Odd rows count as in ``near_copy_classes``.
+    """
+    keyed = KeyedRows(docs, id_column, text_column)
+    profiles, twins, postings = _index(_census(keyed, text_column, similarity), similarity)
+    undecided = store(_undecided(postings.withColumn("class", F.col("key")), similarity))
+    links = _verified(_pairs_across_classes(undecided, similarity), profiles, similarity)
+    pairs = keyed.with_id(keyed.with_id(links, "src", "left_id"), "dst", "right_id")
+    members = keyed.with_id(keyed.with_id(twins, "key", "twin_id"), "first", "representative_id")
+    return pairs.select("left_id", "right_id", "similarity"), members.select("twin_id", "representative_id")
+
+
 def _census(keyed: KeyedRows, text_column: str, similarity: Similarity) -> ShingleCensus:
     return shingle_census(keyed.rows.select("key", keyed[text_column].cast("string").alias("text")), similarity.words)
 
 
-def _linked(census: ShingleCensus, similarity: Similarity) -> DataFrame:
-    """The ``key`` and ``component`` of every document that has a link."""
+def _index(census: ShingleCensus, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profiles; each twin's ``key`` with the ``first`` of its kind; and the prefix tokens of all others."""
     profiles = store(_profiles(census, similarity))
     firsts = store_for_join(profiles.groupBy("twin").agg(F.min("key").alias("first")), row_bytes="64")
     twins = store_for_join(profiles.join(firsts, "twin").where("key <> first").select("key", "first"))
@@ -106,12 +123,20 @@ def _linked(census: ShingleCensus, similarity: Similarity) -> DataFrame:
             "key", "size", "inline(arrays_zip(prefix, rests)) AS (token, rest)"
         )
     )
+    return profiles, twins, postings
+
+
+def _linked(census: ShingleCensus, similarity: Similarity) -> DataFrame:
+    """The ``key`` and ``component`` of every document that has a link."""
+    profiles, twins, postings = _index(census, similarity)
     classes = connected_components(_verified(_pairs_with_leaders(postings, similarity), profiles, similarity))
-    undecided, found = store_measured(_undecided(postings, classes, similarity))
-    links = classes.toDF("src", "dst")
+    labelled = postings.join(classes.toDF("key", "class"), "key", "left")
+    labelled = store(labelled.withColumn("class", F.coalesce("class", "key")))
+    undecided, found = store_measured(_undecided(labelled, similarity))
+    links = classes.toDF("src", "dst").union(twins)
     if found["rows"]:
-        links = links.unionByName(_verified(_pairs_across_classes(undecided, similarity), profiles, similarity))
-    return connected_components(links.union(twins)).toDF("key", "component")
+        links = links.union(_verified(_pairs_across_classes(undecided, similarity), profiles, similarity)["src", "dst"])
+    return connected_components(links).toDF("key", "component")
 
 
 def _profiles(census: ShingleCensus, similarity: Similarity) -> DataFrame:
@@ -167,10 +192,8 @@ def _pairs_with_leaders(postings: DataFrame, similarity: Similarity) -> DataFram
     return _plausible_pairs(postings.join(store_for_join(leaders, row_bytes="80"), "token"), similarity)
 
 
-def _undecided(postings: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+def _undecided(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings of tokens that span several classes, marked if they lie in the token's largest one."""
-    labelled = postings.join(classes.toDF("key", "class"), "key", "left")
-    labelled = store(labelled.withColumn("class", F.coalesce("class", "key")))
     spanning = (
         labelled.groupBy("token", "class")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -220,7 +243,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
         filtered.where(F.forall(overlaps, lambda shared: shared))
         .withColumn("common", common)
         .where(similarity.reached(F.col("common"), F.col("one.size"), F.col("other.size")))
-        .select("src", "dst")
+        .selectExpr("src", "dst", "common / (one.size + other.size - common) AS similarity")
     )
 
 

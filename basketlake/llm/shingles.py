@@ -34,7 +34,7 @@ from basketlake.llm.arrays import (
     slices,
     with_schema,
 )
-from basketlake.llm.staging import bucket_count, store
+from basketlake.llm.staging import bucket_count, in_repeatable_order, store
 from basketlake.llm.words import ngram_hashes, split_words
 
 TEXT_BYTES_AT_ONCE = 2 * 2**20
@@ -58,7 +58,8 @@ class ShingleCensus(NamedTuple):
 
 
 def shingle_census(texts: DataFrame, words_per_shingle: int) -> ShingleCensus:
-    """Count the shingles of a table of unique ``key`` and ``text``, whose rows must read in a repeatable order."""
+    """Count the shingles of a table of unique ``key`` and ``text``."""
+    texts = in_repeatable_order(texts)
     buckets = bucket_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, TEXT_BYTES_PER_BUCKET)
 
     def post(batches):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -62,6 +63,12 @@ def store_for_join(frame: DataFrame, row_bytes: str = "32") -> DataFrame:
     return F.broadcast(stored) if measured["bytes"] <= limit else stored
 
 
+def in_repeatable_order(frame: DataFrame) -> DataFrame:
+    """Rows that a task reads in the same order if it has to run again. Those that come out of a shuffle are stored."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return store(frame) if re.search(r"\bExchange\b", plan) else frame
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Partition ahead of work that far outweighs its bytes, which adaptive execution would give to few tasks."""
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

@@ -19,8 +19,8 @@ from basketlake.llm.language import drop_rejected, fit_languages
 from basketlake.llm.mixing import mix_sources
 from basketlake.llm.packing import pack_sequences, sequence_pieces
 from basketlake.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_table, tokenizer_file
-from basketlake.llm.staging import store
 from basketlake.session import build_session
+from basketlake.storage.scratch import scratch_folder, scratch_scope
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents`` of the folder, and return the stored result of the last."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{results}/{name}.parquet")
+        docs = read_table(spark, results, name)
     return docs
 
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from basketlake.llm import jaccard
-from basketlake.llm.jaccard import Similarity, drop_near_copies, near_copy_classes
+from basketlake.llm.jaccard import Similarity, drop_near_copies, near_copy_classes, near_copy_pairs
 from tests.llm.corpora import bag, edited, prose, smallest_linked, stored
 
 
@@ -40,6 +40,20 @@ def test_dense_random_sets_equal_brute_force(spark, without_broadcasts, percent,
     assert bag(near_copy_classes(stored(spark, enumerate(texts)), similarity)) == expected
 
 
+def test_pairs_and_twins_give_every_link_of_a_shuffled_table(spark):
+    draw = random.Random(1)
+    sets = [set(draw.sample(range(14), draw.randint(7, 11))) for _ in range(100)]
+    sets += sets[:10]
+    docs = stored(spark, enumerate(" ".join(map(str, words)) for words in sets)).repartition(2, "doc_id")
+    pairs, twins = near_copy_pairs(docs, Similarity(words=1))
+    listed, first = {row[:2]: row.similarity for row in pairs.collect()}, dict(twins.collect())
+    assert len(listed) > 50 and len(first) >= 10
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        one, other = sorted((first.get(i, i), first.get(j, j)))
+        similarity = len(a & b) / len(a | b)
+        assert (1.0 if one == other else listed.get((one, other))) == (similarity if similarity >= 0.8 else None)
+
+
 def test_hot_groups_are_connected_with_a_linear_number_of_pairs(spark, monkeypatch):
     base, passage, verified = prose(1, 150), prose(2, 100), []
     texts = [(edited(base, i, 1), prose(3), f"{passage} {prose(i, i % 60)}")[i % 3] for i in range(600)]
