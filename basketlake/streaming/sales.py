@@ -57,6 +57,5 @@ class DailyMovements:
         self.totals.add(added, count="posting_count", summed=["revenue"])
 
     def read(self) -> DataFrame:
-        return self.totals.read().selectExpr(
-            "CAST(day AS timestamp_ntz) window_start", "office", "movement_type", "posting_count", "double(revenue) revenue"
-        )
+        start, revenue = "CAST(day AS timestamp_ntz) AS window_start", "double(revenue) AS revenue"
+        return self.totals.read().selectExpr(start, "office", "movement_type", "posting_count", revenue)
