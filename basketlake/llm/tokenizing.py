@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,20 @@ from basketlake.llm.arrays import binary_array, offsets_of, ranges, text_bytes
 REMEMBERED_WORDS = 500_000
 REMEMBERED_TOKENS = 4_000_000
 WORDS_PER_CALL = 256
+# A byte-level splitter leaves such a word in one piece, so it can go straight to the merges.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print as the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 
 
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level BPE never merges across the space that follows a visible character. With such a tokenizer the
-    texts are cut there and each distinct word is encoded once, which is many times faster and gives the same
-    ids. Any other tokenizer is given the whole texts.
+    A byte-level BPE never merges a visible character with the white space after it, nor a letter with a full
+    stop or comma. With such a tokenizer the texts are cut there and each distinct word is encoded once, which is
+    much faster and gives the same ids. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -61,12 +67,22 @@ class BatchTokenizer:
         entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(entries < 0)
         new = new[pc.sort_indices(pc.starts_with(distinct.take(new), " "))]
-        entries[new] = len(self._entry_of) + np.arange(len(new))
-        self._entry_of.update(zip(words[new], entries[new].tolist(), strict=True))
-        ids, offsets = self._encode_words(*text_bytes(distinct.take(new)))
-        self._offsets, self._ids = np.append(self._offsets, len(self._ids) + offsets[1:]), np.append(self._ids, ids)
+        plain = np.asarray(pc.match_substring_regex(distinct.take(new).view(pa.string()), PLAIN_WORD)) & self._by_word
+        for some, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_words)):
+            entries[some] = len(self._entry_of) + np.arange(len(some))
+            self._entry_of.update(zip(words[some], entries[some].tolist(), strict=True))
+            ids, offsets = encode(*text_bytes(distinct.take(some)))
+            self._offsets, self._ids = np.append(self._offsets, len(self._ids) + offsets[1:]), np.append(self._ids, ids)
         return entries
 
+    def _encode_plain(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spelled, merge = _SPELLING[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids, ends = [], [0]
+        for start, end in pairwise(offsets.tolist()):
+            ids += [token.id for token in merge(spelled[start:end])]
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends)
+
     def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A call costs more than a word. Words that stay apart in a row share one, and are told apart by length."""
         if self._by_word:
@@ -90,17 +106,22 @@ def _encodes_words_apart(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in added["content"] or added["rstrip"] for added in definition.get("added_tokens", []))
+        and not any(
+            set(added["content"]) & set(" \n.,") or added["content"].isalpha() or added["rstrip"]
+            for added in definition.get("added_tokens", [])
+        )
     )
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space after a character that is certainly not white space."""
+    """The ends of the texts, a space or line feed after a visible character, and a stop or comma after a to z."""
     # UTF-8 white space is ASCII up to 0x20, two bytes that begin with 0xC2, or three that begin with 0xE1 to 0xE3.
     ends_visible = data > 0x20
     ends_visible[1:] &= data[:-1] != 0xC2
     ends_visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = ends_visible[:-1] & (data[1:] == 0x20)
+    before, after = data[:-1], data[1:]
+    cut[1:-1] = ends_visible[:-1] & ((after == ord(" ")) | (after == ord("\n")))
+    cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
     cut[offsets] = True
     return np.flatnonzero(cut)

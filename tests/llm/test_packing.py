@@ -14,7 +14,7 @@ from basketlake.llm.packing import AttentionCost, pack_sequences, place, sequenc
 from basketlake.llm.tokenizing import BatchTokenizer
 from tests.llm.corpora import prose, sample_rows, stored
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,!'s1é語😀\x00", "  ", "\n\n", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　.,!'s1éàí×ł語😀\x00", "  ", "\n\n", "'ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
