@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlake.contracts import contract
 from basketlake.functions.sales import LINE_KEY, MEASURES
 from basketlake.functions.times import instant
-from basketlake.operators import silver, sketches, snapshots, summaries
+from basketlake.operators import returns, silver, sketches, snapshots, summaries
 from basketlake.operators.lines import classify, current_lines, movements
 from basketlake.plans.publish import checked_product_dimension
 from basketlake.queries.defaults import HOLIDAY_COUNTRY, new_store
@@ -49,6 +49,11 @@ def movement_totals(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.movement_totals(_movements(Tables(spark, folder)))
 
 
+def return_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Each return with the sale that it reverses, and whether that sale, which Gold still counts, came back in full."""
+    return returns.match_returns(current_lines(classify(Tables(spark, folder)["ventas"])))
+
+
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Each product with its five hierarchy levels. Fails if either table repeats a product."""
     tables = Tables(spark, folder)
