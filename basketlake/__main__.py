@@ -8,7 +8,7 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import asdict, fields
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -48,8 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--cursor", default="lake_main")
     load.add_argument("--overlap-minutes", type=int, default=0, help="start this far before the cursor")
     load.add_argument("--holiday-country", default="PE")
-    load.add_argument("--require-holidays", action="store_true", help="fail if a year with sales has no holidays")
+    load.add_argument("--require-holidays", action="store_true", help="fail if a sales year has no sound holiday file")
     load.add_argument("--with-deliveries", action="store_true", help="also publish the sales delivered as files")
+    load.add_argument("--landed-before", type=datetime.fromisoformat, help="rebuild as of this UTC time")
     for limit in fields(Thresholds):
         load.add_argument(f"--{limit.name.replace('_', '-')}", type=type(limit.default), default=limit.default)
 
@@ -70,7 +71,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     thresholds = Thresholds(**{limit.name: getattr(options, limit.name) for limit in fields(Thresholds)})
     lake = Lake(spark, options.lake, cursors=cursors)
     overlap = timedelta(minutes=options.overlap_minutes)
-    choices = {name: getattr(options, name) for name in ("holiday_country", "with_deliveries", "require_holidays")}
+    passed_on = ("holiday_country", "with_deliveries", "require_holidays", "landed_before")
+    choices = {name: getattr(options, name) for name in passed_on}
     record = run_load(lake, source, options.cursor, options.mode, thresholds, overlap=overlap, **choices)
     print(json.dumps(asdict(record), default=str))
 

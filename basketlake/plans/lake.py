@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
+from basketlake.errors import NotPublishedError
 from basketlake.functions.times import utc_now
 from basketlake.operators.frames import union_all
 from basketlake.session import small_table
 from basketlake.storage.bronze import Bronze
 from basketlake.storage.cursors import Cursors, CursorTable
-from basketlake.storage.files import Folder
+from basketlake.storage.files import Folder, OwnFolder
 from basketlake.storage.store import Store
 
+FACT = "silver/fact_sales"
+QUARANTINE = "quarantine/ventas_delivered"
+
 _RUN_LOG_SCHEMA = (
     "run_id string, mode string, cursor_name string, outcome string, error string, started_at timestamp_ntz,"
     " seconds double, cursor_before timestamp_ntz, cursor_after timestamp_ntz, rows_extracted bigint,"
     " datasets map<string, bigint>, checks array<struct<check_name: string, checked: bigint, violations: bigint>>,"
-    " rejected_holiday_files map<string, string>, years_without_holidays array<int>, quarantined map<string, bigint>"
+    " rejected_holiday_files map<string, string>, years_without_holidays array<int>, rejected_records bigint,"
+    " quarantined_lines bigint, released_lines bigint"
 )
 _CLOCK_FILE = "%Y%m%dT%H%M%S.%f.json"
 
@@ -36,7 +41,8 @@ class Lake:
         control/cursors/, control/runs/, control/clock/
 
     ``earlier_sales`` is sales history that was landed elsewhere, such as a compacted copy; it is read in
-    place as the oldest part of Bronze. ``cursors`` replaces the lake's own control table.
+    place as the oldest part of Bronze. ``cursors`` replaces the lake's own control table. ``own_folders`` are
+    the snapshot folders that have been written through this object, which retention may free.
     """
 
     def __init__(
@@ -45,7 +51,8 @@ class Lake:
         self.spark, self.root = spark, str(root).rstrip("/")
         self.bronze = Bronze(spark, f"{self.root}/bronze")
         self.cursors = cursors or CursorTable(spark, f"{self.root}/control/cursors")
-        self._earlier_sales = earlier_sales
+        self.own_folders: list[OwnFolder] = []
+        self._earlier_sales, self._views_follow = earlier_sales, False
         self._run_log = Folder(spark, f"{self.root}/control/runs")
         self._clock = Folder(spark, f"{self.root}/control/clock")
 
@@ -72,7 +79,7 @@ class Lake:
 
     def snapshots(self, version: int | None = None) -> Store:
         """Silver and Gold as of the newest commit, or an older one. Tables are named ``<layer>/<dataset>``."""
-        return Store(self.spark, self.root, version)
+        return Store(self.spark, self.root, version, self.own_folders)
 
     def read(self, layer: str, dataset: str) -> DataFrame:
         """The current snapshot of a dataset; an error if it has never been published."""
@@ -80,25 +87,50 @@ class Lake:
 
     def sales_in(self, months: Iterable[str]) -> DataFrame:
         """The current sales fact of some months, such as ``2026-05`` or ``undated``. No other file is opened."""
-        return self.snapshots().read("silver/fact_sales", months)
+        return self.snapshots().read(FACT, months)
 
     def register_views(self, version: int | None = None) -> list[str]:
-        """Offer the datasets of one commit to the session's SQL under fixed names, such as ``gold_customer_360``."""
+        """Offer the datasets of one commit to the session's SQL under fixed names, such as ``gold_customer_360``.
+
+        Without a ``version`` they show the newest, and move on with each publication through this object. The fact
+        has the further column ``month``; a filter on it opens no other month. An unpublished lake is an error.
+        """
         snapshots = self.snapshots(version)
-        views = {name.replace("/", "_"): name for name in snapshots.table_names()}
-        for view, name in views.items():
-            snapshots.read(name).createOrReplaceTempView(view)
+        views = {
+            name.replace("/", "_"): snapshots.read_partitioned(name, "month") if name == FACT else snapshots.read(name)
+            for name in snapshots.table_names()
+        }
+        if not views:
+            raise NotPublishedError(f"nothing has been published under {self.root}")
+        for view, rows in views.items():
+            rows.createOrReplaceTempView(view)
+        self._views_follow = version is None
         return list(views)
 
+    def publish(self, staged: Store, run_id: str) -> None:
+        """Make staged snapshots current in one commit, also under the names of ``register_views``."""
+        staged.commit(run_id=run_id)
+        if self._views_follow:
+            self.register_views()
+
     def read_or_empty(self, layer: str, dataset: str) -> DataFrame:
         snapshots, name = self.snapshots(), f"{layer}/{dataset}"
         return snapshots.read(name) if name in snapshots else small_table(self.spark, [], contract(layer, dataset).ddl)
 
     def inventory(self) -> DataFrame:
         """The rows of every Bronze dataset and current snapshot, counted from the files."""
-        snapshots = self.snapshots()
-        stored = {("bronze", name): self.bronze.history(name) for name in self.bronze.datasets()}
-        stored |= {tuple(name.split("/")): snapshots.read(name) for name in snapshots.table_names()}
+        landed = {("bronze", name): self.bronze.history(name) for name in self.bronze.datasets()}
+        return self._row_counts(landed | self._published())
+
+    def snapshot_sizes(self, version: int | None = None) -> DataFrame:
+        """The rows of every dataset of the newest commit or an older one, counted from the files."""
+        return self._row_counts(self._published(version))
+
+    def _published(self, version: int | None = None) -> dict[tuple[str, ...], DataFrame]:
+        snapshots = self.snapshots(version)
+        return {tuple(name.split("/")): snapshots.read(name) for name in snapshots.table_names()}
+
+    def _row_counts(self, stored: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
         names = small_table(self.spark, stored, "layer string, dataset string")
         if not stored:
             return names.selectExpr("*", "0L AS row_count")

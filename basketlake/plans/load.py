@@ -19,25 +19,25 @@ from pyspark.sql import functions as F
 
 from basketlake.contracts import contract
 from basketlake.errors import MissingHolidaysError, NothingLandedError
-from basketlake.functions.sales import MASTERS, MEASURES
-from basketlake.functions.times import utc_now
+from basketlake.functions.sales import LINE_KEY, MASTERS, MEASURES
+from basketlake.functions.times import instant, utc_now
 from basketlake.operators import quality, silver
-from basketlake.operators.frames import leaves_cores_idle, union_all
+from basketlake.operators.frames import leaves_cores_idle
 from basketlake.operators.lines import current_lines, only_sales
-from basketlake.operators.quarantine import with_hold_reason
+from basketlake.operators.quarantine import judged_deliveries
 from basketlake.operators.snapshots import newest_snapshot
-from basketlake.plans.lake import Lake
+from basketlake.plans.lake import QUARANTINE, Lake
 from basketlake.plans.publish import Publication
 from basketlake.session import concurrently
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
-from basketlake.sources.holidays import HOLIDAY_SCHEMA, country_holidays, rejected_files
+from basketlake.sources.holidays import HOLIDAY_SCHEMA, country_holidays, holiday_coverage, rejected_files
 from basketlake.sources.tables import Source
 from basketlake.storage.bronze import Landing
-from basketlake.storage.scratch import materialize, scratch_scope
+from basketlake.storage.scratch import materialize, materialize_measured, scratch_scope
 
 LOG = logging.getLogger(__name__)
 
-QUARANTINE = "quarantine/ventas_delivered"
+_SOURCE_TYPES = {name: contract("source", "ventas").stored_type(name) for name in MEASURES}
 
 
 class Mode(str, Enum):
@@ -69,7 +69,9 @@ class RunRecord:
     checks: list[quality.Check] = field(default_factory=list)
     rejected_holiday_files: dict[str, str] = field(default_factory=dict)
     years_without_holidays: list[int] = field(default_factory=list)
-    quarantined: dict[str, int] = field(default_factory=dict)
+    rejected_records: int = 0
+    quarantined_lines: int = 0
+    released_lines: int = 0
 
 
 def next_landing(lake: Lake) -> Landing:
@@ -104,10 +106,14 @@ class Load:
     ``overlap`` starts the extract that much before the cursor, to catch rows that the source committed late or
     at the cursor's very instant. The rest of that span is landed again and counts once.
 
-    ``with_deliveries`` also publishes the sales that were delivered as files. No extract would ever repair a bad
-    one, so instead of stopping the run it waits in ``quarantine/ventas_delivered`` and is judged again each time.
+    ``with_deliveries`` also publishes the sales that were delivered as files. No extract would ever repair a line
+    with an unknown code, so instead of stopping the run it waits in ``quarantine/ventas_delivered`` and is judged
+    again each time.
 
-    A year with sales but no holidays is named in the record, and with ``require_holidays`` it stops the run.
+    A year with sales but no holidays is named in the record. With ``require_holidays`` it stops the run, unless a
+    sound file says that the year has none.
+
+    ``landed_before`` makes a rebuild publish the sales as the lake knew them at that moment.
     """
 
     def __init__(
@@ -121,14 +127,18 @@ class Load:
         overlap: timedelta = timedelta(),
         with_deliveries: bool = False,
         require_holidays: bool = False,
+        landed_before: datetime | None = None,
     ):
         self.with_deliveries, self.require_holidays = with_deliveries, require_holidays
-        self.lake, self.source, self.mode = lake, source, Mode(mode)
+        self.lake, self.source, self.mode, self.landed_before = lake, source, Mode(mode), landed_before
         self.thresholds, self.holiday_country, self.overlap = thresholds, holiday_country, overlap
         if overlap < timedelta():
             raise ValueError("a negative overlap would skip sales")
         if source is None and self.mode is not Mode.REBUILD:
             raise ValueError(f"a run in mode {self.mode.value} needs a source")
+        if landed_before is not None and self.mode is not Mode.REBUILD:
+            raise ValueError("only a rebuild can leave out later landings, as any other run moves the cursor")
+        self._measures_fit_source = True
         self.landing = Landing.new()
         self.record = RunRecord(self.landing.run_id, self.mode.value, cursor_name, utc_now())
         self.publication = Publication(lake.snapshots())
@@ -142,6 +152,7 @@ class Load:
                 record.outcome = self._load()
         except Exception as error:
             record.error = f"{type(error).__name__}: {error}"
+            self.publication.store.abandon()
             raise
         finally:
             record.seconds = round(time.monotonic() - started, 3)
@@ -190,14 +201,15 @@ class Load:
         """Stage Gold from the Silver that this run has staged.
 
         Silver's doubles convert back to the source's decimals exactly, and sums of those depend on no order.
+        Only if a delivered measure does not fit them are the doubles summed, so that no value is rounded.
         """
-        exact = {name: F.col(name).cast(contract("source", "ventas").stored_type(name)) for name in MEASURES}
-        lines = only_sales(silver_datasets["fact_sales"].withColumns(exact))
+        exact = {name: F.col(name).cast(kind) for name, kind in _SOURCE_TYPES.items()}
+        lines = only_sales(silver_datasets["fact_sales"].withColumns(exact if self._measures_fit_source else {}))
         self.publication.stage_gold(lines, silver_datasets["dim_product"], self.thresholds, self.record.started_at)
 
     def publish(self) -> None:
         """Make all that is staged current in one commit."""
-        self.publication.store.commit(run_id=self.record.run_id)
+        self.lake.publish(self.publication.store, self.record.run_id)
         self.record.datasets |= self.publication.rows
 
     def _holidays(self) -> DataFrame:
@@ -219,12 +231,28 @@ class Load:
         return [known, self._land_and_count(increment, self._admit_deliveries(known))]
 
     def _admit_deliveries(self, masters: dict[str, DataFrame]) -> DataFrame:
-        """Stage the quarantine and return the delivered versions that are fit to publish."""
-        declared, store = contract("bronze", "ventas"), self.publication.store
-        judged = with_hold_reason(self.lake.bronze.history("ventas_delivered"), masters)
-        self.publication.rows[QUARANTINE] = store.replace(QUARANTINE, judged.where("hold_reason IS NOT NULL"))
-        self.record.quarantined = dict(store.read(QUARANTINE).groupBy("hold_reason").count().collect())
-        return declared.enforce(judged.where("hold_reason IS NULL").select(*declared.columns))
+        """Stage the quarantine and return the delivered lines that are fit to publish, with unrounded measures."""
+        accepted, rejected = (
+            self._landed_in_time(self.lake.bronze.history(name)) for name in ("ventas_delivered", "ventas_rejected")
+        )
+        known = "size(unknown_references) = 0"
+        fits = " AND ".join(f"double(try_cast({name} AS {kind})) <=> {name}" for name, kind in _SOURCE_TYPES.items())
+        judged, found = materialize_measured(
+            judged_deliveries(accepted, masters), misfits=f"count_if({known} AND NOT ({fits}))"
+        )
+        self._measures_fit_source = found["misfits"] == 0
+        self._stage_quarantine(judged.where(f"NOT {known}"))
+        self.record.rejected_records = rejected.select("record_id").distinct().count()
+        return judged.where(known)
+
+    def _stage_quarantine(self, held: DataFrame) -> None:
+        store, record = self.publication.store, self.record
+        if QUARANTINE in store:
+            record.released_lines = store.read(QUARANTINE).select(*LINE_KEY).subtract(held.select(*LINE_KEY)).count()
+        record.quarantined_lines = self.publication.rows[QUARANTINE] = store.replace(QUARANTINE, held)
+
+    def _landed_in_time(self, history: DataFrame) -> DataFrame:
+        return history.where(F.col("_ingested_at") < instant(self.landed_before)) if self.landed_before else history
 
     def _masters(self, land: bool) -> dict[str, DataFrame]:
         """The masters, read from the source once, so that what is checked is what is published."""
@@ -246,7 +274,7 @@ class Load:
         return self.lake.bronze.read_run(dataset, self.landing).select(*rows.columns)
 
     def _land_and_count(
-        self, increment: DataFrame | None, *delivered: DataFrame
+        self, increment: DataFrame | None, delivered: DataFrame | None = None
     ) -> tuple[DataFrame, quality.SalesCensus]:
         """Land the new sales, and return the current lines of the whole history with their census.
 
@@ -257,9 +285,12 @@ class Load:
             extract_type = "incremental" if self._extracts_after else "full"
             record.rows_extracted = land_sales(self.lake, increment, self.landing, extract_type, record.cursor_before)
             record.datasets["bronze/ventas"] = record.rows_extracted
-        lines = current_lines(union_all([self.lake.sales_history(), *delivered]))
+        versions = self._landed_in_time(self.lake.sales_history())
+        if delivered is not None:
+            versions = versions.unionByName(delivered.select(*versions.columns))
+        lines = current_lines(versions)
         sales = quality.SalesCensus(lines)
-        if sales.is_empty:
+        if sales.is_empty and not record.quarantined_lines:
             raise NothingLandedError(f"{self.lake.root} holds no sales to build from")
         return lines, sales
 
@@ -273,10 +304,17 @@ class Load:
     def _check_holidays(self, holidays: DataFrame, years: DataFrame) -> None:
         uncovered = years.join(holidays, F.year("date") == F.col("year"), "left_anti")
         self.record.years_without_holidays = missing = sorted(row.year for row in uncovered.collect())
-        if missing and self.require_holidays:
-            raise MissingHolidaysError(f"there are no holidays of {self.holiday_country} for {missing}")
-        if missing:
-            LOG.warning("no day of %s will be a holiday: their files are absent or broken", missing)
+        if not missing:
+            return
+        if self.require_holidays and (unexplained := sorted(set(missing) - self._years_declared_empty(missing))):
+            raise MissingHolidaysError(f"the holidays of {self.holiday_country} for {unexplained} are absent or broken")
+        LOG.warning("no day of %s will be a holiday: their files are absent, broken or empty", missing)
+
+    def _years_declared_empty(self, years: list[int]) -> set[int]:
+        if self.source is None:
+            return set()
+        files = self.source.holiday_files.where(F.col("country_code") == self.holiday_country)
+        return {row.year for row in holiday_coverage(files, years).where("status = 'empty'").collect()}
 
 
 def run_load(
@@ -289,8 +327,8 @@ def run_load(
     overlap: timedelta = timedelta(),
     with_deliveries: bool = False,
     require_holidays: bool = False,
+    landed_before: datetime | None = None,
 ) -> RunRecord:
     """Bring a lake up to date. Raises ``FailedChecks``, with Bronze kept and nothing published, on bad data."""
-    return Load(
-        lake, source, cursor_name, mode, thresholds, holiday_country, overlap, with_deliveries, require_holidays
-    ).run()
+    choices = holiday_country, overlap, with_deliveries, require_holidays, landed_before
+    return Load(lake, source, cursor_name, mode, thresholds, *choices).run()

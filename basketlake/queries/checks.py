@@ -11,9 +11,11 @@ from basketlake.functions.times import instant
 from basketlake.operators import audits, quality
 from basketlake.operators.frames import union_all
 from basketlake.operators.lines import current_lines
-from basketlake.queries.defaults import CURSOR
+from basketlake.queries.defaults import CURSOR, WATCHED_COUNTRIES
+from basketlake.sources import holidays
 from basketlake.sources.deliveries import contract_breaches
 from basketlake.sources.tables import Tables
+from basketlake.storage.scratch import materialize
 
 
 def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +49,16 @@ def schema_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     return contract_breaches(Tables(spark, folder)["ventas_json"], contract("source", "ventas"))
 
 
+def holiday_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and year with sales, whether its holidays are known or their file is missing, rejected or empty."""
+    tables = Tables(spark, folder)
+    dated = current_lines(tables["ventas"]).where("fc_movimiento IS NOT NULL")
+    years = materialize(dated.groupBy(F.year("fc_movimiento").alias("year")).agg(F.expr("count(*) AS line_count")))
+    listed = [row.year for row in years.collect()]
+    coverage = holidays.holiday_coverage(tables["feriados_json"], listed, WATCHED_COUNTRIES)
+    return coverage.join(years, "year").select("country_code", "year", "line_count", "holiday_days", "status")
+
+
 def bronze_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What each run landed, how much of it was new and how much of it is still current."""
     return audits.run_lineage(Tables(spark, folder)["ventas_bronze"])

@@ -12,6 +12,7 @@ from basketlake.storage.store import Store
 
 CURSOR = "lake_main"
 HOLIDAY_COUNTRY = "PE"
+WATCHED_COUNTRIES = (HOLIDAY_COUNTRY, "XC")
 GENERATED_AT = datetime(2026, 1, 1)
 
 

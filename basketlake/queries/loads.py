@@ -17,7 +17,7 @@ from basketlake.operators.recommend import stored_purchases
 from basketlake.operators.silver import product_dimension
 from basketlake.plans import intake, maintenance
 from basketlake.plans.lake import Lake
-from basketlake.plans.load import Load, Mode, run_load
+from basketlake.plans.load import Load, Mode, next_landing, run_load
 from basketlake.plans.publish import Publication, gold_overview, read_gold
 from basketlake.queries.defaults import CURSOR, GENERATED_AT, new_lake
 from basketlake.settings import DEFAULT_THRESHOLDS
@@ -53,6 +53,16 @@ def rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(tables, Mode.REBUILD, tables["ventas_bronze"]).read_or_empty("gold", "product_pairs")
 
 
+def delivered_sales_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish delivered sales with the landed history; whether each line is published, superseded or quarantined."""
+    tables = Tables(spark, folder)
+    lake = new_lake(spark, tables["ventas_bronze"])
+    intake.land_deliveries(lake.bronze, tables["ventas_json"], next_landing(lake))
+    with suppress(FailedChecks, NothingLandedError):
+        run_load(lake, tables.source(), CURSOR, Mode.REBUILD, with_deliveries=True)
+    return intake.published_deliveries(lake)
+
+
 def _published_silver(tables: Tables) -> Lake:
     lake = new_lake(tables.spark, tables["ventas_bronze"])
     load = Load(lake, tables.source(), mode=Mode.REBUILD)

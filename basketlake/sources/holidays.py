@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlake.functions.parsing import is_json, json_elements, json_fields, json_string, parse_date, parse_tagged
 from basketlake.operators.frames import top_per_group
+from basketlake.session import small_table
 
 
 def _strings(value: Column) -> Column:
@@ -77,3 +80,27 @@ def holidays(files: DataFrame) -> DataFrame:
 
 def country_holidays(files: DataFrame, country_code: str) -> DataFrame:
     return holidays(files.where(F.col("country_code") == country_code)).drop("country_code")
+
+
+def holiday_coverage(files: DataFrame, years: Iterable[int], countries: Iterable[str] = ()) -> DataFrame:
+    """The ``holiday_days`` and ``status`` of each of the years, for the given countries and all that have a file.
+
+    A year is ``covered`` if any sound file of the country has a holiday in it. Otherwise its own files decide: it
+    is ``missing`` without one, ``rejected`` if one is broken and else ``empty``.
+    """
+    key = ["country_code", "year"]
+    requested = small_table(files.sparkSession, [(country,) for country in countries], "country_code string")
+    expected = files.select("country_code").union(requested).distinct()
+    days = holidays(files).withColumn("year", F.year("date")).groupBy(*key).agg(F.expr("count(DISTINCT date) days"))
+    asked = _judged(files).groupBy("country_code", F.expr("int(holiday_year) year")).agg(F.expr("count(reason) broken"))
+    return (
+        expected.withColumn("year", F.explode(F.lit(sorted(set(years))).cast("array<int>")))
+        .join(days, key, "left")
+        .join(asked, key, "left")
+        .selectExpr(
+            *key,
+            "coalesce(days, 0) AS holiday_days",
+            "CASE WHEN days > 0 THEN 'covered' WHEN broken IS NULL THEN 'missing' WHEN broken > 0 THEN 'rejected'"
+            " ELSE 'empty' END AS status",
+        )
+    )

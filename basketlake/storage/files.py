@@ -65,18 +65,33 @@ class Folder:
         return TemporaryFolder(self, label)
 
 
-class TemporaryFolder:
-    """A new, uniquely named subfolder: the only kind of path that this library ever deletes."""
+class OwnFolder:
+    """A new, uniquely named subfolder: the only kind of path that this library ever deletes.
+
+    It is ``abandoned`` once the job that was filling it has stopped without putting it to use.
+    """
 
     def __init__(self, parent: Folder, label: str):
-        self.path = parent / f"{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path, self.abandoned = parent / self.name, False
         self._fs, self._location = parent._fs, parent._hadoop_path(self.path)
+
+    def discard(self) -> None:
+        if not self._fs.delete(self._location, True) and self._fs.exists(self._location):
+            raise OSError(f"{self.path} could not be removed")
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that exists from the start and goes with the application at the latest."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent, label)
         self._fs.mkdirs(self._location)
         self._fs.deleteOnExit(self._location)
 
     def discard(self) -> None:
-        self._fs.cancelDeleteOnExit(self._location)
-        self._fs.delete(self._location, True)
+        if self._fs.delete(self._location, True):
+            self._fs.cancelDeleteOnExit(self._location)
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: tuple[str, ...] = (), **options: str) -> int:

@@ -7,22 +7,30 @@ is never disturbed by a writer, and older versions stay readable.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketlake.errors import ConcurrentCommitError, NotPublishedError
-from basketlake.storage.files import Folder, write_parquet
+from basketlake.storage.files import Folder, OwnFolder, write_parquet
 
 
 class Store:
-    """The tables under one root as of one commit, plus the changes this object has staged since."""
+    """The tables under one root as of one commit, plus the changes this object has staged since.
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+    Each folder that it writes is added to ``own_folders``, a list that the stores of one root may share.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, version: int | None = None, own_folders: list[OwnFolder] | None = None
+    ):
         self.spark = spark
         self._folder = Folder(spark, root)
+        self._own_folders = [] if own_folders is None else own_folders
+        self._uncommitted: list[OwnFolder] = []
         if version is None:
             newest = self._folder.last_name("_commits/*.json")
             version = int(newest.removesuffix(".json")) if newest else 0
@@ -47,11 +55,21 @@ class Store:
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A table, or some of its parts."""
-        if name not in self:
-            raise NotPublishedError(f"{name} has not been published under {self._folder.path}")
         folders = self.parts(name)
         paths = [self._folder / folders[part] for part in (folders if parts is None else parts) if part in folders]
-        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
+        return self.spark.read.schema(self._schema(name)).parquet(*paths)
+
+    def read_partitioned(self, name: str, by: str) -> DataFrame:
+        """A table of ``replace_partitions`` with its column ``by``, so that a filter on that opens no other part."""
+        schema, writes = self._schema(name).add(by, "string"), defaultdict(list)
+        for folder in self.parts(name).values():
+            writes[self._folder / folder.rpartition("/")[0]].append(self._folder / folder)
+        reads = [self.spark.read.load(paths, "parquet", schema, basePath=base) for base, paths in writes.items()]
+        return reduce(DataFrame.unionByName, reads) if reads else self.spark.read.schema(schema).parquet()
+
+    def is_whole(self) -> bool:
+        """Whether all files of this commit can still be read, which ends when retention frees it."""
+        return all(self._folder.exists(folder) for name in self._tables for folder in self.parts(name).values())
 
     def replace(self, name: str, frame: DataFrame) -> int:
         """Stage new content for a whole table and return its number of rows."""
@@ -77,7 +95,12 @@ class Store:
         manifest = {"tables": self._tables, "notes": self.notes | notes}
         if not self._folder.create_json(self._manifest_name(self.version + 1), manifest):
             raise ConcurrentCommitError(f"version {self.version + 1} of {self._folder.path} exists already")
-        self.version, self.notes = self.version + 1, manifest["notes"]
+        self.version, self.notes, self._uncommitted = self.version + 1, manifest["notes"], []
+
+    def abandon(self) -> None:
+        """Say that what is staged will never be committed, so that it expires at once."""
+        for folder in self._uncommitted:
+            folder.abandoned = True
 
     def expired(self, keep_commits: int = 1) -> list[str]:
         """The folders that none of the last ``keep_commits`` commits names, for a retention policy to remove.
@@ -98,10 +121,20 @@ class Store:
                     candidates += [f"{folder}/{child}" for child in self._folder.names(f"{folder}/*=*")]
                 elif int(written[1:].partition("-")[0]) <= self.version:
                     candidates.append(folder)
-        return [self._folder / folder for folder in candidates if folder not in named]
+        abandoned = (own.name for own in self._own_folders if own.abandoned and own.name not in in_part)
+        candidates += filter(self._folder.exists, abandoned)
+        return [self._folder / folder for folder in dict.fromkeys(candidates) if folder not in named]
+
+    def _schema(self, name: str) -> StructType:
+        if name not in self:
+            raise NotPublishedError(f"{name} has not been published under {self._folder.path}")
+        return StructType.fromJson(self._tables[name]["schema"])
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/v{self.version + 1:06d}-{uuid4().hex[:12]}"
+        folder = OwnFolder(self._folder, f"{name}/v{self.version + 1:06d}")
+        self._own_folders.append(folder)
+        self._uncommitted.append(folder)
+        return folder.name
 
     def _stage(self, name: str, schema: StructType, added: dict[str, str], replacing: Iterable[str]) -> None:
         dropped = set(replacing)

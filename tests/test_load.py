@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -202,16 +202,21 @@ def test_a_run_without_new_sales_reads_no_history(spark, lake):
 
 
 def test_unfit_deliveries_wait_in_quarantine_until_the_masters_know_them(spark, lake):
-    delivered = [version("F7", 0, "A", customer="C9"), version("F8", 0, "A", amount="0.004")]
+    delivered = [version("F7", 0, "A", "C9"), version("F8", 0, "Z", "C9"), version("F9", 0, "A", "C3", amount="0.004")]
     records = [{"record_id": number, "payload": json.dumps(row, default=str)} for number, row in enumerate(delivered)]
-    intake.land_deliveries(lake.bronze, table(spark, "ventas_json", records), next_landing(lake))
+    for _ in range(2):
+        with_unreadable = table(spark, "ventas_json", [*records, {"record_id": 9}])
+        intake.land_deliveries(lake.bronze, with_unreadable, next_landing(lake))
     record = run_load(lake, None, mode=Mode.REBUILD, with_deliveries=True)
-    assert (record.quarantined, record.datasets["silver/fact_sales"]) == ({"not_in_clientes": 1, "too_precise": 1}, 6)
-    clients = [{"cd_numero_cliente": key} for key in ("C1", "C2", "C9")]
-    record = run_load(lake, source(spark, FIRST, clientes=clients), mode=Mode.FORCED, with_deliveries=True)
+    assert (record.rejected_records, record.quarantined_lines, record.released_lines) == (1, 2, 0)
     assert record.datasets["silver/fact_sales"] == 7
-    held = lake.read("quarantine", "ventas_delivered")
-    assert_rows(held.select("nu_factura", "hold_reason"), [("F8", "too_precise")])
+    assert lake.read("gold", "customer_360").where("customer_id = 'C3'").first().total_revenue == 0.004
+    clients = [{"cd_numero_cliente": key} for key in ("C1", "C2", "C3", "C9")]
+    record = run_load(lake, source(spark, FIRST, clientes=clients), mode=Mode.FORCED, with_deliveries=True)
+    assert (record.quarantined_lines, record.released_lines, record.datasets["silver/fact_sales"]) == (1, 1, 8)
+    held = lake.read("quarantine", "ventas_delivered").collect()
+    assert [(line.nu_factura, line.unknown_references) for line in held] == [("F8", {"productos": "Z"})]
+    assert lake.cursors.position("lake_main") == hour(2)
 
 
 def test_the_sample_deliveries_do_not_block_a_load(spark, sample_folder, tmp_path):
@@ -220,9 +225,11 @@ def test_the_sample_deliveries_do_not_block_a_load(spark, sample_folder, tmp_pat
     run_load(lake, tables.source(), mode=Mode.FULL_REFRESH, with_deliveries=True)
     known = {column: {None, *tables[name].toArrow()[key].to_pylist()} for name, (column, key) in MASTER_KEYS.items()}
     delivered = lake.bronze.history("ventas_delivered").collect()
-    orphans = [(row.record_id,) for row in delivered if any(row[column] not in keys for column, keys in known.items())]
+    delivered.sort(key=lambda row: (row.ts_movimiento or datetime.max, row.received_at, row.record_id))
+    counting = {(row.nu_factura, row.nu_item_factura): row for row in delivered}.values()
+    orphans = [(row.record_id,) for row in counting if any(row[column] not in keys for column, keys in known.items())]
     assert_rows(lake.read("quarantine", "ventas_delivered").select("record_id"), orphans)
-    assert sum(lake.runs().first().quarantined.values()) == len(orphans) > 0
+    assert lake.runs().first().quarantined_lines == len(orphans) > 0
 
 
 def test_a_year_without_holidays_is_recorded_and_can_stop_the_run(spark, lake):
