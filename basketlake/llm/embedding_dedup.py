@@ -29,6 +29,7 @@ from basketlake.llm.vectors import unit_matrix
 from basketlake.operators.graph import connected_components
 
 ATTEMPTS = 3
+DOUBLED_ON_RETRY = ("degree", "beam", "overlap", "dense_radii")
 AUDIT_BLOCK = 2048
 # The search runs in single precision, so it takes in a little more than the range.
 SEARCH_SLACK = 1e-4
@@ -43,7 +44,10 @@ class RecallError(RuntimeError):
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """How the graph is built and searched. The audit asks for every row whose id ``audit_every`` divides."""
+    """How the graph is built and searched. The audit asks for every row whose id ``audit_every`` divides.
+
+    A group within ``dense_radii`` times the linking distance of its centre is never cut apart by clustering.
+    """
 
     degree: int = 16
     beam: int = 16
@@ -52,6 +56,7 @@ class GraphIndex:
     shard_size: int = 4096
     audit_every: int = 50
     min_recall: float = 0.9
+    dense_radii: float = 1.0
 
 
 def near_duplicate_vectors(
@@ -76,13 +81,14 @@ def near_duplicate_vectors(
     points, members = _distinct_points(keyed, vector_column, within, index.audit_every)
     expected = store(_brute_force_links(points, min_cosine))
     for _ in range(ATTEMPTS):
-        cells = _with_cores(overlapping_cells(points, min_cosine, index.overlap, index.shard_size), index.shard_size)
+        clustered = overlapping_cells(points, min_cosine, index.overlap, index.shard_size, index.dense_radii)
+        cells = _with_cores(clustered, index.shard_size)
         found = store(_search(_in_shards(cells, index.shard_size), min_cosine, index).unionByName(_core_links(cells)))
         links = found.groupBy("key").agg(F.sum("links").alias("links"))
         hits, true = expected.join(links, "key", "left").agg(F.sum("links"), F.sum("true_links")).first()
         if (recall := (hits or 0) / true if true else 1.0) >= index.min_recall:
             break
-        index = replace(index, degree=2 * index.degree, beam=2 * index.beam, overlap=2 * index.overlap)
+        index = replace(index, **{name: 2 * getattr(index, name) for name in DOUBLED_ON_RETRY})
     else:
         raise RecallError(f"recall is {recall:.3f} after {ATTEMPTS} attempts, below {index.min_recall}")
 

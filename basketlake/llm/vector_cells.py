@@ -23,12 +23,15 @@ CELLS_PER_FULL_SIZE = 4
 ASSIGNED_AT_ONCE = 8192
 
 
-def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_size: int) -> DataFrame:
+def overlapping_cells(
+    points: DataFrame, min_cosine: float, overlap: int, max_size: int, dense_radii: float
+) -> DataFrame:
     """The rows ``key, copies, vector`` of ``points`` once for each ``cell`` that they lie in, with its ``size``.
 
     The cells that the points come in are clustered, and each point goes to its nearest centroid and to up to
     ``overlap`` - 1 more whose border is near. Cells above ``max_size`` are clustered again for as long as that
-    halves them. One that stays larger is a single dense group, which must not be cut apart.
+    halves them. One that stays larger is a single dense group, which must not be cut apart. A cluster is dense if
+    its nearest quarter lies within ``dense_radii`` times the linking distance of its centroid.
 
     A point is ``central`` within half the linking angle of its centroid. It then lies in no sibling cell, and
     links with every other central point of its cell.
@@ -36,7 +39,7 @@ def overlapping_cells(points: DataFrame, min_cosine: float, overlap: int, max_si
     radius, vector_type = math.sqrt(2 - 2 * min_cosine), dict(points.dtypes)["vector"]
 
     def fit(sample: pa.Table) -> pa.Table:
-        return _centroids(sample, radius, CELLS_PER_FULL_SIZE * overlap / max_size)
+        return _centroids(sample, radius, dense_radii, CELLS_PER_FULL_SIZE * overlap / max_size)
 
     size = F.count("*").alias("size")
     finished, pending = [], with_cell_totals(points, size)
@@ -68,16 +71,32 @@ def with_cell_totals(points: DataFrame, *totals: Column) -> DataFrame:
     return points.join(store_for_join(points.groupBy("cell").agg(*totals), "80 + octet_length(cell)"), "cell")
 
 
-def _centroids(sample: pa.Table, radius: float, centroids_per_point: float) -> pa.Table:
-    """Of centroids within a few radii of each other one is kept, so that no border runs through a dense group."""
+def _centroids(sample: pa.Table, radius: float, dense_radii: float, centroids_per_point: float) -> pa.Table:
+    """Of dense clusters within a few radii of each other one is kept, so that no border runs through a dense group.
+
+    Loose clusters all stay. Their centroids are close too if all vectors share a direction, as those of most
+    models do, and merging them would leave the whole table in one cell.
+    """
     size = sample["size"][0].as_py()
     wanted = min(max(math.ceil(size * centroids_per_point), MIN_CENTROIDS), MAX_CENTROIDS)
-    centroids = spherical_kmeans(unit_matrix(sample.sort_by("draw")["vector"]), wanted)
+    vectors = unit_matrix(sample.sort_by("draw")["vector"])
+    centroids = spherical_kmeans(vectors, wanted)
+    dense = _widths(vectors, centroids) <= dense_radii * radius + 1e-6
     too_close = np.tril(2 - 2 * centroids @ centroids.T <= min(2 * radius, 0.5) ** 2 + 1e-9, -1)
-    apart = centroids[~too_close.any(axis=1)]
+    apart = centroids[~(dense & too_close[:, dense].any(axis=1))]
     return pa.table({"cell": sample["cell"][:1], "size": [size], "centroids": [apart.tobytes()]})
 
 
+def _widths(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each centroid, the distance within which a quarter of its vectors lie; 0 if it has none."""
+    nearness = vectors @ centroids.T
+    owners, distances = nearness.argmax(axis=1), np.sqrt((2 - 2 * nearness.max(axis=1)).clip(0))
+    widths = np.zeros(len(centroids))
+    for owner in np.unique(owners):
+        widths[owner] = np.quantile(distances[owners == owner], 0.25)
+    return widths
+
+
 def _assign(rows: pa.Table, centre: pa.Table, radius: float, overlap: int) -> pa.Table:
     """Of two close points on either side of a border, one is within half the radius of it."""
     point, child, central = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)

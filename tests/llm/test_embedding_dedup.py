@@ -49,14 +49,28 @@ def test_recall_with_nested_cells_and_a_group_larger_than_a_shard(spark, without
     assert np.mean([row.component_id == components[row.vec_id] for row in found]) >= 0.98
 
 
-def test_a_huge_tight_group_is_counted_without_pairing_its_parts(spark, monkeypatch):
-    searched, search_shards = [], embedding_dedup._search
+@pytest.fixture
+def searched(monkeypatch):
+    """The rows in all shards, for each attempt."""
+    rows, search_shards = [], embedding_dedup._search
 
     def counted_search(shards, *rest):
-        searched.append(shards.count())
+        rows.append(shards.count())
         return search_shards(shards, *rest)
 
     monkeypatch.setattr(embedding_dedup, "_search", counted_search)
+    return rows
+
+
+def test_vectors_that_share_a_direction_are_still_clustered(spark, searched):
+    # Unrelated vectors have a cosine of about 0.8.
+    vectors = planted([2] * 1500, dimensions=64, noise=0.03) + 2 * np.eye(64)[0]
+    found = search(spark, vectors, GraphIndex(shard_size=400))
+    assert sum(row.n_links for row in found) >= 0.95 * true_links(vectors).sum() > 2500
+    assert sum(searched) < 3 * len(vectors)
+
+
+def test_a_huge_tight_group_is_counted_without_pairing_its_parts(spark, searched):
     vectors = planted([2000] + [1] * 200, noise=0.008)
     found = search(spark, vectors, GraphIndex(shard_size=100))
     assert [row.n_links for row in found] == true_links(vectors).sum(axis=1).tolist()
