@@ -3,7 +3,7 @@
 1. Identical vectors become one point, and the points are clustered into overlapping cells.
 2. Each shard builds its own graph. Spark unites the adjacency lists that a point got in its shards.
 3. Every point is searched for in the united graph, shard by shard. What it finds is verified in double precision.
-4. Recall is audited against brute force. If it falls short, everything is done again with more effort.
+4. Recall is audited against brute force. Unless it is clearly enough, everything is done again with more effort.
 
 Tasks return link counts and a spanning forest, never the pairs. In a dense group too large for a shard, the
 points near its centre all link by the triangle inequality and are simply counted. The group is cut into parts,
@@ -13,6 +13,7 @@ huge and about as wide as the threshold, where each link has to be decided on it
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -85,11 +86,11 @@ def near_duplicate_vectors(
         cells = _with_cores(clustered, index.shard_size)
         found = store(_search(_in_shards(cells, index.shard_size), min_cosine, index).unionByName(_core_links(cells)))
         links = found.groupBy("key").agg(F.sum("links").alias("links"))
-        hits, true = expected.join(links, "key", "left").agg(F.sum("links"), F.sum("true_links")).first()
-        if (recall := (hits or 0) / true if true else 1.0) >= index.min_recall:
+        recall, standard_error = _audit(links, expected)
+        if recall - 2 * standard_error >= index.min_recall:
             break
         index = replace(index, **{name: 2 * getattr(index, name) for name in DOUBLED_ON_RETRY})
-    else:
+    if recall < index.min_recall:
         raise RecallError(f"recall is {recall:.3f} after {ATTEMPTS} attempts, below {index.min_recall}")
 
     components = connected_components(found.selectExpr("key AS src", "root AS dst")).toDF("key", "component")
@@ -108,6 +109,16 @@ def near_duplicate_vectors(
     )
 
 
+def _audit(links: DataFrame, expected: DataFrame) -> tuple[float, float]:
+    """The share of the audited points' true links that was found, and its standard error. Without any it is 1."""
+    linked = expected.where("true_links > 0").join(links, "key", "left")
+    hits, true, points = linked.selectExpr("coalesce(sum(links), 0)", "sum(true_links)", "count(*)").first()
+    if not points:
+        return 1.0, 0.0
+    recall = min(hits / true, 1.0)
+    return recall, math.sqrt(recall * (1 - recall) / points)
+
+
 def _distinct_points(
     keyed: KeyedRows, vector_column: str, within: str | None, audit_every: int
 ) -> tuple[DataFrame, DataFrame]:

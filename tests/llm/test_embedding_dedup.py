@@ -83,6 +83,13 @@ def test_a_failed_audit_is_an_error(spark, monkeypatch):
         search(spark, planted([2] * 200), GraphIndex(degree=1, beam=1, overlap=1, audit_every=1))
 
 
+def test_an_audit_within_its_error_of_the_floor_asks_for_more_effort(spark, searched, monkeypatch):
+    audits = iter([(0.92, 0.03), (0.99, 0.01)])
+    monkeypatch.setattr(embedding_dedup, "_audit", lambda *_: next(audits))
+    found = search(spark, planted([2] * 10), GraphIndex())
+    assert (len(searched), found[0].audit_recall) == (2, 0.99)
+
+
 def test_odd_vectors_labels_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [nan, 1.0], [inf, 1.0], [None, 1.0]]
