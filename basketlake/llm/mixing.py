@@ -4,8 +4,9 @@ Each source is shuffled and cut into blocks. With the weight w, its block j (fro
 ⌊j / w⌋ and is due before slot ⌈(j + 1) / w⌉. Every slot takes the released block with the earliest deadline.
 After any number of slots, each source is then less than one block away from its share (Baruah et al. 1996).
 
-Weights are whole numbers of slots in a cycle, after which the order repeats. So the deadlines are played
-through for one cycle of bounded length, and each block finds its slot by arithmetic and a look-up.
+A weight is the source's quota of blocks over the sum of all quotas. Which blocks are waiting at a slot depends only
+on the recent past, so the slots are cut into stretches of bounded length that are played through independently.
+Together they give the order that a single pass over all slots would.
 """
 
 from __future__ import annotations
@@ -16,7 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlake.llm.staging import KeyedRows, store, store_for_join, store_measured
+from basketlake.llm.staging import KeyedRows, spread, store, store_for_join, store_measured, uniform_draw
+
+# Quotas are counted in whole parts of a block, so that releases and deadlines are exact.
+PARTS_PER_BLOCK = 10**6
+MIN_STRETCH_SLOTS = 256
+
+_RELEASE = "block * total DIV parts"
+_DEADLINE = "((block + 1) * total + parts - 1) DIV parts"
 
 
 @dataclass(frozen=True)
@@ -26,8 +34,8 @@ class Mixture:
     ``weights`` gives the relative weight of each source; one that it does not name gets none. Without it, a
     source weighs its number of rows to the power ``exponent``. The mixture takes about ``share`` of all blocks.
     No row is repeated: a source too small for its weight gives all it has, and the others make up for it in
-    proportion. Weights are rounded down to multiples of 1 / ``cycle_slots``, and sources lighter than that are
-    pooled and treated as one.
+    proportion. Every source with a weight gives its whole quota, and at least one block. Those due less than once
+    in ``cycle_slots`` slots are pooled: they take turns in one stream, each spread evenly over it.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -58,8 +66,8 @@ def schedule_sources(
 
     ``weight`` is the source's share of the slots and ``block`` the row's block in the source. The block may run
     from ``release`` until before ``deadline`` and runs in ``slot``. ``position`` orders all rows. ``selected``
-    marks the mixture: slots from 0 without a gap. A source's surplus has later slots, and a source without
-    weight has none.
+    marks the mixture: slots from 0 without a gap. The surplus is released when the mixture ends and has later
+    slots, and a source without weight has none. A pooled source shows the weight and the blocks of its pool.
 
     Null is a source like any other. Rows with a null or repeated id each take their own place, and equal
     deadlines go to the first source by name. Texts and other columns are not read. No rows give no rows.
@@ -83,104 +91,162 @@ def mix_sources(
 
 def _schedule(keyed: KeyedRows, mixture: Mixture, id_column: str, source_column: str) -> DataFrame:
     rows = keyed.rows.select("key", keyed[id_column].alias("id"), keyed[source_column].cast("string").alias("source"))
-    streams = store(_with_slots(_streams(rows, mixture), mixture))
-    # There are no more streams than slots in a cycle, and one for the pool.
-    own_streams = F.broadcast(streams.where("stream > 0").selectExpr("source AS name", "stream"))
-    streamed = (
-        rows.join(own_streams, F.expr("source <=> name"), "left")
-        .select(*rows.columns, F.coalesce("stream", F.lit(0)).alias("stream"))
-        .withColumn("stream", F.when(mixture.wanted(F.col("source"), F.lit(1)) > 0, F.col("stream")))
+    sources, total = _quotas(rows, mixture)
+    pooled = F.col("parts") * mixture.cycle_slots < F.expr(f"{total}BD")
+    sources = sources.withColumn("pooled", pooled).withColumn("quota", F.expr(_ceil_div("parts", PARTS_PER_BLOCK)))
+    streams, found = _streams(sources)
+    # There are no more streams than ``cycle_slots``, and one for the pool.
+    named = F.broadcast(streams.withColumnRenamed("pooled", "is_pool"))
+    streamed = sources.drop("parts").join(named, F.expr("pooled = is_pool AND if(pooled, NULL, source) <=> name"))
+    members = store_for_join(
+        streamed.drop("name").withColumnRenamed("source", "name"), "160 + coalesce(octet_length(name), 0)"
     )
-    weighted = streamed.join(F.broadcast(streams.drop("source")), "stream")
+    weighted = rows.join(members, F.expr("source <=> name"))
     placed = (
-        _shuffled_rank(weighted, mixture.seed)
-        .withColumn("block", F.expr(f"rank DIV {mixture.block_rows}"))
-        .withColumn("turn", F.expr("block % nullif(slots, 0)"))
-        .join(F.broadcast(_earliest_deadline_cycle(streams)), ["stream", "turn"], "left")
-        .withColumn("slot", F.expr("block DIV nullif(slots, 0) * cycle + slot_in_cycle"))
+        _with_blocks(weighted.where("NOT pooled"), mixture)
+        .unionByName(_in_turns(_with_blocks(weighted.where("pooled"), mixture), mixture))
+        .join(store(_earliest_deadline_slots(streams, found["horizon"], found["lead"])), ["stream", "block"], "left")
+        .withColumn("selected", F.col("slot").isNotNull())
+        .withColumn("slot", F.expr("coalesce(slot, surplus_shift + block)"))
     )
+    unweighted = rows.where(~(mixture.wanted(F.col("source"), F.lit(1)) > 0))
     return placed.selectExpr(
         *rows.columns,
-        "coalesce(slots / nullif(cycle, 0), 0) AS weight",
+        "double(parts) / double(total) AS weight",
         "block",
-        "block * cycle DIV nullif(slots, 0) AS release",
-        "((block + 1) * cycle + slots - 1) DIV nullif(slots, 0) AS deadline",
+        f"if(selected, {_RELEASE}, horizon) AS release",
+        f"if(selected, {_DEADLINE}, surplus_end) AS deadline",
         "slot",
-        f"slot * {mixture.block_rows} + rank % {mixture.block_rows} AS position",
-        "coalesce(slot < horizon, false) AS selected",
-    ).unionByName(
-        streamed.where("stream IS NULL").selectExpr(*rows.columns, "0D AS weight", "false AS selected"),
-        allowMissingColumns=True,
-    )
+        f"slot * {mixture.block_rows} + in_block AS position",
+        "selected",
+    ).unionByName(unweighted.selectExpr(*rows.columns, "0D AS weight", "false AS selected"), allowMissingColumns=True)
 
 
-def _streams(rows: DataFrame, mixture: Mixture) -> DataFrame:
-    """The sources with a weight, numbered from 1 by name. Those too light for a slot form stream 0."""
-    counted = rows.groupBy("source").agg(F.count("*").alias("n_rows"))
-    sources, found = store_measured(
-        counted.withColumn("wanted", mixture.wanted(F.col("source"), F.col("n_rows"))).where("wanted > 0"),
-        wanted="coalesce(sum(wanted), 0)",
+def _ceil_div(dividend: str, divisor: str | int) -> str:
+    return f"({dividend} + {divisor} - 1) DIV {divisor}"
+
+
+def _quotas(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
+    """The sources with a weight, each with its smallest key as ``member`` and its quota in ``parts``; and their sum."""
+    counted = rows.groupBy("source").agg(F.count("*").alias("n_rows"), F.min("key").alias("member"))
+    sources = store(
+        counted.withColumn("wanted", mixture.wanted(F.col("source"), F.col("n_rows")))
+        .withColumn("blocks", F.expr(_ceil_div("n_rows", mixture.block_rows)))
+        .where("wanted > 0")
     )
-    return (
-        sources.withColumn("pooled", F.col("wanted") * mixture.cycle_slots < found["wanted"])
-        .groupBy("pooled", F.expr("if(pooled, NULL, source) AS source"))
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("wanted").alias("wanted"))
-        .withColumn("stream", F.expr("if(pooled, 0, row_number() OVER (ORDER BY pooled, source))"))
+    quota = F.greatest(F.lit(1), F.least("blocks", _level(sources, mixture).scalar() * F.col("wanted")))
+    sources, found = store_measured(
+        sources.withColumn("parts", (quota * PARTS_PER_BLOCK).cast("decimal(20, 0)")),
+        total="string(coalesce(sum(parts), 0))",
     )
+    return sources, int(found["total"])
 
 
-def _with_slots(streams: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each stream's ``slots`` in a ``cycle``, and the ``horizon`` in slots before which no stream runs dry.
+def _level(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """One value: the blocks that a source may give per unit of its weight.
 
-    Streams fill up in the order of blocks per unit of weight. The level at which the budget is spent is the
-    highest of those that result from taking the first so many streams whole. A mixture shorter than the longest
-    cycle is a single cycle of whole blocks.
+    Sources fill up in the order of blocks per unit of weight. The level at which the share is reached is the
+    highest of those that result from taking the first so many whole. Sources of equal size and weight are one
+    row here, which leaves fewer than √(2n) sizes for n rows.
     """
-    filling = "ORDER BY blocks / wanted, stream ROWS BETWEEN"
+    alike = sources.groupBy(F.expr("blocks / wanted AS full_at")).agg(
+        F.sum("blocks").alias("blocks"), F.sum("wanted").alias("wanted")
+    )
+    filling = "ORDER BY full_at ROWS BETWEEN"
     taken_whole = f"coalesce(sum(blocks) OVER ({filling} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    still_wanted = f"sum(wanted) OVER ({filling} CURRENT ROW AND UNBOUNDED FOLLOWING)"
+    still_wanted = "sum(wanted) OVER (ORDER BY full_at DESC)"
+    length = f"double({mixture.share}) * sum(blocks) OVER ()"
+    return alike.selectExpr(f"({length} - {taken_whole}) / {still_wanted} AS level").agg(F.max("level"))
+
+
+def _streams(sources: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The pool as stream 0, with its members' quotas rounded up, and the other sources numbered from 1 by name.
+
+    Also the slot at which the mixture ends, its ``horizon``, and the ``lead``: the most slots from a release to
+    its deadline outside the pool. The surplus lies behind the horizon, stream by stream.
+    """
+    streams = sources.groupBy("pooled", F.expr("if(pooled, NULL, source) AS name")).agg(
+        F.expr(f"sum(if(pooled, quota * {PARTS_PER_BLOCK}BD, parts)) AS parts"), F.sum("blocks").alias("blocks")
+    )
     steps = {
-        "blocks": f"(n_rows + {mixture.block_rows - 1}) DIV {mixture.block_rows}",
-        "length": f"double({mixture.share}) * sum(blocks) OVER ()",
-        "level": f"(length - {taken_whole}) / {still_wanted}",
-        "fair_quota": "least(blocks, max(level) OVER () * wanted)",
-        "quota": f"if(length > {mixture.cycle_slots}, fair_quota, greatest(1, ceil(round(fair_quota, 6))))",
-        "cycles": f"greatest(1, sum(quota) OVER () / {mixture.cycle_slots})",
-        "slots": "floor(round(quota / cycles, 6))",
-        "cycle": "sum(slots) OVER ()",
-        "horizon": "least(ceil(round(cycles * cycle, 6)), min(blocks * cycle DIV nullif(slots, 0)) OVER ())",
+        "stream": "if(pooled, 0, row_number() OVER (ORDER BY pooled, name))",
+        "total": "sum(parts) OVER ()",
+        "horizon": _ceil_div("total", PARTS_PER_BLOCK),
+        "surplus": f"blocks - parts DIV {PARTS_PER_BLOCK}",
+        "surplus_shift": "horizon + sum(surplus) OVER (ORDER BY stream) - blocks",
+        "surplus_end": "horizon + sum(surplus) OVER ()",
     }
     for name, sql in steps.items():
         streams = streams.withColumn(name, F.expr(sql))
-    return streams.select("stream", "source", "n_rows", "slots", "cycle", "horizon")
+    return store_measured(
+        streams.drop("blocks", "surplus"),
+        horizon="coalesce(max(horizon), 0)",
+        lead="coalesce(max(if(pooled, 0, total DIV parts + 2)), 0)",
+    )
 
 
-def _earliest_deadline_cycle(streams: DataFrame) -> DataFrame:
-    """The ``slot_in_cycle`` of each ``turn`` of each ``stream``, from a fold over the slots of one cycle."""
-    released = "filter(state.streams, s -> s.turn * cycle DIV s.slots <= slot)"
-    with_deadline = "s -> struct(((s.turn + 1) * cycle + s.slots - 1) DIV s.slots AS deadline, s.stream, s.turn)"
-    advanced = "s -> struct(s.stream, s.slots, s.turn + int(s.stream = next.stream) AS turn)"
-    run = f"next -> struct(transform(state.streams, {advanced}) AS streams, array_append(state.taken, next) AS taken)"
+def _earliest_deadline_slots(streams: DataFrame, horizon: int, lead: int) -> DataFrame:
+    """The ``stream`` and ``block`` of every ``slot`` before the horizon.
+
+    In the order of their deadlines, blocks take the first free slot from their release on. Each stretch is played
+    from ``lead`` slots before its start. Blocks that are open by then are due by the start, so it only matters how
+    many of them have run and not which. The pool's block may be due later, but is then the last in line and sure
+    to be still waiting.
+    """
+    length = max(lead, MIN_STRETCH_SLOTS)
+    stretches = (
+        spread(streams.sparkSession.range(0, horizon, length).toDF("start"), "start")
+        .withColumn("streams", streams.agg(F.collect_list(F.struct("stream", "parts", "total"))).scalar())
+        .selectExpr("start", f"least(start + {length}, {horizon}) AS stop", "inline(streams)")
+        .withColumn("since", F.expr(f"greatest(start - {lead}, 0)"))
+        .withColumn("done", F.expr("since * parts DIV total"))
+        .withColumn("block", F.expr(f"explode(sequence(done, {_ceil_div('stop * parts', 'total')} - 1))"))
+        .withColumn("release", F.expr(f"if({_RELEASE} < since, 0, {_RELEASE})"))
+        .groupBy("start", "stop")
+        .agg(
+            F.expr("sum(if(block = done, done, 0)) AS origin"),
+            F.expr(f"sort_array(collect_list(struct({_DEADLINE} AS deadline, stream, block, release))) AS blocks"),
+        )
+    )
+    # ``board`` has a byte for each slot from ``origin`` on, which is a dot while the slot is free.
+    earliest = "greatest(b.release, origin)"
+    first_free = f"{earliest} + instr(string(substring(state.board, int({earliest} - origin + 1))), '.') - 1"
+    take = """slot -> struct(
+        overlay(state.board, binary('x'), int(slot - origin + 1)) AS board,
+        if(slot >= start AND slot < stop, array_append(state.taken, struct(b.stream, b.block, slot)), state.taken)
+            AS taken)"""
     fold = f"""aggregate(
-        sequence(0, cycle - 1),
-        struct(streams, cast(array() AS array<struct<deadline: bigint, stream: int, turn: bigint>>) AS taken),
-        (state, slot) -> transform(array(array_min(transform({released}, {with_deadline}))), {run})[0],
+        blocks,
+        struct(
+            binary(repeat('.', size(blocks))) AS board,
+            cast(array() AS array<struct<stream: int, block: bigint, slot: bigint>>) AS taken),
+        (state, b) -> transform(array({first_free}), {take})[0],
         state -> state.taken)"""
-    return (
-        streams.where("slots > 0")
-        .groupBy("cycle")
-        .agg(F.expr("collect_list(struct(stream, slots, 0L AS turn)) AS streams"))
-        .selectExpr(f"posexplode({fold}) AS (slot_in_cycle, block)")
-        .select("block.stream", "block.turn", "slot_in_cycle")
-    )
+    return stretches.selectExpr(f"inline({fold})")
 
 
-def _shuffled_rank(rows: DataFrame, seed: int) -> DataFrame:
-    """Number the rows of each stream from 0 in a random order. A stream of n rows is ranked in √n slices."""
-    sliced = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key")).withColumn(
+def _with_blocks(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """Shuffle each source and cut it into blocks. A source of n rows is ranked in √n slices."""
+    sliced = rows.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "key")).withColumn(
         "slice", F.expr("pmod(draw, ceil(sqrt(n_rows)))")
     )
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
-    offsets = sliced.groupBy("stream", "slice").count().select("stream", "slice", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("draw", "key")) - 1
-    return sliced.join(offsets, ["stream", "slice"]).withColumn("rank", F.col("before") + within)
+    cut = {"block": F.expr(f"rank DIV {mixture.block_rows}"), "in_block": F.col("rank") % mixture.block_rows}
+    return _ranked(sliced, "member", ["draw", "key"], F.count("*")).withColumns(cut).drop("draw", "rank")
+
+
+def _in_turns(pool: DataFrame, mixture: Mixture) -> DataFrame:
+    """Number the blocks of the pool anew: first all quotas, each evenly spaced from a random start, then the rest."""
+    place = F.col("block") + uniform_draw(F.lit(mixture.seed), "source")
+    is_surplus, quota = F.col("block") >= F.col("quota"), F.col("quota")
+    progress = F.when(is_surplus, 1 + (place - quota) / (F.col("blocks") - quota)).otherwise(place / quota)
+    sliced = pool.withColumn("progress", progress).withColumn("slice", F.expr("floor(progress * sqrt(surplus_end))"))
+    ranked = _ranked(sliced, "stream", ["progress", "member", "block"], F.count_if(F.col("in_block") == 0))
+    return ranked.withColumn("block", F.col("rank")).drop("progress", "rank")
+
+
+def _ranked(sliced: DataFrame, group: str, order: list[str], ranks: Column) -> DataFrame:
+    """Add the dense ``rank`` from 0 in each group, by ``slice`` and then ``order``. ``ranks`` counts a slice's."""
+    before = F.sum("ranks").over(Window.partitionBy(group).orderBy("slice")) - F.col("ranks")
+    offsets = sliced.groupBy(group, "slice").agg(ranks.alias("ranks")).select(group, "slice", before.alias("before"))
+    within = F.dense_rank().over(Window.partitionBy(group, "slice").orderBy(*order)) - 1
+    return sliced.join(offsets, [group, "slice"]).withColumn("rank", F.col("before") + within).drop("slice", "before")

@@ -53,6 +53,42 @@ def test_more_sources_than_slots_are_pooled(spark):
     assert [row.source == "big" for row in schedule if row.selected] == [False, True] * 100
 
 
+def test_a_tiny_source_beside_large_ones_gives_its_whole_quota(spark):
+    docs = corpus(spark, {"a": 10_000, "b": 10_000, "tiny": 5})
+    schedule = schedule_sources(docs, Mixture(share=0.8)).collect()
+    taken = Counter(fair_blocks(schedule))
+    assert (taken["tiny"], taken.total()) == (5, 16_004)
+    assert len({row.position for row in schedule}) == 20_005
+    assert all(row.release <= row.slot < row.deadline for row in schedule)
+
+
+def test_a_long_tail_beside_a_hot_source_gives_its_whole_quota(spark):
+    tail = {f"s{i}": 9 for i in range(2200)}
+    schedule = schedule_sources(corpus(spark, {"hot": 10_200} | tail), Mixture(share=0.8))
+    mixed = schedule.where("selected").orderBy("slot").collect()
+    assert len(mixed) == 24_000 and [row.slot for row in mixed] == list(range(24_000))
+    assert Counter(row.source for row in mixed) == {"hot": 4200} | tail
+    assert Counter(row.source for row in mixed[:8000]) == {"hot": 1400} | dict.fromkeys(tail, 3)
+
+
+def test_each_pooled_source_keeps_to_its_own_quota(spark):
+    quotas = {"hot": 70, None: 4} | {f"s{i}": 1 + i % 3 for i in range(8)}
+    docs = corpus(spark, dict.fromkeys(quotas, 24) | {"hot": 140})
+    mixed = mix_sources(docs, Mixture(quotas, share=0.5, block_rows=2, cycle_slots=10))
+    assert bag(mixed, "source") == {(source,): 2 * quota for source, quota in quotas.items()}
+
+
+@pytest.mark.parametrize("sizes", [[2003, 997, 631, 311, 89, 53, 1], [3001, 1500, *range(2, 40)]])
+def test_stretches_give_the_order_of_a_single_pass(spark, sizes):
+    sizes, total = {f"s{i:02}": size for i, size in enumerate(sorted(sizes))}, sum(sizes)
+    taken, expected = Counter(), []
+    for slot in range(total):
+        released = (source for source in sizes if taken[source] * total // sizes[source] <= slot)
+        expected.append(min(released, key=lambda source: -(-(taken[source] + 1) * total // sizes[source])))
+        taken[expected[-1]] += 1
+    assert fair_blocks(schedule_sources(corpus(spark, sizes), Mixture(share=1)).collect()) == expected
+
+
 def test_mixed_rows_come_in_order(spark):
     docs, mixture = corpus(spark, {"a": 40, "b": 10}), Mixture(seed=3)
     expected = schedule_sources(docs, mixture).where("selected").orderBy("position").select(*docs.columns)
