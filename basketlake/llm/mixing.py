@@ -32,21 +32,24 @@ class Mixture:
     """What to mix.
 
     ``weights`` gives the relative weight of each source; one that it does not name gets none. Without it, a
-    source weighs its number of rows to the power ``exponent``. The mixture takes about ``share`` of all blocks.
-    No row is repeated: a source too small for its weight gives all it has, and the others make up for it in
-    proportion. Every source with a weight gives its whole quota, and at least one block. Those due less than once
-    in ``cycle_slots`` slots are pooled: they take turns in one stream, each spread evenly over it.
+    source weighs its number of rows to the power ``exponent``. Its quota is its weight's part of all blocks, and
+    only what it holds beyond that is left out, so sources that already meet the weights lose nothing. No row is
+    repeated: a source too small for its weight gives all it has. If a ``share`` is given, the mixture takes that
+    much of all blocks instead, and the larger sources make up for the small ones in proportion.
+
+    Every source with a weight gives its whole quota, and at least one block. Those due less than once in
+    ``cycle_slots`` slots are pooled: they take turns in one stream, each spread evenly over it.
     """
 
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.5
-    share: float = 0.8
+    share: float | None = None
     block_rows: int = 1
     cycle_slots: int = 2400
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.share <= 1 or self.block_rows < 1 or self.cycle_slots < 1:
+        if self.share is not None and not 0 < self.share <= 1 or self.block_rows < 1 or self.cycle_slots < 1:
             raise ValueError("share must be above 0 and at most 1, and block_rows and cycle_slots positive")
         if not all(0 <= weight < float("inf") for weight in (self.weights or {}).values()):
             raise ValueError("weights must be finite and not negative")
@@ -145,10 +148,12 @@ def _quotas(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
 def _level(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """One value: the blocks that a source may give per unit of its weight.
 
-    Sources fill up in the order of blocks per unit of weight. The level at which the share is reached is the
+    Sources fill up in the order of blocks per unit of weight. The level at which a given share is reached is the
     highest of those that result from taking the first so many whole. Sources of equal size and weight are one
     row here, which leaves fewer than √(2n) sizes for n rows.
     """
+    if mixture.share is None:
+        return sources.agg(F.sum("blocks") / F.sum("wanted"))
     alike = sources.groupBy(F.expr("blocks / wanted AS full_at")).agg(
         F.sum("blocks").alias("blocks"), F.sum("wanted").alias("wanted")
     )

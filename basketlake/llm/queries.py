@@ -73,7 +73,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's place in a mixture of four fifths of the corpus, with sources weighted by √size."""
+    """Every document's place in a mixture that weights sources by √size and leaves out only their surplus."""
     return schedule_sources(read_table(spark, sf_dir, "documents"))
 
 

@@ -39,7 +39,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave four fifths of the rows, weighting each source, null included, by the root of its size."""
+    """Interleave the sources, null included, weighted by the root of their size. Only rows beyond a weight go."""
     return mix_sources(docs)
 
 

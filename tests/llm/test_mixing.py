@@ -89,6 +89,18 @@ def test_stretches_give_the_order_of_a_single_pass(spark, sizes):
     assert fair_blocks(schedule_sources(corpus(spark, sizes), Mixture(share=1)).collect()) == expected
 
 
+@pytest.mark.parametrize("sizes", [{"only": 50}, {"a": 37, "b": 37, None: 37}])
+def test_sources_that_meet_their_weights_lose_nothing(spark, sizes):
+    docs = corpus(spark, sizes)
+    assert bag(mix_sources(docs)) == bag(docs)
+
+
+def test_only_rows_beyond_a_weight_are_left_out(spark):
+    # The weights are 30 : 10 : 1, and 30 / 41 of the 1,001 rows is 732.4.
+    taken = Counter(fair_blocks(schedule_sources(corpus(spark, {"hot": 900, "b": 100, "c": 1})).collect()))
+    assert taken.pop("hot") in (732, 733) and taken == {"b": 100, "c": 1}
+
+
 def test_mixed_rows_come_in_order(spark):
     docs, mixture = corpus(spark, {"a": 40, "b": 10}), Mixture(seed=3)
     expected = schedule_sources(docs, mixture).where("selected").orderBy("position").select(*docs.columns)
@@ -104,7 +116,7 @@ def test_odd_rows_stay_unchanged(spark):
 def test_sample_is_mixed_without_python(spark, sample_folder):
     schedule = queries.source_mixture(spark, sample_folder)
     rows = schedule.collect()
-    assert len(fair_blocks(rows)) == pytest.approx(0.8 * len(rows), rel=0.03)
+    assert len(fair_blocks(rows)) == len(rows)
     plan = schedule._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
