@@ -93,6 +93,17 @@ class Outline:
         """The same for pages that show the same article in different surroundings."""
         return _hash(" ".join(block for block, inside in zip(self.blocks, self.in_article, strict=True) if inside))
 
+    def layout_hash(self) -> int:
+        """The same for pages with the same kinds of elements, by tag path and name, around their articles."""
+        containers, kinds, inside_from = set(map(id, self._article)), set(), len(self.blocks)
+        # Backwards, a container is followed by what it holds and then by what lies before it.
+        for element in reversed(self._closed):
+            if element.first < inside_from:
+                kinds.add((element.path, id(element) in containers, *sorted(element.words)))
+                if id(element) in containers:
+                    inside_from = element.first
+        return _hash(repr(sorted(kinds)))
+
     def covered(self, spans: Iterable[Subtree | _Element]) -> list[bool]:
         """For each block, whether one of the spans holds it."""
         steps = [0] * (len(self.blocks) + 1)
@@ -190,7 +201,7 @@ class Outline:
             return before[element.end] - before[element.first]
 
         article, certain = _find_article(self._closed, prose, before[-1])
-        self.in_article = self.covered(article)
+        self._article, self.in_article = article, self.covered(article)
         self.furniture = [
             furniture or not inside and (certain or links)
             for furniture, inside, links in zip(marked, self.in_article, self._only_links, strict=True)

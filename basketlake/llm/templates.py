@@ -1,8 +1,9 @@
 """The main text of web pages, by removing what a site repeats from page to page.
 
-Every element subtree is hashed, Spark counts on how many pages of its host each hash occurs, and the subtrees
-that recur are deleted. What recurrence cannot show, such as an advert seen once, reader comments or the menu of
-a host with two pages, is then removed where the page's own markup sets it apart from the article.
+Every element subtree is hashed, Spark counts on how many pages of its host and of each of the host's layouts a
+hash occurs, and the subtrees that recur are deleted. What recurrence cannot show, such as an advert seen once,
+reader comments or the menu of a host with two pages, is then removed where the page's own markup sets it apart
+from the article.
 
 Only hashes are counted and joined, with partial aggregation, so a host may hold any share of the pages.
 """
@@ -26,9 +27,11 @@ HTML_BYTES_AT_ONCE = 4 * 2**20
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template from this many pages and this share of its host. Copies of an article count once.
+    """A subtree is template from this many pages and this share of its host, or of one layout on its host.
 
-    Inside the article the bar is far higher, because articles quote each other and are republished with edits.
+    Copies of an article count once. Inside the article the bar is far higher, because articles quote each other
+    and are republished with edits. The editions of one article may have a layout to themselves, so what passes
+    that bar in a layout alone stays on a page where it is most of the article.
     """
 
     pages: int = 3
@@ -67,7 +70,7 @@ def extract_main_text(
     hosted = rows.select("key", host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
     hashed = store(
         hosted.withColumn("host", F.xxhash64("host")).mapInArrow(
-            _hash_subtrees, "key long, host long, article long, subtrees array<long>"
+            _hash_subtrees, "key long, host long, layout long, article long, subtrees array<long>"
         )
     )
     marks = (
@@ -76,27 +79,33 @@ def extract_main_text(
         .groupBy("key")
         .agg(
             F.collect_list("subtree").alias("around_article"),
-            F.collect_list(F.when(F.col("everywhere"), F.col("subtree"))).alias("everywhere"),
+            *(F.collect_list(F.when(F.col(name), F.col("subtree"))).alias(name) for name in ("of_host", "of_layout")),
         )
     )
-    marked = rows.join(store_for_join(marks, row_bytes="80 + 16 * size(around_article)"), "key", "left")
+    marked = rows.join(store_for_join(marks, row_bytes="96 + 8 * (size(around_article) + size(of_host) + size(of_layout))"), "key", "left")
     added = StructType.fromDDL("text string, template_chars long, furniture_chars long")
     extracted = marked.mapInArrow(_delete_templates, StructType([rows.schema["id"], rows.schema["url"], *added]))
     return extracted.toDF(id_column, url_column, *added.names)
 
 
 def _site_templates(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """Each ``host``'s recurring ``subtree`` hashes, and whether they are deleted ``everywhere`` on a page."""
-    totals = store_for_join(hashed.groupBy("host").agg(F.count_distinct("article").alias("total")))
+    """Each ``host``'s recurring ``subtree`` hashes, and which pass the article's bar ``of_host`` or ``of_layout``."""
+    # Every page also counts under the null layout, which stands for its whole host.
+    scoped = hashed.withColumn("layout", F.explode(F.array("layout", F.lit(None)))).withColumns(
+        {"whole": F.col("layout").isNull(), "scope": F.xxhash64("host", "layout")}
+    )
+    totals = store_for_join(scoped.groupBy("scope").agg(F.count_distinct("article").alias("total")))
     counts = (
-        hashed.select("host", "article", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
+        scoped.select("host", "scope", "whole", "article", F.explode("subtrees").alias("subtree"))
+        .groupBy("host", "scope", "whole", "subtree")
         .agg(F.count_distinct("article").alias("pages"))
     )
     pages, share = F.col("pages"), F.col("pages") / F.col("total")
     everywhere = (pages >= recurrence.pages_in_article) & (share >= recurrence.share_in_article)
-    recurring = counts.where(pages >= recurrence.pages).join(totals, "host").where(share >= recurrence.share)
-    return recurring.select("host", "subtree", everywhere.alias("everywhere"))
+    recurring = counts.where(pages >= recurrence.pages).join(totals, "scope").where(share >= recurrence.share)
+    return recurring.groupBy("host", "subtree").agg(
+        F.bool_or(everywhere & F.col("whole")).alias("of_host"), F.bool_or(everywhere).alias("of_layout")
+    )
 
 
 def _outlines(batch: pa.RecordBatch) -> Iterator[Outline]:
@@ -105,24 +114,32 @@ def _outlines(batch: pa.RecordBatch) -> Iterator[Outline]:
 
 def _hash_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", HTML_BYTES_AT_ONCE):
-        hashes = [(page.article_hash(), list({tree.hash for tree in page.subtrees})) for page in _outlines(batch)]
-        articles, subtrees = zip(*hashes, strict=True)
+        hashes = [
+            (page.layout_hash(), page.article_hash(), list({tree.hash for tree in page.subtrees}))
+            for page in _outlines(batch)
+        ]
+        layouts, articles, subtrees = zip(*hashes, strict=True)
         found = {"article": pa.array(articles, pa.int64()), "subtrees": pa.array(subtrees, pa.list_(pa.int64()))}
-        yield pa.record_batch({"key": batch["key"], "host": batch["host"], **found})
+        yield pa.record_batch({"key": batch["key"], "host": batch["host"], "layout": pa.array(layouts), **found})
 
 
 def _delete_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html", HTML_BYTES_AT_ONCE):
-        marks = ([set(hashes or ()) for hashes in batch[name].to_pylist()] for name in ("around_article", "everywhere"))
+        names = ("around_article", "of_host", "of_layout")
+        marks = ([set(hashes or ()) for hashes in batch[name].to_pylist()] for name in names)
         results = map(_main_text, _outlines(batch), *marks)
         columns = [batch["id"], batch["url"], *map(pa.array, zip(*results, strict=True))]
         yield pa.record_batch(columns, ["id", "url", "text", "template_chars", "furniture_chars"])
 
 
-def _main_text(page: Outline, around_article: set[int], everywhere: set[int]) -> tuple[str, int, int]:
-    recurs, always_recurs = (
-        page.covered(tree for tree in page.subtrees if tree.hash in hashes) for hashes in (around_article, everywhere)
+def _main_text(page: Outline, around_article: set[int], of_host: set[int], of_layout: set[int]) -> tuple[str, int, int]:
+    recurs, on_host, on_layout = (
+        page.covered(tree for tree in page.subtrees if tree.hash in hashes)
+        for hashes in (around_article, of_host, of_layout)
     )
+    article = [n for n, inside in enumerate(page.in_article) if inside and not page.furniture[n] and not on_host[n]]
+    shared = sum(len(page.blocks[n]) for n in article if on_layout[n])
+    always_recurs = on_host if 2 * shared > sum(len(page.blocks[n]) for n in article) else on_layout
     kept, template_chars, furniture_chars = [], 0, 0
     for number, block in enumerate(page.blocks):
         if always_recurs[number] or recurs[number] and not page.in_article[number]:

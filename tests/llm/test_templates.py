@@ -32,6 +32,28 @@ def test_unmarked_templates_go_by_recurrence_on_their_own_host(spark, without_br
     ]
 
 
+def test_a_notice_in_the_articles_of_one_layout_goes(spark, without_broadcasts):
+    news = [f"<div class=news><article><p>{prose(i)}{'<p>A quote.' * (i < 8)}</article></div>" for i in range(20)]
+    shop = [f"<div class=shop><article><p>{prose(i)}<p>Prices may change.</article></div>" for i in range(20, 40)]
+    found = texts(spark, [("http://a.example/", page) for page in news + shop])
+    assert sum("Prices" in text for text in found) == 0
+    assert found == [prose(i) + " A quote." * (i < 8) for i in range(40)]
+
+
+def test_a_block_of_a_rare_layout_goes_on_a_large_host(spark):
+    pages = [f"<div><p>{prose(i)}</div>" + "<div>From our archive.</div>" * (i < 9) for i in range(1000)]
+    found = texts(spark, [("http://a.example/", page) for page in pages])
+    assert sum("archive" in text for text in found) == 0
+    assert found == [prose(i) for i in range(1000)]
+
+
+def test_editions_of_an_article_with_their_own_layout_keep_their_text(spark):
+    news = [f"<article><p>{prose(i)}</article>" for i in range(20)]
+    editions = [f"<article class=live><p>{prose(99)}<p>Update {i}</article>" for i in range(10)]
+    found = texts(spark, [("http://a.example/", page) for page in news + editions])
+    assert found[20:] == [f"{prose(99)} Update {i}" for i in range(10)]
+
+
 def test_copies_of_an_article_are_not_a_template(spark):
     pages = [("http://a.example/", f"<div>Visit {i}</div><article><p>{prose(1)}</article>") for i in range(30)]
     assert texts(spark, pages) == [prose(1)] * 30
