@@ -6,11 +6,15 @@ home form a shard, whose enhanced suffix array gives its maximal repeats (see ``
 A home too large for one shard, such as a passage on a third of all pages, is split into several. Each removes
 what repeats inside it. Only the windows that came first in their shard go into another pass, in which a window
 is its own anchor. That leaves at most half of a large home, so a few passes finish any corpus exactly.
+
+A repeat that runs through several homes is found in fragments. That is enough to remove it. To list it, the
+fragments only say where repeats may start and how far they may reach, and the texts decide the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,7 @@ SORTED_TOGETHER_BYTES = 40_000
 OCCURRENCES_AT_ONCE = 100_000
 
 _REMOVED, _OCCURRENCE, _UNSETTLED = "removed", "occurrence", "unsettled"
-# ``bytes`` is the digest of the repeat for an occurrence, and the text itself for unsettled windows.
+# Only unsettled windows come with their ``bytes``.
 _FINDING = pa.schema(
     {"kind": pa.string(), "key": pa.int64(), "start": pa.int64(), "end": pa.int64(), "bytes": pa.binary()}
 )
@@ -76,18 +80,75 @@ def maximal_repeats(
 ) -> DataFrame:
     """The groups behind ``remove_repeats``: ``repeat_id``, ``length``, id and ``start`` for each occurrence.
 
-    ``repeat_id`` is a digest of the repeated bytes. A repeat is maximal within its shard: one that runs through
-    several homes, as any of more than a few thousand bytes does, comes as a chain of overlapping groups. Repeats
-    nest, so periodic text has many more occurrences than bytes. Odd rows count as in ``remove_repeats``.
+    ``repeat_id`` is a digest of the repeated bytes. A repeat is maximal in the whole corpus and comes as one group,
+    however long or frequent it is. Repeats nest, so periodic text has many more occurrences than bytes. Odd rows
+    count as in ``remove_repeats``.
     """
     keyed = KeyedRows(docs, id_column, text_column)
-    occurrences = _search(_texts(keyed, text_column), min_length, shard_bytes, _OCCURRENCE).distinct()
-    return keyed.with_id(occurrences, "key", "id").select(
-        F.lower(F.hex("bytes")).alias("repeat_id"),
-        (F.col("end") - F.col("start")).alias("length"),
-        F.col("id").alias(id_column),
-        "start",
+    texts = _texts(keyed, text_column)
+    fragments = _search(texts, min_length, shard_bytes, _OCCURRENCE)
+    occurrences = _whole_repeats(store(_opening_suffixes(texts, fragments, min_length)))
+    return keyed.with_id(occurrences, "key", "id").select("repeat_id", "length", F.col("id").alias(id_column), "start")
+
+
+def _opening_suffixes(texts: DataFrame, fragments: DataFrame, min_length: int) -> DataFrame:
+    """Each place of a window ``head`` that opens a maximal repeat, with the ``suffix`` up to the end of its span."""
+    places = fragments.groupBy("key").agg(F.collect_set("start").alias("starts")).join(_merged(fragments), "key")
+    heads = store(
+        texts.join(places, "key")
+        .withColumn("start", F.explode("starts"))
+        .selectExpr(
+            *("key", "start", "filter(spans, span -> span.end > start)[0].end AS stop"),
+            f"substring(bytes, int(start + 1), {min_length}) AS head",
+            "if(start > 0, hex(substring(bytes, int(start), 1)), '') AS before",
+        )
+    )
+    return (
+        _diverse(heads, "head", "before")
+        .join(texts, "key")
+        .selectExpr("key", "start", "head", "before", "substring(bytes, int(start + 1), int(stop - start)) AS suffix")
+    )
+
+
+def _whole_repeats(suffixes: DataFrame) -> DataFrame:
+    """The occurrences of maximal repeats, which can only end where suffixes that sort next to each other part."""
+    previous = F.lag("suffix", 1).over(Window.partitionBy("head").orderBy("suffix"))
+    shared = F.arrow_udf(_common_lengths, "long")("suffix", "previous")
+    lengths = (
+        suffixes.groupBy("head", "suffix")
+        .count()
+        .withColumn("previous", previous)
+        .select("head", F.explode(F.array(shared, F.expr("if(count > 1, octet_length(suffix), 0)"))).alias("length"))
+        .where("length > 0")
+        .groupBy("head")
+        .agg(F.collect_set("length").alias("lengths"))
     )
+    prefixes = store(
+        suffixes.join(store(lengths), "head")
+        .withColumn("length", F.expr("explode(filter(lengths, length -> length <= octet_length(suffix)))"))
+        .select(
+            *("key", "start", "length", "before"),
+            F.expr("hex(substring(suffix, int(length + 1), 1)) AS after"),
+            F.arrow_udf(_digests, "string")(F.expr("substring(suffix, 1, int(length))")).alias("repeat_id"),
+        )
+    )
+    return _diverse(prefixes, "repeat_id", "before", "after")
+
+
+def _diverse(places: DataFrame, group: str, *sides: str) -> DataFrame:
+    """The groups of several places that do not all have the same byte on any of the sides. Empty is no byte."""
+    differ = " AND ".join(f"(min({side}) = '' OR min({side}) < max({side}))" for side in sides)
+    groups = places.groupBy(group).agg(F.expr(f"count(*) > 1 AND {differ}").alias("diverse"))
+    return places.join(store(groups.where("diverse").select(group)), group)
+
+
+def _common_lengths(ones: pa.Array, others: pa.Array) -> pa.Array:
+    pairs = zip(ones.to_pylist(), others.to_pylist(), strict=True)
+    return pa.array([len(commonprefix([one, other or b""])) for one, other in pairs], pa.int64())
+
+
+def _digests(repeats: pa.Array) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_hexdigest(repeat) for repeat in repeats.to_pylist()], pa.string())
 
 
 def _texts(keyed: KeyedRows, text_column: str, *more: Column) -> DataFrame:
@@ -168,7 +229,11 @@ class _Shard:
         came_earlier = np.maximum.accumulate(reach) >= np.arange(len(reach)) + self.min_length
         if not listing:
             yield self._finding(_REMOVED, *self._covered(came_earlier))
-        if self.split.any():
+        if listing:
+            # Any window of a split home may open a repeat together with its occurrences in other shards.
+            begins = np.flatnonzero(self.split[self.region] & (suffixes.remaining >= self.min_length))
+            yield self._finding(_OCCURRENCE, begins, begins + self.min_length)
+        elif self.split.any():
             came_first = ~came_earlier & (suffixes.remaining >= self.min_length)
             begins, ends = self._covered(came_first & self.split[self.region])
             texts = [self.data[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)]
@@ -180,11 +245,10 @@ class _Shard:
         return heads[windows[heads]], (heads + lengths + self.min_length - 1)[windows[heads]]
 
     def _occurrences(self, repeats: list[Repeat]) -> pa.RecordBatch:
-        digests = [xxhash.xxh3_128_digest(self.data[r.branches[0] : r.branches[0] + r.length]) for r in repeats]
         group = owners_of(offsets_of([len(repeat.occurrences) for repeat in repeats]))
         begins = np.concatenate([repeat.occurrences for repeat in repeats])
         ends = begins + np.array([repeat.length for repeat in repeats])[group]
-        return self._finding(_OCCURRENCE, begins, ends, bytes=pa.array(digests).take(group))
+        return self._finding(_OCCURRENCE, begins, ends)
 
     def _finding(self, kind: str, begins: np.ndarray, ends: np.ndarray, **more: pa.Array) -> pa.RecordBatch:
         region = self.region[begins]

@@ -81,6 +81,37 @@ def test_groups_list_all_occurrences(spark):
     }
 
 
+def listed_groups(spark, texts, **options):
+    groups = defaultdict(list)
+    for row in maximal_repeats(stored(spark, enumerate(texts)), **options).collect():
+        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+    return sorted((length, sorted(places)) for (_, length), places in groups.items())
+
+
+def test_a_repeat_through_many_homes_is_one_group(spark):
+    long = prose(1, 4000)[:20_000]
+    found = listed_groups(spark, [f"1{long}1", f"22{long}2", f"333{long[5000:12_000]}3"])
+    assert len(found) == 2
+    assert found == [(7000, [(0, 5001), (1, 5002), (2, 3)]), (20_000, [(0, 1), (1, 2)])]
+
+
+def test_groups_of_split_homes_equal_brute_force(spark, without_broadcasts):
+    passage, base = prose(1, 6), prose(2, 14)
+    texts = [(f"{i % 2}{passage}{i}", base, edited(base, i, 1))[i % 3] for i in range(60)] + ["ab" * 30, ""]
+    places = defaultdict(list)
+    for number, text in enumerate(texts):
+        for start in range(len(text)):
+            for end in range(start + 12, len(text) + 1):
+                around = text[start - 1] if start else number, text[end : end + 1] or number
+                places[text[start:end]].append(((number, start), *around))
+    expected = []
+    for repeat, found in places.items():
+        starts, before, after = zip(*found)
+        if len(set(before)) > 1 and len(set(after)) > 1:
+            expected.append((len(repeat), sorted(starts)))
+    assert listed_groups(spark, texts, min_length=12, shard_bytes=600) == sorted(expected)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, other = prose(1, 30), prose(2, 30)
     rows = [(None, one, 1, "x"), (5, one, 2, "x"), (7, other, 3, None), (7, other, 3, None)]
