@@ -3,7 +3,8 @@
 1. Identical vectors become one point, and the points are clustered into overlapping cells.
 2. Each shard builds its own graph. Spark unites the adjacency lists that a point got in its shards.
 3. Every point is searched for in the united graph, shard by shard. What it finds is verified in double precision.
-4. Recall is audited against brute force. Unless it is clearly enough, everything is done again with more effort.
+4. Recall is audited against brute force, over all links and as a mean over points. Unless both are clearly enough,
+   everything is done again with more effort.
 
 Tasks return link counts and a spanning forest, never the pairs. In a dense group too large for a shard, the
 points near its centre all link by the triangle inequality and are simply counted. The group is cut into parts,
@@ -87,11 +88,15 @@ def near_duplicate_vectors(
         found = store(_search(_in_shards(cells, index.shard_size), min_cosine, index).unionByName(_core_links(cells)))
         links = found.groupBy("key").agg(F.sum("links").alias("links"))
         recall, standard_error = _audit(links, expected)
-        if recall - 2 * standard_error >= index.min_recall:
+        mean_recall, mean_error = _audit_by_point(links, expected)
+        if min(recall - 2 * standard_error, mean_recall - 2 * mean_error) >= index.min_recall:
             break
         index = replace(index, **{name: 2 * getattr(index, name) for name in DOUBLED_ON_RETRY})
-    if recall < index.min_recall:
-        raise RecallError(f"recall is {recall:.3f} after {ATTEMPTS} attempts, below {index.min_recall}")
+    if min(recall, mean_recall) < index.min_recall:
+        raise RecallError(
+            f"recall is {recall:.3f} by link and {mean_recall:.3f} by point after {ATTEMPTS} attempts,"
+            f" and both must reach {index.min_recall}"
+        )
 
     components = connected_components(found.selectExpr("key AS src", "root AS dst")).toDF("key", "component")
     of_points = store(links.join(components, "key").withColumnRenamed("key", "point"))
@@ -119,6 +124,15 @@ def _audit(links: DataFrame, expected: DataFrame) -> tuple[float, float]:
     return recall, math.sqrt(recall * (1 - recall) / points)
 
 
+def _audit_by_point(links: DataFrame, expected: DataFrame) -> tuple[float, float]:
+    """The mean recall of the audited points, and its standard error. A dense group's many links weigh no more."""
+    linked = expected.where("true_links > 0").join(links, "key", "left")
+    recall, points = linked.selectExpr("avg(least(coalesce(links, 0) / true_links, 1))", "count(*)").first()
+    if not points:
+        return 1.0, 0.0
+    return recall, math.sqrt(recall * (1 - recall) / points)
+
+
 def _distinct_points(
     keyed: KeyedRows, vector_column: str, within: str | None, audit_every: int
 ) -> tuple[DataFrame, DataFrame]:

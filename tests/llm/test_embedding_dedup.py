@@ -90,6 +90,31 @@ def test_an_audit_within_its_error_of_the_floor_asks_for_more_effort(spark, sear
     assert (len(searched), found[0].audit_recall) == (2, 0.99)
 
 
+@pytest.fixture
+def pairs_missed_at_first(monkeypatch):
+    """A tight group of 200 vectors and 50 pairs, of which the first search finds only the group."""
+    vectors = planted([200] + [2] * 50, noise=0.008)
+    missed, search_shards = [np.flatnonzero(true_links(vectors).sum(axis=1) == 1).tolist()], embedding_dedup._search
+
+    def lossy_search(*arguments):
+        found = search_shards(*arguments)
+        return found.where(~found.key.isin(missed.pop())) if missed else found
+
+    monkeypatch.setattr(embedding_dedup, "_search", lossy_search)
+    return vectors
+
+
+def test_a_dense_group_does_not_hide_missed_pairs(spark, pairs_missed_at_first):
+    found = search(spark, pairs_missed_at_first, GraphIndex(audit_every=1))
+    assert sum(row.n_links == 1 for row in found) == 100
+
+
+def test_pairs_that_stay_missed_are_an_error(spark, pairs_missed_at_first, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "ATTEMPTS", 1)
+    with pytest.raises(RecallError, match="0.667 by point"):
+        search(spark, pairs_missed_at_first, GraphIndex(audit_every=1))
+
+
 def test_odd_vectors_labels_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [nan, 1.0], [inf, 1.0], [None, 1.0]]
