@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from basketlake.functions.sales import total
 from basketlake.functions.times import month_of
+from basketlake.operators.consolidation import parts_for
+from basketlake.operators.frames import split_off_groups
 from basketlake.operators.lines import sale_lines
 from basketlake.operators.recommend_reports import list_lengths
 
@@ -22,6 +24,17 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def _gathered_daily_sales(lines: DataFrame) -> DataFrame:
+    """``daily_sales`` in one shuffle by customer and day, in place of two that combine next to nothing.
+
+    Only a customer's day with too many lines for one task is left to those two.
+    """
+    customer_day = ["date", "customer_id"]
+    ordinary, crowded = split_off_groups(lines, customer_day)
+    days = daily_sales(ordinary.repartition(parts_for(lines), *customer_day))
+    return days if crowded is None else days.unionByName(daily_sales(crowded))
+
+
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's top hierarchy level, or its goods group if the dimension has no such column."""
     category = "ds_jerarquia_nivel_1" if "ds_jerarquia_nivel_1" in products.columns else "cd_grupo_mercancias"
@@ -35,9 +48,13 @@ def with_hierarchy_codes(rows: DataFrame, hierarchy: DataFrame, **depths: int) -
     return rows.join(hierarchy.selectExpr("cd_numero_material AS product_id", *codes), "product_id", "left")
 
 
-def sales_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Daily quantity, revenue and invoices per customer, product and category."""
-    return with_category(daily_sales(lines), products).selectExpr(
+def sales_summary(lines: DataFrame, products: DataFrame, stored: bool = False) -> DataFrame:
+    """Daily quantity, revenue and invoices per customer, product and category.
+
+    Lines that are ``stored`` are read more than once in order to shuffle less.
+    """
+    days = _gathered_daily_sales(lines) if stored else daily_sales(lines)
+    return with_category(days, products).selectExpr(
         "CAST(date AS timestamp_ntz) date",
         "customer_id",
         "product_id",

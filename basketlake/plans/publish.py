@@ -78,7 +78,7 @@ class Publication:
             self.store.spark,
             lambda: self._stage_pairs_and_recommendations(lines, thresholds, generated_at),
             lambda: materialize(customer_profiles(lines)),
-            lambda: self.stage("gold", "sales_summary", sales_summary(lines, products)),
+            lambda: self.stage("gold", "sales_summary", sales_summary(lines, products, stored=True)),
         )
         self.stage("gold", "customer_360", customer_360(profiles, recommendations))
         return read_gold(self.store)

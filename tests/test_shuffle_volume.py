@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlake.operators import consolidation, frames, silver
 from basketlake.operators.lines import current_lines
+from basketlake.operators.summaries import sales_summary
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import run_load
 from basketlake.session import small_table
@@ -66,3 +67,21 @@ def test_the_monthly_fact_is_the_plain_one_in_bounded_parts(spark, small_parts,
     tasks, months, sizes = zip(*fact.groupBy(F.spark_partition_id(), "month").count().collect(), strict=True)
     assert set(months) == {"2026-05", "2026-06", "undated"}
     assert len(set(tasks)) == len(tasks) and max(sizes) <= consolidation.ROWS_PER_PART
+
+
+def test_a_load_shuffles_the_lines_of_its_summary_once(spark, tmp_path):
+    shuffles = shuffles_to_write("gold/sales_summary", lambda: run_load(Lake(spark, tmp_path), source(spark, PLAIN)))
+    assert len([columns for columns in shuffles if "date" in columns and "invoice_count" not in columns]) == 1
+
+
+def test_the_summary_of_stored_lines_is_the_same_for_crowded_and_unknown_days(spark, small_parts):
+    lines = spark.range(400).selectExpr(
+        "DATE '2026-05-01' + int(if(id < 200, 0, nullif(id % 7, 6))) AS date",
+        "string(nullif(id % 3, 2)) AS customer_id",
+        "string(nullif(id % 4, 3)) AS product_id",
+        "string(id div 25) AS invoice_id",
+        "id AS quantity",
+        "nullif(id % 5, 0) AS revenue",
+    )
+    products = small_table(spark, [("1", "Tools")], "cd_numero_material string, ds_jerarquia_nivel_1 string")
+    assert_rows(sales_summary(lines, products, stored=True), sales_summary(lines, products))
