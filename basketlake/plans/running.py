@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from basketlake.functions.sales import LINE_KEY
 from basketlake.operators.affinity import PAIR, association_rules, with_product_counts
 from basketlake.operators.baskets import Baskets
-from basketlake.operators.lines import classify, current_lines, only_sales, previous_lines, supersedes, version_columns
+from basketlake.operators.consolidation import PART, current_lines_in_parts, parts_for
+from basketlake.operators.lines import classify, only_sales, previous_lines, supersedes, version_columns
 from basketlake.operators.recommend import RuleBook
 from basketlake.operators.summaries import as_profiles
 from basketlake.operators.tiles import tiled_join
@@ -35,12 +36,13 @@ class CurrentLines(KeyedTable):
 
     def apply(self, versions: DataFrame) -> DataFrame:
         """Returns the lines that really changed, each with the struct ``previous``."""
-        incoming = current_lines(classify(versions))
+        parts = parts_for(versions)
+        incoming = current_lines_in_parts(classify(versions), parts).drop(PART)
         if self.columns is not None:
             incoming = incoming.select(*LINE_KEY, *version_columns(versions), *self.columns, "movement_type")
         values = F.struct(*(column for column in incoming.columns if column not in LINE_KEY))
         differs = ~values.eqNullSafe(F.col("previous"))
-        return self.upsert(self.with_previous(incoming).where(supersedes(incoming) & differs))
+        return self.upsert(self.with_previous(incoming).where(supersedes(incoming) & differs), tasks=parts)
 
 
 def signed_sales(changed: DataFrame) -> DataFrame:

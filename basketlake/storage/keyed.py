@@ -63,14 +63,17 @@ class KeyedTable:
         stored = self.read(incoming.select(*self.key)).select(*self.key, previous)
         return join_null_safe(incoming, stored, self.key, "left")
 
-    def upsert(self, rows: DataFrame, delete_if: str = "false") -> DataFrame:
-        """Stage rows that are unique by key and return them as written, ``previous`` included if given."""
+    def upsert(self, rows: DataFrame, delete_if: str = "false", tasks: int | None = None) -> DataFrame:
+        """Stage rows that are unique by key and return them as written, ``previous`` included if given.
+
+        They are sorted by so many ``tasks``; by default Spark chooses, up to the session's shuffle width.
+        """
         sizes = dict(self.store.notes.get(self.name, {}))
         if len(sizes) >= MAX_PARTS:
             sizes = self._fold(sizes)
         number = max(map(int, sizes), default=0) + 1
         marked = rows.selectExpr("*", f"{number}L AS _write", f"{delete_if} AS _deleted")
-        sizes[str(number)] = self._add_part(str(number), marked)
+        sizes[str(number)] = self._add_part(str(number), marked, tasks=tasks)
         self.store.notes[self.name] = sizes
         return self.store.read(self.name, [str(number)]).drop("_write", "_deleted")
 
@@ -85,8 +88,10 @@ class KeyedTable:
         }
         return self.upsert(self.with_previous(deltas).withColumns(sums), delete_if=f"{count} = 0")
 
-    def _add_part(self, part: str, rows: DataFrame, replacing: Sequence[str] = ()) -> int:
-        return self.store.add_part(self.name, part, rows.orderBy(*self.key), replacing, **SHORT_PAGES)
+    def _add_part(self, part: str, rows: DataFrame, replacing: Sequence[str] = (), tasks: int | None = None) -> int:
+        key = self.key
+        ordered = rows.repartitionByRange(tasks, *key).sortWithinPartitions(*key) if tasks else rows.orderBy(*key)
+        return self.store.add_part(self.name, part, ordered, replacing, **SHORT_PAGES)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self.key, [F.desc("_write")])

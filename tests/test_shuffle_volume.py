@@ -10,10 +10,12 @@ from basketlake.operators.lines import current_lines
 from basketlake.operators.summaries import sales_summary
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import run_load
+from basketlake.plans.running import CurrentLines
 from basketlake.session import small_table
 from basketlake.storage import scratch
+from basketlake.storage.store import Store
 from tests.building import source, table, version
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.shuffles import shuffles_of, shuffles_to_write
 
 REVENUE = "vr_venta_soles_sin_flete"
@@ -85,3 +87,21 @@ def test_the_summary_of_stored_lines_is_the_same_for_crowded_and_unknown_days(sp
     )
     products = small_table(spark, [("1", "Tools")], "cd_numero_material string, ds_jerarquia_nivel_1 string")
     assert_rows(sales_summary(lines, products, stored=True), sales_summary(lines, products))
+
+
+def test_a_batch_is_sorted_only_once_it_has_been_cut_into_bounded_parts(spark, tmp_path, small_parts, monkeypatch):
+    lines = CurrentLines(Store(spark, tmp_path))
+    monkeypatch.setattr(lines, "upsert", lambda rows, **_: rows)
+    *_, before_shuffle = plan_of(lines.apply(table(spark, "ventas", PLAIN))).rpartition("Exchange")
+    assert "Sort" not in before_shuffle
+    batch = table(spark, "ventas", PLAIN + UNUSUAL)
+    changed = lines.apply(batch)
+    assert_rows(changed.select(*batch.columns), current_lines(batch))
+    assert max(rows for _, rows in changed.groupBy(F.spark_partition_id()).count().collect()) <= 60
+
+
+def test_the_tasks_that_store_a_batch_follow_its_size_and_not_the_session(spark, tmp_path, small_parts, configured):
+    configured({"spark.sql.shuffle.partitions": "1"})
+    written = CurrentLines(Store(spark, tmp_path)).apply(table(spark, "ventas", PLAIN))
+    sizes = [rows for _, rows in written.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == len(PLAIN) and max(sizes) <= 60
