@@ -148,16 +148,17 @@ def completeness_by_run(
 
 
 def differing_lines(
-    old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None, how: str = "full"
+    old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None, how: str = "full", within: Sequence[str] = ()
 ) -> DataFrame:
     """Lines on which two sets of current lines disagree, as structs ``old`` and ``new``; null where absent.
 
     Compared are ``columns``, by default those of the source. ``how="right"`` ignores lines that ``new`` lacks.
+    ``within`` names columns that follow from the key and by which both sides are partitioned alike.
     """
     values = ", ".join(f"`{name}`" for name in columns or contract("source", "ventas").columns if name not in LINE_KEY)
     return (
-        old.selectExpr(*LINE_KEY, f"struct({values}) AS old")
-        .join(new.selectExpr(*LINE_KEY, f"struct({values}) AS new"), list(LINE_KEY), how)
+        old.selectExpr(*LINE_KEY, *within, f"struct({values}) AS old")
+        .join(new.selectExpr(*LINE_KEY, *within, f"struct({values}) AS new"), [*LINE_KEY, *within], how)
         .where("old IS DISTINCT FROM new")
     )
 

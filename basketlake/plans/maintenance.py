@@ -11,6 +11,7 @@ from basketlake.errors import DataQualityError
 from basketlake.functions.sales import LINE_KEY
 from basketlake.functions.times import instant, month_of
 from basketlake.operators.audits import differing_lines
+from basketlake.operators.consolidation import PART, current_lines_in_parts, parts_for
 from basketlake.operators.lines import current_lines
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import advance_to_landed, land_sales, next_landing
@@ -47,11 +48,12 @@ def compact(history: DataFrame, destination: str, keep_all_from: datetime) -> Da
     The original is left as it is. The copy is returned only after it has been shown to have the same
     current lines, and can then serve a lake as its ``earlier_sales``.
     """
-    recent = F.col("_ingested_at") >= instant(keep_all_from)
-    kept = current_lines(history).where(~recent).unionByName(history.where(recent))
-    write_parquet(kept.hint("rebalance"), destination)
+    recent, parts = F.col("_ingested_at") >= instant(keep_all_from), parts_for(history)
+    lines = current_lines_in_parts(history, parts)
+    kept = lines.drop(PART).where(~recent).unionByName(history.where(recent))
+    write_parquet(kept.hint("rebalance", "nu_factura"), destination)
     copy = history.sparkSession.read.schema(history.schema).parquet(destination)
-    if not differing_lines(current_lines(history), current_lines(copy), history.columns).isEmpty():
+    if not differing_lines(lines, current_lines_in_parts(copy, parts), history.columns, within=[PART]).isEmpty():
         raise DataQualityError(f"the compacted copy at {destination} has other current lines than the original")
     return copy
 

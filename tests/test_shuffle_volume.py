@@ -5,16 +5,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from basketlake.errors import DataQualityError
 from basketlake.operators import consolidation, frames, silver
 from basketlake.operators.lines import current_lines
 from basketlake.operators.summaries import sales_summary
+from basketlake.plans import maintenance
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import run_load
 from basketlake.plans.running import CurrentLines
 from basketlake.session import small_table
 from basketlake.storage import scratch
 from basketlake.storage.store import Store
-from tests.building import source, table, version
+from tests.building import hour, source, table, version
 from tests.comparing import assert_rows, plan_of
 from tests.shuffles import shuffles_of, shuffles_to_write
 
@@ -105,3 +107,21 @@ def test_the_tasks_that_store_a_batch_follow_its_size_and_not_the_session(spark,
     written = CurrentLines(Store(spark, tmp_path)).apply(table(spark, "ventas", PLAIN))
     sizes = [rows for _, rows in written.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == len(PLAIN) and max(sizes) <= 60
+
+
+def test_compaction_moves_the_lines_of_an_invoice_together(spark, tmp_path, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    history = table(spark, "ventas_bronze", [row | {"_ingested_at": hour(2)} for row in PLAIN])
+    copy = maintenance.compact(history, str(tmp_path / "copy"), keep_all_from=hour(5))
+    assert_rows(copy, history)
+    assert len(copy.inputFiles()) > 1
+    assert copy.select("nu_factura", F.input_file_name()).distinct().count() == 40
+
+
+@pytest.mark.parametrize("damage", [lambda rows: rows.limit(119), lambda rows: rows.replace("C4", "C3")])
+def test_compaction_notices_a_lost_or_changed_line_in_any_part(spark, tmp_path, small_parts, monkeypatch, damage):
+    # The damage to the copy is made up for the test.
+    monkeypatch.setattr(maintenance, "write_parquet", lambda rows, path: damage(rows).write.parquet(path))
+    history = table(spark, "ventas_bronze", [row | {"_ingested_at": hour(2)} for row in PLAIN])
+    with pytest.raises(DataQualityError, match="other current lines"):
+        maintenance.compact(history, str(tmp_path / "copy"), keep_all_from=hour(5))
