@@ -81,11 +81,20 @@ def serving_records(recommendations: DataFrame, clients: DataFrame, products: Da
 def evidence(recommendations: DataFrame, book: RuleBook, held: DataFrame) -> DataFrame:
     """Every owned product with a rule to a recommended one, the strongest first, and its share of their scores.
 
-    An entry has at most one row per product of the catalogue.
+    An entry has at most one row per product of the catalogue. Each holding carries its customer's short list, so the
+    many matches that speak for no entry are dropped where they arise instead of being shuffled to a join.
     """
-    rules = book.matches(held, CUSTOMER, carrying=["confidence", "lift", "score"])
+    lists = recommendations.groupBy(*CUSTOMER).agg(
+        F.expr("collect_list(recommended_product_id) AS listed"),
+        F.expr("collect_list(struct(recommended_product_id AS entry, recommendation_rank)) AS entries"),
+    )
+    rules = (
+        book.matches(held.join(lists, list(CUSTOMER)), CUSTOMER, carrying=["confidence", "lift", "score"])
+        .where("array_contains(listed, recommended_product_id)")
+        .selectExpr("*", "inline(filter(entries, one -> one.entry = recommended_product_id))")
+    )
     of_entry = Window.partitionBy(*_ENTRY)
-    return rules.join(recommendations.select(*_ENTRY, "recommendation_rank"), _ENTRY).select(
+    return rules.select(
         *_ENTRY,
         "recommendation_rank",
         F.col("product_id").alias("supporting_product_id"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from basketlake.errors import DataQualityError
 from basketlake.operators import consolidation, frames, silver
 from basketlake.operators.lines import current_lines
+from basketlake.operators.recommend import RuleBook, holdings
+from basketlake.operators.recommend_reports import evidence
 from basketlake.operators.summaries import sales_summary
 from basketlake.plans import maintenance
 from basketlake.plans.lake import Lake
@@ -16,7 +18,7 @@ from basketlake.plans.running import CurrentLines
 from basketlake.session import small_table
 from basketlake.storage import scratch
 from basketlake.storage.store import Store
-from tests.building import hour, source, table, version
+from tests.building import hour, purchases, source, table, version
 from tests.comparing import assert_rows, plan_of
 from tests.shuffles import shuffles_of, shuffles_to_write
 
@@ -125,3 +127,11 @@ def test_compaction_notices_a_lost_or_changed_line_in_any_part(spark, tmp_path,
     history = table(spark, "ventas_bronze", [row | {"_ingested_at": hour(2)} for row in PLAIN])
     with pytest.raises(DataQualityError, match="other current lines"):
         maintenance.compact(history, str(tmp_path / "copy"), keep_all_from=hour(5))
+
+
+def test_evidence_shuffles_no_matches_of_rules_and_holdings(spark):
+    lines = purchases(spark, [*[("usual", "ABC")] * 3, *[(None, "D")] * 3, ("new", "AB")])
+    book, held = RuleBook.mine(lines), holdings(lines)
+    found = evidence(book.recommend(held, 10), book, held)
+    assert not any({"customer_id", "score"} <= set(columns) for columns in shuffles_of(found))
+    assert_rows(found.drop("confidence", "lift"), [("new", "C", 1, "A", 1, 0.5), ("new", "C", 1, "B", 2, 0.5)])
