@@ -18,11 +18,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlake.operators.frames import number_rows, split_finely, top_per_group
-from basketlake.storage.scratch import materialize, materialize_measured
+from basketlake.operators.frames import number_rows, split_finely
+from basketlake.storage.scratch import Lookup, materialize, materialize_measured
 
 LOG = logging.getLogger(__name__)
 
@@ -54,17 +54,17 @@ def similar_customers(
     if not (0 < min_similarity < 1 and 0 < audited_share < 1 and block_size > 1):
         raise ValueError("min_similarity and audited_share must lie between 0 and 1, and a block needs two customers")
     # A set is one row, and no longer than the catalogue.
-    sets = materialize(
+    named = materialize(
         holdings.groupBy("customer_id")
         .agg(F.expr("collect_list(product_id) AS products"))
         .where(f"size(products) >= {min_products}")
     )
-    nearest = _nearest_in_block(neighbours, min_similarity)
+    sets, nearest = _numbered(named), _nearest_in_block(neighbours, min_similarity)
     truth = materialize(_summed(_best(_compared_with_everyone(sets, nearest), neighbours), "truth"))
     sorts = range(math.ceil(math.log(MISS_CHANCE) / math.log(1 - min_similarity)))
     lists, total = None, 0.0
     while True:
-        blocks = split_finely(_blocks(sets, sorts, block_size).join(sets, "customer_id"), "sort", "block")
+        blocks = split_finely(_blocks(named, sorts, block_size).join(sets, "customer_id"), "sort", "block")
         found = blocks.groupBy("sort", "block").applyInArrow(nearest, _FOUND)
         lists = materialize(_best(found if lists is None else found.unionByName(lists, True), neighbours))
         closer = _neighbours_of_neighbours(lists, sets).where(F.col("similarity") >= min_similarity)
@@ -79,9 +79,22 @@ def similar_customers(
         sorts, total = range(sorts.stop, 2 * sorts.stop), measured["total"]
 
 
+def _numbered(sets: DataFrame) -> DataFrame:
+    """The sets with a small number in place of each product code, as a set is shuffled for every comparison."""
+    owned = sets.selectExpr("customer_id", "explode(products) AS product_id")
+    catalogue = Lookup(number_rows(owned.select("product_id").distinct(), [], ["product_id"], "number"))
+    kind = "smallint" if catalogue.rows.count() < 2**15 else "int"
+    return materialize(
+        owned.join(catalogue.for_join(catalogue.rows), "product_id")
+        .groupBy("customer_id")
+        .agg(F.expr(f"sort_array(collect_list({kind}(number))) AS products"))
+    )
+
+
 def _best(found: DataFrame, neighbours: int) -> DataFrame:
-    distinct, order = found.drop("neighbour_rank").distinct(), [F.desc("similarity"), "neighbour_id"]
-    return top_per_group(distinct, ["customer_id"], order, neighbours, "neighbour_rank")
+    """A neighbour that was found several times has one dense rank, so ranking and removing repeats share a shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("customer_id").orderBy(F.desc("similarity"), "neighbour_id"))
+    return found.withColumn("neighbour_rank", rank).where(f"neighbour_rank <= {neighbours}").distinct()
 
 
 def _summed(lists: DataFrame, name: str) -> DataFrame:

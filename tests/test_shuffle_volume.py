@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlake.errors import DataQualityError
+from basketlake.models import lookalikes
 from basketlake.operators import consolidation, frames, silver
 from basketlake.operators.lines import current_lines
 from basketlake.operators.recommend import RuleBook, holdings
@@ -135,3 +136,15 @@ def test_evidence_shuffles_no_matches_of_rules_and_holdings(spark):
     found = evidence(book.recommend(held, 10), book, held)
     assert not any({"customer_id", "score"} <= set(columns) for columns in shuffles_of(found))
     assert_rows(found.drop("confidence", "lift"), [("new", "C", 1, "A", 1, 0.5), ("new", "C", 1, "B", 2, 0.5)])
+
+
+def test_look_alikes_are_compared_without_shuffling_sets_of_product_codes(spark):
+    held, found = holdings(purchases(spark, [("one", "ABCDE"), ("two", "ABCDEFGH"), ("other", "VWXYZ")])), []
+    shuffles = shuffles_to_write("", lambda: found.append(lookalikes.similar_customers(held)))
+    assert {columns["products"] for columns in shuffles if "products" in columns} == {"array<smallint>"}
+    assert_rows(*found, [("one", "two", 1, 5, 0.625), ("two", "one", 1, 5, 0.625)])
+
+
+def test_look_alikes_are_exact_in_a_catalogue_beyond_two_bytes(spark):
+    held = spark.range(60_000).selectExpr("string(id div 30000) AS customer_id", "string(id % 40000) AS product_id")
+    assert_rows(lookalikes.similar_customers(held), [("0", "1", 1, 20_000, 0.5), ("1", "0", 1, 20_000, 0.5)])
