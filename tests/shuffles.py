@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _nodes(plan) -> Iterator:
@@ -38,3 +38,24 @@ def shuffles_to_write(folder: str, job: Callable[[], object]) -> list[dict[str,
         patch.setattr(DataFrameWriter, "parquet", noted)
         job()
     return found
+
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Compute a frame and return the bytes that its shuffles wrote."""
+    context = frame.sparkSession.sparkContext._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    frame.write.format("noop").mode("overwrite").save()
+    return written() - before
+
+
+def executed_steps(spark: SparkSession) -> list[str]:
+    """The descriptions of the steps in the plan that the session ran last."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    steps = history.planGraph(history.executionsList().last().executionId()).allNodes()
+    return [steps.apply(number).desc() for number in range(steps.size())]
