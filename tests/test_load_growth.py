@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from basketlake.operators.quarantine import delivery_statuses
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import land_sales
+from basketlake.storage import scratch
 from basketlake.storage.bronze import Landing
-from tests.building import table
+from tests.building import hour, table, version
 from tests.comparing import assert_rows
-from tests.shuffles import shuffles_to_write
+from tests.shuffles import shuffled_bytes, shuffles_to_write
 
 
 @pytest.mark.parametrize(("every", "shuffles"), [(2, 0), (1000, 1)])
@@ -23,3 +25,29 @@ def test_only_a_sparse_increment_is_shuffled_before_it_lands(spark, tmp_path, co
     assert len(shuffles_to_write("bronze", lambda: land_sales(lake, increment, landing, "incremental"))) == shuffles
     digest = F.count("*"), F.bit_xor(F.xxhash64(*schema.names))
     assert_rows(lake.bronze.read_run("ventas", landing).agg(*digest), increment.agg(*digest))
+
+
+def statuses(spark, fact_lines):
+    """Three delivered lines, of which the last is in quarantine, against a fact that was posted at two o'clock."""
+    delivered = table(spark, "ventas", [version("1", 1, "A", posted=2), version("2", 1, "A"), version("x", 1, "A")])
+    records = delivered.selectExpr("*", "0 AS received_at", "0 AS record_id", "0 AS _ingested_at")
+    quarantine = records.where("nu_factura = 'x'").selectExpr("*", "map('productos', 'A') AS unknown_references")
+    fact = spark.range(fact_lines).selectExpr(
+        "string(id div 5) AS nu_factura",
+        "id % 5 AS nu_item_factura",
+        f"TIMESTAMP_NTZ '{hour(2)}' AS ts_movimiento",
+        "'sale' AS movement_type",
+    )
+    return delivery_statuses(records, quarantine, fact).select("nu_factura", "status", "movement_type")
+
+
+def test_the_statuses_of_deliveries_shuffle_no_more_for_a_longer_history(spark, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert 0 < shuffled_bytes(statuses(spark, 100_000)) <= 1.1 * shuffled_bytes(statuses(spark, 1_000))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, scratch.MAX_BROADCAST_BYTES])
+def test_the_statuses_are_the_same_for_more_deliveries_than_a_broadcast_takes(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    expected = [("1", "published", "sale"), ("2", "superseded", "sale"), ("x", "quarantined", None)]
+    assert_rows(statuses(spark, 100), expected)
