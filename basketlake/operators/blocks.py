@@ -17,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 BUFFER_BYTES = 32 * 2**20
+# Each block has a fixed overhead, so a task that deals its rows to more parts lets more of them wait.
+PARTS_PER_BUFFER = 64
+MAX_BUFFERS = 4
 MAX_BLOCK_ROWS = 20_000
 
 _ENCODING = {
@@ -34,10 +37,12 @@ def repartition_in_blocks(rows: DataFrame, parts: int, by: str) -> DataFrame:
     Spark cannot prune columns across this step, so select the needed ones first.
     """
     values = rows.drop(by).schema.toNullable()
-    return _unpacked(_packed(rows, by, values.names).repartitionById(parts, by), by, values).select(*rows.columns)
+    buffers = min(max(parts / PARTS_PER_BUFFER, 1), MAX_BUFFERS)
+    blocks = _packed(rows, by, values.names, int(buffers * BUFFER_BYTES))
+    return _unpacked(blocks.repartitionById(parts, by), by, values).select(*rows.columns)
 
 
-def _packed(rows: DataFrame, by: str, columns: list[str]) -> DataFrame:
+def _packed(rows: DataFrame, by: str, columns: list[str], buffer_bytes: int) -> DataFrame:
     def encoded(values: pa.ChunkedArray) -> bytes:
         sink = pa.BufferOutputStream()
         pq.write_table(pa.table({"v": values}), sink, **_ENCODING)
@@ -60,7 +65,7 @@ def _packed(rows: DataFrame, by: str, columns: list[str]) -> DataFrame:
         for batch in batches:
             waiting.append(batch)
             size += batch.nbytes
-            if size >= BUFFER_BYTES:
+            if size >= buffer_bytes:
                 yield blocks(waiting)
                 waiting, size = [], 0
         if waiting:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from basketlake.operators import blocks
 from basketlake.operators.quarantine import delivery_statuses
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import land_sales
@@ -51,3 +52,14 @@ def test_the_statuses_are_the_same_for_more_deliveries_than_a_broadcast_takes(sp
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
     expected = [("1", "published", "sale"), ("2", "superseded", "sale"), ("x", "quarantined", None)]
     assert_rows(statuses(spark, 100), expected)
+
+
+def test_blocks_take_no_more_bytes_per_row_when_rows_and_parts_grow_together(spark, monkeypatch, configured):
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+    monkeypatch.setattr(blocks, "BUFFER_BYTES", 60_000)
+
+    def bytes_per_row(parts):
+        rows = spark.range(0, 300 * parts, 1, 1).selectExpr(f"int(id % {parts}) AS part", "id % 7 AS item")
+        return shuffled_bytes(blocks.repartition_in_blocks(rows, parts, "part").coalesce(4)) / (300 * parts)
+
+    assert 0 < bytes_per_row(192) <= 1.1 * bytes_per_row(64)
