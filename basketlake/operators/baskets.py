@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from basketlake.operators.affinity import PAIR, association_rules, is_frequent, with_product_counts
 from basketlake.operators.consolidation import PART, gathered
+from basketlake.operators.frames import number_rows
 from basketlake.operators.tiles import tiled_join
 from basketlake.settings import DEFAULT_THRESHOLDS, Thresholds
 from basketlake.storage.scratch import Lookup, materialize, materialize_measured
 
 LINES_PER_PAGE = 10_000
 MAX_SHORT_BASKET = 512
+# The pairs of fewer invoices do not repay the jobs that number the products.
+MIN_INVOICES_TO_NUMBER = 100_000
 
 
 class Baskets:
@@ -32,7 +35,7 @@ class Baskets:
     """
 
     def __init__(self, lines: DataFrame, by: Sequence[str] = (), stored: bool = False):
-        self.by = list(by)
+        self.by, self._stored = list(by), stored
         self._key = key = [*by, "invoice_id"]
         items = lines.where("invoice_id IS NOT NULL").selectExpr(
             *key, f"coalesce(line_number div {LINES_PER_PAGE}, 0) AS page", "product_id"
@@ -108,8 +111,25 @@ class Baskets:
             first, second = (long.withColumnRenamed("product_id", side) for side in PAIR)
             tiled = tiled_join(first, second, self._key).where("product_a < product_b")
             pairs = pairs.unionByName(tiled.drop("invoice_id"))
+        if self._stored and self.invoice_count >= MIN_INVOICES_TO_NUMBER and self._product_counts.is_small:
+            return self._counted_as_numbers(pairs)
         return pairs.groupBy(*self.by, *PAIR).agg(F.expr("count(*) AS invoices_together"))
 
+    def _counted_as_numbers(self, pairs: DataFrame) -> DataFrame:
+        """Count each pair under one number, which takes about half the shuffled bytes of its two codes."""
+        products = self.product_counts().select("product_id").distinct()
+        numbers = materialize(number_rows(products, [], ["product_id"], "number"))
+        first, second = (F.broadcast(numbers.selectExpr(f"product_id {side}", f"number _{side}")) for side in PAIR)
+        counts = (
+            pairs.join(first, "product_a")
+            .join(second, "product_b")
+            .groupBy(*self.by, F.expr(f"_product_a * {2**32} + _product_b AS _pair"))
+            .agg(F.expr("count(*) AS invoices_together"))
+            .selectExpr("*", f"_pair div {2**32} AS _product_a", f"_pair % {2**32} AS _product_b")
+        )
+        named = counts.join(first, "_product_a", "left").join(second, "_product_b", "left")
+        return named.select(*self.by, *PAIR, "invoices_together")
+
     def pair_counts(self, needed: DataFrame | None = None) -> DataFrame:
         """The pairs of ``together`` with all four counts."""
         return self.with_counts(self.together(needed))

@@ -3,15 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from basketlake.operators import blocks
+from basketlake.operators import baskets, blocks
 from basketlake.operators.quarantine import delivery_statuses
 from basketlake.plans.lake import Lake
 from basketlake.plans.load import land_sales
 from basketlake.storage import scratch
 from basketlake.storage.bronze import Landing
-from tests.building import hour, table, version
+from tests.building import hour, purchases, table, version
 from tests.comparing import assert_rows
-from tests.shuffles import shuffled_bytes, shuffles_to_write
+from tests.shuffles import shuffled_bytes, shuffles_of, shuffles_to_write
 
 
 @pytest.mark.parametrize(("every", "shuffles"), [(2, 0), (1000, 1)])
@@ -63,3 +63,15 @@ def test_blocks_take_no_more_bytes_per_row_when_rows_and_parts_grow_together(spa
         return shuffled_bytes(blocks.repartition_in_blocks(rows, parts, "part").coalesce(4)) / (300 * parts)
 
     assert 0 < bytes_per_row(192) <= 1.1 * bytes_per_row(64)
+
+
+@pytest.mark.parametrize("by", [[], ["customer_id"]])
+def test_the_pairs_of_many_stored_invoices_are_counted_as_numbers(spark, monkeypatch, by):
+    monkeypatch.setattr(baskets, "MIN_INVOICES_TO_NUMBER", 5, raising=False)
+    monkeypatch.setattr(baskets, "MAX_SHORT_BASKET", 4)
+    lines = purchases(
+        spark, [("C1", "ABC"), ("C1", "BAA"), ("C2", "FEDCBA"), ("C2", ["", "a", "Ñ", None, "A"]), ("C2", [None])]
+    )
+    together = baskets.Baskets(lines, by, stored=True).together()
+    assert not any({"product_a", "product_b"} <= set(columns) for columns in shuffles_of(together))
+    assert_rows(together, baskets.Baskets(lines, by).together())
