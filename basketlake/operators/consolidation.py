@@ -29,7 +29,6 @@ PART = "_part"
 
 # The lines of an invoice stay together, those of a very long one in runs of bounded length.
 _RUN = f"xxhash64(nu_factura, nu_item_factura div {MAX_GROUP_ROWS})"
-_PLACE = ("month", PART)
 # What belongs to a line and not to its invoice. Side by side in a row, it leaves the rest one stretch that repeats.
 _LINE_TEXTS = ("cd_numero_material", "cd_unidad_venta", "cd_deposito")
 _LINE_NUMBERS = ("ts_movimiento", "nu_item_factura", "nu_item_doc_ventas", *MEASURES)
@@ -131,10 +130,10 @@ class MonthlyLines:
         Each combination of codes is described once and sent to the parts that use it, so the tables behind
         ``describe`` may have any size, and a dominant customer is one row like any other.
         """
-        uses = self._placed(self.versions).select(*codes, F.struct(*_PLACE).alias("_place")).distinct()
-        described = describe(uses.groupBy(*codes).agg(F.collect_list("_place").alias("_places")))
-        twins = {column: f"_described_{column}" for column in (*_PLACE, *codes)}
-        sent = described.selectExpr("*", "inline(_places)").drop("_places")
+        uses = self._placed(self.versions).select(*codes, PART).distinct()
+        described = describe(uses.groupBy(*codes).agg(F.collect_list(PART).alias("_places")))
+        twins = {column: f"_described_{column}" for column in (PART, *codes)}
+        sent = described.selectExpr("*", f"explode(_places) AS {PART}").drop("_places")
         matches = [f"{column} {'<=>' if column in codes else '='} {twin}" for column, twin in twins.items()]
         # A part has no more descriptions than versions, so they fit a hash table. A merge would sort the lines again.
         placed = _moved(sent, self._parts, self._rows).withColumnsRenamed(twins).hint("shuffle_hash")
