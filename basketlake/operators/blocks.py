@@ -43,9 +43,15 @@ def repartition_in_blocks(rows: DataFrame, parts: int, by: str) -> DataFrame:
 
 
 def _packed(rows: DataFrame, by: str, columns: list[str], buffer_bytes: int) -> DataFrame:
+    def layout(kind: pa.DataType) -> str:
+        # Neighbouring times are close to each other, and the high bytes of exact numbers are nearly all alike.
+        if pa.types.is_timestamp(kind):
+            return "DELTA_BINARY_PACKED"
+        return "BYTE_STREAM_SPLIT" if pa.types.is_integer(kind) or pa.types.is_decimal(kind) else "PLAIN"
+
     def encoded(values: pa.ChunkedArray) -> bytes:
         sink = pa.BufferOutputStream()
-        pq.write_table(pa.table({"v": values}), sink, **_ENCODING)
+        pq.write_table(pa.table({"v": values}), sink, column_encoding=layout(values.type), **_ENCODING)
         return sink.getvalue().to_pybytes()
 
     def blocks(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

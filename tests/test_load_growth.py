@@ -101,3 +101,25 @@ def test_the_audit_counts_the_keys_of_the_fact_exactly_in_half_the_bytes(spark,
     plain = quality.evaluate([quality.unique_key("unique_fact_sales", keys, keys.columns)])
     assert_rows(report.where("check_name = 'unique_fact_sales'"), [("unique_fact_sales", 60_001, 3, False)])
     assert 0 < 2 * shuffled_bytes(report) < shuffled_bytes(plain)
+
+
+def test_blocks_take_under_two_bytes_for_a_posting_time_that_follows_the_one_before(spark):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr(
+        "int(id % 2) AS part", "timestamp_seconds(1780000000 + 5 * id + pmod(hash(id), 2)) AS posted"
+    )
+    assert 0 < shuffled_bytes(blocks.repartition_in_blocks(rows, 2, "part")) < 2 * 40_000
+
+
+def test_blocks_keep_the_extremes_of_exact_numbers_and_times(spark):
+    rows = spark.range(60).selectExpr(
+        "int(id % 2) AS part",
+        f"get(array({2**63 - 1}L, {-(2**63)}L, 0L), int(id % 5)) AS item",
+        "get(array(127Y, -128Y), int(id % 3)) AS tiny",
+        f"get(array({'9' * 15}.999, -{'9' * 15}.999), int(id % 3)) AS amount",
+        f"get(array({'9' * 35}.999, -{'9' * 35}.999), int(id % 3)) AS wide",
+        "get(array(TIMESTAMP_NTZ '9999-12-31 23:59:59.999999', TIMESTAMP_NTZ '0001-01-01'), int(id % 3)) AS posted",
+        "bigint(NULL) AS no_item",
+        "CAST(NULL AS timestamp_ntz) AS no_time",
+    )
+    exact = [f"string({name}) AS {name}" for name in rows.columns]
+    assert_rows(blocks.repartition_in_blocks(rows, 2, "part").selectExpr(*exact), rows.selectExpr(*exact))
